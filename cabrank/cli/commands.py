@@ -1,0 +1,338 @@
+"""The commands: thin adapters from paths and names to the library's jobs."""
+
+import datetime as dt
+import inspect
+from collections.abc import Callable, Sequence
+from importlib import import_module
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabrank.plans.ingest import inspection, to_lake, to_tables
+from cabrank.plans.models import incremental
+from cabrank.plans.models.build import Warehouse, raise_on_error
+from cabrank.plans.quality import audits
+from cabrank.plans.reports import revenue
+from cabrank.plans.tips import features, serving, training
+from cabrank.plans.warehouse import inventory, maintenance
+from cabrank.schemas import CSV_LAYOUTS, FHVHV, LOADED_SOURCES, SOURCE_TABLES, YELLOW
+from cabrank.sources import line_archive
+from cabrank.sources.database import Database
+from cabrank.sources.datasets import read_cab_services, read_source, register_sources
+from cabrank.sources.external_csv import ExternalCsvTable
+from cabrank.sources.lake import Lake
+from cabrank.sources.layout import Layout, Partitioning
+from cabrank.sources.parquet_files import read_parquet, write_parquet
+from cabrank.sources.tables import Table
+from cabrank.streaming import consumers, counts, joins, producers, windows
+from cabrank.streaming.outputs import BatchLog
+from cabrank.streaming.runner import StreamRun
+from cabrank.streaming.sessions import PaymentSessions
+from cabrank.streaming.topics import open_topic
+
+Service = Literal["yellow", "green", "fhv", "fhvhv"]
+RideJob = Literal[
+    "decode", "archive", "dedup", "latest", "counts", "changelog", "sliding", "grace-audit", "sessions"
+]
+
+QUERY_PACKAGES = (
+    "plans.ingest",
+    "plans.reports",
+    "plans.models",
+    "plans.warehouse",
+    "plans.quality",
+    "plans.exploration",
+    "plans.tips",
+    "streaming",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all `queries` modules."""
+    modules = (import_module(f"cabrank.{package}.queries") for package in QUERY_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(result, output)
+    else:
+        result.show(50, truncate=False)
+
+
+def list_queries(spark: SparkSession) -> None:
+    """List the named queries."""
+    for name, function in named_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run a named query on a folder of source tables, and show or store its result."""
+    if name not in named_queries():
+        raise SystemExit(f"there is no query named {name}; see list-queries")
+    _deliver(named_queries()[name](spark, data), output)
+
+
+def sql(spark: SparkSession, statement: str, data: str, output: str | None = None) -> None:
+    """Run SQL on a folder of source tables, and show or store its result."""
+    register_sources(spark, data)
+    _deliver(spark.sql(statement), output)
+
+
+def load_database(
+    spark: SparkSession, files: Sequence[str], url: str, table: str, service: Service = "yellow", connections: int = 8
+) -> None:
+    """Replace a table of the database at a JDBC URL with the valid lines of CSV files."""
+    to_tables.load_database(spark, files, Database(url, max_connections=connections), table, service)
+
+
+def load_occupied(spark: SparkSession, files: Sequence[str], table: str, trial_rows: int | None = None) -> None:
+    """Replace a warehouse table with the trips of yellow CSV files, less those with zero passengers."""
+    to_tables.load_occupied_trips(spark, files, table, trial_rows=trial_rows)
+
+
+def convert_months(
+    spark: SparkSession, landing: str, lake: str, service: Service, year: int, months: Sequence[int] = to_lake.ALL_MONTHS
+) -> None:
+    """Replace months of the lake with the valid lines of their CSV files."""
+    to_lake.convert_months(landing, Lake(spark, lake, service), year, months)
+
+
+def fill_lake(spark: SparkSession, landing: str, lake: str, service: Service, years: Sequence[int], files: int = 4) -> None:
+    """Convert the months that the lake doesn't have yet, and describe all months."""
+    target = Lake(spark, lake, service)
+    to_lake.fill_months(landing, target, years, files)
+    to_lake.describe_months(target, years).orderBy("file_year", "file_month").show(12 * len(years))
+
+
+def csv_to_parquet(spark: SparkSession, sources: Sequence[str], output: str, service: Service, files: int = 12) -> None:
+    """Store CSV files as a new folder of evenly filled Parquet files."""
+    to_lake.csv_to_parquet(spark, sources, output, service, files)
+
+
+def split_months(spark: SparkSession, trips: str, output: str, files: int = 24) -> None:
+    """Rewrite app-booked trips as evenly filled files per pickup month."""
+    to_lake.split_by_pickup_month(read_parquet(spark, trips, FHVHV), output, files)
+
+
+def inspect_csv(spark: SparkSession, landing: str, output: str) -> None:
+    """Quarantine the bad lines of a landing folder, and propose a table definition for each file."""
+    lines = line_archive.pack(spark, landing)
+    inspection.quarantine_bad_lines(lines, output)
+    inspection.propose_schemas(lines, output)
+
+
+def append_trips(spark: SparkSession, trips: str, table: str) -> None:
+    """Append Parquet trips to a warehouse table, with missing passenger counts as 0."""
+    to_tables.append_to_warehouse(spark.read.parquet(trips), table)
+
+
+def monthly_revenue(spark: SparkSession, green: str, yellow: str, output: str, as_table: bool = False) -> None:
+    """Write revenue per zone, month and service to one Parquet file, or to a new warehouse table."""
+    job = revenue.store_monthly_revenue if as_table else revenue.write_monthly_revenue
+    job(spark, green, yellow, output)
+
+
+def hourly_revenue(spark: SparkSession, green: str, yellow: str, output: str) -> None:
+    """Write revenue per hour and zone for each service, and for both side by side."""
+    revenue.write_hourly_total(revenue.read_cab_trips(spark, green, yellow), output)
+
+
+def build_models(
+    spark: SparkSession,
+    data: str,
+    zones_csv: str,
+    schema: str,
+    select: Sequence[str] = (),
+    ancestors: bool = False,
+    test_run: bool = False,
+) -> None:
+    """Build and test all models, or the selected ones, in a target schema."""
+    warehouse = Warehouse(spark, schema, test_run=test_run)
+    warehouse.load_zones(zones_csv)
+    warehouse.attach_sources(data, LOADED_SOURCES)
+    results = warehouse.build(warehouse.select(*select, ancestors=ancestors))
+    print(*results, sep="\n")
+    raise_on_error(results)
+
+
+def check_models(spark: SparkSession, schema: str, select: Sequence[str] = ()) -> None:
+    """Run the data tests of models that have been built."""
+    warehouse = Warehouse(spark, schema)
+    results = [result for model in warehouse.select(*select) if model.tests for result in warehouse.test(model)[1]]
+    print(*results, sep="\n")
+    raise_on_error(results)
+
+
+def check_freshness(
+    spark: SparkSession, data: str, now: dt.datetime | None = None, max_age_hours: float = audits.MAX_AGE_HOURS
+) -> None:
+    """Fail if a trip source hasn't been loaded recently."""
+    sources = {name: read_source(spark, data, name) for name in LOADED_SOURCES}
+    report = audits.freshness(sources, now or dt.datetime.now(), max_age_hours)
+    report.show()
+    audits.raise_if_stale(report)
+
+
+def merge_facts(spark: SparkSession, data: str, table: str, until: dt.datetime | None = None) -> None:
+    """Merge the loads that a trip fact table doesn't have yet."""
+    incremental.merge_trip_facts(read_cab_services(spark, data), read_source(spark, data, "taxi_zones"), table, until)
+
+
+def append_new_trips(spark: SparkSession, data: str, table: str, until: dt.datetime | None = None) -> None:
+    """Append the yellow trips that a table doesn't have yet."""
+    incremental.append_new_trips(read_source(spark, data, "yellow_trips"), table, until)
+
+
+def declare_external(spark: SparkSession, table: str, patterns: Sequence[str], service: Service) -> None:
+    """Make CSV files queryable as a typed table without copying them."""
+    ExternalCsvTable(spark, table, CSV_LAYOUTS[service]).declare(patterns)
+
+
+def copy_table(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    partition_by: str | None = None,
+    step: str = "day",
+    cluster_by: Sequence[str] = (),
+) -> None:
+    """Create or replace a table from another, partitioned by a time unit or integer width, and clustered."""
+    width = int(step) if step.isdecimal() else step
+    partitioning = Partitioning(f"{partition_by}_{step}", partition_by, width) if partition_by else None
+    Table(spark, table, Layout(partitioning, tuple(cluster_by))).replace(spark.table(source))
+
+
+def list_tables(spark: SparkSession, schema: str) -> None:
+    """List a schema's tables with their sizes."""
+    _deliver(inventory.table_listing(spark, schema), None)
+
+
+def delete_rows(spark: SparkSession, table: str, where: str) -> None:
+    """Delete the rows of a table for which a SQL condition is true."""
+    maintenance.delete_where(Table.open(spark, table), F.expr(where))
+
+
+def expire_partitions(spark: SparkSession, table: str, retention_months: int, today: dt.date | None = None) -> None:
+    """Drop a table's partitions that are past their retention."""
+    maintenance.expire_partitions(Table.open(spark, table), today or dt.date.today(), retention_months)
+
+
+def recluster(spark: SparkSession, table: str) -> None:
+    """Restore a table's clustering where appends have weakened it."""
+    maintenance.recluster(Table.open(spark, table))
+
+
+def train_tips(spark: SparkSession, trips: str, models: str, tune: bool = False) -> None:
+    """Train the tip model on yellow trips, or tune its penalties, and export it as the next version."""
+    rows = features.labelled(features.feature_table(read_parquet(spark, trips, YELLOW)))
+    model, outcome = (training.tune if tune else training.train)(rows, f"{models}/current")
+    print(f"exported version {serving.export(spark, model, models)}; held-out result: {outcome}")
+
+
+def score_tips(spark: SparkSession, requests: str, models: str, output: str | None = None, version: int | None = None) -> None:
+    """Score logged prediction requests with an exported tip model, by default the newest."""
+    logged = read_parquet(spark, requests, SOURCE_TABLES["tip_requests"])
+    _deliver(serving.score_requests(logged, serving.load_export(spark, models, version)), output)
+
+
+def publish_rides(spark: SparkSession, files: Sequence[str], topic: str, now: dt.datetime | None = None) -> None:
+    """Publish yellow CSV files as rides that have just ended. A topic is a folder or kafka://SERVERS/NAME."""
+    producers.publish_finished_rides(spark, files, open_topic(spark, topic), now or dt.datetime.now())
+
+
+def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: str, every: str | None = None) -> None:
+    """Run a job on the ride topic until it has caught up, or for good with --every '10 seconds'."""
+    messages, run = open_topic(spark, rides).stream(), StreamRun(state, every)
+    match job:
+        case "decode":
+            running = consumers.start_decoding(messages, output, run)
+        case "archive":
+            running = consumers.start_archive(messages, output, run)
+        case "dedup":
+            running = consumers.start_deduplication(messages, output, run)
+        case "latest":
+            running = consumers.start_latest_rides(messages, consumers.latest_ride_table(spark, output), run)
+        case "counts":
+            running = counts.start_key_counts(messages, counts.key_count_table(spark, output), run)
+        case "changelog":
+            running = counts.start_count_changelog(messages, BatchLog(spark, output, counts.COUNT_UPDATE_SCHEMA), run)
+        case "sliding":
+            running = windows.SlidingCounts(spark, output).start(messages, run)
+        case "grace-audit":
+            running = windows.GraceAudit(spark, output).start(messages, run)
+        case "sessions":
+            running = PaymentSessions(spark, output).start(messages, run)
+    running.awaitTermination()
+
+
+def stream_windows(
+    spark: SparkSession,
+    rides: str,
+    output: str,
+    state: str,
+    size: float = 10,
+    step: float | None = None,
+    grace: float = 5,
+    every: str | None = None,
+) -> None:
+    """Count rides per key in tumbling or, with a step, hopping windows. Lengths are in seconds."""
+    lengths = (dt.timedelta(seconds=seconds) for seconds in (size, step or size, grace))
+    messages, table = open_topic(spark, rides).stream(), windows.window_count_table(spark, output)
+    windows.start_window_counts(messages, table, StreamRun(state, every), *lengths).awaitTermination()
+
+
+def stream_join(
+    spark: SparkSession,
+    rides: str,
+    pickups: str,
+    output: str,
+    state: str,
+    how: joins.JoinType = "inner",
+    topics_ended: bool = False,
+    every: str | None = None,
+) -> None:
+    """Join the ride and pickup topics, and publish the pairs to an output topic."""
+    streams = (open_topic(spark, address).stream() for address in (rides, pickups))
+    run, topic = StreamRun(state, every), open_topic(spark, output)
+    joins.start_ride_pickup_join(*streams, topic, run, how, topics_ended=topics_ended).awaitTermination()
+
+
+COMMANDS = (
+    list_queries,
+    query,
+    sql,
+    inspect_csv,
+    load_database,
+    load_occupied,
+    convert_months,
+    fill_lake,
+    csv_to_parquet,
+    split_months,
+    append_trips,
+    monthly_revenue,
+    hourly_revenue,
+    build_models,
+    check_models,
+    check_freshness,
+    merge_facts,
+    append_new_trips,
+    declare_external,
+    copy_table,
+    list_tables,
+    delete_rows,
+    expire_partitions,
+    recluster,
+    train_tips,
+    score_tips,
+    publish_rides,
+    stream,
+    stream_windows,
+    stream_join,
+)

@@ -9,39 +9,43 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.text_values import read_value_sql
 from cabrank.functions.times import second_text_sql
-from cabrank.schemas import Columns
+from cabrank.schemas import Columns, ddl
 
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubt"}
 _END = "_end_of_payload"
 
+# Numbers are parsed strictly as they are. Text is kept as a variant, which remembers its JSON type.
+_PARSED_AS = {"string": "variant", "timestamp_ntz": "string"}
+
 
 def parse_payload(payload: Column, fields: Columns) -> Column:
-    """Parse the payload as the first item of a list whose second item is an end mark.
+    """Parse the wanted fields of the payload, as the first item of a list whose second is an end mark.
 
-    The mark arrives intact, and second, only if the payload is one complete value. The wanted fields are
-    kept as variants, which remember their JSON type; all others are skipped.
+    The mark arrives intact, and second, only if the payload is one complete value.
     """
-    item = ", ".join([*(f"`{name}` variant" for name in fields), f"{_END} boolean"])
-    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":true}}]'))
-    return F.from_json(listed, f"array<struct<{item}>>", _STANDARD_SYNTAX)
+    item = {**{name: _PARSED_AS.get(kind, kind) for name, kind in fields.items()}, _END: "boolean"}
+    listed = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.from_json(listed, f"items array<struct<{ddl(item)}>>, doubt string", _OPTIONS)
+
 
+def is_object_sql(parsed: str, payload: str) -> str:
+    """SQL that tells whether `payload`, parsed by `parse_payload`, is exactly one JSON object.
 
-def is_object_sql(parsed: str) -> str:
-    """SQL that tells whether a result of `parse_payload` came from exactly one JSON object."""
-    return f"(array_size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL AND get({parsed}, 1).{_END}) IS TRUE"
+    The parser reads on after a field that it can't convert, be the fault in its type or in its syntax. Only
+    those payloads get a second pass, which checks the syntax alone.
+    """
+    items = f"{parsed}.items"
+    whole = f"array_size({items}) = 2 AND get({items}, 0) IS NOT NULL AND get({items}, 1).{_END}"
+    sound = f"{parsed}.doubt IS NULL OR json_array_length(concat('[', {payload}, ']')) = 1"
+    return f"({whole} AND ({sound})) IS TRUE"
 
 
 def field_sql(parsed: str, name: str, kind: str) -> str:
     """SQL for one field of a result of `parse_payload`; null if it is missing or of another type."""
-    value = f"get({parsed}, 0).`{name}`"
-    found = f"schema_of_variant({value})"
-    if kind in ("int", "bigint"):
-        return f"CASE WHEN {found} = 'BIGINT' THEN try_cast({value} AS {kind}) END"
-    if kind == "double":
-        return f"CASE WHEN {found} NOT IN ('STRING', 'BOOLEAN') THEN try_cast({value} AS double) END"
+    value = f"get({parsed}.items, 0).`{name}`"
     if kind == "string":
-        return f"CASE WHEN {found} = 'STRING' THEN CAST({value} AS string) END"
-    return read_value_sql(f"CAST({value} AS string)", kind)
+        return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS string) END"
+    return read_value_sql(value, kind) if kind == "timestamp_ntz" else value
 
 
 def to_payload(fields: Columns) -> Column:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabrank.operators.cleaning import audit_passenger_rules
 from cabrank.operators.conform import stack
 from cabrank.plans.quality import audits
+from cabrank.schemas import LOADED_SOURCES
 from cabrank.sources.datasets import read_cab_services, read_source
 from cabrank.workspace import Workspace
 
-LOADED_SOURCES = ("green_trips", "yellow_trips", "fhv_trips")
-
 
 def dq_duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys with several raw rows, telling plain copies from different trips that collide."""

@@ -14,8 +14,8 @@ from cabrank.functions.times import hour_start, month_start, wall_clock
 from cabrank.functions.trips import sum_to_cents
 from cabrank.operators.conform import conform_services, with_plain_times
 from cabrank.operators.zones import join_zone, zone_columns
-from cabrank.schemas import GREEN, YELLOW, ddl
-from cabrank.sources.parquet_files import write_parquet
+from cabrank.schemas import GREEN, YELLOW
+from cabrank.sources.parquet_files import read_parquet, write_parquet
 from cabrank.sources.tables import Table
 
 # The monthly revenue columns and the trip amounts that they sum.
@@ -34,8 +34,9 @@ HOURLY_REPORT_START = dt.date(2020, 1, 1)
 HOURLY_REPORT_FILES = 20
 
 
-def monthly_revenue(trips: DataFrame) -> DataFrame:
-    """Revenue, mean passengers and mean distance of conformed trips per pickup zone id, month and service."""
+def monthly_revenue(services: Mapping[str, DataFrame]) -> DataFrame:
+    """Revenue, mean passengers and mean distance per pickup zone id, month and service."""
+    trips = conform_services(services)
     return trips.groupBy(
         F.col("pulocationid").alias("revenue_zone"),
         month_start(F.col("pickup_datetime")).alias("revenue_month"),
@@ -46,22 +47,20 @@ def monthly_revenue(trips: DataFrame) -> DataFrame:
     )
 
 
-def _read_cab_trips(spark: SparkSession, green: str, yellow: str) -> DataFrame:
-    def read(pattern: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(pattern)
-
-    return conform_services({"green": read(green, ddl(GREEN)), "yellow": read(yellow, ddl(YELLOW))})
+def read_cab_trips(spark: SparkSession, green: str, yellow: str) -> dict[str, DataFrame]:
+    """The trips of both services from Parquet paths or patterns."""
+    return {"green": read_parquet(spark, green, GREEN), "yellow": read_parquet(spark, yellow, YELLOW)}
 
 
 def write_monthly_revenue(spark: SparkSession, green: str, yellow: str, output: str) -> DataFrame:
     """Replace `output` with the monthly revenue of two Parquet paths or patterns, as one file."""
-    return write_parquet(monthly_revenue(_read_cab_trips(spark, green, yellow)), output, replace=True, files=1)
+    return write_parquet(monthly_revenue(read_cab_trips(spark, green, yellow)), output, replace=True, files=1)
 
 
 def store_monthly_revenue(spark: SparkSession, green: str, yellow: str, table: str) -> DataFrame:
     """Store the monthly revenue of two Parquet paths or patterns as a table that must not exist yet."""
     target = Table(spark, table)
-    target.create(monthly_revenue(_read_cab_trips(spark, green, yellow)))
+    target.create(monthly_revenue(read_cab_trips(spark, green, yellow)))
     return target.read()
 
 

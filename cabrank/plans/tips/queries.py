@@ -55,7 +55,7 @@ def tip_model_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five trials of L1 and L2 penalties with their held-out errors. The best model is saved."""
-    trials = training.tune(_labelled(spark, data_dir), Workspace(spark).path("tip_model"))
+    _, trials = training.tune(_labelled(spark, data_dir), Workspace(spark).path("tip_model"))
     return small_table(spark, trials, training.TRIAL_SCHEMA)
 
 

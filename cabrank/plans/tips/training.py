@@ -1,34 +1,21 @@
-"""Fit and tune the tip model with Spark ML.
-
-Up to 4,096 weights, Spark ML gathers the normal equations in one pass and solves those, so the number of
-iterations doesn't multiply the scans. Beyond that it iterates over the data.
-"""
+"""Fit and tune the tip model."""
 
 import logging
 import random
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.operators.regression import NO_PENALTIES, Penalties, prepare_regression
 from cabrank.plans.tips.features import CATEGORICAL, LABEL, NUMERIC, finite, profile
 from cabrank.plans.tips.model import INTERCEPT, NULL_CATEGORY, Term, TipModel
 
 log = logging.getLogger(__name__)
 
 MAX_WEIGHTS = 1_000_000
-MAX_ITERATIONS = 5000
-TOLERANCE = 1e-10
-
-# A feature's categories add up to the intercept, so plain least squares has many solutions. A trace of
-# ridge picks the smallest without a measurable change in the error.
-TIE_BREAKING_RIDGE = 1e-8
 
 HOLDOUT_SHARE = 0.2
 HOLDOUT_BUCKETS = 1000
@@ -38,16 +25,6 @@ L1_RANGE = (0.0, 20.0)
 L2_CANDIDATES = (0.0, 0.1, 1.0, 10.0)
 
 
-class Penalties(NamedTuple):
-    """A fit minimises the sum of squared errors + `l1` * sum(|weight|) + `l2` * sum(weight ** 2)."""
-
-    l1: float = 0.0
-    l2: float = 0.0
-
-
-NO_PENALTIES = Penalties()
-
-
 class Fit(NamedTuple):
     model: TipModel
     cost: float
@@ -72,63 +49,36 @@ TRIAL_SCHEMA = (
 
 
 class TrainingSet:
-    """Labelled rows, encoded once for any number of fits. Means and categories come from a single scan."""
+    """Labelled rows, prepared once for any number of fits. Means and categories come from a single scan."""
 
     def __init__(self, rows: DataFrame):
         described = profile(rows, (*NUMERIC, LABEL)).take(MAX_WEIGHTS + 1)
         if len(described) > MAX_WEIGHTS:
             raise ValueError(f"the features have more than {MAX_WEIGHTS} categories")
-        numbers = {row.feature: row for row in described if row.feature not in CATEGORICAL}
-        label = numbers.get(LABEL)
-        self.size = label.row_count if label else 0
-        self.mean_tip = label.mean_value if label else 0.0
-        self._tip_spread = label.stddev_value * (1 - 1 / self.size) ** 0.5 if self.size > 1 else 0.0
+        means = {row.feature: row.mean_value for row in described if row.feature not in CATEGORICAL}
+        self.size = sum(row.row_count for row in described if row.feature == LABEL)
+        self.mean_tip = means.get(LABEL, 0.0)
 
-        self._inputs = [Term(name, "", 0.0, numbers[name].mean_value if label else None) for name in NUMERIC]
+        self._inputs = [Term(name, "", 0.0, means.get(name)) for name in NUMERIC]
+        categories = {}
         for name in CATEGORICAL:
-            found = (Term(name, row.category, 0.0, row.row_count / self.size) for row in described if row.feature == name)
-            self._inputs += sorted(found, key=lambda term: term.category or "")
-        self._encoded = self._encode(rows) if self._tip_spread else None
+            found = sorted((row for row in described if row.feature == name), key=lambda row: row.category or "")
+            self._inputs += [Term(name, row.category, 0.0, row.row_count / self.size) for row in found]
+            categories[name] = [NULL_CATEGORY if row.category is None else row.category for row in found]
+
+        # Sums of products keep their precision around zero, and there a missing value is simply 0.
+        centred = {name: F.coalesce(finite(name) - (mean or 0.0), F.lit(0.0)) for name, mean in means.items()}
+        complete = rows.withColumns(centred).fillna(NULL_CATEGORY, CATEGORICAL)
+        self._regression = prepare_regression(complete, LABEL, NUMERIC, categories) if self.size else None
 
     def fit(self, penalties: Penalties = NO_PENALTIES) -> Fit:
-        """Find the weights of least cost. Features are not scaled, and the intercept is not penalized."""
-        if min(penalties) < 0:
-            raise ValueError(f"penalties can't be negative: {penalties}")
-        if self._encoded is None:
-            return Fit(self._model(self.mean_tip, [0.0] * len(self._inputs)), 0.0, True)
-        fitted = self._regression(penalties).fit(self._encoded)
-        weights = fitted.coefficients.toArray()
-        penalty = penalties.l1 * abs(weights).sum() + penalties.l2 * (weights**2).sum()
-        cost = float(fitted.summary.meanSquaredError * self.size + penalty)
-        return Fit(self._model(fitted.intercept, weights.tolist()), cost, fitted.summary.totalIterations < MAX_ITERATIONS)
-
-    def _regression(self, penalties: Penalties) -> LinearRegression:
-        regression = LinearRegression(labelCol=LABEL, maxIter=MAX_ITERATIONS, tol=TOLERANCE, aggregationDepth=3)
-        if penalties == NO_PENALTIES:
-            return regression.setRegParam(TIE_BREAKING_RIDGE * self._tip_spread)
-        # Spark ML halves the mean squared error, and divides its L2 term by the label's standard deviation.
-        l1, l2 = penalties.l1 / (2 * self.size), penalties.l2 * self._tip_spread / self.size
-        return regression.setParams(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2), standardization=False)
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        means = {term.feature: term.mean or 0.0 for term in self._inputs if term.feature in NUMERIC}
-        filled = rows.withColumns({name: F.coalesce(finite(name), F.lit(mean)) for name, mean in means.items()})
-        indexes, flags = ([f"{name}_{suffix}" for name in CATEGORICAL] for suffix in ("index", "flags"))
-        stages = [
-            *(StringIndexerModel.from_labels(self._labels(name), name, f"{name}_index") for name in CATEGORICAL),
-            OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
-            VectorAssembler(inputCols=[*NUMERIC, *flags], outputCol="features"),
-        ]
-        filled = filled.fillna(NULL_CATEGORY, CATEGORICAL)
-        return Pipeline(stages=stages).fit(filled).transform(filled).select("features", LABEL)
-
-    def _labels(self, feature: str) -> list[str]:
-        categories = (term.category for term in self._inputs if term.feature == feature)
-        return [NULL_CATEGORY if category is None else category for category in categories]
-
-    def _model(self, intercept: float, weights: Sequence[float]) -> TipModel:
-        terms = (term._replace(weight=weight) for term, weight in zip(self._inputs, weights, strict=True))
-        return TipModel((Term(INTERCEPT, "", intercept, 1.0), *terms))
+        """Find the weights of least cost. Without any rows, that is the model that predicts 0."""
+        if self._regression is None:
+            return Fit(TipModel((Term(INTERCEPT, "", 0.0, 1.0), *self._inputs)), 0.0, True)
+        solution = self._regression.solve(penalties)
+        terms = [term._replace(weight=weight) for term, weight in zip(self._inputs, solution.weights, strict=True)]
+        intercept = self.mean_tip - sum(term.weight * (term.mean or 0.0) for term in terms)
+        return Fit(TipModel((Term(INTERCEPT, "", intercept, 1.0), *terms)), solution.cost, solution.converged)
 
 
 def hold_out(rows: DataFrame, share: float = HOLDOUT_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -168,10 +118,10 @@ def draw_penalties(trials: int, seed: int) -> list[Penalties]:
     ]
 
 
-def tune(rows: DataFrame, path: str, trials: int = 5, parallel: int = 2, seed: int = 0) -> list[Trial]:
+def tune(rows: DataFrame, path: str, trials: int = 5, parallel: int = 2, seed: int = 0) -> tuple[TipModel, list[Trial]]:
     """Try `trials` pairs of penalties, `parallel` at a time, and save the model that validates best.
 
-    All trials share one split and one encoding, and one pass over the held-out rows scores them all.
+    All trials share one split and one preparation, and one pass over the held-out rows scores them all.
     """
     spark = rows.sparkSession
     training_rows, validation = hold_out(rows)
@@ -188,7 +138,7 @@ def tune(rows: DataFrame, path: str, trials: int = 5, parallel: int = 2, seed: i
 
     best = errors.index(min(errors)) if held else 0
     fits[best].model.save(spark, path)
-    return [
-        Trial(number + 1, *penalties, training.size, held, error, baseline, number == best)
+    return fits[best].model, [
+        Trial(number + 1, penalties.l1, penalties.l2, training.size, held, error, baseline, number == best)
         for number, (penalties, error) in enumerate(zip(candidates, errors, strict=True))
     ]

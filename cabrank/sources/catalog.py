@@ -35,12 +35,17 @@ def replace_external_table(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a table over files that stay where they are. Only another external table is replaced."""
+    """Declare a table over files that stay where they are. Only another external table is replaced.
+
+    Spark would read a mistyped location as an empty table, so every pattern has to match something.
+    """
+    storage = Storage(spark)
+    if unmatched := [pattern for pattern in patterns if not storage.glob(pattern)]:
+        raise FileNotFoundError(f"nothing matches {unmatched}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    storage = Storage(spark)
     settings = {**(options or {}), "path": one_pattern([storage.qualified(path) for path in patterns])}
     spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING {file_format} OPTIONS ({sql_pairs(settings)})")
 

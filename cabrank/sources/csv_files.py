@@ -1,16 +1,17 @@
 """Read CSV files, plain or gzipped. A path may be a file, a folder or a pattern."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabrank.operators.csv_lines import NOT_BLANK
-from cabrank.operators.sizing import BYTES_PER_TASK, estimated_bytes
+from cabrank.operators.sizing import estimated_bytes
 from cabrank.schemas import Columns, ddl
 from cabrank.workspace import checkpointed
 
+LARGE_GZIP_BYTES = 64 << 20
+
 _NEVER_IN_TEXT = chr(0xFFFF)
 
 # Only the CSV reader can skip each file's header while it splits large files. With quoting off and a
@@ -26,19 +27,21 @@ EXACT_TEXT = {
 }
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], large_gzip: int = LARGE_GZIP_BYTES) -> DataFrame:
     """`file_path` and `line_text` of every line but the headers and the blank ones.
 
-    One task has to inflate a whole gzip file. If such files are large, their lines are spread over more
-    tasks, because parsing costs several times as much as inflating.
+    One task has to inflate a whole gzip file. Parsing costs many times as much, so the lines of those
+    above `large_gzip` bytes are spread over the cluster first. All other files are read without a shuffle.
     """
     files = spark.read.schema("line_text string").options(**WHOLE_LINES).csv(list(paths))
-    lines = files.select("_metadata.file_path", "line_text").where(NOT_BLANK)
-    tasks = math.ceil(estimated_bytes(files) / bytes_per_task)
-    names = files.inputFiles()
-    if tasks > 2 * len(names) and any(name.endswith(".gz") for name in names):
-        return lines.repartition(tasks)
-    return lines
+
+    def lines_of(chosen: Column) -> DataFrame:
+        return files.where(chosen).select("_metadata.file_path", "line_text").where(NOT_BLANK)
+
+    if estimated_bytes(files) <= large_gzip:
+        return lines_of(F.lit(True))
+    large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_gzip)
+    return lines_of(~large).union(lines_of(large).hint("rebalance"))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabrank.schemas import SOURCE_TABLES, ddl
+from cabrank.sources.storage import Storage
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -19,6 +20,14 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(source_path(data_dir, name))
 
 
+def register_sources(spark: SparkSession, data_dir: str) -> None:
+    """Make the source tables that a data folder has available to SQL under their names."""
+    storage = Storage(spark)
+    for name in SOURCE_TABLES:
+        if storage.exists(source_path(data_dir, name)):
+            read_source(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def read_cab_services(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The raw green and yellow trips under the labels that the warehouse gives them."""
     return {label: read_source(spark, data_dir, f"{label.lower()}_trips") for label in ("Green", "Yellow")}

@@ -5,11 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabrank.schemas import Columns, ddl
 from cabrank.sources.storage import Storage
 
 MAX_PARALLEL_MONTHS = 240
 
 
+def read_parquet(spark: SparkSession, pattern: str, columns: Columns) -> DataFrame:
+    """Read `columns` from all files at or below the paths that match a pattern."""
+    return spark.read.schema(ddl(columns)).parquet(pattern, recursiveFileLookup=True)
+
+
 def write_parquet(rows: DataFrame, path: str, *, replace: bool = False, files: int | None = None) -> DataFrame:
     """Write a folder and return it as read back. An existing folder is an error unless `replace` is set.
 

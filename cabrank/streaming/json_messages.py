@@ -18,7 +18,7 @@ def decode(messages: DataFrame, fields: Columns) -> DataFrame:
     parsed = messages.withColumn("_parsed", F.explode(F.array(parse_payload(F.col("payload"), fields))))
     return parsed.selectExpr(
         "* EXCEPT (_parsed)",
-        f"{is_object_sql('_parsed')} AS readable",
+        f"{is_object_sql('_parsed', 'payload')} AS readable",
         *(f"{field_sql('_parsed', name, kind)} AS `{name.lower()}`" for name, kind in fields.items()),
     )
 

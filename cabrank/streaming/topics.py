@@ -124,6 +124,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options, **options}
 
 
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic of JSON messages at `kafka://SERVERS/NAME`, or at a path."""
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(spark, servers, name)
+    return FolderTopic(spark, address)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Kafka counts offsets per partition, so the partition is folded in."""
     return records.select(
