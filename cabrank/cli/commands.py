@@ -32,9 +32,7 @@ from cabrank.streaming.sessions import PaymentSessions
 from cabrank.streaming.topics import open_topic
 
 Service = Literal["yellow", "green", "fhv", "fhvhv"]
-RideJob = Literal[
-    "decode", "archive", "dedup", "latest", "counts", "changelog", "sliding", "grace-audit", "sessions"
-]
+RideJob = Literal["decode", "archive", "dedup", "latest", "counts", "changelog", "sliding", "grace-audit"]
 
 QUERY_PACKAGES = (
     "plans.ingest",
@@ -98,13 +96,20 @@ def load_occupied(spark: SparkSession, files: Sequence[str], table: str, trial_r
 
 
 def convert_months(
-    spark: SparkSession, landing: str, lake: str, service: Service, year: int, months: Sequence[int] = to_lake.ALL_MONTHS
+    spark: SparkSession,
+    landing: str,
+    lake: str,
+    service: Service,
+    year: int,
+    months: Sequence[int] = tuple(to_lake.ALL_MONTHS),
 ) -> None:
     """Replace months of the lake with the valid lines of their CSV files."""
     to_lake.convert_months(landing, Lake(spark, lake, service), year, months)
 
 
-def fill_lake(spark: SparkSession, landing: str, lake: str, service: Service, years: Sequence[int], files: int = 4) -> None:
+def fill_lake(
+    spark: SparkSession, landing: str, lake: str, service: Service, years: Sequence[int], files: int = 4
+) -> None:
     """Convert the months that the lake doesn't have yet, and describe all months."""
     target = Lake(spark, lake, service)
     to_lake.fill_months(landing, target, years, files)
@@ -236,7 +241,9 @@ def train_tips(spark: SparkSession, trips: str, models: str, tune: bool = False)
     print(f"exported version {serving.export(spark, model, models)}; held-out result: {outcome}")
 
 
-def score_tips(spark: SparkSession, requests: str, models: str, output: str | None = None, version: int | None = None) -> None:
+def score_tips(
+    spark: SparkSession, requests: str, models: str, output: str | None = None, version: int | None = None
+) -> None:
     """Score logged prediction requests with an exported tip model, by default the newest."""
     logged = read_parquet(spark, requests, SOURCE_TABLES["tip_requests"])
     _deliver(serving.score_requests(logged, serving.load_export(spark, models, version)), output)
@@ -256,7 +263,8 @@ def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: st
         case "archive":
             running = consumers.start_archive(messages, output, run)
         case "dedup":
-            running = consumers.start_deduplication(messages, output, run)
+            unique = BatchLog(spark, output, consumers.UNIQUE_RIDE_SCHEMA)
+            running = consumers.start_deduplication(messages, unique, run)
         case "latest":
             running = consumers.start_latest_rides(messages, consumers.latest_ride_table(spark, output), run)
         case "counts":
@@ -267,8 +275,6 @@ def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: st
             running = windows.SlidingCounts(spark, output).start(messages, run)
         case "grace-audit":
             running = windows.GraceAudit(spark, output).start(messages, run)
-        case "sessions":
-            running = PaymentSessions(spark, output).start(messages, run)
     running.awaitTermination()
 
 
@@ -288,6 +294,14 @@ def stream_windows(
     windows.start_window_counts(messages, table, StreamRun(state, every), *lengths).awaitTermination()
 
 
+def stream_sessions(
+    spark: SparkSession, rides: str, output: str, state: str, view: str | None = None, every: str | None = None
+) -> None:
+    """Keep the ride sessions per payment type, and on request a catalog view of them."""
+    messages = open_topic(spark, rides).stream()
+    PaymentSessions(spark, output, view).start(messages, StreamRun(state, every)).awaitTermination()
+
+
 def stream_join(
     spark: SparkSession,
     rides: str,
@@ -334,5 +348,6 @@ COMMANDS = (
     publish_rides,
     stream,
     stream_windows,
+    stream_sessions,
     stream_join,
 )

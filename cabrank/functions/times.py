@@ -63,6 +63,10 @@ def from_epoch_micros(count: Column) -> Column:
     return F.timestamp_add("MICROSECOND", count, wall_clock(_EPOCH))
 
 
+def from_epoch_micros_sql(count: str) -> str:
+    return f"timestampadd(MICROSECOND, {count}, TIMESTAMP_NTZ '{_EPOCH}')"
+
+
 def as_instant(time: Column) -> Column:
     """The time read as UTC. Watermarks accept only such instants."""
     return F.timestamp_micros(epoch_micros(time))

@@ -48,8 +48,7 @@ def base_code(base_number: Column) -> Column:
     The prefix is `s` for multiples of seven, `a` for other multiples of three and `e` for the rest. The
     number follows in at least three hexadecimal digits.
     """
-    digits = F.trim(F.substr(base_number, F.lit(2)))
-    number = F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("bigint"))
+    number = F.regexp_extract(base_number, r"(?s)^. *([0-9]{1,18}) *\z", 1).try_cast("bigint")
     prefix = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
     hexadecimal = F.lower(F.hex(number))
     return F.concat(prefix, F.lpad(hexadecimal, F.greatest(F.length(hexadecimal), F.lit(3)), "0"))

@@ -137,7 +137,8 @@ class IterativeRegression:
             OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
             VectorAssembler(inputCols=[*numeric, *flags], outputCol="features"),
         ]
-        self._encoded = Pipeline(stages=stages).fit(rows).transform(rows).select("features", F.col(label).alias("label"))
+        encoded = Pipeline(stages=stages).fit(rows).transform(rows)
+        self._encoded = encoded.select("features", F.col(label).alias("label"))
         self._count, self._label_spread = rows.agg(F.count("*"), F.stddev_pop(label)).first()
 
     def solve(self, penalties: Penalties) -> Solution:

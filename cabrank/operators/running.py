@@ -28,7 +28,7 @@ def with_running(
     as a seed row at the head of the next block, and the blocks then run in parallel.
 
     `aggregate` must be able to combine its own results, as `sum` and `max` do. `carried` holds the keys and
-    the value of `name` that each starts from.
+    the value of `name` that each starts from. The rows are read twice, so store them if they are costly.
     """
     members = rows.withColumns({"_block": block, name: value, "_seed": F.lit(False)})
 
@@ -71,10 +71,15 @@ def with_even_blocks(rows: DataFrame, column: str) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
 
 
-def with_sort_position(rows: DataFrame, leading: Column, *then: Column) -> DataFrame:
-    """Number all rows from 1 by `leading` (ascending, nulls last) and the orderings in `then`.
+def number_long_report(rows: DataFrame, leading: Column, *then: Column) -> DataFrame:
+    """Add a `sort_position` from 1 by `leading` (ascending, nulls last) and the orderings in `then`.
 
-    Only the distinct values of `leading` meet in one task, so it should be a day, a count or the like.
+    Only the distinct values of `leading` meet in one task, so it should be a day or the like.
     """
     one = F.lit(1).cast("bigint")
     return with_running(rows, "sort_position", F.sum, one, keys=[], block=leading, order=then)
+
+
+def number_short_report(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add a `sort_position` from 1, in one task: for lists of days or zones, which don't grow with the trips."""
+    return rows.withColumn("sort_position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

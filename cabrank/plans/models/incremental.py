@@ -27,15 +27,20 @@ from cabrank.sources.tables import Table
 log = logging.getLogger(__name__)
 
 APPLIED_UNTIL = "cabrank.applied_until"
+MAX_BROADCAST_KEYS = 500_000
 FACT_KEY = ("service_type", "vendorid", "pickup_datetime")
 FACT_LAYOUT = Layout(Partitioning("pickup_month", "pickup_datetime", "month"))
 YELLOW_LAYOUT = Layout(Partitioning("pickup_month", YELLOW_CABS.pickup_time, "month"))
 
 
 class _Backlog(NamedTuple):
-    partitions: list[str]
+    rows_per_partition: dict[str, int]
     last_load: dt.datetime | None
 
+    @property
+    def partitions(self) -> list[str]:
+        return list(self.rows_per_partition)
+
 
 def _unapplied(source: DataFrame, table: Table, until: dt.datetime | None) -> DataFrame:
     applied = table.properties().get(APPLIED_UNTIL)
@@ -44,8 +49,9 @@ def _unapplied(source: DataFrame, table: Table, until: dt.datetime | None) -> Da
 
 
 def _backlog(rows: DataFrame, table: Table) -> _Backlog:
-    last_loads = table.aggregate_by_partition(rows, F.max(LOADED_AT))
-    return _Backlog(list(last_loads), max(last_loads.values(), default=None))
+    found = table.aggregate_by_partition(rows, F.struct(F.count("*").alias("size"), F.max(LOADED_AT).alias("last")))
+    last_load = max((partition.last for partition in found.values()), default=None)
+    return _Backlog({name: partition.size for name, partition in found.items()}, last_load)
 
 
 def append_new_trips(source: DataFrame, table_name: str, until: dt.datetime | None = None) -> int:
@@ -80,6 +86,19 @@ def _current_facts(sources: Mapping[str, DataFrame], zones: DataFrame) -> DataFr
     return trip_facts(*staged, zones)
 
 
+def _undisturbed_facts(table: Table, keys: DataFrame, backlog: _Backlog) -> DataFrame:
+    """The stored facts of the backlog's partitions, less those whose key has been delivered again.
+
+    Most of a load falls in a new month. The late rest is usually few enough to broadcast, and then the
+    stored rows are filtered where they are read.
+    """
+    revisited = set(table.partitions()) & set(backlog.partitions)
+    late_keys = table.in_partitions(keys, revisited).select(*FACT_KEY).distinct()
+    if sum(backlog.rows_per_partition[name] for name in revisited) <= MAX_BROADCAST_KEYS:
+        late_keys = F.broadcast(late_keys)
+    return without_keys(table.read_partitions(revisited), late_keys, FACT_KEY)
+
+
 def merge_trip_facts(
     sources: Mapping[str, DataFrame], zones: DataFrame, table_name: str, until: dt.datetime | None = None
 ) -> list[str]:
@@ -98,8 +117,8 @@ def merge_trip_facts(
     )
     backlog = _backlog(keys, table)
     if backlog.last_load:
-        untouched = without_keys(table.read_partitions(backlog.partitions), keys.select(*FACT_KEY).distinct(), FACT_KEY)
-        table.replace_partitions(backlog.partitions, untouched.unionByName(_current_facts(delivered, zones)))
+        merged = _undisturbed_facts(table, keys, backlog).unionByName(_current_facts(delivered, zones))
+        table.replace_partitions(backlog.partitions, merged)
         table.set_property(APPLIED_UNTIL, backlog.last_load.isoformat())
     log.info("merged new loads into %d partitions of %s", len(backlog.partitions), table_name)
     return backlog.partitions

@@ -80,9 +80,9 @@ def store_failing_trips(
     stored rows and the number of them per check.
     """
     declared = {**TRIP_CHECKS, **{name: checks.Custom("*", sql) for name, sql in (custom or {}).items()}}
-    failing = checks.failing_rows(conform_services(services), declared, {"zones": zones}).select(
-        "service_type", "vendorid", "pickup_datetime", "dropoff_datetime", *ZONE_COLUMNS, "payment_type", "failed_checks"
-    )
+    shown = ("service_type", "vendorid", "pickup_datetime", "dropoff_datetime", *ZONE_COLUMNS, "payment_type")
+    failing = checks.failing_rows(conform_services(services), declared, {"zones": zones})
+    failing = failing.select(*shown, "failed_checks")
     tally = Tally(failing, **{name: F.count_if(F.array_contains("failed_checks", name)) for name in declared})
     stored = write_parquet(tally.rows.withColumn("failed_checks", F.array_join("failed_checks", ",")), output)
     per_check = tally.result()

@@ -63,7 +63,8 @@ class TipModel:
         """Add the number of a row's categories that training never saw, and the predicted tip."""
         scored, parts = self._score(rows)
         unseen = reduce(add, (F.isnull(f"_{name}_weight").cast("int") for name in CATEGORICAL))
-        return scored.select(*rows.columns, unseen.alias("unseen_categories"), self._prediction(parts).alias(PREDICTION))
+        prediction = self._prediction(parts).alias(PREDICTION)
+        return scored.select(*rows.columns, unseen.alias("unseen_categories"), prediction)
 
     def explain(self, rows: DataFrame, top: int = 3) -> DataFrame:
         """Add the prediction, split into the mean prediction, the `top` features' share and the rest.

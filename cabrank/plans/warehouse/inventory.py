@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.operators.conform import stack
-from cabrank.operators.running import with_sort_position
+from cabrank.operators.running import number_short_report
 from cabrank.sources.catalog import stored_tables
 from cabrank.sources.datasets import small_table
 from cabrank.sources.tables import Table
@@ -31,7 +31,8 @@ def partition_sizes(table: Table) -> DataFrame:
 
 def largest_partitions(table: Table) -> DataFrame:
     """All partitions with their `total_rows`, numbered from the largest."""
-    ranked = with_sort_position(partition_sizes(table), -F.col("total_rows"), F.asc_nulls_last(table.partitioning.name))
+    order = F.desc("total_rows"), F.asc_nulls_last(table.partitioning.name)
+    ranked = number_short_report(partition_sizes(table), *order)
     return ranked.select(F.lit(table.name.rpartition(".")[2]).alias("table_name"), "*")
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 CLUSTER_SHUFFLE_WIDTH = 16
 MIN_CLUSTER_SHUFFLE_PARTITIONS = 2048
 
+# A job with several wide plans generates more classes than Spark's default cache of 100 holds.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session and size its shuffles, leaving alone whatever the deployment has configured."""
-    builder = SparkSession.builder.appName("cabrank").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session, and size its shuffles and scans unless the deployment has done so."""
+    builder = SparkSession.builder.appName("cabrank").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
 
     cores = spark.sparkContext.defaultParallelism
     width = cores if is_local(spark) else max(MIN_CLUSTER_SHUFFLE_PARTITIONS, CLUSTER_SHUFFLE_WIDTH * cores)
@@ -23,6 +24,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width),
     }
+    if is_local(spark):
+        # Local files open quickly, so even small inputs are worth splitting over the cores.
+        defaults["spark.sql.files.openCostInBytes"] = "256k"
     for key, value in unconfigured(spark, defaults).items():
         spark.conf.set(key, value)
     return spark

@@ -1,6 +1,7 @@
 """Write Parquet folders with a chosen number of evenly filled files."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from cabrank.sources.storage import Storage
 
 MAX_PARALLEL_MONTHS = 240
 
+_OUTPUT_NAME = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary|\..*\.crc")
+
 
 def read_parquet(spark: SparkSession, pattern: str, columns: Columns) -> DataFrame:
     """Read `columns` from all files at or below the paths that match a pattern."""
@@ -17,10 +20,15 @@ def read_parquet(spark: SparkSession, pattern: str, columns: Columns) -> DataFra
 
 
 def write_parquet(rows: DataFrame, path: str, *, replace: bool = False, files: int | None = None) -> DataFrame:
-    """Write a folder and return it as read back. An existing folder is an error unless `replace` is set.
+    """Write a folder and return it as read back.
 
-    `files` is reached by a shuffle, so the steps before it keep their parallelism even for one file.
+    An existing folder is an error, unless `replace` is set and it holds nothing but earlier output of this
+    kind. `files` is reached by a shuffle, so the steps before it keep their parallelism even for one file.
     """
+    if replace:
+        present = Storage(rows.sparkSession).children(path)
+        if foreign := [entry.name for entry in present if not _OUTPUT_NAME.fullmatch(entry.name)]:
+            raise FileExistsError(f"{path} is not earlier output: it holds {foreign[0]}")
     arranged = rows.repartition(files) if files else rows
     arranged.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

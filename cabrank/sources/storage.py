@@ -14,6 +14,10 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
+def _entries(statuses) -> list[Entry]:
+    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in statuses)
+
+
 class Storage:
     """The Hadoop file systems as the session has configured them. Only metadata passes through here."""
 
@@ -37,8 +41,12 @@ class Storage:
     def glob(self, pattern: str) -> list[Entry]:
         """The files and folders that match a pattern, in path order."""
         system, location = self._locate(pattern)
-        matches = system.globStatus(location) or []
-        return sorted(Entry(match.getPath().toString(), match.getLen()) for match in matches)
+        return _entries(system.globStatus(location) or [])
+
+    def children(self, path: str) -> list[Entry]:
+        """What a folder holds. A file is its own only child, and a missing path has none."""
+        system, location = self._locate(path)
+        return _entries(system.listStatus(location)) if system.exists(location) else []
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

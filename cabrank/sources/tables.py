@@ -5,6 +5,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,11 +77,11 @@ class Table:
         return self.scan().drop(*self.layout.partition_columns)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        name = self.partitioning.name
-        rows = self.scan()
-        kind = rows.schema[name].dataType
-        chosen = F.col(name).isin([F.lit(value).cast(kind) for value in partitions if value != NULL_PARTITION])
-        return rows.where(chosen | F.isnull(name) if NULL_PARTITION in partitions else chosen).drop(name)
+        return self._only(self.scan(), partitions)
+
+    def in_partitions(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of `rows`, which need not be stored, that belong in one of `partitions`."""
+        return self._only(self.layout.with_partition(rows), partitions)
 
     def read_between(self, column: str, low: Column, high: Column) -> DataFrame:
         """The rows with `column` from `low` to `high`, both included.
@@ -170,6 +171,12 @@ class Table:
             storage.make_folder(f"{folder}/{name}={emptied}")
         self._swap(folder, old_dropped=False)
 
+    def _only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        name = self.partitioning.name
+        kind = rows.schema[name].dataType
+        chosen = F.col(name).isin([F.lit(value).cast(kind) for value in partitions if value != NULL_PARTITION])
+        return rows.where(chosen | F.isnull(name) if NULL_PARTITION in partitions else chosen).drop(name)
+
     def _swap(self, folder: str, old_dropped: bool) -> None:
         partitions = self._partitions_in(folder)
         if not old_dropped:
@@ -214,7 +221,7 @@ class Table:
         with self._write_settings():
             arranged.select(*columns).write.insertInto(self.name)
 
-    def _write_settings(self):
+    def _write_settings(self) -> AbstractContextManager[None]:
         # Opening a file costs the same however few rows it gets, so small shuffles keep all cores busy.
         settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         if self.layout.cluster_by:

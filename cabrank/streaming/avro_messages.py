@@ -44,9 +44,9 @@ def parse_registry(schemas: DataFrame) -> DataFrame:
 
     A field has its `name`, `type`, `has_default` and, if it is optional, the `null_branch` byte in hex.
     """
-    record = F.from_json("schema_text", "type string, fields array<map<string, string>>", {"allowSingleQuotes": "false"})
+    record = F.from_json("schema_text", "type string, fields array<map<string, string>>")
     valid = f"""
-        try_parse_json(schema_text) IS NOT NULL AND record.type = 'record'
+        json_array_length(concat('[', schema_text, ']')) = 1 AND record.type = 'record'
         AND forall(record.fields, f -> f.name IS NOT NULL AND f.type RLIKE r'{_FIELD_TYPE}')
         AND array_size(array_distinct(transform(record.fields, f -> f.name))) = array_size(record.fields)"""
     fields = rf"""
@@ -67,7 +67,8 @@ def _fits_sql(written: str, reader_type: str, reader_is_optional: str) -> str:
 
 def _first_unsatisfied_sql(reader: str, writer: str) -> str:
     fits = _fits_sql("w", "r.type", "r.null_branch IS NOT NULL")
-    satisfied = f"IF(array_contains({writer}.name, r.name), exists({writer}, w -> w.name = r.name AND {fits}), r.has_default)"
+    fitting = f"exists({writer}, w -> w.name = r.name AND {fits})"
+    satisfied = f"IF(array_contains({writer}.name, r.name), {fitting}, r.has_default)"
     return f"get(filter({reader}, r -> NOT {satisfied}), 0).name"
 
 

@@ -9,7 +9,7 @@ from cabrank.operators.dedup import latest_per_key
 from cabrank.operators.zones import join_zone, zone_columns
 from cabrank.schemas import JSON_MESSAGE, RIDE_PAYLOAD, ddl
 from cabrank.streaming.json_messages import decode, readable, ride_fields, zone_of_key
-from cabrank.streaming.outputs import DELETED, ChangeTable
+from cabrank.streaming.outputs import DELETED, ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
 
 RIDE_COLUMNS = {name.lower(): kind for name, kind in RIDE_PAYLOAD.items()}
@@ -24,6 +24,10 @@ ZONED_RIDE_SCHEMA = (
     "locationid bigint, borough string, zone_name string"
 )
 
+DEDUPLICATION_SALTS = 4096
+_TRIP_KEY = ("vendorid", "tpep_pickup_datetime")
+_TRIP_VALUES = ("log_offset", "dolocationid", "total_amount")
+
 
 def start_decoding(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Store typed rides under `output/readable=true`, and all other messages as they came beside them."""
@@ -38,21 +42,45 @@ def start_archive(messages: DataFrame, output: str, run: StreamRun) -> Streaming
     return run.to_parquet(messages.withColumn("msg_month", month_text(F.col("msg_time"))), output, "msg_month")
 
 
-def start_deduplication(messages: DataFrame, output: str, run: StreamRun, horizon: str | None = None) -> StreamingQuery:
+def start_deduplication(messages: DataFrame, sink: Sink, run: StreamRun, horizon: str | None = None) -> StreamingQuery:
     """Append one ride per vendor and pickup time. Rides that lack either are left out.
 
     By default every key is remembered for good. A `horizon` such as '3 days' bounds the state: a key is
     forgotten that long after its message, and messages that come later than that are dropped.
     """
-    key = ["vendorid", "tpep_pickup_datetime"]
     fields = ride_fields("VendorID", "tpep_pickup_datetime", "DOLocationID", "total_amount")
-    rides = readable(messages, fields).dropna(subset=key)
-    rides = rides.select(*key, "log_offset", "dolocationid", "total_amount", as_instant(F.col("msg_time")).alias("sent"))
+    rides = readable(messages, fields).dropna(subset=_TRIP_KEY).select(*_TRIP_KEY, *_TRIP_VALUES, "msg_time")
     if horizon:
-        unique = rides.withWatermark("sent", horizon).dropDuplicatesWithinWatermark(key).drop("sent")
-    else:
-        unique = rides.drop("sent").dropDuplicates(key)
-    return run.to_parquet(unique, output)
+        return run.for_each_batch(_unique_within(rides, horizon), sink.write)
+    return run.for_each_batch(_first_sightings(rides), sink.write, "update")
+
+
+def _first_sightings(rides: DataFrame) -> DataFrame:
+    """`dropDuplicates` would send all copies of a ride to one task; an aggregate merges them beforehand.
+
+    On a stream `current_timestamp` is the batch's own time, also in a repeat of the batch. A key is new if
+    it has been seen at only one such time.
+    """
+    first = (F.min_by(name, "log_offset").alias(name) for name in _TRIP_VALUES)
+    return (
+        rides.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_TRIP_KEY)
+        .agg(*first, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _unique_within(rides: DataFrame, horizon: str) -> DataFrame:
+    """A salted first pass spreads a flood of copies, and lets only one per salt through to the second."""
+    salt = F.pmod(F.hash("log_offset"), F.lit(DEDUPLICATION_SALTS))
+    return (
+        rides.withColumns({"sent": as_instant(F.col("msg_time")), "salt": salt})
+        .withWatermark("sent", horizon)
+        .dropDuplicatesWithinWatermark([*_TRIP_KEY, "salt"])
+        .dropDuplicatesWithinWatermark(list(_TRIP_KEY))
+        .select(*_TRIP_KEY, *_TRIP_VALUES)
+    )
 
 
 def latest_ride_table(spark: SparkSession, folder: str) -> ChangeTable:

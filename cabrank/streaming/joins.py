@@ -86,7 +86,7 @@ def start_ride_pickup_join(
     matches = [
         *(F.col(f"ride_{part}") == F.col(f"pickup_{part}") for part in ("zone", "slot", "lane")),
         F.col("pickup_sent").between(F.col("ride_sent") - sent_within, F.col("ride_sent") + sent_within),
-        F.abs(F.col("ride_second") - F.col("pickup_second")) < rule.reach_seconds,
+        F.expr(f"(ride_second - pickup_second) DIV {rule.reach_seconds} = 0"),
     ]
     joined = _rides(ride_messages, rule).join(_pickups(pickup_messages, rule), matches, how)
 

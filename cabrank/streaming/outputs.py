@@ -20,33 +20,37 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, batch_id: int) -> None: ...
 
 
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+
+
 class BatchLog:
     """An output topic of typed rows: a Parquet folder per batch, moved into view when it is whole."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
-        self.folder = folder
         self.schema = schema
         self._storage = Storage(spark)
+        self.folder = self._storage.qualified(folder)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        target = f"{self.folder}/batch-{batch_id}"
+        target = self.batch_folder(batch_id)
         if self._storage.exists(target):
             discard(rows)
             return
-        staging = f"{self.folder}/_writing-{uuid.uuid4().hex}"
+        staging = f"{self.folder}/_writing/{uuid.uuid4().hex}"
         rows.write.parquet(staging)
         self._storage.move(staging, target)
 
-    def batches(self) -> list[int]:
-        return sorted(int(entry.name.removeprefix("batch-")) for entry in self._storage.glob(f"{self.folder}/batch-*"))
+    def batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/batch-{batch_id}"
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        folders = [f"{self.folder}/batch-{batch}" for batch in (self.batches() if batches is None else batches)]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def batches(self, before: int | None = None) -> list[int]:
+        written = (int(entry.name.removeprefix("batch-")) for entry in self._storage.glob(f"{self.folder}/batch-*"))
+        return sorted(batch for batch in written if before is None or batch < before)
+
+    def read(self) -> DataFrame:
+        return _read_folders(self.spark, [self.batch_folder(batch) for batch in self.batches()], self.schema)
 
 
 class ChangeTable:
@@ -64,6 +68,7 @@ class ChangeTable:
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY_BATCHES,
     ):
+        self.spark = spark
         self.keys = keys
         self.snapshot_every = snapshot_every
         stored = f"{schema}, {DELETED} boolean, _batch bigint"
@@ -71,22 +76,32 @@ class ChangeTable:
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", stored)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        version = F.lit(batch_id).cast("bigint")
-        self.changes.write(rows.withColumn("_batch", version), batch_id)
+        def stamped(changes: DataFrame) -> DataFrame:
+            deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+            return changes.withColumns({DELETED: deleted, "_batch": F.lit(batch_id).cast("bigint")})
+
+        self.changes.write(stamped(rows), batch_id)
         if batch_id and batch_id % self.snapshot_every == 0:
-            self._snapshots.write(self.read(before=batch_id + 1).withColumn("_batch", version), batch_id)
+            self._snapshots.write(stamped(self.read(before=batch_id + 1)), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a batch, which is what a repeat of that batch must see."""
-
-        def visible(log: BatchLog) -> list[int]:
-            return [batch for batch in log.batches() if before is None or batch < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        later = [batch for batch in visible(self.changes) if not snapshot or batch > snapshot[0]]
-        rows = self.changes.read(later)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot) + len(later) > 1:
+        folders = self._live_folders(before)
+        rows = _read_folders(self.spark, folders, self.changes.schema)
+        if len(folders) > 1:
             rows = latest_per_key(rows, self.keys, "_batch")
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_batch")
+
+    def read_sql(self) -> str:
+        """The table as of its latest batch, as a query that a catalog view can hold."""
+        columns = ", ".join(self.read().columns)
+        versions = " UNION ALL ".join(
+            f"SELECT {columns}, {DELETED}, _batch FROM parquet.`{folder}`" for folder in self._live_folders(None)
+        )
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC) AS age"
+        return f"SELECT {columns} FROM (SELECT *, {age} FROM ({versions})) WHERE age = 1 AND {DELETED} IS NOT TRUE"
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        snapshot = self._snapshots.batches(before)[-1:]
+        later = [batch for batch in self.changes.batches(before) if not snapshot or batch > snapshot[0]]
+        return [*map(self._snapshots.batch_folder, snapshot), *map(self.changes.batch_folder, later)]

@@ -128,8 +128,9 @@ def stream_latest_ride_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride stream with one ride per vendor and pickup time."""
     messages, output, run = _new_job(spark, data_dir)
-    consumers.start_deduplication(messages, output, run).awaitTermination()
-    return spark.read.schema(consumers.UNIQUE_RIDE_SCHEMA).parquet(output)
+    unique = BatchLog(spark, output, consumers.UNIQUE_RIDE_SCHEMA)
+    consumers.start_deduplication(messages, unique, run).awaitTermination()
+    return unique.read()
 
 
 def stream_zone_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +213,7 @@ def stream_window_grace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride sessions per payment type, each ended by more than a minute of silence."""
     messages, output, run = _new_job(spark, data_dir)
-    sessions = PaymentSessions(spark, output)
+    sessions = PaymentSessions(spark, output, view=Workspace(spark).table("payment_sessions"))
     sessions.start(messages, run).awaitTermination()
     return sessions.read()
 

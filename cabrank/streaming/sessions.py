@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabrank.functions.times import epoch_micros, floor_to, from_epoch_micros, micros
+from cabrank.functions.times import epoch_micros, floor_to, from_epoch_micros_sql, micros
 from cabrank.operators.caching import cached
+from cabrank.sources.catalog import replace_view
 from cabrank.streaming.json_messages import readable, ride_fields
 from cabrank.streaming.outputs import DELETED, ChangeTable
 from cabrank.streaming.runner import StreamRun
 
 SESSION_GAP = dt.timedelta(seconds=60)
 
+# Times are stored as microseconds, because Spark skips Parquet pages by integers but not by wall-clock times.
+_SESSION_COLUMNS = (
+    "payment_type",
+    f"{from_epoch_micros_sql('opened')} AS session_start",
+    f"{from_epoch_micros_sql('closed')} AS session_end",
+    "ride_count",
+)
+
 
 class PaymentSessions:
     """Runs of rides with one payment type and no silence longer than `gap`.
@@ -24,26 +33,26 @@ class PaymentSessions:
     merged per payment type is then bounded by the calendar, one span a minute, not by the number of rides.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: dt.timedelta = SESSION_GAP):
+    def __init__(self, spark: SparkSession, folder: str, view: str | None = None, gap: dt.timedelta = SESSION_GAP):
+        """With a `view` name, the sessions are also kept current under that name in the catalog."""
+        self._spark = spark
+        self._view = view
         self._gap = micros(gap)
         schema = "payment_type string, opened bigint, closed bigint, ride_count bigint"
         self._sessions = ChangeTable(spark, folder, schema, ["payment_type", "opened"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         rides = readable(messages, ride_fields("payment_type")).where("payment_type IS NOT NULL")
-        return run.for_each_batch(rides.select("payment_type", epoch_micros(F.col("msg_time")).alias("sent")), self._apply)
+        sent = epoch_micros(F.col("msg_time")).alias("sent")
+        return run.for_each_batch(rides.select("payment_type", sent), self._apply)
 
     def read(self) -> DataFrame:
-        return self._sessions.read().select(
-            "payment_type",
-            from_epoch_micros(F.col("opened")).alias("session_start"),
-            from_epoch_micros(F.col("closed")).alias("session_end"),
-            "ride_count",
-        )
+        return self._sessions.read().selectExpr(*_SESSION_COLUMNS)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = batch.groupBy("payment_type", floor_to(F.col("sent"), self._gap).alias("stretch"))
-        spans = stretches.agg(F.min("sent").alias("opened"), F.max("sent").alias("closed"), F.count("*").alias("ride_count"))
+        spans = batch.groupBy("payment_type", floor_to(F.col("sent"), self._gap).alias("stretch")).agg(
+            F.min("sent").alias("opened"), F.max("sent").alias("closed"), F.count("*").alias("ride_count")
+        )
         with cached(spans.drop("stretch")) as new:
             earliest, latest = new.agg(F.min("opened"), F.max("closed")).first()
             if earliest is None:
@@ -52,6 +61,9 @@ class PaymentSessions:
             stored = self._sessions.read(before=batch_id).where(reachable)
             spans = new.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
             self._sessions.write(self._changes(spans), batch_id)
+        if self._view:
+            query = f"SELECT {', '.join(_SESSION_COLUMNS)} FROM ({self._sessions.read_sql()})"
+            replace_view(self._spark, self._view, query)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The sessions that gained a span, and deletions for stored ones that now belong to an earlier one."""
@@ -62,9 +74,13 @@ class PaymentSessions:
         )
         grown = (
             assigned.groupBy("payment_type", F.col("session").alias("opened"))
-            .agg(F.max("closed").alias("closed"), F.sum("ride_count").alias("ride_count"), F.every("stored").alias("same"))
-            .where("NOT same")
-            .drop("same")
+            .agg(
+                F.max("closed").alias("closed"),
+                F.sum("ride_count").alias("ride_count"),
+                F.every("stored").alias("unchanged"),
+            )
+            .where("NOT unchanged")
+            .drop("unchanged")
         )
-        absorbed = assigned.where("stored AND session <> opened").select("payment_type", "opened", F.lit(True).alias(DELETED))
-        return grown.unionByName(absorbed, allowMissingColumns=True)
+        absorbed = assigned.where("stored AND session <> opened").select("payment_type", "opened")
+        return grown.unionByName(absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)

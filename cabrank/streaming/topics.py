@@ -74,9 +74,9 @@ class FolderTopic:
             discard(messages)
             return
         unique = uuid.uuid4().hex
-        staging = f"{self.path}/_writing-{unique}"
+        staging = f"{self.path}/_writing/{unique}"
         messages.select(*self.columns).write.parquet(staging)
-        written = self.spark.read.schema(ddl(self.columns)).parquet(f"{staging}/part-*")
+        written = self.spark.read.schema(ddl(self.columns)).parquet(staging)
         end = _next_offset(written, self._end_offset())
         self._storage.move(staging, f"{self.path}/segment-{end:020d}-{delivery or unique}")
 

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabrank.functions.times import as_instant, epoch_micros, floor_to, from_epoch_micros, from_instant, interval, micros
+from cabrank.functions.times import (
+    as_instant,
+    epoch_micros,
+    floor_to,
+    from_epoch_micros,
+    from_instant,
+    interval,
+    micros,
+)
 from cabrank.operators.caching import cached
 from cabrank.operators.running import with_even_blocks, with_running
 from cabrank.schemas import ENVELOPE, ddl
@@ -96,7 +104,11 @@ class SlidingCounts:
                 .withColumn("recount", F.sum("arrivals").over(in_window))
                 .where(F.col("cell") == own_cell)
                 .groupBy("msg_key", "cell", "tick")
-                .agg(F.sum("arrivals").alias("arrivals"), F.max("recount").alias("new"), F.max("ride_count").alias("old"))
+                .agg(
+                    F.sum("arrivals").alias("arrivals"),
+                    F.max("recount").alias("new"),
+                    F.max("ride_count").alias("old"),
+                )
             )
             # Counts only rise. A tick that was read just as its neighbours' context comes out too low.
             changed = recounted.where("old IS NULL OR new > old")

@@ -1,5 +1,6 @@
 """Working storage for one run, in the folder that all executors share."""
 
+import atexit
 import tempfile
 import uuid
 from functools import cached_property
@@ -33,7 +34,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """A new folder and catalog schema for one run. The folder goes away when the application ends."""
+    """A new folder and catalog schema for one run. Both go away when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -46,7 +47,13 @@ class Workspace:
     @cached_property
     def schema(self) -> str:
         catalog.create_schema(self.spark, self.name, self.path("warehouse"))
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._drop_schema)
         return self.name
 
     def table(self, name: str) -> str:
         return f"{self.schema}.{name}"
+
+    def _drop_schema(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")

@@ -67,7 +67,10 @@ def test_every_pair_of_valid_schemas_gets_a_verdict(spark, any_data_dir):
     schemas = registry(any_data_dir)
     usage = dict(tuples(run_sql("SELECT schema_id, count(*) FROM ride_avro_messages GROUP BY 1", any_data_dir)))
     blocked = {(r, w): blocking_field(schemas[r], schemas[w]) for r in schemas for w in schemas}
-    expected = [(r, w, not name, name, not name and not blocked[w, r], usage.get(w, 0)) for (r, w), name in blocked.items()]
+    expected = [
+        (reader, writer, not field, field, not field and not blocked[writer, reader], usage.get(writer, 0))
+        for (reader, writer), field in blocked.items()
+    ]
     assert_same_rows(queries.avro_schema_compatibility(spark, any_data_dir), expected)
 
 
@@ -80,7 +83,9 @@ def test_an_oversized_registry_is_not_squared(spark, data_dir, monkeypatch):
 def test_published_bytes_are_the_standard_encoding(spark, any_data_dir):
     trips = tuples(run_sql("SELECT vendorid::VARCHAR, passenger_count, trip_distance FROM yellow_trips", any_data_dir))
     expected = [
-        (trip[0], b"".join(map(avro.encode, trip, ["string", "int", "double"])).hex()) for trip in trips if None not in trip
+        (trip[0], b"".join(map(avro.encode, trip, ["string", "int", "double"])).hex())
+        for trip in trips
+        if None not in trip
     ]
     assert_same_rows(queries.publish_rides_avro(spark, any_data_dir), expected)
 

@@ -27,7 +27,8 @@ def test_files_go_through_inspection_and_the_lake_to_a_table(spark, workspace, l
     table = workspace.table("trips")
     assert run(f"inspect-csv --landing {landing} --output {tmp_path}/report") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/report/file_report")) == [("yellow/2021/01/a.csv.gz", 3, 1)]
-    assert run(f"convert-months --landing {landing} --lake {tmp_path}/lake --service yellow --year 2021 --months 1 2") == 0
+    months = "--service yellow --year 2021 --months 1 2"
+    assert run(f"convert-months --landing {landing} --lake {tmp_path}/lake {months}") == 0
     assert run(f"append-trips --trips {tmp_path}/lake/yellow --table {table}") == 0
     assert_same_rows(spark.table(table).select("vendorid", "passenger_count"), [(1, 0), (2, 0), (2, 0)])
 
@@ -35,7 +36,8 @@ def test_files_go_through_inspection_and_the_lake_to_a_table(spark, workspace, l
 def test_an_external_table_is_copied_pruned_and_expired(spark, workspace, landing):
     external, table = workspace.table("external"), workspace.table("trips")
     assert run(f"declare-external --table {external} --patterns {landing}/yellow --service yellow") == 0
-    assert run(f"copy-table --source {external} --table {table} --partition-by tpep_pickup_datetime --cluster-by vendorid") == 0
+    layout = "--partition-by tpep_pickup_datetime --cluster-by vendorid"
+    assert run(f"copy-table --source {external} --table {table} {layout}") == 0
     assert run(f"delete-rows --table {table} --where 'vendorid = 2'") == 0
     assert tuples(spark.table(table).select("vendorid")) == [(1,)]
     assert run(f"expire-partitions --table {table} --retention-months 1 --today 2021-03-01") == 0

@@ -16,6 +16,7 @@ from cabrank.sources.csv_files import read_lines, read_numbered_lines
 from cabrank.sources.database import Database, DatabaseTable
 from cabrank.sources.datasets import read_source, small_table, source_path
 from cabrank.sources.lake import Lake, Month
+from cabrank.sources.parquet_files import write_parquet
 from cabrank.sources.retry import Retry
 from tests.support.builders import NOON, data_files, source_rows, write_csv, yellow_line
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
@@ -210,6 +211,14 @@ def test_the_report_file_is_replaced_but_the_report_table_is_not(spark, workspac
         revenue.store_monthly_revenue(spark, *inputs, workspace.table("revenue"))
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    keepsake = write_csv(tmp_path / "keep.csv", [])
+    for mistaken_output in (str(tmp_path), keepsake):
+        with pytest.raises(FileExistsError, match="keep.csv"):
+            write_parquet(spark.range(1), mistaken_output, replace=True)
+    assert (tmp_path / "keep.csv").exists()
+
+
 def test_the_hourly_report_has_twenty_files(spark, data_dir, tmp_path):
     revenue.write_hourly_revenue(read_source(spark, data_dir, "yellow_trips"), str(tmp_path))
     assert len(list(tmp_path.glob("*.parquet"))) == 20

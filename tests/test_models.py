@@ -128,6 +128,7 @@ def test_a_source_is_stale_after_the_limit_or_when_empty(spark):
 
 def test_failing_trips_are_counted_per_check(spark, zones, tmp_path):
     trips = source_rows(spark, "yellow_trips", trip(1, 0), trip(None, 0, zone=999), trip(None, 0, total=-1.0))
-    stored, counts = audits.store_failing_trips({"Yellow": trips}, zones, str(tmp_path / "out"), {"refund": "total_amount < 0"})
+    custom = {"refund": "total_amount < 0"}
+    stored, counts = audits.store_failing_trips({"Yellow": trips}, zones, str(tmp_path / "out"), custom)
     assert_same_rows(stored.select("failed_checks"), [("vendor_null,pickup_zone_unlisted",), ("vendor_null,refund",)])
     assert +Counter(counts) == {"vendor_null": 2, "pickup_zone_unlisted": 1, "refund": 1}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabrank.operators import checks
 from cabrank.operators.conform import conform_services
 from cabrank.operators.dedup import first_per_key, without_keys
-from cabrank.operators.running import with_even_blocks, with_running, with_sort_position
+from cabrank.operators.running import number_long_report, with_even_blocks, with_running
 from cabrank.operators.tally import Tally
 from cabrank.operators.user_code import score_batches
 from cabrank.operators.zones import in_unlisted_zone
@@ -76,7 +76,7 @@ def test_blocks_stay_even_when_most_values_are_in_one_burst(spark):
 
 def test_sort_positions_have_no_gaps_and_put_nulls_last(spark):
     rows = small_table(spark, [(None, 1), (2, None), (2, 5), (1, 9), (None, 0)], "a int, b int")
-    numbered = with_sort_position(rows, F.col("a"), F.asc_nulls_last("b"))
+    numbered = number_long_report(rows, F.col("a"), F.asc_nulls_last("b"))
     assert_same_rows(numbered, [(1, 9, 1), (2, 5, 2), (2, None, 3), (None, 0, 4), (None, 1, 5)])
 
 

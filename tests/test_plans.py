@@ -12,7 +12,7 @@ from cabrank.plans.reports import queries as reports
 from cabrank.plans.reports import revenue
 from cabrank.schemas import FHV, RIDE_PAYLOAD
 from cabrank.session import scoped_settings
-from cabrank.sources.datasets import read_source
+from cabrank.sources.datasets import read_cab_services, read_source
 from cabrank.streaming import queries as streaming
 from cabrank.streaming.json_messages import readable
 from tests.support.builders import physical_plan
@@ -20,7 +20,8 @@ from tests.support.builders import physical_plan
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}):
+    limits = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}
+    with scoped_settings(spark, limits):
         yield
 
 
@@ -48,7 +49,7 @@ def test_hourly_revenue_reads_three_columns_and_sums_before_the_shuffle(spark, d
 
 
 def test_the_two_hourly_reports_are_joined_on_the_shuffles_of_their_sums(spark, data_dir):
-    green, yellow = (revenue.hourly_revenue(read_source(spark, data_dir, f"{name}_trips")) for name in ("green", "yellow"))
+    green, yellow = map(revenue.hourly_revenue, read_cab_services(spark, data_dir).values())
     plan = physical_plan(revenue.side_by_side(green, yellow))
     assert "FullOuter" in plan and plan.count("Exchange") == 2
 
@@ -64,7 +65,14 @@ def test_filtering_on_the_verdict_does_not_parse_twice(spark, data_dir):
     assert physical_plan(rides).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("query", [reports.fhvhv_base_ids, streaming.avro_rides_decode, streaming.avro_schema_compatibility])
+def test_numbering_a_checkpointed_report_does_not_scan_the_trips_again(spark, data_dir):
+    report = exploration.daily_dropoff_zone_stats(spark, data_dir)
+    assert "FileScan" not in physical_plan(report)
+
+
+@pytest.mark.parametrize(
+    "query", [reports.fhvhv_base_ids, streaming.avro_rides_decode, streaming.avro_schema_compatibility]
+)
 def test_no_python_and_no_nested_loops(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))
     assert not any(operator in plan for operator in ("Python", "NestedLoop", "Cartesian"))

@@ -4,6 +4,7 @@ import pytest
 
 from cabrank.sources.datasets import source_path
 from cabrank.streaming import equivalent_sql, joins
+from cabrank.streaming.joins import MatchRule
 from cabrank.streaming.topics import FolderTopic
 from tests.support.builders import StreamHarness, at, message
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
@@ -61,7 +62,8 @@ def test_partners_meet_across_batches_and_lone_messages_wait_until_none_can_come
 
 
 def test_more_lanes_give_the_same_result(spark, harness, odd_data_dir):
-    streams = (FolderTopic(spark, source_path(odd_data_dir, f"{name}_messages")).stream() for name in ("ride", "pickup"))
-    rule = joins.MatchRule(lanes=3)
-    joins.start_ride_pickup_join(*streams, harness.pairs, harness.run, "full", rule, topics_ended=True).awaitTermination()
+    rides, pickups = (FolderTopic(spark, source_path(odd_data_dir, f"{name}_messages")) for name in ("ride", "pickup"))
+    joins.start_ride_pickup_join(
+        rides.stream(), pickups.stream(), harness.pairs, harness.run, "full", MatchRule(lanes=3), topics_ended=True
+    ).awaitTermination()
     assert_matches_sql(joins.read_pairs(harness.pairs), equivalent_sql.PAIRS_AND_ALL_LONE_MESSAGES, odd_data_dir)

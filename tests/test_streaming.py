@@ -91,9 +91,10 @@ def test_a_window_takes_late_rides_until_its_grace_has_passed(spark, harness):
 
 def test_the_audit_sets_dropped_messages_aside(spark, harness):
     audit = windows.GraceAudit(spark, harness.output)
+    start = partial(audit.start, run=harness.run)
     other_partition = (4, 1, "b", at(0), "{}")
-    harness.deliver([message(1, "a", 14.999), message(2, "a", 0), message(3, "a", 15)], partial(audit.start, run=harness.run))
-    harness.deliver([other_partition, message(5, "a", 9)], partial(audit.start, run=harness.run))
+    harness.deliver([message(1, "a", 14.999), message(2, "a", 0), message(3, "a", 15)], start)
+    harness.deliver([other_partition, message(5, "a", 9)], start)
     assert_same_rows(audit.read(), [("a", at(0), 1, 1), ("a", at(10), 2, 0), ("b", at(0), 1, 0)])
     assert tuples(audit.dropped.read()) == [(5, 0, "a", at(9))]
 
@@ -107,9 +108,12 @@ def test_a_late_ride_raises_the_sliding_counts_after_it(harness):
     assert_same_rows(own, [(at(second), rides) for second, rides in expected.items()])
 
 
-def test_a_late_ride_joins_two_sessions_or_moves_a_start(harness):
-    start, read = stored_job(PaymentSessions, harness)
-    harness.deliver([message(n, None, second, payment_type="1") for n, second in enumerate([0, 120, 180.001, 500])], start)
+def test_a_late_ride_joins_two_sessions_or_moves_a_start(spark, workspace, harness):
+    view = workspace.table("sessions")
+    start = partial(PaymentSessions(spark, harness.output, view).start, run=harness.run)
+    read = partial(spark.newSession().table, view)
+    seconds = [0, 120, 180.001, 500]
+    harness.deliver([message(n, None, second, payment_type="1") for n, second in enumerate(seconds)], start)
     assert read().count() == 4
     harness.deliver([message(8, None, 60, payment_type="1"), message(9, None, 440, payment_type="1")], start)
     assert_same_rows(read(), [("1", at(0), at(120), 3), ("1", at(180.001), at(180.001), 1), ("1", at(440), at(500), 2)])
@@ -126,13 +130,14 @@ def test_a_deleted_key_returns_with_its_next_ride(harness):
 
 @pytest.mark.parametrize("horizon", [None, "1 hour"])
 def test_repeats_in_later_batches_are_removed(spark, harness, horizon):
-    start = partial(consumers.start_deduplication, output=harness.output, run=harness.run, horizon=horizon)
+    unique = BatchLog(spark, harness.output, consumers.UNIQUE_RIDE_SCHEMA)
+    start = partial(consumers.start_deduplication, sink=unique, run=harness.run, horizon=horizon)
     ride = partial(message, key=None, seconds=0, tpep_pickup_datetime=NOON)
     harness.deliver([ride(1, VendorID="1"), ride(2, VendorID=None)], start)
     harness.forget_last_commit()
     harness.deliver([ride(3, VendorID="1"), ride(4, VendorID="2")], start)
     harness.catch_up(start)
-    assert_same_rows(spark.read.parquet(harness.output).select("log_offset"), [(1,), (4,)])
+    assert_same_rows(unique.read().select("log_offset"), [(1,), (4,)])
 
 
 def test_one_whole_message_survives_per_vendor_and_pickup_time(spark, any_data_dir):
@@ -184,9 +189,9 @@ def test_a_change_table_reads_the_same_across_snapshots(spark, tmp_path):
 
 
 def test_a_topic_gives_rising_offsets_and_takes_each_delivery_once(spark, harness):
+    schema = "msg_key string, msg_time timestamp_ntz, payload string"
     for delivery in ("first", "second", "first"):
-        rows = [(key, NOON, delivery) for key in "abab"]
-        harness.topic.publish(small_table(spark, rows, "msg_key string, msg_time timestamp_ntz, payload string"), delivery)
+        harness.topic.publish(small_table(spark, [(key, NOON, delivery) for key in "abab"], schema), delivery)
     stored = harness.topic.read().orderBy("log_offset").collect()
     assert [row.payload for row in stored] == ["first"] * 4 + ["second"] * 4
     assert len({row.log_offset for row in stored}) == 8
@@ -199,4 +204,5 @@ def test_kafka_records_map_to_messages_with_distinct_offsets(spark):
     messages = topics.from_kafka(records.withColumn("timestamp", as_instant(F.col("sent"))))
     assert tuples(messages) == [(20480, 0, "77", NOON, "{}"), (20481, 1, "77", NOON, "{}")]
     assert tuples(topics.to_kafka(messages)) == [("77", "{}")] * 2
-    assert topics.open_topic(spark, "kafka://one:9092,two:9092/rides") == topics.KafkaTopic(spark, "one:9092,two:9092", "rides")
+    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/rides")
+    assert topic == topics.KafkaTopic(spark, "one:9092,two:9092", "rides")

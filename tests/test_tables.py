@@ -16,6 +16,7 @@ from cabrank.sources import catalog, tables
 from cabrank.sources.datasets import small_table
 from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
+from cabrank.sources.parquet_files import write_parquet
 from cabrank.sources.tables import NULL_PARTITION, Table
 from tests.support.builders import data_files, write_csv, yellow_line
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
@@ -72,7 +73,7 @@ def test_too_many_partitions_draw_a_warning(workspace, monkeypatch, caplog):
 
 @pytest.mark.parametrize("layout", [Layout(BY_MONTH), Layout(BY_MONTH, ("zone",))], ids=["partitioned", "clustered"])
 def test_a_hot_partition_is_written_by_several_tasks(spark, workspace, layout):
-    copies = spark.range(0, 40_000, 1, 8).selectExpr("TIMESTAMP_NTZ '2021-01-01' + make_interval(0, 0, 0, int(id DIV 99999)) AS at", "int(id DIV 99999) AS zone")
+    copies = write_parquet(small_table(spark, [(JANUARY, 1)] * 40_000, SCHEMA), workspace.path("copies"), files=8)
     table = Table(spark, workspace.table("trips"), layout)
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
         table.replace(copies)
