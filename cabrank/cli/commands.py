@@ -313,9 +313,8 @@ def stream_join(
     every: str | None = None,
 ) -> None:
     """Join the ride and pickup topics, and publish the pairs to an output topic."""
-    streams = (open_topic(spark, address).stream() for address in (rides, pickups))
-    run, topic = StreamRun(state, every), open_topic(spark, output)
-    joins.start_ride_pickup_join(*streams, topic, run, how, topics_ended=topics_ended).awaitTermination()
+    topics = (open_topic(spark, address) for address in (rides, pickups, output))
+    joins.start_ride_pickup_join(*topics, StreamRun(state, every), how, topics_ended=topics_ended).awaitTermination()
 
 
 COMMANDS = (

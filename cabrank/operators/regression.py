@@ -5,17 +5,19 @@ The weights are those of the numeric columns, followed by one for each category
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.operators.sizing import broadcast_if_small
+from cabrank.sources.datasets import small_table
+
 Categories = Mapping[str, Sequence[str]]
 
 # Up to this many weights, the sums that describe the data fit in an 18 MB matrix.
@@ -94,34 +96,27 @@ class SummarizedRegression:
 
 def _sums_of_products(rows: DataFrame, numbers: Sequence[str], categories: Categories) -> np.ndarray:
     """The matrix of summed products of: the constant 1, `numbers`, and a 0/1 flag for each category."""
-    factors = [F.lit(1.0), *map(F.col, numbers)]
-    pairs = {f"_sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(factors)), 2)}
-    groupings = [list(names) for size in range(3) for names in combinations(categories, size)]
-    cells = (
-        rows.groupBy(*categories)
-        .agg(*(F.sum(factors[i] * factors[j]).alias(name) for name, (i, j) in pairs.items()))
-        .groupingSets(groupings, *categories)
-        .agg(*(F.sum(name).alias(name) for name in pairs))
-        .toArrow()
-        .to_pandas()
-    )
-
-    size, flags = len(factors), {}
+    factors = ["1D", *(f"`{name}`" for name in numbers)]
+    pairs = list(combinations_with_replacement(range(len(factors)), 2))
+    cells = rows.groupBy(*categories).agg(*(F.expr(f"sum({factors[i]} * {factors[j]}) AS _{i}_{j}") for i, j in pairs))
+
+    size, flags = len(factors), []
     for name, values in categories.items():
-        flags[name] = size + pd.Index(values).get_indexer(cells[name])
+        flags.append(f"`_{name}_flag`")
+        positions = small_table(rows.sparkSession, enumerate(values, start=size), f"{flags[-1]} int, `{name}` string")
+        cells = cells.join(broadcast_if_small(positions), name)
         size += len(values)
-    grouped_by = cells[list(categories)].notna()
-    upper = np.zeros((size, size))
-    for names in groupings:
-        chosen = (grouped_by == grouped_by.columns.isin(names)).all(axis=1).to_numpy()
-        for column, (i, j) in pairs.items():
-            if not names:
-                upper[i, j] = cells[column][chosen].sum()
-            elif len(names) == 1 and i == 0:
-                upper[j, flags[names[0]][chosen]] = cells[column][chosen]
-        if names:
-            upper[flags[names[0]][chosen], flags[names[-1]][chosen]] = cells["_sum_0_0"][chosen]
-    return upper + np.triu(upper, 1).T
+
+    entries = [
+        *(f"{i}, {j}, _{i}_{j}" for i, j in pairs),
+        *(f"{i}, {flag}, _0_{i}" for i in range(len(factors)) for flag in flags),
+        *(f"{one}, {other}, _0_0" for one, other in combinations_with_replacement(flags, 2)),
+    ]
+    parts = cells.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (i, j, part)")
+    i, j, sums = (column.to_numpy() for column in parts.groupBy("i", "j").sum("part").toArrow().columns)
+    moments = np.zeros((size, size))
+    moments[i, j] = moments[j, i] = sums
+    return moments
 
 
 class IterativeRegression:

@@ -1,4 +1,4 @@
-"""Continuous ride counts per message key."""
+"""Continuous ride counts per message key, and totals per vendor."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.operators.caching import cached
 from cabrank.operators.running import with_even_blocks, with_running
+from cabrank.streaming import avro_messages
 from cabrank.streaming.json_messages import decode
 from cabrank.streaming.outputs import ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
@@ -64,3 +65,19 @@ def start_count_changelog(messages: DataFrame, sink: Sink, run: StreamRun) -> St
             totals.write(added.union(carried).groupBy("msg_key").agg(F.sum("ride_count").alias("ride_count")), batch_id)
 
     return run.for_each_batch(counted_rides(messages).select("log_offset", "msg_key"), number_rides)
+
+
+def vendor_total_table(spark: SparkSession, folder: str) -> ChangeTable:
+    schema = "vendor_id string, ride_count bigint, passengers bigint, miles double"
+    return ChangeTable(spark, folder, schema, ["vendor_id"])
+
+
+def start_vendor_totals(messages: DataFrame, schemas: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
+    """Publish the changed totals of the Avro rides that decode. A negative passenger count means unknown."""
+    rides = avro_messages.decode(messages, schemas).where("status = 'ok'")
+    totals = rides.groupBy("vendor_id").agg(
+        F.count("*").alias("ride_count"),
+        F.sum(F.greatest("passenger_count", F.lit(0))).alias("passengers"),
+        F.sum("trip_distance").alias("miles"),
+    )
+    return run.for_each_batch(totals, sink.write, "update")

@@ -45,6 +45,11 @@ DECODED_RIDES = f"SELECT * EXCLUDE (topic_partition) FROM {_RIDES}"
 
 ARCHIVED_MESSAGES = "SELECT *, strftime(msg_time, '%Y-%m') AS msg_month FROM ride_messages"
 
+COMPACTED_MESSAGES = """
+SELECT * FROM ride_messages
+WHERE payload IS NOT NULL
+  AND log_offset IN (SELECT max(log_offset) FROM ride_messages WHERE msg_key IS NOT NULL GROUP BY msg_key)"""
+
 SUBSCRIBED_RIDES = f"""
 WITH rides AS (SELECT log_offset, vendorid, trip_distance, payment_type FROM {_RIDES})
 SELECT 'earliest' AS start_mode, * FROM rides

@@ -1,19 +1,31 @@
-"""Join finished rides with pickups nearby, to see whose cab fell free where a passenger needed one."""
+"""Join finished rides with pickups nearby, to see whose cab fell free where a passenger needed one.
+
+Joining on the zone alone would compare every ride with every buffered pickup of its zone, in one task. The
+join key is therefore a cell and a lane in it:
+
+- A cell is a zone and a slot of time twice as long as the longest wait. A ride is in one cell. A pickup is
+  copied to the two within its reach, so a pair meets exactly once.
+- Most cells have one lane. A cell that holds a large share of a topic's backlog is a grid of them: a message
+  takes one row or column by its offset and is copied along it, so again a pair meets exactly once.
+"""
 
 import datetime as dt
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.json_values import to_payload
 from cabrank.functions.times import as_instant, epoch_seconds, floor_to, from_instant, interval
 from cabrank.operators.caching import cached
+from cabrank.operators.sizing import broadcast_if_small
+from cabrank.operators.skew import hot_groups
 from cabrank.schemas import JSON_MESSAGE, PICKUP_PAYLOAD, Columns, ddl
 from cabrank.sources.datasets import small_table
 from cabrank.streaming.json_messages import readable, ride_fields, zone_of_key
+from cabrank.streaming.outputs import BatchLog
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.topics import FolderTopic, Topic
 
@@ -28,10 +40,10 @@ PAIR_PAYLOAD: Columns = {
     "last_dropoff_time": "timestamp_ntz",
 }
 
+_CELL = ["zone", "slot"]
 _END_OF_TIME = dt.datetime(9999, 12, 1)
 # No zone, so that the end mark matches nothing; a time, or the join would discard it ahead of the watermark.
 _END_PAYLOAD = f'{{"tpep_pickup_datetime": "{_END_OF_TIME}"}}'
-_LONE_RIDE_LANE, _LONE_PICKUP_LANE = -1, -2
 
 
 @dataclass(frozen=True)
@@ -40,29 +52,23 @@ class MatchRule:
 
     Their messages must be sent within `sent_within` of each other, and drop-off and pickup must be at most
     `max_wait_minutes` whole minutes apart, either way: for 10, up to 10:59. A message may be `grace` late.
-    More `lanes` share a crowded zone and time among that many tasks, at the cost of more pickup copies.
     """
 
     sent_within: dt.timedelta = dt.timedelta(minutes=20)
     max_wait_minutes: int = 10
     grace: dt.timedelta = dt.timedelta(minutes=5)
-    lanes: int = 1
 
     @property
     def reach_seconds(self) -> int:
         return (self.max_wait_minutes + 1) * 60
 
-    @property
-    def pickup_copies(self) -> int:
-        return 2 * self.lanes
-
 
 DEFAULT_RULE = MatchRule()
 
 
 def start_ride_pickup_join(
-    ride_messages: DataFrame,
-    pickup_messages: DataFrame,
+    rides: Topic,
+    pickups: Topic,
     output: Topic,
     run: StreamRun,
     how: JoinType = "inner",
@@ -74,33 +80,39 @@ def start_ride_pickup_join(
     A 'left' join also publishes rides without a partner, and a 'full' join pickups too, as soon as both
     streams have moved so far that none can come. `topics_ended` declares that no more messages will be
     sent, which releases the ones still waiting.
-
-    Joining on the zone alone would compare every ride with every buffered pickup of its zone, in one task.
-    The join key is therefore a cell: the zone, a slot of time twice as long as the reach, and a lane. A ride
-    is in one cell, and a pickup is copied to the two slots within its reach, so a pair meets exactly once.
     """
+    ride_stream, pickup_stream = rides.stream(), pickups.stream()
     if how != "inner":
-        ride_messages = _with_end_mark(ride_messages, run.path("end_of_rides"), topics_ended)
-        pickup_messages = _with_end_mark(pickup_messages, run.path("end_of_pickups"), topics_ended)
+        ride_stream = _with_end_mark(ride_stream, run.path("end_of_rides"), topics_ended)
+        pickup_stream = _with_end_mark(pickup_stream, run.path("end_of_pickups"), topics_ended)
+    crowded = _crowded_cells(rides.read(), pickups.read(), rule, run)
+    left = _join_side("ride", _ride_cells(ride_stream, rule), crowded, rule)
+    right = _join_side("pickup", _pickup_cells(pickup_stream, rule), crowded, rule)
+
     sent_within = F.expr(f"INTERVAL {interval(rule.sent_within)}")
     matches = [
         *(F.col(f"ride_{part}") == F.col(f"pickup_{part}") for part in ("zone", "slot", "lane")),
         F.col("pickup_sent").between(F.col("ride_sent") - sent_within, F.col("ride_sent") + sent_within),
         F.expr(f"(ride_second - pickup_second) DIV {rule.reach_seconds} = 0"),
     ]
-    joined = _rides(ride_messages, rule).join(_pickups(pickup_messages, rule), matches, how)
+    joined = left.join(right, matches, how).select(
+        *PAIR_PAYLOAD,
+        F.coalesce("pulocationid", "dolocationid").cast("string").alias("msg_key"),
+        from_instant(F.greatest("ride_sent", "pickup_sent")).alias("msg_time"),
+        F.when(F.isnull("pickup_offset"), F.col("ride_share"))
+        .when(F.isnull("ride_offset"), F.col("pickup_share"))
+        .otherwise(1)
+        .alias("share"),
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        delivery = run.delivery(batch_id)
-        if how != "full":
-            output.publish(_as_messages(batch), delivery)
+        if how == "inner":
+            output.publish(_as_messages(batch), run.delivery(batch_id))
             return
         with cached(batch):
-            output.publish(_as_messages(_merge_pickup_copies(batch, rule)), delivery)
+            output.publish(_as_messages(_merge_copies(batch)), run.delivery(batch_id))
 
-    zone = F.coalesce("pulocationid", "dropoff_zone").alias("zone")
-    sent = F.greatest(from_instant(F.col("ride_sent")), from_instant(F.col("pickup_sent"))).alias("msg_time")
-    return run.for_each_batch(joined.select(*PAIR_PAYLOAD, zone, sent), publish)
+    return run.for_each_batch(joined, publish)
 
 
 def read_pairs(output: Topic) -> DataFrame:
@@ -117,58 +129,78 @@ def _with_end_mark(messages: DataFrame, folder: str, ended: bool) -> DataFrame:
     return messages.unionByName(control.stream())
 
 
-def _cell(side: str, zone: Column, slot: Column, lane: Column, lone_lane: int) -> list[Column]:
-    """The join key. A message that can't match gets a cell to itself, so nulls don't gather in one task."""
-    usable = zone.isNotNull() & slot.isNotNull()
-    return [
-        F.coalesce(zone, F.lit(0)).alias(f"{side}_zone"),
-        F.coalesce(F.when(usable, slot), "log_offset", F.lit(0)).alias(f"{side}_slot"),
-        F.coalesce(F.when(usable, lane), F.lit(lone_lane)).alias(f"{side}_lane"),
-    ]
-
-
-def _rides(messages: DataFrame, rule: MatchRule) -> DataFrame:
-    rides = readable(messages, ride_fields("VendorID", "tpep_dropoff_datetime")).withColumns(
-        {"dropoff_zone": zone_of_key(F.col("msg_key")), "ride_second": epoch_seconds(F.col("tpep_dropoff_datetime"))}
-    )
-    slot = floor_to(F.col("ride_second"), 2 * rule.reach_seconds)
-    lane = F.pmod(F.hash("log_offset"), F.lit(rule.lanes))
-    return rides.select(
+def _ride_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
+    second = epoch_seconds(F.col("tpep_dropoff_datetime"))
+    return readable(messages, ride_fields("VendorID", "tpep_dropoff_datetime")).select(
         F.col("log_offset").alias("ride_offset"),
+        "msg_time",
         "vendorid",
+        zone_of_key(F.col("msg_key")).alias("dolocationid"),
         F.col("tpep_dropoff_datetime").alias("last_dropoff_time"),
-        "dropoff_zone",
-        "ride_second",
-        as_instant(F.col("msg_time")).alias("ride_sent"),
-        *_cell("ride", F.col("dropoff_zone"), slot, lane, _LONE_RIDE_LANE),
-    ).withWatermark("ride_sent", interval(rule.grace))
-
-
-def _pickups(messages: DataFrame, rule: MatchRule) -> DataFrame:
-    width, copy = 2 * rule.reach_seconds, F.col("copy")
-    pickups = (
-        readable(messages, PICKUP_PAYLOAD)
-        .withColumn("pickup_second", epoch_seconds(F.col("tpep_pickup_datetime")))
-        .withColumn("copy", F.explode(F.lit(list(range(rule.pickup_copies)))))
+        second.alias("ride_second"),
+        zone_of_key(F.col("msg_key")).alias("zone"),
+        floor_to(second, 2 * rule.reach_seconds).alias("slot"),
+        F.lit(1.0).alias("share"),
     )
-    slot = floor_to(F.col("pickup_second") - rule.reach_seconds, width) + copy % 2 * width
-    return pickups.select(
+
+
+def _pickup_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
+    second, reach = epoch_seconds(F.col("tpep_pickup_datetime")), rule.reach_seconds
+    return readable(messages, PICKUP_PAYLOAD).select(
         F.col("log_offset").alias("pickup_offset"),
+        "msg_time",
         "pulocationid",
         F.col("tpep_pickup_datetime").alias("pickup_time"),
-        "pickup_second",
-        as_instant(F.col("msg_time")).alias("pickup_sent"),
-        *_cell("pickup", F.col("pulocationid"), slot, F.shiftright(copy, 1), _LONE_PICKUP_LANE),
-    ).withWatermark("pickup_sent", interval(rule.grace))
+        second.alias("pickup_second"),
+        F.col("pulocationid").alias("zone"),
+        F.explode(F.array(floor_to(second - reach, 2 * reach), floor_to(second + reach, 2 * reach))).alias("slot"),
+        F.lit(0.5).alias("share"),
+    )
+
+
+def _crowded_cells(rides: DataFrame, pickups: DataFrame, rule: MatchRule, run: StreamRun) -> DataFrame:
+    """The cells with several lanes. The join's state depends on them, so they are settled at the first start."""
+    spark = rides.sparkSession
+    settled = BatchLog(spark, run.path("crowded_cells"), "zone bigint, slot bigint, ride_lanes int, pickup_lanes int")
+    if not settled.batches():
+        tasks = run.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_rides = hot_groups(rides, lambda some: _ride_cells(some, rule).select(_CELL), tasks)
+        by_pickups = hot_groups(pickups, lambda some: _pickup_cells(some, rule).select(_CELL), tasks)
+        cells = [(*cell, by_rides.get(cell, 1), by_pickups.get(cell, 1)) for cell in by_rides | by_pickups]
+        settled.write(small_table(spark, cells, settled.schema), 0)
+    return settled.read()
+
+
+def _join_side(side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataFrame, rule: MatchRule) -> DataFrame:
+    """One copy of each message per lane that it must be in, and the `share` of the message that it is.
+
+    A message without a zone or time can't match. It gets a key of its own, so nulls don't gather in a task.
+    """
+    other, lone_lane = ("pickup", -1) if side == "ride" else ("ride", -2)
+    copies = (
+        cells.join(broadcast_if_small(crowded), _CELL, "left")
+        .fillna(1, ["ride_lanes", "pickup_lanes"])
+        .withColumn(f"{side}_choice", F.pmod(F.hash(f"{side}_offset"), F.col(f"{side}_lanes")))
+        .withColumn(f"{other}_choice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)))
+    )
+    placed = F.col("zone").isNotNull() & F.col("slot").isNotNull()
+    lane = F.col("ride_choice").cast("bigint") * F.col("pickup_lanes") + F.col("pickup_choice")
+    return copies.select(
+        *cells.drop(*_CELL, "msg_time", "share").columns,
+        F.coalesce("zone", F.lit(0)).alias(f"{side}_zone"),
+        F.coalesce(F.when(placed, F.col("slot")), f"{side}_offset", F.lit(0)).alias(f"{side}_slot"),
+        F.coalesce(F.when(placed, lane), F.lit(lone_lane)).alias(f"{side}_lane"),
+        (F.col("share") / F.col(f"{other}_lanes")).alias(f"{side}_share"),
+        as_instant(F.col("msg_time")).alias(f"{side}_sent"),
+    ).withWatermark(f"{side}_sent", interval(rule.grace))
 
 
-def _merge_pickup_copies(joined: DataFrame, rule: MatchRule) -> DataFrame:
-    """A pickup is unmatched only if all its copies are. They share a time, so they expire in one batch."""
-    expired = joined.where("ride_offset IS NULL").groupBy(*joined.columns).count()
-    lone_pickups = expired.where(F.col("count") == rule.pickup_copies).drop("count")
-    return joined.where("ride_offset IS NOT NULL").unionByName(lone_pickups)
+def _merge_copies(joined: DataFrame) -> DataFrame:
+    """A message is unmatched only if all its copies are. They share a time, so they expire in one batch."""
+    columns = joined.drop("share").columns
+    expired = joined.where("share < 1").groupBy(*columns).agg(F.sum("share").alias("share"))
+    return joined.where("share = 1").unionByName(expired.where("share > 1 - 1e-9"))
 
 
 def _as_messages(pairs: DataFrame) -> DataFrame:
-    key = F.col("zone").cast("string").alias("msg_key")
-    return pairs.select(key, "msg_time", to_payload(PAIR_PAYLOAD).alias("payload"))
+    return pairs.select("msg_key", "msg_time", to_payload(PAIR_PAYLOAD).alias("payload"))

@@ -18,7 +18,7 @@ from cabrank.streaming.json_messages import readable
 from cabrank.streaming.outputs import BatchLog, ChangeTable
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.sessions import PaymentSessions
-from cabrank.streaming.topics import FolderTopic
+from cabrank.streaming.topics import FolderTopic, compact
 from cabrank.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,15 @@ def _topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     return FolderTopic(spark, source_path(data_dir, name), SOURCE_TABLES[name])
 
 
-def _new_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, StreamRun]:
-    """The ride stream, a new output folder, and a run whose state is sized for the backlog."""
-    workspace, rides = Workspace(spark), _topic(spark, data_dir, "ride_messages")
-    run = StreamRun(workspace.path("job"), partitions=task_count(rides.read()))
-    return rides.stream(), workspace.path("output"), run
+def _new_run(workspace: Workspace, *topics: FolderTopic) -> StreamRun:
+    """A run whose state is sized for the topics' backlog."""
+    return StreamRun(workspace.path("job"), partitions=task_count(*(topic.read() for topic in topics)))
+
+
+def _new_job(spark: SparkSession, data_dir: str, name: str = "ride_messages") -> tuple[DataFrame, str, StreamRun]:
+    """A topic's stream, a new output folder and a new run."""
+    workspace, topic = Workspace(spark), _topic(spark, data_dir, name)
+    return topic.stream(), workspace.path("output"), _new_run(workspace, topic)
 
 
 def publish_rides_json(spark: SparkSession, data_dir: str, now: dt.datetime = PUBLISHED_AT) -> DataFrame:
@@ -74,6 +78,21 @@ def avro_schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro_messages.compatibility(read_source(spark, data_dir, "ride_schemas"), messages)
 
 
+def stream_avro_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, passengers and miles per vendor, kept current from the Avro topic across its schema versions."""
+    messages, output, run = _new_job(spark, data_dir, "ride_avro_messages")
+    table = counts.vendor_total_table(spark, output)
+    counts.start_vendor_totals(messages, read_source(spark, data_dir, "ride_schemas"), table, run).awaitTermination()
+    return table.read()
+
+
+def compact_ride_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compacted copy of the ride topic, from which a new consumer can learn each key's last message."""
+    compacted = FolderTopic.create(spark, Workspace(spark).path("rides"))
+    compacted.replay(compact(_topic(spark, data_dir, "ride_messages").read()))
+    return compacted.read()
+
+
 def consume_rides_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable message of the ride topic as a typed ride."""
     messages, output, run = _new_job(spark, data_dir)
@@ -212,17 +231,18 @@ def stream_window_grace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride sessions per payment type, each ended by more than a minute of silence."""
-    messages, output, run = _new_job(spark, data_dir)
-    sessions = PaymentSessions(spark, output, view=Workspace(spark).table("payment_sessions"))
-    sessions.start(messages, run).awaitTermination()
+    workspace, rides = Workspace(spark), _topic(spark, data_dir, "ride_messages")
+    sessions = PaymentSessions(spark, workspace.path("sessions"), view=workspace.table("payment_sessions"))
+    sessions.start(rides.stream(), _new_run(workspace, rides)).awaitTermination()
     return sessions.read()
 
 
 def _ride_pickup_pairs(spark: SparkSession, data_dir: str, how: joins.JoinType) -> DataFrame:
-    rides, output, run = _new_job(spark, data_dir)
-    pickups, topic = _topic(spark, data_dir, "pickup_messages").stream(), FolderTopic.create(spark, output)
-    joins.start_ride_pickup_join(rides, pickups, topic, run, how, topics_ended=True).awaitTermination()
-    return joins.read_pairs(topic)
+    workspace = Workspace(spark)
+    rides, pickups = (_topic(spark, data_dir, name) for name in ("ride_messages", "pickup_messages"))
+    pairs, run = FolderTopic.create(spark, workspace.path("pairs")), _new_run(workspace, rides, pickups)
+    joins.start_ride_pickup_join(rides, pickups, pairs, run, how, topics_ended=True).awaitTermination()
+    return joins.read_pairs(pairs)
 
 
 def stream_vendor_info_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import from_instant
+from cabrank.operators.dedup import latest_per_key
 from cabrank.schemas import JSON_MESSAGE, Columns, ddl
 from cabrank.sources.storage import Storage
 
 FOLDER_TOPIC_PARTITIONS = 12
 MAX_KAFKA_PARTITIONS = 4096
+_LOWEST_OFFSET = -(2**63)
 
 
 class Topic(Protocol):
@@ -57,7 +59,7 @@ class FolderTopic:
 
     def stream_latest(self, bookmark: str) -> DataFrame:
         if not self._storage.glob(f"{bookmark}/offset-*"):
-            self._storage.touch(f"{bookmark}/offset-{_next_offset(self.read(), 0)}")
+            self._storage.touch(f"{bookmark}/offset-{_next_offset(self.read(), _LOWEST_OFFSET)}")
         first = int(self._storage.glob(f"{bookmark}/offset-*")[0].name.removeprefix("offset-"))
         return self.stream().where(F.col("log_offset") >= first)
 
@@ -89,6 +91,12 @@ def _next_offset(messages: DataFrame, if_empty: int) -> int:
     return messages.agg(F.coalesce(F.max("log_offset") + 1, F.lit(if_empty))).first()[0]
 
 
+def compact(messages: DataFrame) -> DataFrame:
+    """The last message of each key, unless it is a deletion marker. Messages without a key are dropped."""
+    last = latest_per_key(messages.where("msg_key IS NOT NULL"), ["msg_key"], "log_offset")
+    return last.where("payload IS NOT NULL")
+
+
 def discard(batch: DataFrame) -> None:
     """Compute a batch whose output is already stored. Spark commits a job's state only as it computes."""
     batch.write.format("noop").mode("append").save()

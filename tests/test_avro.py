@@ -56,11 +56,23 @@ def decoded(payload, writer):
     return "ok", *(record.get(field["name"]) for field in READER)
 
 
+def decoded_topic(data_dir):
+    schemas = registry(data_dir)
+    messages = tuples(run_sql("SELECT log_offset, schema_id, payload FROM ride_avro_messages", data_dir))
+    return [(offset, number, *decoded(payload, schemas.get(number))) for offset, number, payload in messages]
+
+
 def test_messages_decode_by_their_own_schema(spark, any_data_dir):
-    schemas = registry(any_data_dir)
-    messages = tuples(run_sql("SELECT log_offset, schema_id, payload FROM ride_avro_messages", any_data_dir))
-    expected = [(offset, number, *decoded(payload, schemas.get(number))) for offset, number, payload in messages]
-    assert sorted(tuples(queries.avro_rides_decode(spark, any_data_dir))) == sorted(expected)
+    assert sorted(tuples(queries.avro_rides_decode(spark, any_data_dir))) == sorted(decoded_topic(any_data_dir))
+
+
+def test_vendor_totals_cover_all_rides_that_decode(spark, data_dir):
+    rides = [row[3:6] for row in decoded_topic(data_dir) if row[2] == "ok"]
+    expected = []
+    for vendor in {ride[0] for ride in rides}:
+        _, passengers, miles = zip(*(ride for ride in rides if ride[0] == vendor), strict=True)
+        expected.append((vendor, len(miles), sum(count for count in passengers if count > 0), sum(miles)))
+    assert_same_rows(queries.stream_avro_vendor_totals(spark, data_dir), expected)
 
 
 def test_every_pair_of_valid_schemas_gets_a_verdict(spark, any_data_dir):

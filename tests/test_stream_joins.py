@@ -2,12 +2,10 @@
 
 import pytest
 
-from cabrank.sources.datasets import source_path
-from cabrank.streaming import equivalent_sql, joins
-from cabrank.streaming.joins import MatchRule
+from cabrank.streaming import joins
 from cabrank.streaming.topics import FolderTopic
 from tests.support.builders import StreamHarness, at, message
-from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, tuples
 
 
 class JoinHarness(StreamHarness):
@@ -20,8 +18,7 @@ class JoinHarness(StreamHarness):
         """Deliver one batch to each topic, and return the offsets of all pairs so far."""
         self.send(rides)
         self.send(pickups, self.pickups)
-        streams = self.topic.stream(), self.pickups.stream()
-        joins.start_ride_pickup_join(*streams, self.pairs, self.run, how, **options).awaitTermination()
+        joins.start_ride_pickup_join(self.topic, self.pickups, self.pairs, self.run, how, **options).awaitTermination()
         return joins.read_pairs(self.pairs).select("ride_offset", "pickup_offset")
 
 
@@ -61,9 +58,16 @@ def test_partners_meet_across_batches_and_lone_messages_wait_until_none_can_come
     assert_same_rows(harness.join([], [], "full", topics_ended=True), [*released, (3, None), (None, 4)])
 
 
-def test_more_lanes_give_the_same_result(spark, harness, odd_data_dir):
-    rides, pickups = (FolderTopic(spark, source_path(odd_data_dir, f"{name}_messages")) for name in ("ride", "pickup"))
-    joins.start_ride_pickup_join(
-        rides.stream(), pickups.stream(), harness.pairs, harness.run, "full", MatchRule(lanes=3), topics_ended=True
-    ).awaitTermination()
-    assert_matches_sql(joins.read_pairs(harness.pairs), equivalent_sql.PAIRS_AND_ALL_LONE_MESSAGES, odd_data_dir)
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_floods_of_copies_on_either_side_get_lanes_and_the_same_result(spark, harness, how):
+    flood = range(1000, 1400)
+    rides = [ride(offset, 0) for offset in flood] + [ride(1, 0, key="5"), ride(2, 9999, key="5")]
+    pickups = [pickup(offset, 5000 if offset > 1000 else 0, zone=5) for offset in flood]
+    pickups += [pickup(1, 0), pickup(2, 9999)]
+    expected = [(offset, 1) for offset in flood] + [(1, 1000), (2, None)]
+    if how == "full":
+        expected += [(None, offset) for offset in (2, *flood[1:])]
+    assert_same_rows(harness.join(rides, pickups, how, topics_ended=True), expected)
+
+    crowded = spark.read.parquet(harness.run.path("crowded_cells/batch-0")).drop("slot")
+    assert_same_rows(crowded, [(77, 4, 1), (5, 1, 4), (5, 1, 4)])
