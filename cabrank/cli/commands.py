@@ -234,6 +234,12 @@ def recluster(spark: SparkSession, table: str) -> None:
     maintenance.recluster(Table.open(spark, table))
 
 
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """List the files that deletes, merges and reclustering have put out of use."""
+    for path in Table.open(spark, table).superseded_files():
+        print(path)
+
+
 def train_tips(spark: SparkSession, trips: str, models: str, tune: bool = False) -> None:
     """Train the tip model on yellow trips, or tune its penalties, and export it as the next version."""
     rows = features.labelled(features.feature_table(read_parquet(spark, trips, YELLOW)))
@@ -342,6 +348,7 @@ COMMANDS = (
     delete_rows,
     expire_partitions,
     recluster,
+    list_superseded,
     train_tips,
     score_tips,
     publish_rides,

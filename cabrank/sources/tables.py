@@ -1,12 +1,12 @@
 """Managed Parquet tables of the warehouse, with writes that are safe to stop and run again."""
 
 import datetime as dt
-import json
 import logging
 import uuid
 from collections.abc import Collection
 from contextlib import AbstractContextManager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,10 @@ class Table:
         """A table with the layout it was created with, or with `default` if it is yet to be created."""
         table = cls(spark, name, default)
         if table.exists():
-            table.layout = Layout.from_json(table.properties().get(_LAYOUT, PLAIN.to_json()))
+            stored = table.properties().get(_LAYOUT)
+            if stored is None:
+                raise ValueError(f"{name} was not created by this library, so its layout is unknown")
+            table.layout = Layout.from_json(stored)
         return table
 
     @property
@@ -65,7 +68,7 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({sql_pairs({key: value})})")
+        self._alter(f"SET TBLPROPERTIES ({sql_pairs({key: value})})")
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column."""
@@ -133,7 +136,7 @@ class Table:
         successor._insert(rows)
         successor.set_property(_COMPLETE, "true")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+        successor._alter(f"RENAME TO {self.name}")
         self._warn_if_overpartitioned()
 
     def append(self, rows: DataFrame) -> None:
@@ -145,31 +148,46 @@ class Table:
     def add_partitions(self, partitions: Collection[str]) -> None:
         """List partitions in the catalog ahead of a write, so that every file it leaves there is seen."""
         if partitions:
-            specs = " ".join(map(self._spec, partitions))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+            self._alter("ADD IF NOT EXISTS " + " ".join(map(self._spec, partitions)))
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
+        """Have the catalog drop partitions.
+
+        A rewritten partition is dropped at its original folder too. A later append would use that folder
+        again, and bring its rows back.
+        """
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+            self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, partitions)))
+        if rewritten := self._partitions_in(self._location()) & set(partitions):
+            self.add_partitions(rewritten)
+            self._alter("DROP " + ", ".join(map(self._spec, rewritten)))
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make `rows`, which may read this table, the whole content of `partitions`.
 
-        The rows are written once, to a new folder, and the catalog is then pointed at it.
+        The rows are written once, to a new folder, and the catalog is then pointed at it. Any reader sees
+        each partition whole, old or new. The old files stay; `superseded_files` lists them.
         """
         if not partitions:
             return
         self._recover()
-        name, storage = self.partitioning.name, Storage(self.spark)
         folder = f"{self._location()}/_rewrite-{uuid.uuid4().hex}"
         with self._write_settings():
-            self.layout.arrange(rows).write.parquet(folder, partitionBy=name)
+            self.layout.arrange(rows).write.parquet(folder, partitionBy=self.partitioning.name)
         written = self._partitions_in(folder)
         if strays := written - set(partitions):
             raise ValueError(f"rows belong in partitions that are not being replaced: {sorted(strays)}")
         for emptied in set(partitions) - written:
-            storage.make_folder(f"{folder}/{name}={emptied}")
-        self._swap(folder, old_dropped=False)
+            Storage(self.spark).make_folder(self._partition_folder(folder, emptied))
+        self.set_property(_PENDING_SWAP, folder)
+        self._swap(folder)
+
+    def superseded_files(self) -> list[str]:
+        """The files that rewrites have put out of use. They can be removed once no query reads them."""
+        storage, root = Storage(self.spark), self._location()
+        live = {storage.qualified(unquote(path)) for path in self.scan().inputFiles()}
+        patterns = (f"{self._partition_folder(folder, '*')}/*.parquet" for folder in (root, f"{root}/_rewrite-*"))
+        return [entry.path for pattern in patterns for entry in storage.glob(pattern) if entry.path not in live]
 
     def _only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         name = self.partitioning.name
@@ -177,27 +195,28 @@ class Table:
         chosen = F.col(name).isin([F.lit(value).cast(kind) for value in partitions if value != NULL_PARTITION])
         return rows.where(chosen | F.isnull(name) if NULL_PARTITION in partitions else chosen).drop(name)
 
-    def _swap(self, folder: str, old_dropped: bool) -> None:
-        partitions = self._partitions_in(folder)
-        if not old_dropped:
-            self.set_property(_PENDING_SWAP, json.dumps({"folder": folder, "old_dropped": False}))
-            self.drop_partitions(partitions)
-            self.set_property(_PENDING_SWAP, json.dumps({"folder": folder, "old_dropped": True}))
-        locations = " ".join(
-            f"{self._spec(value)} LOCATION {sql_text(f'{folder}/{self.partitioning.name}={value}')}"
-            for value in partitions
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {locations}")
-        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({sql_text(_PENDING_SWAP)})")
+    def _swap(self, folder: str) -> None:
+        """Point partitions at their new folders. Nothing is removed, so this is safe to repeat."""
+        locations = {
+            self._spec(value): f"LOCATION {sql_text(self._partition_folder(folder, value))}"
+            for value in self._partitions_in(folder)
+        }
+        self._alter("ADD IF NOT EXISTS " + " ".join(f"{spec} {location}" for spec, location in locations.items()))
+        for spec, location in locations.items():
+            self._alter(f"{spec} SET {location}")
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({sql_text(_PENDING_SWAP)})")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _recover(self) -> None:
         if self._in_catalog():
             if self.layout.partitioning and (pending := self.properties().get(_PENDING_SWAP)):
-                self._swap(**json.loads(pending))
+                self._swap(pending)
             return
         successor = self._successor()
         if successor._in_catalog() and _COMPLETE in successor.properties():
-            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+            successor._alter(f"RENAME TO {self.name}")
 
     def _successor(self) -> "Table":
         return Table(self.spark, f"{self.name}__next", self.layout)
@@ -232,8 +251,11 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
 
+    def _partition_folder(self, folder: str, value: str) -> str:
+        return f"{folder}/{self.partitioning.name}={value}"
+
     def _partitions_in(self, folder: str) -> set[str]:
-        found = Storage(self.spark).glob(f"{folder}/{self.partitioning.name}=*")
+        found = Storage(self.spark).glob(self._partition_folder(folder, "*"))
         return {entry.name.partition("=")[2] for entry in found}
 
     def _spec(self, value: str) -> str:

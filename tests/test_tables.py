@@ -95,7 +95,8 @@ def test_a_delete_rewrites_only_the_partitions_it_hits(workspace):
     march, before = data_files(table.scan().where("zone = 3")), data_files(table.scan())
     assert maintenance.delete_where(table, F.col("zone") == 1) == 3
     assert maintenance.delete_where(table, F.col("zone") == 1) == 0
-    assert {name for name in before if local(name).exists()} == march
+    assert before & data_files(table.scan()) == march
+    assert set(table.superseded_files()) == before - march
 
     table.append(small_table(workspace.spark, [(FEBRUARY, 9)], SCHEMA))
     assert_same_rows(table.read(), [row for row in ROWS if row[1] != 1] + [(FEBRUARY, 9)])
@@ -119,6 +120,9 @@ def test_a_delete_stopped_at_any_catalog_change_is_all_or_nothing(spark, workspa
                 break
             except Stopped:
                 pass
+        if layout.partitioning:
+            seen_by_plain_sql = tuples(spark.table(table.name).drop("month"))
+            assert kept <= set(seen_by_plain_sql)
         survivors = tuples(Table.open(spark, table.name).read())
         assert len(survivors) == len(set(survivors)) and set(survivors) in (set(ROWS), kept)
     assert stop_at >= 5
@@ -139,6 +143,20 @@ def test_expiry_drops_old_months_and_touches_nothing_else(workspace):
     assert data_files(table.scan()) == kept
 
 
+def test_rows_of_a_rewritten_and_then_expired_partition_never_come_back(spark, workspace):
+    table = stored(workspace, Layout(BY_MONTH))
+    maintenance.delete_where(table, F.col("zone") == 1)
+    maintenance.expire_partitions(table, FEBRUARY.date(), 0)
+    table.append(small_table(spark, [(JANUARY, 9)], SCHEMA))
+    assert tuples(table.read_partitions(["2021-01-01"])) == [(JANUARY, 9)]
+
+
+def test_a_table_of_unknown_layout_is_left_alone(spark, workspace):
+    spark.range(3).write.saveAsTable(workspace.table("foreign"))
+    with pytest.raises(ValueError, match="layout is unknown"):
+        Table.open(spark, workspace.table("foreign"))
+
+
 def test_reclustering_removes_overlaps_and_spares_ordered_partitions(spark, workspace):
     table = stored(workspace, Layout(BY_MONTH, ("zone",)), [(FEBRUARY, 1), (FEBRUARY, 9)])
     february = data_files(table.scan())

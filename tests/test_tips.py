@@ -158,7 +158,8 @@ def test_an_export_scores_requests_like_the_original(spark, odd_data_dir, tmp_pa
     for request in read_source(spark, odd_data_dir, "tip_requests").collect():
         for number, instance in enumerate(request.instances or [], start=1):
             values = instance.asDict() if instance else {}
-            numbers = [weight[name, ""] * (mean[name] if values.get(name) is None else values[name]) for name in NUMERIC]
+            filled = mean | {name: values[name] for name in NUMERIC if values.get(name) is not None}
+            numbers = [weight[name, ""] * value for name, value in filled.items()]
             seen = [weight[key] for name in CATEGORICAL if (key := (name, values.get(name))) in weight]
             expected[request.request_id, number, 3 - len(seen)] = weight["intercept", ""] + sum(numbers + seen)
     scored = {row[:3]: row[3] for row in tuples(queries.tip_model_export_and_score(spark, odd_data_dir))}
