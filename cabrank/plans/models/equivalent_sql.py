@@ -1,7 +1,7 @@
 """What the warehouse models hold, in DuckDB's SQL."""
 
 from cabrank.functions.trips import PAYMENT_TYPES
-from cabrank.plans.reports.revenue import MONTHLY_SUMS
+from cabrank.plans.reports.equivalent_sql import monthly_sums
 from cabrank.schemas import SOURCE_TABLES
 
 METERS = {"green_trips": "lpep", "yellow_trips": "tpep"}
@@ -79,7 +79,7 @@ FIRST_DELIVERED_YELLOW_TRIPS = _survivors("yellow_trips", "record_loaded_at,")
 
 MONTHLY_ZONE_REVENUE = f"""
 SELECT pickup_zone AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
-       service_type, {", ".join(f"sum({amount}) AS {name}" for name, amount in MONTHLY_SUMS.items())},
+       service_type, {monthly_sums("sum({})")},
        count(*) AS total_monthly_trips, avg(passenger_count) AS avg_monthly_passenger_count,
        avg(trip_distance) AS avg_monthly_trip_distance
 FROM ({TRIP_FACTS}) GROUP BY ALL"""

@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 
 APPLIED_UNTIL = "cabrank.applied_until"
 MAX_BROADCAST_KEYS = 500_000
-FACT_KEY = ("service_type", "vendorid", "pickup_datetime")
+TRIP_KEY = ("pickup_datetime", "vendorid")
+FACT_KEY = (*TRIP_KEY, "service_type")
 FACT_LAYOUT = Layout(Partitioning("pickup_month", "pickup_datetime", "month"))
 YELLOW_LAYOUT = Layout(Partitioning("pickup_month", YELLOW_CABS.pickup_time, "month"))
 
@@ -112,7 +113,7 @@ def merge_trip_facts(
         table.create_if_absent(like=_current_facts(sources, zones))
     delivered = {label: _unapplied(source, table, until) for label, source in sources.items()}
     keys = stack(
-        {label: with_plain_times(rows).select(*FACT_KEY[1:], LOADED_AT) for label, rows in delivered.items()},
+        {label: with_plain_times(rows).select(*TRIP_KEY, LOADED_AT) for label, rows in delivered.items()},
         "service_type",
     )
     backlog = _backlog(keys, table)

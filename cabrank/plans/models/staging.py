@@ -27,8 +27,8 @@ class CabService:
 
     @property
     def trip_key(self) -> tuple[str, str]:
-        """Trips have no id of their own; a vendor and a pickup time stand in for one."""
-        return "vendorid", self.pickup_time
+        """What stands in for a trip id. The time leads because a sort is fastest if its first column decides."""
+        return self.pickup_time, "vendorid"
 
     def staged_columns(self) -> list[str]:
         """The select list that turns a source row into a staged one."""
@@ -37,7 +37,7 @@ class CabService:
             return [f"{exact_sql(name)} AS {name}" for name in names]
 
         return [
-            f"{trip_id_sql(*self.trip_key)} AS tripid",
+            f"{trip_id_sql('vendorid', self.pickup_time)} AS tripid",
             "vendorid",
             "ratecodeid",
             "pulocationid AS pickup_locationid",

@@ -98,7 +98,7 @@ def reconcile_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count("*").alias("raw"), F.count("vendorid").alias("keyed"), F.sum("total_amount").alias("raw_amount")
     )
 
-    unique = first_per_key(trips.where(F.col("vendorid").isNotNull()), ["vendorid", "pickup_datetime"])
+    unique = first_per_key(trips.where(F.col("vendorid").isNotNull()), ["pickup_datetime", "vendorid"])
     for zone_id in ZONE_COLUMNS:
         unique = join_zone(unique, known_zones(zones), zone_id, {f"{zone_id}_known": F.lit(True)}, "left")
     is_fact = F.col("pulocationid_known") & F.col("dolocationid_known")

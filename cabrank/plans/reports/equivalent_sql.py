@@ -1,7 +1,14 @@
 """What the report queries return, in DuckDB's SQL."""
 
 from cabrank.plans.ingest.equivalent_sql import parsed_lines
-from cabrank.plans.reports.revenue import MONTHLY_SUMS
+
+_SUMMED = "extra mta_tax tip_amount tolls_amount improvement_surcharge total_amount congestion_surcharge".split()
+
+
+def monthly_sums(template: str) -> str:
+    """The eight revenue columns, each made by putting its amount into `template`."""
+    amounts = {"fare": "fare_amount", **{name: name for name in _SUMMED}}
+    return ", ".join(f"{template.format(amount)} AS revenue_monthly_{name}" for name, amount in amounts.items())
 
 
 def _conformed(green: str, yellow: str) -> str:
@@ -17,7 +24,7 @@ def _conformed(green: str, yellow: str) -> str:
 
 
 def _monthly(trips: str) -> str:
-    sums = ", ".join(f"round(sum({amount}), 2) AS {name}" for name, amount in MONTHLY_SUMS.items())
+    sums = monthly_sums("round(sum({}), 2)")
     return f"""
         SELECT pulocationid AS revenue_zone,
                CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month, service_type, {sums},

@@ -12,6 +12,15 @@ MIN_CLUSTER_SHUFFLE_PARTITIONS = 2048
 # A job with several wide plans generates more classes than Spark's default cache of 100 holds.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 
+LOCAL_SETTINGS = {
+    # Local files open quickly, so even small inputs are worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Without Hadoop's native library, the default manager starts several processes for each local rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, and size its shuffles and scans unless the deployment has done so."""
@@ -23,10 +32,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     defaults = {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width),
+        **(LOCAL_SETTINGS if is_local(spark) else {}),
     }
-    if is_local(spark):
-        # Local files open quickly, so even small inputs are worth splitting over the cores.
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
     for key, value in unconfigured(spark, defaults).items():
         spark.conf.set(key, value)
     return spark

@@ -82,7 +82,9 @@ class ChangeTable:
 
         self.changes.write(stamped(rows), batch_id)
         if batch_id and batch_id % self.snapshot_every == 0:
-            self._snapshots.write(stamped(self.read(before=batch_id + 1)), batch_id)
+            # Sorted, so that a reader who wants a range of the last key, usually a time, skips most pages.
+            snapshot = self.read(before=batch_id + 1).sortWithinPartitions(self.keys[-1])
+            self._snapshots.write(stamped(snapshot), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a batch, which is what a repeat of that batch must see."""

@@ -47,6 +47,11 @@ def test_time_functions_ignore_the_session_zone(spark):
     ]
 
 
+def test_only_listed_payment_codes_have_a_description(spark):
+    described = evaluate(spark, [*range(8), None], "int", F.expr(trips.payment_description_sql("v")))
+    assert described == [None, "Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip", None, None]
+
+
 def test_trip_id_hashes_the_vendor_and_the_whole_second(spark):
     pickups = [dt.datetime(2021, 3, 14, 2, 30, 0, 500), None]
     ids = evaluate(spark, pickups, "timestamp_ntz", F.expr(trips.trip_id_sql("2", "v")))
@@ -103,8 +108,12 @@ def test_each_type_has_one_spelling(spark):
 
 def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
     whole = '{"Name":"a\\"b","Count":12,"Size":-1.5e2,"other":{"Name":[1,null,true]},"At":"x"}'
-    payloads = {f"{whole[:cut]}{stray}{whole[cut + gap :]}" for cut in range(len(whole) + 1) for gap in (0, 1, 99)
-                for stray in ("", " ", "x", ",", "}", "]", '"', "'", "\\", "0", "\n", ":")}
+    payloads = {
+        f"{whole[:cut]}{stray}{whole[cut + gap :]}"
+        for cut in range(len(whole) + 1)
+        for gap in (0, 1, 99)
+        for stray in ("", " ", "x", ",", "}", "]", '"', "'", "\\", "0", "\n", ":")
+    }
     payloads |= {"[]", "null", f"[{whole}]", f"{whole},{whole}", whole * 2, "{}", "{}]"}
 
     def is_object(text):

@@ -1,6 +1,7 @@
 """Ingestion from real files. The CSV lines, good and corrupted, are made up for the tests."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from cabrank.plans.ingest import inspection, queries, to_lake, to_tables
 from cabrank.plans.reports import revenue
 from cabrank.schemas import FHVHV_SHORT, YELLOW
 from cabrank.session import scoped_settings
-from cabrank.sources import line_archive
+from cabrank.sources import line_archive, retry
 from cabrank.sources.csv_files import read_lines, read_numbered_lines
 from cabrank.sources.database import Database, DatabaseTable
 from cabrank.sources.datasets import read_source, small_table, source_path
@@ -107,6 +108,16 @@ def test_converting_a_month_again_replaces_only_that_month(spark, tmp_path):
     assert all(name.endswith(".gz.parquet") for name in data_files(lake.read()))
 
 
+def test_a_file_that_was_still_arriving_is_read_on_the_next_attempt(spark, tmp_path, monkeypatch):
+    path, lake = tmp_path / "landing/yellow/2021/01/a.csv.gz", Lake(spark, str(tmp_path / "lake"), "yellow")
+    write_csv(path, trips_of(*range(500)))
+    whole = path.read_bytes()
+    path.write_bytes(whole[: len(whole) // 2])
+    monkeypatch.setattr(retry, "time", SimpleNamespace(sleep=lambda seconds: path.write_bytes(whole)))
+    assert to_lake.convert_months(str(tmp_path / "landing"), lake, 2021) == {"valid_lines": 500, "invalid_lines": 0}
+    assert lake.read().count() == 500
+
+
 def test_a_restart_fills_open_months_and_keeps_finished_ones(spark, tmp_path):
     landing, lake = tmp_path / "landing", Lake(spark, str(tmp_path / "lake"), "yellow")
     for month in (1, 2):
