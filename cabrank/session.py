@@ -23,10 +23,15 @@ LOCAL_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, and size its shuffles and scans unless the deployment has done so."""
+    """Start a tuned session, or return the running one."""
     builder = SparkSession.builder.appName("cabrank").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    tune_session(spark)
+    return spark
+
 
+def tune_session(spark: SparkSession) -> None:
+    """Size shuffles and scans for the machine or cluster, wherever the deployment hasn't done so."""
     cores = spark.sparkContext.defaultParallelism
     width = cores if is_local(spark) else max(MIN_CLUSTER_SHUFFLE_PARTITIONS, CLUSTER_SHUFFLE_WIDTH * cores)
     defaults = {
@@ -36,7 +41,6 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     }
     for key, value in unconfigured(spark, defaults).items():
         spark.conf.set(key, value)
-    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
