@@ -28,12 +28,16 @@ EXACT_TEXT = {
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], large_gzip: int = LARGE_GZIP_BYTES) -> DataFrame:
-    """`file_path` and `line_text` of every line but the headers and the blank ones.
+    """`file_path` and `line_text` of every line but the headers and the blank ones."""
+    return spread_lines(spark.read.schema("line_text string").options(**WHOLE_LINES).csv(list(paths)), large_gzip)
+
+
+def spread_lines(files: DataFrame, large_gzip: int = LARGE_GZIP_BYTES) -> DataFrame:
+    """`file_path` and `line_text` of the non-blank lines of a file scan, ready to be parsed in parallel.
 
     One task has to inflate a whole gzip file. Parsing costs many times as much, so the lines of those
     above `large_gzip` bytes are spread over the cluster first. All other files are read without a shuffle.
     """
-    files = spark.read.schema("line_text string").options(**WHOLE_LINES).csv(list(paths))
 
     def lines_of(chosen: Column) -> DataFrame:
         return files.where(chosen).select("_metadata.file_path", "line_text").where(NOT_BLANK)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabrank.operators.csv_lines import NOT_BLANK, parse_lines_sql
 from cabrank.schemas import Columns
 from cabrank.sources import catalog
-from cabrank.sources.csv_files import WHOLE_LINES
+from cabrank.sources.csv_files import WHOLE_LINES, spread_lines
 
 
 class ExternalCsvTable:
@@ -17,14 +17,14 @@ class ExternalCsvTable:
         self.spark = spark
         self.name = name
         self.layout = layout
-        self._lines_query = f"SELECT line_text FROM {name}_lines WHERE {NOT_BLANK}"
+        self._lines_table = f"{name}_lines"
 
     def declare(self, patterns: Sequence[str]) -> None:
         """Create or replace both entries. No file is read or copied."""
         catalog.replace_external_table(
-            self.spark, f"{self.name}_lines", patterns, {"line_text": "string"}, "csv", WHOLE_LINES
+            self.spark, self._lines_table, patterns, {"line_text": "string"}, "csv", WHOLE_LINES
         )
-        parsed = parse_lines_sql(f"({self._lines_query})", self.layout)
+        parsed = parse_lines_sql(f"(SELECT line_text FROM {self._lines_table} WHERE {NOT_BLANK})", self.layout)
         valid = f"SELECT {', '.join(self.layout)} FROM {parsed} WHERE reason IS NULL"
         catalog.replace_view(self.spark, self.name, valid)
 
@@ -33,4 +33,4 @@ class ExternalCsvTable:
 
     def lines(self) -> DataFrame:
         """All data lines, valid or not."""
-        return self.spark.sql(self._lines_query)
+        return spread_lines(self.spark.table(self._lines_table))

@@ -15,6 +15,9 @@ from cabrank.streaming.runner import StreamRun
 
 SESSION_GAP = dt.timedelta(seconds=60)
 
+_DAY = micros(dt.timedelta(days=1))
+_SESSION_KEY = ["payment_type", "opened"]
+
 # Times are stored as microseconds, because Spark skips Parquet pages by integers but not by wall-clock times.
 _SESSION_COLUMNS = (
     "payment_type",
@@ -29,8 +32,8 @@ class PaymentSessions:
 
     Spark's session windows either hold back open sessions or rewrite all of them in every batch, and they
     bring a key's rows to one task, although one payment type has most rides. Here the rides of each
-    gap-long stretch of time are first reduced to one span, as they can't be in different sessions. What is
-    merged per payment type is then bounded by the calendar, one span a minute, not by the number of rides.
+    gap-long stretch of time are first reduced to one span, as they can't be in different sessions. The spans
+    are merged per day, so that no more than two sessions a day meet in a payment type's own task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, view: str | None = None, gap: dt.timedelta = SESSION_GAP):
@@ -39,7 +42,7 @@ class PaymentSessions:
         self._view = view
         self._gap = micros(gap)
         schema = "payment_type string, opened bigint, closed bigint, ride_count bigint"
-        self._sessions = ChangeTable(spark, folder, schema, ["payment_type", "opened"])
+        self._sessions = ChangeTable(spark, folder, schema, _SESSION_KEY)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         rides = readable(messages, ride_fields("payment_type")).where("payment_type IS NOT NULL")
@@ -59,28 +62,34 @@ class PaymentSessions:
                 return
             reachable = (F.col("closed") >= earliest - self._gap) & (F.col("opened") <= latest + self._gap)
             stored = self._sessions.read(before=batch_id).where(reachable)
-            spans = new.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-            self._sessions.write(self._changes(spans), batch_id)
+            self._sessions.write(_changes(stored, self._sessions_of(new.unionByName(stored))), batch_id)
         if self._view:
             query = f"SELECT {', '.join(_SESSION_COLUMNS)} FROM ({self._sessions.read_sql()})"
             replace_view(self._spark, self._view, query)
 
-    def _changes(self, spans: DataFrame) -> DataFrame:
-        """The sessions that gained a span, and deletions for stored ones that now belong to an earlier one."""
-        in_order = Window.partitionBy("payment_type").orderBy("opened")
+    def _sessions_of(self, spans: DataFrame) -> DataFrame:
+        """Merge spans day by day in parallel, and then across days only those that come near a midnight."""
+        day, first_day = F.col("day"), floor_to(F.col("opened"), _DAY)
+        days = F.sequence(first_day, floor_to(F.col("closed"), _DAY), F.lit(_DAY))
+        # A span takes part in every day that it covers, and brings its rides to the first.
+        rides_once = F.when(day == first_day, F.col("ride_count")).otherwise(0)
+        by_day = self._merge(spans.withColumn("day", F.explode(days)).withColumn("ride_count", rides_once), "day")
+        settled = (F.col("opened") - self._gap >= day) & (F.col("closed") + self._gap < day + _DAY)
+        return by_day.where(settled).drop("day").unionByName(self._merge(by_day.where(~settled)))
+
+    def _merge(self, spans: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy("payment_type", *within).orderBy("opened")
         silence = F.col("opened") - F.max("closed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        assigned = spans.withColumn("starts", silence.isNull() | (silence > self._gap)).withColumn(
-            "session", F.max(F.when(F.col("starts"), F.col("opened"))).over(in_order)
-        )
-        grown = (
-            assigned.groupBy("payment_type", F.col("session").alias("opened"))
-            .agg(
-                F.max("closed").alias("closed"),
-                F.sum("ride_count").alias("ride_count"),
-                F.every("stored").alias("unchanged"),
-            )
-            .where("NOT unchanged")
-            .drop("unchanged")
+        return (
+            spans.withColumn("start", F.when(silence.isNull() | (silence > self._gap), F.col("opened")))
+            .withColumn("opened", F.max("start").over(in_order))
+            .groupBy("payment_type", *within, "opened")
+            .agg(F.max("closed").alias("closed"), F.sum("ride_count").alias("ride_count"))
         )
-        absorbed = assigned.where("stored AND session <> opened").select("payment_type", "opened")
-        return grown.unionByName(absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and deletions for those that became part of an earlier one."""
+    earlier = before.select(*_SESSION_KEY, F.col("ride_count").alias("earlier_count"))
+    changed = after.join(earlier, _SESSION_KEY, "full").where("ride_count IS DISTINCT FROM earlier_count")
+    return changed.drop("earlier_count").withColumn(DELETED, F.isnull("ride_count"))

@@ -128,6 +128,14 @@ def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
         assert_same_rows(verdicts, [(payload, is_object(payload)) for payload in payloads])
 
 
+def test_hostile_payloads_do_not_fail_the_job(spark):
+    values = [b"[" * 5000 + b"]" * 5000, b"9" * 5000, b"1e999", b'"\\ud800"', b'"\xff\xfe"', b"\0", b'{"a":1,"a":2}']
+    fields = {"Name": "string", "Count": "int", "Size": "double", "At": "timestamp_ntz"}
+    payloads = [(b'{"%s":%s}' % (name.encode(), value),) for name in (*fields, "other") for value in values]
+    messages = small_table(spark, payloads, "raw binary").selectExpr("CAST(raw AS string) AS payload")
+    assert len(decode(messages, fields).collect()) == len(payloads)
+
+
 def test_an_ill_typed_field_is_null_and_spares_the_others(spark):
     values = ['"7"', "7", "7.5", "true", "[7]", '{"Count":7}', '""', '"NaN"', "null", "3000000000"]
     payloads = [(f'{{"Name":{v},"Count":{v},"Size":{v},"name":"x","Last":1}}',) for v in values]

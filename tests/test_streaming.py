@@ -119,6 +119,14 @@ def test_a_late_ride_joins_two_sessions_or_moves_a_start(spark, workspace, harne
     assert_same_rows(read(), [("1", at(0), at(120), 3), ("1", at(180.001), at(180.001), 1), ("1", at(440), at(500), 2)])
 
 
+def test_a_session_of_several_days_takes_in_a_late_ride_from_its_middle(harness):
+    start, read = stored_job(PaymentSessions, harness)
+    minutes = range(3 * 24 * 60)
+    harness.deliver([message(minute, None, 60 * minute, payment_type="1") for minute in minutes], start)
+    harness.deliver([message(9999, None, 24 * 3600 + 5, payment_type="1")], start)
+    assert_same_rows(read(), [("1", at(0), at(60 * minutes[-1]), len(minutes) + 1)])
+
+
 def test_a_deleted_key_returns_with_its_next_ride(harness):
     start, read = latest_rides(harness)
     harness.deliver([message(1, "a", 9, total_amount=1), message(2, "b", 9, total_amount=2)], start)

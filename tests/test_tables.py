@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabrank.plans.warehouse import inventory, maintenance, queries
+from cabrank.plans.warehouse import inventory, loading, maintenance, queries
 from cabrank.plans.warehouse.evolution import EvolvingTable, TypeConflict
 from cabrank.schemas import YELLOW
 from cabrank.session import scoped_settings
 from cabrank.sources import catalog, tables
+from cabrank.sources.csv_files import spread_lines
 from cabrank.sources.datasets import small_table
 from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
@@ -204,6 +205,9 @@ def test_an_external_table_follows_its_files_and_never_replaces_a_managed_one(sp
     external.declare([str(tmp_path / "it's 2019/*/*.csv"), str(tmp_path / "it's 2020")])
     assert_same_rows(spark.sql(f"SELECT vendorid FROM {external.name}"), [(2019,), (2020,)])
     assert len(list(tmp_path.glob("*/01/a.csv"))) == 3
+    assert spread_lines(spark.table(f"{external.name}_lines"), large_gzip=1).count() == 4
+    copy = Table(spark, workspace.table("copy"))
+    assert loading.copy_external_table(external, copy) == {"valid_lines": 2, "invalid_lines": 2}
 
     with pytest.raises(FileNotFoundError):
         external.declare([str(tmp_path / "mistyped")])
