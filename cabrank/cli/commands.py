@@ -170,7 +170,7 @@ def build_models(
 def check_models(spark: SparkSession, schema: str, select: Sequence[str] = ()) -> None:
     """Run the data tests of models that have been built."""
     warehouse = Warehouse(spark, schema)
-    results = [result for model in warehouse.select(*select) if model.tests for result in warehouse.test(model)[1]]
+    results = warehouse.test(warehouse.select(*select))
     print(*results, sep="\n")
     raise_on_error(results)
 

@@ -1,5 +1,6 @@
 """Declared data checks. However many a table has, they share one scan of it."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
@@ -7,10 +8,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.operators.conform import union_all
 from cabrank.operators.sizing import broadcast_if_small
 
 Severity = Literal["warn", "error"]
 
+_ALL_ROWS = -1
+
 
 class DataQualityError(Exception):
     """Data failed a check that must hold."""
@@ -98,7 +102,29 @@ def failing_rows(rows: DataFrame, checks: Mapping[str, Check], parents: Mapping[
 def count_failures(
     rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]
 ) -> tuple[int, list[int]]:
-    """The number of rows, and for each check the number that fail it.
+    """The number of rows, and for each check the number that fail it."""
+    return count_failures_together([(rows, checks)], parents)[0]
+
+
+def count_failures_together(
+    tables: Sequence[tuple[DataFrame, Sequence[Check]]], parents: Mapping[str, DataFrame]
+) -> list[tuple[int, list[int]]]:
+    """`count_failures` for several tables in one job, in which they share the shuffles they have in common."""
+    if not tables:
+        return []
+    votes = union_all(
+        _count_votes(rows, checks, parents).withColumn("table", F.lit(position))
+        for position, (rows, checks) in enumerate(tables)
+    )
+    counts = Counter({(row.table, row.number): row.votes for row in votes.collect()})
+    return [
+        (counts[position, _ALL_ROWS], [counts[position, number] for number in range(len(checks))])
+        for position, (_, checks) in enumerate(tables)
+    ]
+
+
+def _count_votes(rows: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The `votes` against each check, by its `number` in the list.
 
     Each row casts a vote for the total, one for each row-level check that it fails, and one with its value
     for each uniqueness check. Only the last kind reaches the shuffle in any number.
@@ -110,21 +136,18 @@ def count_failures(
     def vote(number: int, value: Column) -> Column:
         return F.struct(F.lit(number).alias("number"), value.cast("string").alias("value"))
 
-    total = len(checks)
-    votes = [vote(total, F.lit(None))]
+    votes = [vote(_ALL_ROWS, F.lit(None))]
     for number, check in enumerate(checks):
         if isinstance(check, Unique):
             votes.append(F.when(F.col(check.column).isNotNull(), vote(number, F.col(check.column))))
         else:
             votes.append(F.when(failed[check], vote(number, F.lit(None))))
-    counts = dict(
+    return (
         joined.select(F.inline(F.array(*votes)))
         .where("number IS NOT NULL")
         .groupBy("number", "value")
         .count()
         .where("value IS NULL OR count > 1")
         .groupBy("number")
-        .sum("count")
-        .collect()
+        .agg(F.sum("count").alias("votes"))
     )
-    return counts.get(total, 0), [counts.get(number, 0) for number in range(total)]

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 << 20
 BYTES_PER_TASK = 64 << 20
+MIN_BYTES_PER_TASK = 2 << 20
 MAX_TASKS = 200_000
+# Shuffled rows take up to about this many times the space of their Parquet files.
+SHUFFLE_GROWTH = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,3 +31,10 @@ def task_count(*scans: DataFrame) -> int:
     cores = scans[0].sparkSession.sparkContext.defaultParallelism
     by_size = math.ceil(sum(map(estimated_bytes, scans)) / BYTES_PER_TASK)
     return max(cores, min(by_size, MAX_TASKS))
+
+
+def shuffled_bytes_per_task(*scans: DataFrame) -> int:
+    """The size above which a hot group is split: a core's share of a small input, and the usual of a large one."""
+    cores = scans[0].sparkSession.sparkContext.defaultParallelism
+    share = SHUFFLE_GROWTH * sum(map(estimated_bytes, scans)) // cores
+    return max(MIN_BYTES_PER_TASK, min(share, BYTES_PER_TASK))

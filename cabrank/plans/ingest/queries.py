@@ -73,7 +73,7 @@ def fhvhv_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     folder = "fhvhv/2021/06"
     landing = unpack_landing(workspace, data_dir, [folder])
-    return to_lake.csv_to_parquet(spark, [f"{landing}/{folder}"], workspace.path(folder))
+    return to_lake.csv_to_parquet(spark, [f"{landing}/{folder}"], workspace.path(folder), any_header=True)
 
 
 def fhvhv_split_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:

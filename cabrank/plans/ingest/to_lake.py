@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.trips import sum_to_cents
-from cabrank.operators.csv_lines import parse_lines, valid_lines
+from cabrank.operators.csv_lines import all_lines, valid_lines
 from cabrank.operators.sizing import task_count
 from cabrank.schemas import CSV_LAYOUTS
-from cabrank.sources.csv_files import check_header, read_lines
+from cabrank.sources.csv_files import read_lines, unexpected_headers
 from cabrank.sources.datasets import small_table
 from cabrank.sources.lake import MONTH_COLUMNS, Lake, Month
 from cabrank.sources.parquet_files import deal_into_files, file_sizes, write_parquet
@@ -83,9 +83,10 @@ def convert_months(
     return report
 
 
-def fill_months(landing_root: str, lake: Lake, years: Sequence[int], files: int = 4) -> list[Month]:
+def fill_months(landing_root: str, lake: Lake, years: Sequence[int], files: int | None = 4) -> list[Month]:
     """Write the lake's unfinished months of `years`, in up to `files` even files each, and return them.
 
+    With `files=None` nothing is shuffled, and the number of files and of writing tasks grows with the input.
     Nothing is rejected here: a field that can't be read becomes null. Finished months are never written
     again, so a stopped run can simply be repeated.
     """
@@ -93,8 +94,11 @@ def fill_months(landing_root: str, lake: Lake, years: Sequence[int], files: int
     lake.add_years(years)
     due = landing.delivered([month for month in calendar(years) if not lake.is_finished(month)])
     if due:
-        trips = parse_lines(landing.lines(due), lake.layout).select(*lake.layout, *MONTH_COLUMNS)
-        lake.replace_months(deal_into_files(trips, *MONTH_COLUMNS, files, files * len(due)), due, "snappy")
+        trips, verdicts = all_lines(landing.lines(due), lake.layout)
+        if files:
+            trips = deal_into_files(trips, *MONTH_COLUMNS, files, files * len(due))
+        lake.replace_months(trips, due, "snappy")
+        log.info("filled %d %s months: %s", len(due), lake.service, verdicts.result())
     return due
 
 
@@ -122,17 +126,28 @@ def describe_months(lake: Lake, years: Sequence[int]) -> DataFrame:
 
 
 def csv_to_parquet(
-    spark: SparkSession, sources: Sequence[str], output: str, service: str = "fhvhv", files: int = 12
+    spark: SparkSession,
+    sources: Sequence[str],
+    output: str,
+    service: str = "fhvhv",
+    files: int = 12,
+    any_header: bool = False,
 ) -> DataFrame:
     """Store CSV files as a new folder of `files` even Parquet files, and return it as read back.
 
-    The header must name the service's columns. Fields that can't be read become null.
+    Fields go by position, and those that can't be read become null. A file whose header doesn't name the
+    service's columns stops the job before it writes, or with `any_header` only draws a warning.
     """
     layout = CSV_LAYOUTS[service]
-    check_header(spark, sources, layout)
-    stored = write_parquet(parse_lines(read_lines(spark, sources), layout).select(*layout), output, files=files)
+    if suspect := unexpected_headers(spark, sources, layout).first():
+        complaint = f"expected the columns {list(layout)} but the header of {suspect.file_path} is {suspect.header!r}"
+        if not any_header:
+            raise ValueError(complaint)
+        log.warning(complaint)
+    trips, verdicts = all_lines(read_lines(spark, sources), layout)
+    stored = write_parquet(trips, output, files=files)
     sizes = file_sizes(spark, output)
-    log.info("wrote %d files of %.0f bytes on average to %s", len(sizes), fmean(sizes), output)
+    log.info("wrote %d files of %.0f bytes on average to %s: %s", len(sizes), fmean(sizes), output, verdicts.result())
     return stored
 
 

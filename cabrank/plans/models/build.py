@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabrank.operators.checks import DataQualityError, Relationship, count_failures
+from cabrank.operators.checks import DataQualityError, Relationship, count_failures, count_failures_together
 from cabrank.plans.models.project import MODELS, ZONE_SEED, Model
 from cabrank.plans.models.staging import TEST_RUN_ROWS
 from cabrank.schemas import SOURCE_TABLES, ZONES
@@ -49,6 +49,15 @@ def raise_on_error(results: Iterable[CheckResult | BuildResult]) -> None:
         raise DataQualityError(f"data tests failed: {failed}")
 
 
+def _judge(model: Model, failures: Sequence[int]) -> list[CheckResult]:
+    results = []
+    for test, failing in zip(model.tests, failures, strict=True):
+        status = test.severity if failing else "pass"
+        results.append(CheckResult(model.name, test.column, test.kind, test.severity, failing, status))
+        log.log(logging.WARNING if failing else logging.INFO, "%s", results[-1])
+    return results
+
+
 class Warehouse:
     """The models in the target `schema`, which also holds their sources.
 
@@ -110,19 +119,14 @@ class Warehouse:
         elif model.materialized == "table":
             Table(self.spark, name).replace(model.define(*map(self.read, model.inputs)))
 
-    def test(self, model: Model) -> tuple[int, list[CheckResult]]:
-        """A built model's number of rows and the outcome of each of its tests, from one scan."""
-        rows = self.read(model.name)
-        if not model.tests:
-            return rows.count(), []
-        parents = {test.parent: self.read(test.parent) for test in model.tests if isinstance(test, Relationship)}
-        row_count, failures = count_failures(rows, model.tests, parents)
-        results = []
-        for test, failing in zip(model.tests, failures, strict=True):
-            status = test.severity if failing else "pass"
-            results.append(CheckResult(model.name, test.column, test.kind, test.severity, failing, status))
-            log.log(logging.WARNING if failing else logging.INFO, "%s", results[-1])
-        return row_count, results
+    def test(self, models: Sequence[Model]) -> list[CheckResult]:
+        """The outcome of each test of built models. A view that several of them read is shuffled only once."""
+        tested = [model for model in models if model.tests]
+        tables = [(self.read(model.name), model.tests) for model in tested]
+        counted = count_failures_together(tables, self._parents(tested))
+        return [
+            result for model, (_, failures) in zip(tested, counted, strict=True) for result in _judge(model, failures)
+        ]
 
     def build(self, models: Sequence[Model]) -> list[BuildResult]:
         """Materialize and test each model in turn, skipping what depends on one with a failed error test."""
@@ -132,12 +136,16 @@ class Warehouse:
                 status, row_count = "skipped", None
             else:
                 self.materialize(model)
-                row_count, tests = self.test(model)
-                status = max((test.status for test in tests), key=_WORST_LAST.index, default="pass")
+                row_count, failures = count_failures(self.read(model.name), model.tests, self._parents([model]))
+                status = max((test.status for test in _judge(model, failures)), key=_WORST_LAST.index, default="pass")
             if status in ("error", "skipped"):
                 blocked.add(model.name)
             results.append(BuildResult(model.name, model.materialized, status, row_count))
         return results
 
+    def _parents(self, models: Sequence[Model]) -> dict[str, DataFrame]:
+        names = {test.parent for model in models for test in model.tests if isinstance(test, Relationship)}
+        return {name: self.read(name) for name in names}
+
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"

@@ -87,17 +87,21 @@ def _current_facts(sources: Mapping[str, DataFrame], zones: DataFrame) -> DataFr
     return trip_facts(*staged, zones)
 
 
-def _undisturbed_facts(table: Table, keys: DataFrame, backlog: _Backlog) -> DataFrame:
-    """The stored facts of the backlog's partitions, less those whose key has been delivered again.
+def _replace_facts(table: Table, backlog: _Backlog, keys: DataFrame, facts: DataFrame) -> None:
+    """In the backlog's partitions, put `facts` in the place of the stored rows that have any of `keys`.
 
     Most of a load falls in a new month. The late rest is usually few enough to broadcast, and then the
-    stored rows are filtered where they are read.
+    stored rows are filtered and written again by the tasks that read them, without any shuffle.
     """
     revisited = set(table.partitions()) & set(backlog.partitions)
+    stored = table.read_partitions(revisited)
     late_keys = table.in_partitions(keys, revisited).select(*FACT_KEY).distinct()
-    if sum(backlog.rows_per_partition[name] for name in revisited) <= MAX_BROADCAST_KEYS:
-        late_keys = F.broadcast(late_keys)
-    return without_keys(table.read_partitions(revisited), late_keys, FACT_KEY)
+    late_rows = sum(backlog.rows_per_partition[name] for name in revisited)
+    if late_rows <= MAX_BROADCAST_KEYS or late_keys.count() <= MAX_BROADCAST_KEYS:
+        table.replace_partitions(backlog.partitions, without_keys(stored, F.broadcast(late_keys), FACT_KEY), facts)
+    else:
+        scattered = without_keys(stored, late_keys, FACT_KEY)
+        table.replace_partitions(backlog.partitions, kept=stored.limit(0), added=facts.unionByName(scattered))
 
 
 def merge_trip_facts(
@@ -118,8 +122,7 @@ def merge_trip_facts(
     )
     backlog = _backlog(keys, table)
     if backlog.last_load:
-        merged = _undisturbed_facts(table, keys, backlog).unionByName(_current_facts(delivered, zones))
-        table.replace_partitions(backlog.partitions, merged)
+        _replace_facts(table, backlog, keys, _current_facts(delivered, zones))
         table.set_property(APPLIED_UNTIL, backlog.last_load.isoformat())
     log.info("merged new loads into %d partitions of %s", len(backlog.partitions), table_name)
     return backlog.partitions

@@ -97,12 +97,10 @@ def fhv_trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared data test, whether or not others fail."""
-    tested = [model for model in MODELS if model.tests]
-    warehouse = _warehouse_with(
-        spark, data_dir, *(model.name for model in tested), ephemeral=["dim_zones", "fact_trips"]
-    )
-    results = [result for model in tested for result in warehouse.test(model)[1]]
-    return small_table(spark, results, CHECK_RESULT_SCHEMA)
+    tested = [model.name for model in MODELS if model.tests]
+    tables = [model.name for model in MODELS if model.materialized == "table"]
+    warehouse = _warehouse_with(spark, data_dir, *tested, ephemeral=tables)
+    return small_table(spark, warehouse.test(warehouse.select(*tested)), CHECK_RESULT_SCHEMA)
 
 
 def model_build_run(spark: SparkSession, data_dir: str) -> DataFrame:

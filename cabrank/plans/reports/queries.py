@@ -46,7 +46,7 @@ def monthly_revenue_to_warehouse(spark: SparkSession, data_dir: str, year: int =
     landing = unpack_landing(workspace, data_dir, [f"{service}/{year}" for service in CAB_SERVICES])
     lakes = [Lake(spark, workspace.path("lake"), service) for service in CAB_SERVICES]
     for lake in lakes:
-        fill_months(landing, lake, [year])
+        fill_months(landing, lake, [year], files=None)
     green, yellow = (lake.year_folder(year) for lake in lakes)
     return revenue.store_monthly_revenue(spark, green, yellow, workspace.table(f"monthly_revenue_{year}"))
 

@@ -8,7 +8,7 @@ from cabrank.sources.storage import Storage
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(entry.name) for entry in Storage(spark).glob(f"{folder}/*") if entry.name.isdecimal())
+    return sorted(int(name) for name in Storage(spark).names(f"{folder}/*") if name.isdecimal())
 
 
 def export(spark: SparkSession, model: TipModel, folder: str) -> int:

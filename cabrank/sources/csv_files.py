@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabrank.functions.text_values import split_line_sql
 from cabrank.operators.csv_lines import NOT_BLANK
 from cabrank.operators.sizing import estimated_bytes
 from cabrank.schemas import Columns, ddl
@@ -78,12 +79,19 @@ def read_untyped(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.options(**EXACT_TEXT, recursiveFileLookup="true").csv(list(paths))
 
 
-def check_header(spark: SparkSession, paths: Sequence[str], layout: Columns) -> None:
-    """Refuse files whose header doesn't name the layout's columns in order, case aside."""
-    if spark.read.option("recursiveFileLookup", "true").text(list(paths)).inputFiles():
-        found = [name.lower() for name in read_untyped(spark, paths).columns]
-        if found != list(layout):
-            raise ValueError(f"expected the columns {list(layout)} but the header names {found}")
+def unexpected_headers(spark: SparkSession, paths: Sequence[str], layout: Columns) -> DataFrame:
+    """`file_path` and `header` of each file whose first line doesn't name the layout's columns in order.
+
+    Case doesn't matter. Only each file's first split is read, as untyped text.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    headers = (
+        text.where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "serial").alias("header"))
+    )
+    return headers.where(F.expr(split_line_sql("lower(header)")) != F.lit(list(layout)))
 
 
 def read_seed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -69,6 +69,16 @@ class Layout:
             .sortWithinPartitions(*order)
         )
 
+    def rearrange(self, stored: DataFrame, new: DataFrame | None = None) -> DataFrame:
+        """Like `arrange`, for rows scanned from files of this layout and any `new` ones.
+
+        Stored rows are already grouped by partition, so only clustering has to shuffle them again.
+        """
+        if self.cluster_by:
+            return self.arrange(stored if new is None else stored.unionByName(new))
+        in_place = self.with_partition(stored)
+        return in_place if new is None else in_place.unionByName(self.arrange(new))
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

@@ -27,7 +27,7 @@ def write_parquet(rows: DataFrame, path: str, *, replace: bool = False, files: i
     """
     if replace:
         present = Storage(rows.sparkSession).children(path)
-        if foreign := [entry.name for entry in present if not _OUTPUT_NAME.fullmatch(entry.name)]:
+        if foreign := [name for name in present if not _OUTPUT_NAME.fullmatch(name)]:
             raise FileExistsError(f"{path} is not earlier output: it holds {foreign[0]}")
     arranged = rows.repartition(files) if files else rows
     arranged.write.parquet(path, mode="overwrite" if replace else "errorifexists")
@@ -54,4 +54,4 @@ def deal_into_files(rows: DataFrame, year: str, month: str, files: int, tasks: i
 
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:
     """Bytes of each data file directly in a Parquet folder."""
-    return [entry.size for entry in Storage(spark).glob(f"{folder}/*.parquet")]
+    return Storage(spark).sizes(f"{folder}/*.parquet")

@@ -1,34 +1,32 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
-from typing import NamedTuple
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
-def _entries(statuses) -> list[Entry]:
-    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in statuses)
+_NEVER_IN_PATH = "\0"
 
 
 class Storage:
     """The Hadoop file systems as the session has configured them. Only metadata passes through here."""
 
     def __init__(self, spark: SparkSession):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def _paths(self, statuses) -> list[str]:
+        """A listing crosses to Python as one text; entry by entry, a long-running job's folder takes seconds."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_NEVER_IN_PATH)
+        return sorted(joined.split(_NEVER_IN_PATH))
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, and absolute."""
         system, location = self._locate(path)
@@ -38,15 +36,26 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """The files and folders that match a pattern, in path order."""
+    def glob(self, pattern: str) -> list[str]:
+        """The paths of the files and folders that match a pattern, in order."""
+        system, location = self._locate(pattern)
+        return self._paths(system.globStatus(location))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that matches a pattern."""
+        return [basename(path) for path in self.glob(pattern)]
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a pattern."""
         system, location = self._locate(pattern)
-        return _entries(system.globStatus(location) or [])
+        return [status.getLen() for status in system.globStatus(location) or []]
 
-    def children(self, path: str) -> list[Entry]:
-        """What a folder holds. A file is its own only child, and a missing path has none."""
+    def children(self, path: str) -> list[str]:
+        """The names in a folder. A file is its own only child, and a missing path has none."""
         system, location = self._locate(path)
-        return _entries(system.listStatus(location)) if system.exists(location) else []
+        if not system.exists(location):
+            return []
+        return [basename(child) for child in self._paths(system.listStatus(location))]
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Collection
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 from urllib.parse import unquote
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import wall_clock
-from cabrank.session import scoped_settings
+from cabrank.operators.sizing import shuffled_bytes_per_task
+from cabrank.session import scoped_settings, unconfigured
 from cabrank.sources.catalog import sql_pairs, sql_text
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
 from cabrank.sources.storage import Storage
@@ -162,8 +163,8 @@ class Table:
             self.add_partitions(rewritten)
             self._alter("DROP " + ", ".join(map(self._spec, rewritten)))
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make `rows`, which may read this table, the whole content of `partitions`.
+    def replace_partitions(self, partitions: Collection[str], kept: DataFrame, added: DataFrame | None = None) -> None:
+        """Make `kept`, a filtered scan of this table, and the `added` rows the whole content of `partitions`.
 
         The rows are written once, to a new folder, and the catalog is then pointed at it. Any reader sees
         each partition whole, old or new. The old files stay; `superseded_files` lists them.
@@ -172,8 +173,8 @@ class Table:
             return
         self._recover()
         folder = f"{self._location()}/_rewrite-{uuid.uuid4().hex}"
-        with self._write_settings():
-            self.layout.arrange(rows).write.parquet(folder, partitionBy=self.partitioning.name)
+        with self._write_settings(kept, added):
+            self.layout.rearrange(kept, added).write.parquet(folder, partitionBy=self.partitioning.name)
         written = self._partitions_in(folder)
         if strays := written - set(partitions):
             raise ValueError(f"rows belong in partitions that are not being replaced: {sorted(strays)}")
@@ -187,7 +188,7 @@ class Table:
         storage, root = Storage(self.spark), self._location()
         live = {storage.qualified(unquote(path)) for path in self.scan().inputFiles()}
         patterns = (f"{self._partition_folder(folder, '*')}/*.parquet" for folder in (root, f"{root}/_rewrite-*"))
-        return [entry.path for pattern in patterns for entry in storage.glob(pattern) if entry.path not in live]
+        return [path for pattern in patterns for path in storage.glob(pattern) if path not in live]
 
     def _only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         name = self.partitioning.name
@@ -237,15 +238,19 @@ class Table:
         columns = self.spark.table(self.name).columns
         if sorted(columns) != sorted(arranged.columns):
             raise ValueError(f"{self.name} has the columns {columns}, not {arranged.columns}")
-        with self._write_settings():
+        with self._write_settings(rows):
             arranged.select(*columns).write.insertInto(self.name)
 
-    def _write_settings(self) -> AbstractContextManager[None]:
+    def _write_settings(self, *inputs: DataFrame | None) -> AbstractContextManager[None]:
+        if self.layout == PLAIN:
+            return nullcontext()
+        task_bytes = shuffled_bytes_per_task(*(rows for rows in inputs if rows is not None))
+        settings = unconfigured(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)})
         # Opening a file costs the same however few rows it gets, so small shuffles keep all cores busy.
-        settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         if self.layout.cluster_by:
             settings["parquet.page.row.count.limit"] = str(CLUSTERED_PAGE_ROWS)
-        return scoped_settings(self.spark, {} if self.layout == PLAIN else settings)
+        return scoped_settings(self.spark, settings)
 
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -255,8 +260,7 @@ class Table:
         return f"{folder}/{self.partitioning.name}={value}"
 
     def _partitions_in(self, folder: str) -> set[str]:
-        found = Storage(self.spark).glob(self._partition_folder(folder, "*"))
-        return {entry.name.partition("=")[2] for entry in found}
+        return {name.partition("=")[2] for name in Storage(self.spark).names(self._partition_folder(folder, "*"))}
 
     def _spec(self, value: str) -> str:
         return f"PARTITION ({self.partitioning.name} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"

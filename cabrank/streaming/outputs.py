@@ -46,7 +46,7 @@ class BatchLog:
         return f"{self.folder}/batch-{batch_id}"
 
     def batches(self, before: int | None = None) -> list[int]:
-        written = (int(entry.name.removeprefix("batch-")) for entry in self._storage.glob(f"{self.folder}/batch-*"))
+        written = (int(name.removeprefix("batch-")) for name in self._storage.names(f"{self.folder}/batch-*"))
         return sorted(batch for batch in written if before is None or batch < before)
 
     def read(self) -> DataFrame:

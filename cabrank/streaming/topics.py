@@ -60,7 +60,7 @@ class FolderTopic:
     def stream_latest(self, bookmark: str) -> DataFrame:
         if not self._storage.glob(f"{bookmark}/offset-*"):
             self._storage.touch(f"{bookmark}/offset-{_next_offset(self.read(), _LOWEST_OFFSET)}")
-        first = int(self._storage.glob(f"{bookmark}/offset-*")[0].name.removeprefix("offset-"))
+        first = int(self._storage.names(f"{bookmark}/offset-*")[0].removeprefix("offset-"))
         return self.stream().where(F.col("log_offset") >= first)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -83,7 +83,7 @@ class FolderTopic:
         self._storage.move(staging, f"{self.path}/segment-{end:020d}-{delivery or unique}")
 
     def _end_offset(self) -> int:
-        ends = (segment.name.removeprefix("segment-")[:20] for segment in self._storage.glob(f"{self.path}/segment-*"))
+        ends = (name.removeprefix("segment-")[:20] for name in self._storage.names(f"{self.path}/segment-*"))
         return max(map(int, ends), default=0)
 
 

@@ -13,7 +13,7 @@ from cabrank.plans.reports import revenue
 from cabrank.schemas import FHVHV_SHORT, YELLOW
 from cabrank.session import scoped_settings
 from cabrank.sources import line_archive, retry
-from cabrank.sources.csv_files import read_lines, read_numbered_lines
+from cabrank.sources.csv_files import read_lines, read_numbered_lines, unexpected_headers
 from cabrank.sources.database import Database, DatabaseTable
 from cabrank.sources.datasets import read_source, small_table, source_path
 from cabrank.sources.lake import Lake, Month
@@ -143,6 +143,30 @@ def test_csv_to_parquet_checks_the_header_and_never_overwrites(spark, tmp_path):
         to_lake.csv_to_parquet(spark, [source], str(tmp_path / "other"), service="yellow")
 
 
+def test_the_header_of_every_file_is_checked(spark, tmp_path, caplog):
+    lines, names, landing = ["B1,,,1,2,,"] * 200, list(FHVHV_SHORT), [str(tmp_path / "in")]
+    write_csv(tmp_path / "in/plain.csv", lines, names)
+    write_csv(tmp_path / "in/quoted.csv.gz", lines, [f'"{name.title()}"' for name in names])
+    write_csv(tmp_path / "in/reordered.csv", [",".join(names)], reversed(names))
+    write_csv(tmp_path / "in/unclosed.csv", [], [*names[:-1], f'"{names[-1]}'])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        suspects = unexpected_headers(spark, landing, FHVHV_SHORT).selectExpr("substring_index(file_path, '/', -1)")
+        assert_same_rows(suspects, [("reordered.csv",), ("unclosed.csv",)])
+    with pytest.raises(ValueError, match="header"):
+        to_lake.csv_to_parquet(spark, landing, str(tmp_path / "out"))
+    assert to_lake.csv_to_parquet(spark, landing, str(tmp_path / "out"), any_header=True).count() == 401
+    assert "expected the columns" in caplog.text
+
+
+def test_without_a_file_count_a_month_gets_as_many_files_as_its_size_needs(spark, tmp_path, caplog):
+    lake = Lake(spark, str(tmp_path / "lake"), "yellow")
+    write_csv(tmp_path / "landing/yellow/2020/01/a.csv", [*trips_of(*range(300)), "cut off"])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}), caplog.at_level("INFO", "cabrank"):
+        to_lake.fill_months(str(tmp_path / "landing"), lake, [2020], files=None)
+    assert_same_rows(lake.read().select("vendorid"), [(vendor,) for vendor in (*range(300), None)])
+    assert len(data_files(lake.read())) > 4 and "'invalid_lines': 1" in caplog.text
+
+
 def test_a_month_of_identical_rows_still_fills_24_even_files(spark, tmp_path):
     trips = source_rows(spark, "fhvhv_trips", *[{"pickup_datetime": NOON}] * 1200, {})
     stored = to_lake.split_by_pickup_month(trips, str(tmp_path / "out"))

@@ -84,7 +84,9 @@ def test_a_test_run_takes_a_hundred_rows_of_each_full_view(spark, any_data_dir):
         assert own <= full and own.total() == min(100, full.total())
 
 
-def test_a_merge_inserts_corrects_and_removes_trips(spark, workspace, zones):
+@pytest.mark.parametrize("broadcast_limit", [incremental.MAX_BROADCAST_KEYS, 0], ids=["few_late", "many_late"])
+def test_a_merge_inserts_corrects_and_removes_trips(spark, workspace, zones, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", broadcast_limit)
     first_load = [trip(1, 1), trip(2, 1), trip(3, 1, zone=264), trip(4, 1, pickup=None), trip(5, 1, pickup=LAST_YEAR)]
     second_load = [trip(1, 2, total=20.0), trip(2, 2, zone=264), trip(3, 2), trip(4, 2, pickup=None, total=30.0)]
     sources = {

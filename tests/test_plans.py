@@ -13,6 +13,7 @@ from cabrank.plans.reports import revenue
 from cabrank.schemas import FHV, RIDE_PAYLOAD
 from cabrank.session import scoped_settings
 from cabrank.sources.datasets import read_cab_services, read_source
+from cabrank.sources.layout import Layout, Partitioning
 from cabrank.streaming import queries as streaming
 from cabrank.streaming.json_messages import readable
 from tests.support.builders import physical_plan
@@ -54,6 +55,15 @@ def test_the_two_hourly_reports_are_joined_on_the_shuffles_of_their_sums(spark,
     assert "FullOuter" in plan and plan.count("Exchange") == 2
 
 
+def test_a_rewrite_shuffles_stored_rows_only_to_cluster_them(spark, data_dir):
+    trips = read_source(spark, data_dir, "yellow_trips")
+    by_month = Partitioning("month", "tpep_pickup_datetime", "month")
+    assert "Exchange" not in physical_plan(Layout(by_month).rearrange(trips))
+    stored, new = physical_plan(Layout(by_month).rearrange(trips, trips)).split("Exchange")
+    assert stored.count("FileScan") == new.count("FileScan") == 1
+    assert "rangepartitioning" in physical_plan(Layout(by_month, ("vendorid",)).rearrange(trips))
+
+
 def test_the_license_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(hvfhs_license_num,HV0003)" in physical_plan(exploration.fhvhv_license_trips(spark, data_dir))
 
