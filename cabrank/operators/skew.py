@@ -1,8 +1,9 @@
-"""Find the groups that are too large for one task."""
+"""Find and split the groups that are too large for one task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECES_PER_TASK = 4
 SAMPLED_ROWS_PER_PIECE = 100
@@ -18,3 +19,12 @@ def hot_groups(rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], tasks
     keys = keys_of(rows.sample(wanted / max(rows.count(), wanted), seed=0))
     large = keys.groupBy(*keys.columns).count().where(f"count >= {2 * SAMPLED_ROWS_PER_PIECE}")
     return {tuple(key): size // SAMPLED_ROWS_PER_PIECE for *key, size in large.collect()}
+
+
+def split_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Shuffle rows into consecutive ranges of `order`, nulls first, that are of similar size.
+
+    The task that read a row breaks ties, so even a flood of equal rows is cut into several ranges.
+    """
+    ranges = rows.withColumn("_input_task", F.spark_partition_id()).repartitionByRange(*order, "_input_task")
+    return ranges.drop("_input_task")

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabrank.plans.tips import features, serving, training
 from cabrank.plans.tips.training import Penalties, TrainingSet
-from cabrank.sources.datasets import read_source, small_table
+from cabrank.schemas import SOURCE_TABLES
+from cabrank.sources.datasets import read_source, small_table, source_path
+from cabrank.sources.parquet_files import stream_parquet
 from cabrank.sources.tables import Table
+from cabrank.streaming.outputs import BatchLog
+from cabrank.streaming.runner import StreamRun
 from cabrank.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -71,3 +75,13 @@ def tip_model_export_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Workspace(spark).path("tip_model")
     serving.export(spark, TrainingSet(_labelled(spark, data_dir)).fit().model, folder)
     return serving.score_requests(read_source(spark, data_dir, "tip_requests"), serving.load_export(spark, folder))
+
+
+def stream_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of a streaming job that serves the prediction requests from the newest exported model."""
+    workspace = Workspace(spark)
+    folder, answers = workspace.path("tip_model"), BatchLog(spark, workspace.path("answers"), serving.ANSWER_SCHEMA)
+    serving.export(spark, TrainingSet(_labelled(spark, data_dir)).fit().model, folder)
+    requests = stream_parquet(spark, source_path(data_dir, "tip_requests"), SOURCE_TABLES["tip_requests"])
+    serving.start_scoring(requests, folder, answers, StreamRun(workspace.path("job"))).awaitTermination()
+    return answers.read()

@@ -1,10 +1,15 @@
-"""Numbered exports of the tip model, and scoring of logged prediction requests."""
+"""Numbered exports of the tip model, and scoring of prediction requests, logged or as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.plans.tips.model import PREDICTION, TipModel
 from cabrank.sources.storage import Storage
+from cabrank.streaming.outputs import Sink
+from cabrank.streaming.runner import StreamRun
+
+ANSWER_SCHEMA = f"request_id bigint, instance_no int, unseen_categories int, {PREDICTION} double, model_version int"
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -18,14 +23,17 @@ def export(spark: SparkSession, model: TipModel, folder: str) -> int:
     return version
 
 
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The highest version whose export finished."""
+    for version in reversed(_versions(spark, folder)):
+        if Storage(spark).glob(f"{folder}/{version}/part-*"):
+            return version
+    raise FileNotFoundError(f"no model has been exported to {folder}")
+
+
 def load_export(spark: SparkSession, folder: str, version: int | None = None) -> TipModel:
-    """Load one version, by default the newest whose export finished."""
-    if version is None:
-        finished = [number for number in _versions(spark, folder) if Storage(spark).glob(f"{folder}/{number}/part-*")]
-        if not finished:
-            raise FileNotFoundError(f"no model has been exported to {folder}")
-        version = finished[-1]
-    return TipModel.load(spark, f"{folder}/{version}")
+    """Load one version, by default the newest."""
+    return TipModel.load(spark, f"{folder}/{newest_version(spark, folder) if version is None else version}")
 
 
 def score_requests(requests: DataFrame, model: TipModel) -> DataFrame:
@@ -33,3 +41,17 @@ def score_requests(requests: DataFrame, model: TipModel) -> DataFrame:
     instances = requests.select("request_id", F.posexplode("instances").alias("position", "instance"))
     trips = instances.select("request_id", (F.col("position") + 1).alias("instance_no"), "instance.*")
     return model.serve(trips).select("request_id", "instance_no", "unseen_categories", PREDICTION)
+
+
+def start_scoring(requests: DataFrame, folder: str, sink: Sink, run: StreamRun) -> StreamingQuery:
+    """Answer a stream of requests, each batch with the export under `folder` that is newest by then.
+
+    A retrained model so goes live without a restart. `model_version` tells which one gave an answer.
+    """
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        version = newest_version(batch.sparkSession, folder)
+        scored = score_requests(batch, load_export(batch.sparkSession, folder, version))
+        sink.write(scored.withColumn("model_version", F.lit(version)), batch_id)
+
+    return run.for_each_batch(requests, answer)

@@ -56,3 +56,19 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pulocationid, borough,
 FROM yellow_trips LEFT JOIN taxi_zones ON locationid = pulocationid
 WHERE tpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
 GROUP BY ALL"""
+
+NESTED_ZONE_DAY_PAGES = """
+WITH numbered AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pulocationid,
+           {'pickup_datetime': tpep_pickup_datetime, 'dropoff_datetime': tpep_dropoff_datetime,
+            'dolocationid': dolocationid, 'total_amount': total_amount} AS trip,
+           row_number() OVER (
+               PARTITION BY CAST(tpep_pickup_datetime AS DATE), pulocationid
+               ORDER BY tpep_pickup_datetime, tpep_dropoff_datetime NULLS FIRST, dolocationid NULLS FIRST,
+                        total_amount NULLS FIRST) AS trip_no
+    FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
+)
+SELECT pickup_date, pulocationid, (trip_no - 1) // 10000 + 1 AS page_no, borough, zone_name,
+       count(*) AS trip_count, list(trip ORDER BY trip_no) AS trips
+FROM numbered LEFT JOIN taxi_zones ON locationid = pulocationid
+GROUP BY ALL"""

@@ -1,13 +1,8 @@
-"""Derived copies of trips: a native table from external files, and a denormalized, nested one."""
+"""Native copies of external tables."""
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cabrank.operators.conform import with_plain_times
 from cabrank.operators.csv_lines import valid_lines
-from cabrank.operators.zones import join_zone, zone_columns
 from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.tables import Table
 
@@ -21,20 +16,3 @@ def copy_external_table(external: ExternalCsvTable, target: Table) -> dict[str,
     report = verdicts.result()
     log.info("copied %s to %s: %s", external.name, target.name, report)
     return report
-
-
-def nest_by_day_and_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per pickup day and zone, with the zone's details and its `trips` as a sorted list.
-
-    A list is one value, so its zone's day has to fit in one task. Nothing but the four listed fields is
-    shuffled, and the zone's details are joined afterwards.
-    """
-    trip = F.struct("pickup_datetime", "dropoff_datetime", "dolocationid", "total_amount")
-    nested = (
-        with_plain_times(trips)
-        .where(F.col("pickup_datetime").isNotNull() & F.col("pulocationid").isNotNull())
-        .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"), "pulocationid")
-        .agg(F.count("*").alias("trip_count"), F.sort_array(F.collect_list(trip)).alias("trips"))
-    )
-    described = join_zone(nested, zones, "pulocationid", zone_columns("borough", "zone_name"), "left")
-    return described.select("pickup_date", "pulocationid", "borough", "zone_name", "trip_count", "trips")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabrank.functions.times import wall_clock
 from cabrank.operators.conform import stack
 from cabrank.operators.loads import in_runs
-from cabrank.plans.warehouse import inventory, loading, maintenance
+from cabrank.plans.warehouse import inventory, loading, maintenance, nesting
 from cabrank.schemas import CSV_LAYOUTS, LOADED_AT
 from cabrank.sources.datasets import read_source, small_table
 from cabrank.sources.external_csv import ExternalCsvTable
@@ -178,4 +178,10 @@ def delete_zone_trips(spark: SparkSession, data_dir: str, zone: int = 142) -> Da
 def nested_zone_day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with one row per pickup day and zone, and that day's yellow trips nested in it."""
     trips, zones = read_source(spark, data_dir, "yellow_trips"), read_source(spark, data_dir, "taxi_zones")
-    return _stored(Workspace(spark), "zone_day_trips", loading.nest_by_day_and_zone(trips, zones)).read()
+    return _stored(Workspace(spark), "zone_day_trips", nesting.nest_by_day_and_zone(trips, zones)).read()
+
+
+def nested_zone_day_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested table with long lists continued over numbered pages, for zones too crowded for one row."""
+    trips, zones = read_source(spark, data_dir, "yellow_trips"), read_source(spark, data_dir, "taxi_zones")
+    return _stored(Workspace(spark), "zone_day_pages", nesting.nest_in_pages(trips, zones)).read()

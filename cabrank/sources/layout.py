@@ -6,6 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.operators.skew import split_into_ranges
+
 MAX_CLUSTER_COLUMNS = 4
 TIME_UNITS = ("hour", "day", "month", "year")
 
@@ -62,12 +64,7 @@ class Layout:
         if not self.cluster_by:
             return rows.hint("rebalance", *self.partition_columns) if self.partitioning else rows
         order = [*self.partition_columns, *self.cluster_by]
-        return (
-            rows.withColumn("_input_task", F.spark_partition_id())
-            .repartitionByRange(*order, "_input_task")
-            .drop("_input_task")
-            .sortWithinPartitions(*order)
-        )
+        return split_into_ranges(rows, order).sortWithinPartitions(*order)
 
     def rearrange(self, stored: DataFrame, new: DataFrame | None = None) -> DataFrame:
         """Like `arrange`, for rows scanned from files of this layout and any `new` ones.

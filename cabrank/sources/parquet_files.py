@@ -19,6 +19,11 @@ def read_parquet(spark: SparkSession, pattern: str, columns: Columns) -> DataFra
     return spark.read.schema(ddl(columns)).parquet(pattern, recursiveFileLookup=True)
 
 
+def stream_parquet(spark: SparkSession, pattern: str, columns: Columns) -> DataFrame:
+    """The same files, and those that arrive later, as a stream."""
+    return spark.readStream.schema(ddl(columns)).parquet(pattern, recursiveFileLookup=True)
+
+
 def write_parquet(rows: DataFrame, path: str, *, replace: bool = False, files: int | None = None) -> DataFrame:
     """Write a folder and return it as read back.
 

@@ -103,6 +103,16 @@ FROM (SELECT msg_key, time_bucket(INTERVAL 10 SECOND, msg_time) AS window_start,
       FROM {_KEYED_RIDES})
 GROUP BY msg_key, window_start"""
 
+LATE_MESSAGES_PER_GRACE = " UNION ALL ".join(
+    f"""(WITH clocked AS (
+             SELECT msg_time, max(msg_time) OVER (PARTITION BY topic_partition ORDER BY log_offset) AS clock
+             FROM {topic})
+         SELECT '{topic}' AS topic, grace_seconds, (SELECT count(*) FROM clocked) AS messages,
+                (SELECT count(*) FROM clocked WHERE msg_time + to_seconds(grace_seconds) < clock) AS late_messages
+         FROM (SELECT unnest([0, 5, 60, 300, 3600, 86400]::BIGINT[]) AS grace_seconds))"""
+    for topic in ("ride_messages", "pickup_messages", "ride_avro_messages")
+)
+
 PAYMENT_SESSIONS = f"""
 WITH gaps AS (
     SELECT payment_type, msg_time,

@@ -15,6 +15,7 @@ from cabrank.sources.datasets import read_source, source_path
 from cabrank.sources.line_archive import unpack_landing
 from cabrank.streaming import avro_messages, consumers, continuous_sql, counts, joins, producers, windows
 from cabrank.streaming.json_messages import readable
+from cabrank.streaming.lateness import lateness_profile
 from cabrank.streaming.outputs import BatchLog, ChangeTable
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.sessions import PaymentSessions
@@ -229,6 +230,12 @@ def stream_window_grace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read()
 
 
+def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how many messages come too late for each of several lengths of grace."""
+    topics = ("ride_messages", "pickup_messages", "ride_avro_messages")
+    return stack({name: lateness_profile(read_source(spark, data_dir, name)) for name in topics}, "topic")
+
+
 def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride sessions per payment type, each ended by more than a minute of silence."""
     workspace, rides = Workspace(spark), _topic(spark, data_dir, "ride_messages")

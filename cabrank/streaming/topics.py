@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from cabrank.functions.times import from_instant
 from cabrank.operators.dedup import latest_per_key
-from cabrank.schemas import JSON_MESSAGE, Columns, ddl
+from cabrank.schemas import AVRO_MESSAGE, JSON_MESSAGE, Columns
+from cabrank.sources.parquet_files import read_parquet, stream_parquet
 from cabrank.sources.storage import Storage
 
 FOLDER_TOPIC_PARTITIONS = 12
 MAX_KAFKA_PARTITIONS = 4096
 _LOWEST_OFFSET = -(2**63)
+# On Kafka an Avro record follows a zero byte and its schema id in four bytes, most significant first.
+_FRAME_MARK = b"\0"
+_FRAME_BYTES = 5
 
 
 class Topic(Protocol):
@@ -52,10 +56,10 @@ class FolderTopic:
         return cls(spark, path, columns)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path, recursiveFileLookup=True)
+        return read_parquet(self.spark, self.path, self.columns)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(ddl(self.columns)).parquet(self.path, recursiveFileLookup=True)
+        return stream_parquet(self.spark, self.path, self.columns)
 
     def stream_latest(self, bookmark: str) -> DataFrame:
         if not self._storage.glob(f"{bookmark}/offset-*"):
@@ -78,7 +82,7 @@ class FolderTopic:
         unique = uuid.uuid4().hex
         staging = f"{self.path}/_writing/{unique}"
         messages.select(*self.columns).write.parquet(staging)
-        written = self.spark.read.schema(ddl(self.columns)).parquet(staging)
+        written = read_parquet(self.spark, staging, self.columns)
         end = _next_offset(written, self._end_offset())
         self._storage.move(staging, f"{self.path}/segment-{end:020d}-{delivery or unique}")
 
@@ -104,15 +108,16 @@ def discard(batch: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of text messages, through Spark's Kafka connector. Publishing is at least once."""
+    """A Kafka topic of text or `avro` messages, through Spark's Kafka connector. Publishing is at least once."""
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    avro: bool = False
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").load(**self._options(subscribe=self.name)))
+        return from_kafka(self.spark.read.format("kafka").load(**self._options(subscribe=self.name)), self.avro)
 
     def stream(self) -> DataFrame:
         return self._stream("earliest")
@@ -122,35 +127,48 @@ class KafkaTopic:
         return self._stream("latest")
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        to_kafka(messages).write.format("kafka").save(**self._options(topic=self.name))
+        to_kafka(messages, self.avro).write.format("kafka").save(**self._options(topic=self.name))
 
     def _stream(self, start: str) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=start)
-        return from_kafka(self.spark.readStream.format("kafka").load(**options))
+        return from_kafka(self.spark.readStream.format("kafka").load(**options), self.avro)
 
     def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options, **options}
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic of JSON messages at `kafka://SERVERS/NAME`, or at a path."""
+def open_topic(spark: SparkSession, address: str, avro: bool = False) -> Topic:
+    """The topic of JSON or `avro` messages at `kafka://SERVERS/NAME`, or at a path."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, name)
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, servers, name, avro=avro)
+    return FolderTopic(spark, address, AVRO_MESSAGE if avro else JSON_MESSAGE)
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Kafka counts offsets per partition, so the partition is folded in."""
+def from_kafka(records: DataFrame, avro: bool = False) -> DataFrame:
+    """Kafka records as messages. Kafka counts offsets per partition, so the partition is folded in.
+
+    An `avro` value without a frame is kept whole, with a null schema id.
+    """
+    value = F.col("value")
+    content = [value.cast("string").alias("payload")]
+    if avro:
+        framed = (F.length(value) >= _FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(_FRAME_MARK))
+        schema_id = F.conv(F.hex(F.substring(value, 2, _FRAME_BYTES - 1)), 16, 10).cast("bigint")
+        payload = F.when(framed, F.substr(value, F.lit(_FRAME_BYTES + 1))).otherwise(value)
+        content = [F.when(framed, schema_id).alias("schema_id"), payload.alias("payload")]
     return records.select(
         (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("log_offset"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         from_instant(F.col("timestamp")).alias("msg_time"),
-        F.col("value").cast("string").alias("payload"),
+        *content,
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+def to_kafka(messages: DataFrame, avro: bool = False) -> DataFrame:
     """Messages as Kafka records. The connector stamps them with the time of sending."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    value = F.col("payload")
+    if avro:
+        value = F.concat(F.lit(_FRAME_MARK), F.unhex(F.lpad(F.hex("schema_id"), 2 * (_FRAME_BYTES - 1), "0")), value)
+    return messages.select(F.col("msg_key").alias("key"), value.alias("value"))

@@ -17,9 +17,9 @@ from cabrank.functions.times import (
     micros,
 )
 from cabrank.operators.caching import cached
-from cabrank.operators.running import with_even_blocks, with_running
 from cabrank.schemas import ENVELOPE, ddl
 from cabrank.streaming.counts import counted_rides
+from cabrank.streaming.lateness import with_partition_clock
 from cabrank.streaming.outputs import BatchLog, ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
 
@@ -129,8 +129,7 @@ class GraceAudit:
     grace: dt.timedelta = WINDOW_GRACE
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        rides = counted_rides(messages).withColumn("sent", epoch_micros(F.col("msg_time")))
-        return run.for_each_batch(rides, self._apply)
+        return run.for_each_batch(counted_rides(messages), self._apply)
 
     def read(self) -> DataFrame:
         """Accepted and dropped rides per key and window."""
@@ -152,20 +151,9 @@ class GraceAudit:
         clocks = ChangeTable(self.spark, f"{self.folder}/clocks", "topic_partition int, clock bigint", partition)
         window_start = floor_to(F.col("sent"), micros(self.size))
         late = F.col("clock") >= window_start + micros(self.size + self.grace)
-        with cached(batch) as rides:
-            clocked = with_running(
-                with_even_blocks(rides, "log_offset"),
-                "clock",
-                F.max,
-                F.col("sent"),
-                keys=partition,
-                block=F.col("block"),
-                order=[F.col("log_offset")],
-                carried=clocks.read(before=batch_id),
-            )
-            with cached(clocked):
-                windows = clocked.groupBy("msg_key", from_epoch_micros(window_start).alias("window_start"))
-                verdicts = F.count_if(~late).alias("accepted_count"), F.count_if(late).alias("dropped_count")
-                self._tallies.write(windows.agg(*verdicts), batch_id)
-                self.dropped.write(clocked.where(late).select(*ENVELOPE), batch_id)
-                clocks.write(clocked.groupBy(*partition).agg(F.max("clock").alias("clock")), batch_id)
+        with cached(batch) as rides, cached(with_partition_clock(rides, clocks.read(before=batch_id))) as clocked:
+            windows = clocked.groupBy("msg_key", from_epoch_micros(window_start).alias("window_start"))
+            verdicts = F.count_if(~late).alias("accepted_count"), F.count_if(late).alias("dropped_count")
+            self._tallies.write(windows.agg(*verdicts), batch_id)
+            self.dropped.write(clocked.where(late).select(*ENVELOPE), batch_id)
+            clocks.write(clocked.groupBy(*partition).agg(F.max("clock").alias("clock")), batch_id)

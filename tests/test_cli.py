@@ -6,10 +6,13 @@ import pytest
 
 from cabrank.cli import main
 from cabrank.sources.csv_files import write_seed
-from cabrank.sources.datasets import read_source
-from cabrank.streaming.counts import key_count_table
+from cabrank.sources.datasets import read_source, source_path
+from cabrank.streaming import equivalent_sql
+from cabrank.streaming.counts import key_count_table, vendor_total_table
+from cabrank.streaming.queries import FIRST_RIDE_SCHEMA_ID
+from cabrank.streaming.topics import open_topic
 from tests.support.builders import NOON, write_csv, yellow_line
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
 def run(command):
@@ -33,11 +36,13 @@ def test_files_go_through_inspection_and_the_lake_to_a_table(spark, workspace, l
     assert_same_rows(spark.table(table).select("vendorid", "passenger_count"), [(1, 0), (2, 0), (2, 0)])
 
 
-def test_an_external_table_is_copied_pruned_and_expired(spark, workspace, landing):
+def test_an_external_table_is_copied_pruned_and_expired(spark, workspace, landing, capsys):
     external, table = workspace.table("external"), workspace.table("trips")
     assert run(f"declare-external --table {external} --patterns {landing}/yellow --service yellow") == 0
     layout = "--partition-by tpep_pickup_datetime --cluster-by vendorid"
     assert run(f"copy-table --source {external} --table {table} {layout}") == 0
+    assert run(f"list-partitions --table {table}") == 0
+    assert "2021-01-01" in capsys.readouterr().out
     assert run(f"delete-rows --table {table} --where 'vendorid = 2'") == 0
     assert tuples(spark.table(table).select("vendorid")) == [(1,)]
     assert run(f"expire-partitions --table {table} --retention-months 1 --today 2021-03-01") == 0
@@ -68,3 +73,63 @@ def test_sql_with_a_join_in_its_where_clause_agrees_with_the_named_query(spark,
     assert run(f"sql --statement '{statement}' --data {odd_data_dir} --output {tmp_path}/count") == 0
     assert run(f"query --name trips_with_zone_labels --data {odd_data_dir} --output {tmp_path}/rows") == 0
     assert spark.read.parquet(f"{tmp_path}/count").first()[0] == spark.read.parquet(f"{tmp_path}/rows").count() > 0
+
+
+def test_a_preview_shows_lines_that_do_not_fit_any_type(landing, capsys):
+    assert run(f"preview-csv --files {landing}") == 0
+    shown = capsys.readouterr().out
+    assert "congestion_surcharge" in shown and "not a trip" in shown
+
+
+def test_a_custom_check_may_itself_hold_an_equals_sign(spark, odd_data_dir, tmp_path):
+    assert run(f"check-trips --data {odd_data_dir} --output {tmp_path}/failing --custom 'second=vendorid = 2'") == 0
+    expected = """
+        SELECT vendorid FROM (SELECT vendorid FROM green_trips UNION ALL SELECT vendorid FROM yellow_trips)
+        WHERE vendorid = 2"""
+    flagged = spark.read.parquet(f"{tmp_path}/failing").where("failed_checks LIKE '%second'")
+    assert_matches_sql(flagged.select("vendorid"), expected, odd_data_dir)
+
+
+def test_a_trained_model_is_evaluated_explained_and_served(spark, odd_data_dir, tmp_path, capsys):
+    models = f"--models {tmp_path}/models"
+    trips = f"--trips {source_path(odd_data_dir, 'yellow_trips')} {models}"
+    requests = f"--requests {source_path(odd_data_dir, 'tip_requests')} {models}"
+    assert run(f"train-tips {trips}") == run(f"evaluate-tips {trips}") == 0
+    assert "r2_score" in capsys.readouterr().out
+    assert run(f"explain-tips {trips} --top 2 --output {tmp_path}/explained") == 0
+    assert {len(row.top_features) for row in spark.read.parquet(f"{tmp_path}/explained").collect()} == {2}
+    assert run(f"score-tips {requests} --output {tmp_path}/scored") == 0
+    assert run(f"stream-tips {requests} --output {tmp_path}/answers --state {tmp_path}/job") == 0
+    answers = spark.read.parquet(f"{tmp_path}/answers/batch-*").drop("model_version")
+    assert_same_rows(answers, tuples(spark.read.parquet(f"{tmp_path}/scored")))
+
+
+def test_sql_and_the_zone_lookup_run_on_the_ride_topic(spark, odd_data_dir, tmp_path):
+    rides, zones = (source_path(odd_data_dir, name) for name in ("ride_messages", "taxi_zones"))
+    question = "SELECT dolocationid, count(*) AS rides FROM {} GROUP BY dolocationid"
+    job = f"--rides {rides} --output {tmp_path}/counts --state {tmp_path}/sql_job"
+    assert run(f"stream-sql --statement '{question.format('ride_stream')}' {job}") == 0
+    counted = spark.read.parquet(f"{tmp_path}/counts/batch-*")
+    assert_matches_sql(counted, question.format(f"({equivalent_sql.DECODED_RIDES})"), odd_data_dir)
+    assert run(f"stream-zones --rides {rides} --zones {zones} --output {tmp_path}/zoned --state {tmp_path}/job") == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/zoned"), equivalent_sql.ZONED_RIDES, odd_data_dir)
+
+
+def test_published_avro_rides_add_up_to_the_trips_they_came_from(spark, data_dir, tmp_path):
+    trips, schemas = (source_path(data_dir, name) for name in ("yellow_trips", "ride_schemas"))
+    assert run(f"publish-short-rides --trips {trips} --topic {tmp_path}/rides --schema-id {FIRST_RIDE_SCHEMA_ID}") == 0
+    job = f"--output {tmp_path}/totals --state {tmp_path}/job"
+    assert run(f"stream-vendor-totals --rides {tmp_path}/rides --schemas {schemas} {job}") == 0
+    expected = """
+        SELECT vendorid::VARCHAR AS vendor_id, count(*) AS ride_count,
+               sum(greatest(passenger_count, 0))::BIGINT AS passengers, sum(trip_distance) AS miles
+        FROM yellow_trips WHERE vendorid + passenger_count + trip_distance IS NOT NULL GROUP BY ALL"""
+    assert_matches_sql(vendor_total_table(spark, f"{tmp_path}/totals").read(), expected, data_dir)
+
+
+def test_published_pickups_are_profiled_for_lateness(spark, odd_data_dir, tmp_path, capsys):
+    assert run(f"publish-pickups --trips {source_path(odd_data_dir, 'yellow_trips')} --topic {tmp_path}/pickups") == 0
+    published = run_sql(equivalent_sql.PUBLISHED_PICKUPS, odd_data_dir).num_rows
+    assert open_topic(spark, f"{tmp_path}/pickups").read().count() == published
+    assert run(f"profile-lateness --topic {tmp_path}/pickups --grace 7") == 0
+    assert f"|7|{published}|" in capsys.readouterr().out.replace(" ", "")

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import as_instant
+from cabrank.schemas import AVRO_MESSAGE
 from cabrank.sources.datasets import read_source, small_table
 from cabrank.streaming import consumers, continuous_sql, counts, equivalent_sql, queries, topics, windows
+from cabrank.streaming.lateness import lateness_profile
 from cabrank.streaming.outputs import DELETED, BatchLog, ChangeTable
 from cabrank.streaming.sessions import PaymentSessions
 from tests.support.builders import NOON, StreamHarness, at, message
@@ -99,6 +101,12 @@ def test_the_audit_sets_dropped_messages_aside(spark, harness):
     assert tuples(audit.dropped.read()) == [(5, 0, "a", at(9))]
 
 
+def test_a_message_is_late_only_against_earlier_ones_of_its_own_partition(harness):
+    other_partition = (5, 1, None, at(-999), None)
+    harness.send([*(message(n, "a", second) for n, second in enumerate([0, 10, 10, 5, 4.999])), other_partition])
+    assert tuples(lateness_profile(harness.topic.read(), [0, 5, 6])) == [(0, 6, 2), (5, 6, 1), (6, 6, 0)]
+
+
 def test_a_late_ride_raises_the_sliding_counts_after_it(harness):
     start, read = stored_job(windows.SlidingCounts, harness)
     harness.deliver([message(n, "a", second) for n, second in enumerate([-9, -1, 9, 19, 19.001])], start)
@@ -214,3 +222,17 @@ def test_kafka_records_map_to_messages_with_distinct_offsets(spark):
     assert tuples(topics.to_kafka(messages)) == [("77", "{}")] * 2
     topic = topics.open_topic(spark, "kafka://one:9092,two:9092/rides")
     assert topic == topics.KafkaTopic(spark, "one:9092,two:9092", "rides")
+
+
+def test_avro_records_carry_their_schema_id_in_a_frame_on_kafka(spark):
+    sent = [(258, b"\x02\xff"), (1, b""), (None, None)]
+    messages = small_table(spark, sent, "schema_id bigint, payload binary").withColumn("msg_key", F.lit("2"))
+    values = [value for _, value in tuples(topics.to_kafka(messages, avro=True))]
+    assert values == [b"\0\0\0\x01\x02\x02\xff", b"\0\0\0\0\x01", None]
+
+    unframed = [b"\0\0", b"plain text"]
+    rows = [(b"2", value, 0, offset) for offset, value in enumerate(values + unframed)]
+    records = small_table(spark, rows, "key binary, value binary, partition int, offset bigint")
+    received = topics.from_kafka(records.withColumn("timestamp", F.timestamp_seconds(F.lit(0))), avro=True)
+    assert dict(received.dtypes) == AVRO_MESSAGE
+    assert tuples(received.select("schema_id", "payload")) == sent + [(None, value) for value in unframed]

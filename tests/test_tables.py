@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabrank.plans.warehouse import inventory, loading, maintenance, queries
+from cabrank.plans.warehouse import inventory, loading, maintenance, nesting, queries
 from cabrank.plans.warehouse.evolution import EvolvingTable, TypeConflict
 from cabrank.schemas import YELLOW
 from cabrank.session import scoped_settings
@@ -19,7 +19,7 @@ from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
 from cabrank.sources.parquet_files import write_parquet
 from cabrank.sources.tables import NULL_PARTITION, Table
-from tests.support.builders import data_files, write_csv, yellow_line
+from tests.support.builders import data_files, source_rows, write_csv, yellow_line
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 
 JANUARY, FEBRUARY, MARCH = (dt.datetime(2021, month, 14, 2, 30) for month in (1, 2, 3))
@@ -231,3 +231,22 @@ def test_deliveries_may_add_or_lack_columns_but_not_change_a_type(spark, workspa
     assert refused == [TypeConflict("vendor_id", "string", "int")]
     assert_same_rows(table.read(), [(1, "1", 2, None), (2, "2", None, 77)])
     assert first_files < data_files(table.read())
+
+
+def test_pages_are_full_and_join_up_to_the_whole_list(spark, workspace):
+    started = {"tpep_pickup_datetime": MARCH, "pulocationid": 77}
+    flood = [started | {"dolocationid": 5, "total_amount": 9.5}] * 150
+    others = [started | {"dolocationid": number % 11 or None, "total_amount": -number / 2} for number in range(53)]
+    strays = [started | {"pulocationid": 999}, started | {"pulocationid": None}, {"pulocationid": 77}]
+    rows = source_rows(spark, "yellow_trips", *flood, *others, *strays)
+    trips = write_parquet(rows, workspace.path("trips"), files=8)
+    zones = source_rows(spark, "taxi_zones", {"locationid": 77, "borough": "North", "zone_name": "Docks"})
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pages = nesting.nest_in_pages(trips, zones, page_trips=20)
+    expected = [
+        (day, zone, start // 20 + 1, borough, name, min(20, size - start), listed[start : start + 20])
+        for day, zone, borough, name, size, listed in tuples(nesting.nest_by_day_and_zone(trips, zones))
+        for start in range(0, size, 20)
+    ]
+    assert len(expected) == 12
+    assert_same_rows(pages, expected)

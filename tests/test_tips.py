@@ -11,9 +11,12 @@ from cabrank.plans.tips import features, queries, serving, training
 from cabrank.plans.tips.equivalent_sql import TIP_FEATURE_ROWS
 from cabrank.plans.tips.features import CATEGORICAL, LABEL, NUMERIC
 from cabrank.plans.tips.model import PREDICTION, TipModel
+from cabrank.schemas import SOURCE_TABLES
 from cabrank.sources.datasets import read_source
-from tests.support.builders import source_rows
-from tests.support.compare import run_sql, tuples
+from cabrank.sources.parquet_files import stream_parquet
+from cabrank.streaming.outputs import BatchLog
+from tests.support.builders import StreamHarness, source_rows
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
 def frame(rows):
@@ -168,3 +171,21 @@ def test_an_export_scores_requests_like_the_original(spark, odd_data_dir, tmp_pa
     other = TipModel(model.terms[:5])
     assert [serving.export(spark, version, str(tmp_path)) for version in (model, other)] == [1, 2]
     assert (serving.load_export(spark, str(tmp_path), 1), serving.load_export(spark, str(tmp_path))) == (model, other)
+
+
+def test_streamed_requests_get_the_answers_of_logged_ones(spark, any_data_dir):
+    expected = [(*row, 1) for row in tuples(queries.tip_model_export_and_score(spark, any_data_dir))]
+    assert_same_rows(queries.stream_tip_predictions(spark, any_data_dir), expected)
+
+
+def test_a_new_export_answers_later_requests_and_a_crash_changes_no_earlier_answer(spark, tmp_path):
+    harness, models, inbox = StreamHarness(spark, tmp_path), str(tmp_path / "models"), str(tmp_path / "requests")
+    answers = BatchLog(spark, harness.output, serving.ANSWER_SCHEMA)
+    for number, tip in enumerate([1.5, 4.0], start=1):
+        rows = features.feature_table(source_rows(spark, "yellow_trips", {"fare_amount": 9.0, "tip_amount": tip}))
+        serving.export(spark, training.TrainingSet(rows).fit().model, models)
+        source_rows(spark, "tip_requests", {"request_id": number, "instances": [{}]}).write.parquet(inbox, "append")
+        requests = stream_parquet(spark, inbox, SOURCE_TABLES["tip_requests"])
+        serving.start_scoring(requests, models, answers, harness.run).awaitTermination()
+        harness.forget_last_commit()
+    assert_same_rows(answers.read().select("request_id", PREDICTION, "model_version"), [(1, 1.5, 1), (2, 4.0, 2)])
