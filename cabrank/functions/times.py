@@ -68,7 +68,7 @@ def from_epoch_micros_sql(count: str) -> str:
 
 
 def as_instant(time: Column) -> Column:
-    """The time read as UTC. Watermarks accept only such instants."""
+    """The time read as UTC."""
     return F.timestamp_micros(epoch_micros(time))
 
 

@@ -15,9 +15,9 @@ LARGE_GZIP_BYTES = 64 << 20
 
 _NEVER_IN_TEXT = chr(0xFFFF)
 
-# Only the CSV reader can skip each file's header while it splits large files. With quoting off and a
-# Unicode noncharacter as the separator it hands over whole lines.
-WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": "", "recursiveFileLookup": "true"}
+# Only the CSV reader can skip each file's header while it splits large files. With Unicode noncharacters
+# as separator and quote it hands over whole lines.
+WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": chr(0xFFFE), "recursiveFileLookup": "true"}
 
 # Inner quotes are doubled, and spaces around a value belong to it.
 EXACT_TEXT = {

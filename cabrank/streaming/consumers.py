@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabrank.functions.times import as_instant, month_text
+from cabrank.functions.times import month_text
 from cabrank.operators.dedup import latest_per_key
 from cabrank.operators.zones import join_zone, zone_columns
 from cabrank.schemas import JSON_MESSAGE, RIDE_PAYLOAD, ddl
+from cabrank.streaming.event_time import to_event_time
 from cabrank.streaming.json_messages import decode, readable, ride_fields, zone_of_key
 from cabrank.streaming.outputs import DELETED, ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
@@ -75,7 +76,7 @@ def _unique_within(rides: DataFrame, horizon: str) -> DataFrame:
     """A salted first pass spreads a flood of copies, and lets only one per salt through to the second."""
     salt = F.pmod(F.hash("log_offset"), F.lit(DEDUPLICATION_SALTS))
     return (
-        rides.withColumns({"sent": as_instant(F.col("msg_time")), "salt": salt})
+        rides.withColumns({"sent": to_event_time(F.col("msg_time")), "salt": salt})
         .withWatermark("sent", horizon)
         .dropDuplicatesWithinWatermark([*_TRIP_KEY, "salt"])
         .dropDuplicatesWithinWatermark(list(_TRIP_KEY))

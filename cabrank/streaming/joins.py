@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.json_values import to_payload
-from cabrank.functions.times import as_instant, epoch_seconds, floor_to, from_instant, interval
+from cabrank.functions.times import epoch_seconds, floor_to, interval
 from cabrank.operators.caching import cached
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.operators.skew import hot_groups
 from cabrank.schemas import JSON_MESSAGE, PICKUP_PAYLOAD, Columns, ddl
 from cabrank.sources.datasets import small_table
+from cabrank.streaming.event_time import from_event_time, to_event_time
 from cabrank.streaming.json_messages import readable, ride_fields, zone_of_key
 from cabrank.streaming.outputs import BatchLog
 from cabrank.streaming.runner import StreamRun
@@ -41,7 +42,7 @@ PAIR_PAYLOAD: Columns = {
 }
 
 _CELL = ["zone", "slot"]
-_END_OF_TIME = dt.datetime(9999, 12, 1)
+_END_OF_TIME = dt.datetime(9999, 12, 31)
 # No zone, so that the end mark matches nothing; a time, or the join would discard it ahead of the watermark.
 _END_PAYLOAD = f'{{"tpep_pickup_datetime": "{_END_OF_TIME}"}}'
 
@@ -98,7 +99,7 @@ def start_ride_pickup_join(
     joined = left.join(right, matches, how).select(
         *PAIR_PAYLOAD,
         F.coalesce("pulocationid", "dolocationid").cast("string").alias("msg_key"),
-        from_instant(F.greatest("ride_sent", "pickup_sent")).alias("msg_time"),
+        from_event_time(F.greatest("ride_sent", "pickup_sent")).alias("msg_time"),
         F.when(F.isnull("pickup_offset"), F.col("ride_share"))
         .when(F.isnull("ride_offset"), F.col("pickup_share"))
         .otherwise(1)
@@ -125,7 +126,7 @@ def _with_end_mark(messages: DataFrame, folder: str, ended: bool) -> DataFrame:
     control = FolderTopic.create(messages.sparkSession, folder)
     if ended:
         mark = small_table(messages.sparkSession, [(0, 0, None, _END_OF_TIME, _END_PAYLOAD)], ddl(JSON_MESSAGE))
-        control.replay(mark, delivery="end")
+        control.replay(mark.withColumn("msg_time", F.expr("msg_time + INTERVAL 100 YEARS")), delivery="end")
     return messages.unionByName(control.stream())
 
 
@@ -191,7 +192,7 @@ def _join_side(side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataF
         F.coalesce(F.when(placed, F.col("slot")), f"{side}_offset", F.lit(0)).alias(f"{side}_slot"),
         F.coalesce(F.when(placed, lane), F.lit(lone_lane)).alias(f"{side}_lane"),
         (F.col("share") / F.col(f"{other}_lanes")).alias(f"{side}_share"),
-        as_instant(F.col("msg_time")).alias(f"{side}_sent"),
+        to_event_time(F.col("msg_time")).alias(f"{side}_sent"),
     ).withWatermark(f"{side}_sent", interval(rule.grace))
 
 

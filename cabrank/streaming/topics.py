@@ -92,7 +92,8 @@ class FolderTopic:
 
 
 def _next_offset(messages: DataFrame, if_empty: int) -> int:
-    return messages.agg(F.coalesce(F.max("log_offset") + 1, F.lit(if_empty))).first()[0]
+    last = messages.agg(F.max("log_offset")).first()[0]
+    return if_empty if last is None else last + 1
 
 
 def compact(messages: DataFrame) -> DataFrame:

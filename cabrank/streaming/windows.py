@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabrank.functions.times import (
-    as_instant,
-    epoch_micros,
-    floor_to,
-    from_epoch_micros,
-    from_instant,
-    interval,
-    micros,
-)
+from cabrank.functions.times import epoch_micros, floor_to, from_epoch_micros, interval, micros
 from cabrank.operators.caching import cached
 from cabrank.schemas import ENVELOPE, ddl
 from cabrank.streaming.counts import counted_rides
+from cabrank.streaming.event_time import event_window, from_event_time, to_event_time
 from cabrank.streaming.lateness import with_partition_clock
 from cabrank.streaming.outputs import BatchLog, ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
@@ -47,12 +40,12 @@ def start_window_counts(
     """
     counts = (
         counted_rides(messages)
-        .select("msg_key", as_instant(F.col("msg_time")).alias("sent"))
+        .select("msg_key", to_event_time(F.col("msg_time")).alias("sent"))
         .withWatermark("sent", interval(grace))
-        .groupBy("msg_key", F.window("sent", interval(size), interval(step or size)))
+        .groupBy("msg_key", event_window("sent", size, step or size))
         .agg(F.count("*").alias("ride_count"))
     )
-    bounds = (from_instant(F.col(f"window.{end}")).alias(f"window_{end}") for end in ("start", "end"))
+    bounds = (from_event_time(F.col(f"window.{end}")).alias(f"window_{end}") for end in ("start", "end"))
     return run.for_each_batch(counts.select("msg_key", *bounds, "ride_count"), sink.write, "update")
 
 

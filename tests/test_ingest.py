@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from cabrank.operators.csv_lines import infer_column_types
+from cabrank.operators.csv_lines import infer_column_types, parse_lines
 from cabrank.plans.ingest import inspection, queries, to_lake, to_tables
 from cabrank.plans.reports import revenue
 from cabrank.schemas import FHVHV_SHORT, YELLOW
@@ -211,6 +211,15 @@ def test_an_unpacked_file_comes_in_parts_that_each_have_its_header(spark, tmp_pa
     assert [row.line_text for row in packed.where("line_no > 1").orderBy("file_path", "line_no").collect()] == lines[1:]
 
 
+def test_awkward_names_and_control_characters_survive_unpacking(spark, tmp_path):
+    names = ["a:b.csv", "a;b.csv", "_a.csv.gz", ".a.csv", "[a]*{b,c}.csv", "é" * 300 + ".csv.gz"]
+    texts = ["\t", " \t ", "\0", "\0a\0", "#a", "\\"]
+    rows = [(f"fhv/2019/01/{name}", *line) for name in names for line in enumerate(["h", "  ", *texts], start=1)]
+    line_archive.unpack(small_table(spark, rows, ARCHIVE), ["fhv"], str(tmp_path))
+    read_back = parse_lines(read_lines(spark, [str(tmp_path / "fhv")]), {"text": "string"})
+    assert_same_rows(read_back.select("text"), [(text,) for text in texts] * len(names))
+
+
 def test_unpacking_refuses_a_path_that_leaves_the_landing_folder(spark, tmp_path):
     archive = small_table(spark, [("fhv/../../x.csv", 1, "h")], ARCHIVE)
     with pytest.raises(ValueError, match="outside"):

@@ -1,10 +1,12 @@
 """The join of rides and pickups at its limits. The messages are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 
 from cabrank.streaming import joins
 from cabrank.streaming.topics import FolderTopic
-from tests.support.builders import StreamHarness, at, message
+from tests.support.builders import NOON, StreamHarness, at, message
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -71,3 +73,11 @@ def test_floods_of_copies_on_either_side_get_lanes_and_the_same_result(spark, ha
 
     crowded = spark.read.parquet(harness.run.path("crowded_cells/batch-0")).drop("slot")
     assert_same_rows(crowded, [(77, 4, 1), (5, 1, 4), (5, 1, 4)])
+
+
+def test_a_backlog_is_joined_whole_however_wrong_the_senders_clocks_are(harness):
+    clocks = [dt.datetime(1900, 1, 1), dt.datetime(1970, 1, 1), dt.datetime(9999, 12, 31, 23, 59)]
+    stamps = list(enumerate((clock - NOON).total_seconds() for clock in clocks))
+    rides = [ride(number, sent) for number, sent in stamps] + [ride(10 + n, sent, key="1") for n, sent in stamps]
+    pairs = harness.join(rides, [pickup(number, sent) for number, sent in stamps], "left", topics_ended=True)
+    assert_same_rows(pairs, [(0, 0), (1, 1), (2, 2), (10, None), (11, None), (12, None)])

@@ -1,5 +1,7 @@
 """Streaming jobs across batches, restarts and crashes. The messages are made up for the tests."""
 
+import datetime as dt
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -91,6 +93,18 @@ def test_a_window_takes_late_rides_until_its_grace_has_passed(spark, harness):
     assert_same_rows(table.read(), [("a", at(0), at(10), 2), ("a", at(10), at(20), 3)])
 
 
+@pytest.mark.parametrize(("size", "step"), [(10, 10), (10, 5), (13, 11)])
+def test_windows_count_a_backlog_from_senders_with_unset_clocks(spark, harness, size, step):
+    epoch, second = dt.datetime(1970, 1, 1), dt.timedelta(seconds=1)
+    stamps = [0, -1, -11, -11, -(10**10), 1_600_000_003]
+    table = windows.window_count_table(spark, harness.output)
+    start = partial(windows.start_window_counts, sink=table, run=harness.run, size=size * second, step=step * second)
+    harness.deliver([(offset, 0, "a", epoch + stamp * second, "{}") for offset, stamp in enumerate(stamps)], start)
+    opened = Counter(first for stamp in stamps for first in range(stamp - size + 1, stamp + 1) if first % step == 0)
+    expected = [(epoch + first * second, epoch + (first + size) * second, rides) for first, rides in opened.items()]
+    assert_same_rows(table.read().drop("msg_key"), expected)
+
+
 def test_the_audit_sets_dropped_messages_aside(spark, harness):
     audit = windows.GraceAudit(spark, harness.output)
     start = partial(audit.start, run=harness.run)
@@ -214,6 +228,13 @@ def test_a_topic_gives_rising_offsets_and_takes_each_delivery_once(spark, harnes
     assert len({(row.msg_key, row.topic_partition) for row in stored}) == 2
 
 
+def test_a_topic_replays_the_whole_range_of_offsets(harness):
+    offsets = [-(2**63), -5, 2**63 - 1]
+    for offset in offsets:
+        harness.send([message(offset, "a", 0)])
+    assert_same_rows(harness.topic.read().select("log_offset"), [(offset,) for offset in offsets])
+
+
 def test_kafka_records_map_to_messages_with_distinct_offsets(spark):
     rows = [(b"77", b"{}", partition, 5, NOON) for partition in (0, 1)]
     records = small_table(spark, rows, "key binary, value binary, partition int, offset bigint, sent timestamp_ntz")
