@@ -3,8 +3,9 @@
 Joining on the zone alone would compare every ride with every buffered pickup of its zone, in one task. The
 join key is therefore a cell and a lane in it:
 
-- A cell is a zone and a slot of time twice as long as the longest wait. A ride is in one cell. A pickup is
-  copied to the two within its reach, so a pair meets exactly once.
+- A cell is a zone, a slot of payload time twice as long as the longest wait, and a period of sending time.
+  A ride is in one cell. A pickup is copied to those within its reach, so a pair meets exactly once. Both
+  times take part because a sender's stuck clock can make either the same in any number of messages.
 - Most cells have one lane. A cell that holds a large share of a topic's backlog is a grid of them: a message
   takes one row or column by its offset and is copied along it, so again a pair meets exactly once.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.json_values import to_payload
-from cabrank.functions.times import epoch_seconds, floor_to, interval
+from cabrank.functions.times import epoch_micros, epoch_seconds, floor_to, interval, micros
 from cabrank.operators.caching import cached
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.operators.skew import hot_groups
@@ -41,7 +42,11 @@ PAIR_PAYLOAD: Columns = {
     "last_dropoff_time": "timestamp_ntz",
 }
 
-_CELL = ["zone", "slot"]
+# A period is this many times the sending window, so that few pickups lie near enough to its end to be copied.
+WINDOWS_PER_PERIOD = 12
+
+_CELL = ["zone", "slot", "period"]
+_CROWDED_CELL_SCHEMA = "zone bigint, slot bigint, period bigint, ride_lanes int, pickup_lanes int"
 _END_OF_TIME = dt.datetime(9999, 12, 31)
 # No zone, so that the end mark matches nothing; a time, or the join would discard it ahead of the watermark.
 _END_PAYLOAD = f'{{"tpep_pickup_datetime": "{_END_OF_TIME}"}}'
@@ -63,6 +68,10 @@ class MatchRule:
     def reach_seconds(self) -> int:
         return (self.max_wait_minutes + 1) * 60
 
+    @property
+    def period_micros(self) -> int:
+        return max(WINDOWS_PER_PERIOD * micros(self.sent_within), 1)
+
 
 DEFAULT_RULE = MatchRule()
 
@@ -92,7 +101,7 @@ def start_ride_pickup_join(
 
     sent_within = F.expr(f"INTERVAL {interval(rule.sent_within)}")
     matches = [
-        *(F.col(f"ride_{part}") == F.col(f"pickup_{part}") for part in ("zone", "slot", "lane")),
+        *(F.col(f"ride_{part}") == F.col(f"pickup_{part}") for part in (*_CELL, "lane")),
         F.col("pickup_sent").between(F.col("ride_sent") - sent_within, F.col("ride_sent") + sent_within),
         F.expr(f"(ride_second - pickup_second) DIV {rule.reach_seconds} = 0"),
     ]
@@ -141,12 +150,16 @@ def _ride_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
         second.alias("ride_second"),
         zone_of_key(F.col("msg_key")).alias("zone"),
         floor_to(second, 2 * rule.reach_seconds).alias("slot"),
+        floor_to(epoch_micros(F.col("msg_time")), rule.period_micros).alias("period"),
         F.lit(1.0).alias("share"),
     )
 
 
 def _pickup_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
     second, reach = epoch_seconds(F.col("tpep_pickup_datetime")), rule.reach_seconds
+    slots = F.array(floor_to(second - reach, 2 * reach), floor_to(second + reach, 2 * reach))
+    sent, window, period = epoch_micros(F.col("msg_time")), micros(rule.sent_within), rule.period_micros
+    periods = F.sequence(floor_to(sent - window, period), floor_to(sent + window, period), F.lit(period).cast("bigint"))
     return readable(messages, PICKUP_PAYLOAD).select(
         F.col("log_offset").alias("pickup_offset"),
         "msg_time",
@@ -154,15 +167,16 @@ def _pickup_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
         F.col("tpep_pickup_datetime").alias("pickup_time"),
         second.alias("pickup_second"),
         F.col("pulocationid").alias("zone"),
-        F.explode(F.array(floor_to(second - reach, 2 * reach), floor_to(second + reach, 2 * reach))).alias("slot"),
-        F.lit(0.5).alias("share"),
+        F.explode(slots).alias("slot"),
+        F.explode(periods).alias("period"),
+        (0.5 / F.array_size(periods)).alias("share"),
     )
 
 
 def _crowded_cells(rides: DataFrame, pickups: DataFrame, rule: MatchRule, run: StreamRun) -> DataFrame:
     """The cells with several lanes. The join's state depends on them, so they are settled at the first start."""
     spark = rides.sparkSession
-    settled = BatchLog(spark, run.path("crowded_cells"), "zone bigint, slot bigint, ride_lanes int, pickup_lanes int")
+    settled = BatchLog(spark, run.path("crowded_cells"), _CROWDED_CELL_SCHEMA)
     if not settled.batches():
         tasks = run.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         by_rides = hot_groups(rides, lambda some: _ride_cells(some, rule).select(_CELL), tasks)
@@ -190,6 +204,7 @@ def _join_side(side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataF
         *cells.drop(*_CELL, "msg_time", "share").columns,
         F.coalesce("zone", F.lit(0)).alias(f"{side}_zone"),
         F.coalesce(F.when(placed, F.col("slot")), f"{side}_offset", F.lit(0)).alias(f"{side}_slot"),
+        F.col("period").alias(f"{side}_period"),
         F.coalesce(F.when(placed, lane), F.lit(lone_lane)).alias(f"{side}_lane"),
         (F.col("share") / F.col(f"{other}_lanes")).alias(f"{side}_share"),
         to_event_time(F.col("msg_time")).alias(f"{side}_sent"),

@@ -71,7 +71,7 @@ def test_floods_of_copies_on_either_side_get_lanes_and_the_same_result(spark, ha
         expected += [(None, offset) for offset in (2, *flood[1:])]
     assert_same_rows(harness.join(rides, pickups, how, topics_ended=True), expected)
 
-    crowded = spark.read.parquet(harness.run.path("crowded_cells/batch-0")).drop("slot")
+    crowded = spark.read.parquet(harness.run.path("crowded_cells/batch-0")).drop("slot", "period")
     assert_same_rows(crowded, [(77, 4, 1), (5, 1, 4), (5, 1, 4)])
 
 
@@ -81,3 +81,12 @@ def test_a_backlog_is_joined_whole_however_wrong_the_senders_clocks_are(harness)
     rides = [ride(number, sent) for number, sent in stamps] + [ride(10 + n, sent, key="1") for n, sent in stamps]
     pairs = harness.join(rides, [pickup(number, sent) for number, sent in stamps], "left", topics_ended=True)
     assert_same_rows(pairs, [(0, 0), (1, 1), (2, 2), (10, None), (11, None), (12, None)])
+
+
+def test_messages_with_one_stuck_payload_time_pair_by_their_sending_times(harness):
+    ride_times, pickup_times = range(-20_000, 20_000, 2900), range(-16_000, 30_000, 400)
+    pairs = [(r, p) for r in ride_times for p in pickup_times if abs(r - p) <= 1200]
+    lone_rides = [(r, None) for r in set(ride_times) - {r for r, _ in pairs}]
+    lone_pickups = [(None, p) for p in set(pickup_times) - {p for _, p in pairs}]
+    rides, pickups = [ride(sent, sent) for sent in ride_times], [pickup(sent, sent) for sent in pickup_times]
+    assert_same_rows(harness.join(rides, pickups, "full", topics_ended=True), pairs + lone_rides + lone_pickups)
