@@ -15,6 +15,11 @@ from cabrank.session import get_session
 
 _PARSERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
 
+# A command with one of these options works on tables that a later run must find again. Spark's default catalog
+# forgets them when the process ends.
+_CATALOG_OPTIONS = ("table", "schema", "view", "as_table")
+_PERSISTENT_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 
 def _option(annotation: Any) -> dict[str, Any]:
     """How argparse should read a parameter of this type."""
@@ -54,7 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabrank").setLevel(logging.INFO)
-    spark = get_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    if any(options.get(name) for name in _CATALOG_OPTIONS):
+        settings = _PERSISTENT_CATALOG | settings
+    spark = get_session(options.pop("master"), settings)
     try:
         options.pop("command")(spark, **options)
     except DataQualityError as failure:

@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.operators.dedup import latest_per_key
+from cabrank.operators.dedup import latest_per_key, without_keys
+from cabrank.operators.sizing import broadcast_if_small
 from cabrank.sources.datasets import small_table
 from cabrank.sources.storage import Storage
 from cabrank.streaming.topics import discard
@@ -87,11 +88,17 @@ class ChangeTable:
             self._snapshots.write(stamped(snapshot), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was `before` a batch, which is what a repeat of that batch must see."""
+        """The table now, or as it was `before` a batch, which is what a repeat of that batch must see.
+
+        Most rows lie in the oldest folder. While the later changes are small, those rows aren't shuffled, and
+        a filter on any column reaches their scan.
+        """
         folders = self._live_folders(before)
-        rows = _read_folders(self.spark, folders, self.changes.schema)
+        rows = _read_folders(self.spark, folders[:1], self.changes.schema)
         if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, "_batch")
+            later = _read_folders(self.spark, folders[1:], self.changes.schema)
+            unchanged = without_keys(rows, broadcast_if_small(later), self.keys)
+            rows = unchanged.unionByName(latest_per_key(later, self.keys, "_batch"))
         return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_batch")
 
     def read_sql(self) -> str:

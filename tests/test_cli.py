@@ -1,10 +1,16 @@
 """The command line, from made-up CSV files to tables, models and streams."""
 
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import cabrank
 from cabrank.cli import main
+from cabrank.plans.models.equivalent_sql import FIRST_DELIVERED_YELLOW_TRIPS
 from cabrank.sources.csv_files import write_seed
 from cabrank.sources.datasets import read_source, source_path
 from cabrank.streaming import equivalent_sql
@@ -133,3 +139,13 @@ def test_published_pickups_are_profiled_for_lateness(spark, odd_data_dir, tmp_pa
     assert open_topic(spark, f"{tmp_path}/pickups").read().count() == published
     assert run(f"profile-lateness --topic {tmp_path}/pickups --grace 7") == 0
     assert f"|7|{published}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_table_and_its_progress_outlive_the_process(spark, odd_data_dir, tmp_path):
+    environment = {**os.environ, "PYTHONPATH": str(Path(cabrank.__file__).parents[1])}
+    command = f"-m cabrank --master local[2] append-new-trips --data {odd_data_dir} --table trips"
+    for loads in ("--until 2020-06-01T00:00", ""):
+        arguments = [sys.executable, *shlex.split(f"{command} {loads}")]
+        subprocess.run(arguments, cwd=tmp_path, env=environment, check=True, timeout=300)
+    stored = spark.read.parquet(f"{tmp_path}/spark-warehouse/trips").drop("pickup_month")
+    assert_matches_sql(stored, FIRST_DELIVERED_YELLOW_TRIPS, odd_data_dir)

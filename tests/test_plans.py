@@ -16,6 +16,7 @@ from cabrank.sources.datasets import read_cab_services, read_source
 from cabrank.sources.layout import Layout, Partitioning
 from cabrank.streaming import queries as streaming
 from cabrank.streaming.json_messages import readable
+from cabrank.streaming.outputs import ChangeTable
 from tests.support.builders import physical_plan
 
 
@@ -64,6 +65,14 @@ def test_a_rewrite_shuffles_stored_rows_only_to_cluster_them(spark, data_dir):
     assert "rangepartitioning" in physical_plan(Layout(by_month, ("vendorid",)).rearrange(trips))
 
 
+def test_a_streaming_table_is_filtered_without_shuffling_its_older_rows(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), "id bigint, rides bigint", ["id"])
+    for batch_id, keys in enumerate([1000, 3]):
+        table.write(spark.range(keys).withColumn("rides", F.col("id") + batch_id), batch_id)
+    older, _ = physical_plan(table.read().where("rides > 5")).split("Exchange", 1)
+    assert "batch-0" in older and "GreaterThan(rides,5)" in older
+
+
 def test_the_license_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(hvfhs_license_num,HV0003)" in physical_plan(exploration.fhvhv_license_trips(spark, data_dir))
 
