@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # The status tracker must show each finished task at once, or short stages can't be interrupted.
+            "spark.ui.liveUpdate.period": "0",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
