@@ -7,7 +7,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabrank.operators.skew import sample_for_pieces
+
 BLOCKS_PER_TASK = 4
+MAX_BLOCKS = 50_000
 
 
 def with_running(
@@ -63,10 +66,12 @@ def with_running(
 def with_even_blocks(rows: DataFrame, column: str) -> DataFrame:
     """Add a `block` that rises with a numeric `column` and holds a fraction of a task's share of the rows.
 
-    The borders are quantiles, so gaps and bursts in the values don't matter. Finding them takes a scan.
+    The borders are quantiles, so gaps and bursts in the values don't matter. They come from a sample, because
+    sketches of all rows that are fine enough for a wide cluster would be too large to merge in one place.
     """
-    blocks = BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = rows.approxQuantile(column, [number / blocks for number in range(1, blocks)], 0.5 / blocks)
+    blocks = min(BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    sample = sample_for_pieces(rows.select(column), blocks)
+    borders = sample.approxQuantile(column, [number / blocks for number in range(1, blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="block").transform(rows)
 

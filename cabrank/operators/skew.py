@@ -9,14 +9,19 @@ PIECES_PER_TASK = 4
 SAMPLED_ROWS_PER_PIECE = 100
 
 
+def sample_for_pieces(rows: DataFrame, pieces: int) -> DataFrame:
+    """Enough rows to tell where to cut all of them into `pieces` of similar size, however many there are."""
+    wanted = pieces * SAMPLED_ROWS_PER_PIECE
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+
+
 def hot_groups(rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], tasks: int) -> dict[tuple, int]:
     """The keys that hold half of a task's fair share of `rows` or more, and how many pieces each needs.
 
     `keys_of` turns rows into their keys and is applied to a sample only, as the answer steers where work
     runs and never what it returns. Only a few keys per task can be that large, so the result is small.
     """
-    wanted = tasks * PIECES_PER_TASK * SAMPLED_ROWS_PER_PIECE
-    keys = keys_of(rows.sample(wanted / max(rows.count(), wanted), seed=0))
+    keys = keys_of(sample_for_pieces(rows, tasks * PIECES_PER_TASK))
     large = keys.groupBy(*keys.columns).count().where(f"count >= {2 * SAMPLED_ROWS_PER_PIECE}")
     return {tuple(key): size // SAMPLED_ROWS_PER_PIECE for *key, size in large.collect()}
 

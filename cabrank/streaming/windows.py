@@ -77,6 +77,13 @@ class SlidingCounts:
     def _cells(self, *shifts: int) -> Column:
         return F.array(*(floor_to(F.col("tick"), self._size) + shift * self._size for shift in shifts))
 
+    def _arrivals_in_window(self) -> Column:
+        """The difference of two running sums. A moving frame would add up a whole window for every tick."""
+        by_tick = Window.partitionBy("msg_key", "cell").orderBy("tick")
+        up_to_end = F.sum("arrivals").over(by_tick.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        before_start = F.sum("arrivals").over(by_tick.rangeBetween(Window.unboundedPreceding, -self._size - 1))
+        return up_to_end - F.coalesce(before_start, F.lit(0))
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy("msg_key", "tick").agg(F.count("*").alias("arrivals"))) as arrived:
             earliest, latest = arrived.agg(F.min("tick"), F.max("tick")).first()
@@ -90,11 +97,10 @@ class SlidingCounts:
                 .withColumn("cell", own_cell)
                 .join(nearby, ["msg_key", "cell"], "left_semi")
             )
-            in_window = Window.partitionBy("msg_key", "cell").orderBy("tick").rangeBetween(-self._size, 0)
             recounted = (
                 arrived.unionByName(stored, allowMissingColumns=True)
                 .withColumn("cell", F.explode(self._cells(0, 1)))
-                .withColumn("recount", F.sum("arrivals").over(in_window))
+                .withColumn("recount", self._arrivals_in_window())
                 .where(F.col("cell") == own_cell)
                 .groupBy("msg_key", "cell", "tick")
                 .agg(

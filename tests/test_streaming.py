@@ -130,6 +130,14 @@ def test_a_late_ride_raises_the_sliding_counts_after_it(harness):
     assert_same_rows(own, [(at(second), rides) for second, rides in expected.items()])
 
 
+def test_a_ride_in_every_millisecond_fills_the_sliding_window_at_both_ends(harness):
+    start, read = stored_job(windows.SlidingCounts, harness)
+    ticks = range(25_000)
+    harness.deliver([message(tick, "a", tick / 1000) for tick in ticks], start)
+    expected = [(at(tick / 1000), min(tick, 10_000) + 1) for tick in ticks]
+    assert_same_rows(read().select("window_end", "ride_count"), expected)
+
+
 def test_a_late_ride_joins_two_sessions_or_moves_a_start(spark, workspace, harness):
     view = workspace.table("sessions")
     start = partial(PaymentSessions(spark, harness.output, view).start, run=harness.run)
