@@ -63,6 +63,8 @@ def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: st
         case "grace-audit":
             running = windows.GraceAudit(spark, output).start(messages, run)
     running.awaitTermination()
+    if skipped := counts.skipped_messages(running):
+        print(f"skipped {skipped} messages without a key or a readable payload")
 
 
 def stream_sql(

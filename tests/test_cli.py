@@ -17,7 +17,7 @@ from cabrank.streaming import equivalent_sql
 from cabrank.streaming.counts import key_count_table, vendor_total_table
 from cabrank.streaming.queries import FIRST_RIDE_SCHEMA_ID
 from cabrank.streaming.topics import open_topic
-from tests.support.builders import NOON, write_csv, yellow_line
+from tests.support.builders import NOON, StreamHarness, message, write_csv, yellow_line
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
@@ -62,6 +62,13 @@ def test_published_rides_are_counted_across_two_runs(spark, landing, tmp_path):
     assert tuples(key_count_table(spark, f"{tmp_path}/out").read()) == [("77", 6)]
 
 
+def test_a_count_tells_how_many_messages_it_skipped(spark, tmp_path, capsys):
+    harness = StreamHarness(spark, tmp_path)
+    harness.send([message(1, "77", 0), message(2, None, 0), (3, 0, "77", NOON, None)])
+    assert run(f"stream --job counts --rides {tmp_path}/topic --output {harness.output} --state {tmp_path}/job") == 0
+    assert "skipped 2 messages" in capsys.readouterr().out
+
+
 def test_only_failed_error_checks_set_the_exit_status(spark, workspace, odd_data_dir, tmp_path):
     write_seed(read_source(spark, odd_data_dir, "taxi_zones"), f"{tmp_path}/zones")
     build = f"build-models --data {odd_data_dir} --zones-csv {tmp_path}/zones --schema {workspace.schema}"
