@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from posixpath import basename
 
 from pyspark.sql import SparkSession
@@ -8,7 +11,7 @@ _NEVER_IN_PATH = "\0"
 
 
 class Storage:
-    """The Hadoop file systems as the session has configured them. Only metadata passes through here."""
+    """The Hadoop file systems as the session has configured them. No table's rows pass through here."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -71,10 +74,26 @@ class Storage:
         system.deleteOnExit(location)
         return self.qualified(path)
 
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name that lasts for the length of a block."""
+        path = self.make_temporary_folder(f"{parent}/scratch_{uuid.uuid4().hex[:16]}")
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+
     def touch(self, path: str) -> None:
         system, location = self._locate(path)
         system.createNewFile(location)
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file at a path that is not taken yet."""
+        system, location = self._locate(path)
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not taken yet."""
         system, location = self._locate(target)

@@ -3,7 +3,9 @@
 import atexit
 import tempfile
 import uuid
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from cabrank.session import is_local
 from cabrank.sources import catalog
 from cabrank.sources.storage import Storage
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -33,6 +37,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table below `folder`, or else in a workspace of their own.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and tells the planner its size.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or Workspace(spark).root}/{uuid.uuid4().hex[:16]}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `stored` whose tables are removed at the end of the block."""
+    with Storage(spark).scratch_folder(shared_folder(spark)) as folder:
+        yield partial(stored, folder=folder)
+
+
 class Workspace:
     """A new folder and catalog schema for one run. Both go away when the application ends."""
 
