@@ -1,5 +1,6 @@
 """Random choices that depend on a row's values alone, so that a retried task makes them again."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +13,14 @@ def uniform(*keys: Column | str, seed: int = 0) -> Column:
     return (bits + 0.5) / float(1 << _MANTISSA_BITS)
 
 
-def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """All rows if there are at most `limit`; else about that many, and never more.
+def thinned(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """All rows if there are at most `limit`, and else about that many, each with its random `draw`."""
+    return rows.withColumn("draw", uniform(*keys)).where(F.col("draw") * rows.count() < limit)
 
-    They are thinned where they are read, so the number that meet in one place doesn't grow with the table.
-    """
-    draw = uniform(*keys)
-    return rows.where(draw * rows.count() < limit).orderBy(draw).limit(limit)
+
+def collect_sample(thinned_rows: DataFrame, limit: int) -> pa.Table:
+    """Never more than `limit` rows. As they were thinned first, what the tasks send doesn't grow with the table."""
+    return thinned_rows.orderBy("draw").limit(limit).toArrow()
 
 
 def fold_of(key: str, folds: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.llm.common.batches import Columns, spare_name, with_computed
-from cabrank.llm.common.sampling import bounded_sample
+from cabrank.llm.common.sampling import collect_sample, thinned
 from cabrank.llm.pii.candidates import MODEL_KINDS, matching_rows, propose
 from cabrank.llm.pii.model import SpanModel, fit_span_model, starter_model
 from cabrank.llm.pii.rules import RULE_KINDS, Span, rule_spans
@@ -67,9 +67,10 @@ def redact(documents: DataFrame, model: SpanModel | None = None, *, text: str =
 
 def fit_on_annotations(annotated: DataFrame, max_texts: int = MAX_ANNOTATED_TEXTS) -> SpanModel:
     """Fit a model on at most `max_texts` rows of `text` and `spans`, a list of `kind`, `start` and `end`."""
-    sample = bounded_sample(annotated.where("text IS NOT NULL").select("text", "spans"), max_texts, "text")
+    rows = annotated.where("text IS NOT NULL").select("text", "spans")
+    sample = collect_sample(thinned(rows, max_texts, "text"), max_texts).to_pylist()
     return fit_span_model(
-        [(text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in sample.collect()]
+        [(row["text"], [Span(*map(span.get, Span._fields)) for span in row["spans"] or []]) for row in sample]
     )
 
 

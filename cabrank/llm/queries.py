@@ -5,12 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.llm import decontamination, minhash, packing, pii, quality
+from cabrank.llm import decontamination, embeddings, html, language, licenses, minhash, packing, pii, quality, toxicity
+from cabrank.llm.common.sampling import fold_of
 from cabrank.llm.pii.rules import RULE_KINDS
 from cabrank.llm.tables import labelled_good, read_table
+from cabrank.operators.sizing import broadcast_if_small
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+MIN_COSINE = 0.93
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the visible text of every web page."""
+    return html.with_visible_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the production tokenizer, from `tokenizer_dir` or else the folder in TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -52,6 +60,55 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where licence phrases stand in it, and the labels of phrases and templates."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return licenses.with_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component among those of its label with a cosine of 0.93 or more."""
+    return embeddings.group_similar_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE, within="label")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of one document in five."""
+    held_out = fold_of("doc_id", 5) == 0
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.fit_toxicity(documents.join(broadcast_if_small(labels), "doc_id"))
+    return toxicity.with_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that never saw one document in four."""
+    held_out = fold_of("doc_id", 4) == 2
+    documents = read_table(spark, data_dir, "documents")
+    return language.with_language(documents, language.fit_languages(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among those whose pairs of words have a Jaccard similarity of 0.8 or more."""
     return minhash.group_near_duplicates(read_table(spark, data_dir, "documents"), minhash.Likeness(shingle_words=2))
