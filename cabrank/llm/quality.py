@@ -5,7 +5,6 @@ how much likelier the target model makes it. Adding Gumbel noise to the log weig
 k documents without replacement, in proportion to their weights (Xie et al., 2023).
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +24,11 @@ BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 # Both models get this many made-up sightings in each bucket, which pulls the ratio of a rare one towards 1.
 SMOOTHING = 10.0
-# By default the sample has room for every document that the raw model doesn't favour a hundred to one.
-PLAUSIBLE_LOG_WEIGHT = -math.log(100)
+NOISE_DEVIATIONS = 3.0
+# Weights are comparable only between texts of similar length, so a longer one weighs as its average passage.
+PASSAGE_TOKENS = 256
+# By default the sample has room for every document that the raw model doesn't favour 20,000 to one.
+PLAUSIBLE_LOG_WEIGHT = -10.0
 
 _DITTO = GOLDEN
 _TEXT_START = np.uint64(1)
@@ -70,18 +72,26 @@ def count_ngrams(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
-    """log(target probability / raw probability) per bucket; all 0 if the target is empty."""
-    raw_at_target_size = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-    return np.log((target_counts + SMOOTHING) / (raw_at_target_size + SMOOTHING))
+    """log(target probability / raw probability) per bucket; all 0 if the target is empty.
+
+    The target model backs off to the raw one, and departs from it only as far as chance can't explain.
+    Otherwise a small target would count every rare word that it happens to lack against a document.
+    """
+    raw = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+    surplus, noise = target_counts - raw, NOISE_DEVIATIONS * np.sqrt(raw)
+    target = raw + surplus - np.clip(surplus, -noise, noise)
+    target_model, raw_model = ((counts + SMOOTHING) / (counts + SMOOTHING).sum() for counts in (target, raw))
+    return np.log(target_model / raw_model)
 
 
 def with_log_weight(documents: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
-    """Add `log_weight`, the sum of the log ratios of a text's n-grams."""
+    """Add `log_weight`, the sum of the log ratios of all of a text's n-grams, scaled down to one passage."""
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(texts: pa.Array) -> Columns:
         buckets, owners = ngram_buckets(texts)
-        return [np.bincount(owners, shared.value[buckets].sum(axis=0), len(texts))]
+        passages = np.maximum(np.bincount(owners, minlength=len(texts)) / PASSAGE_TOKENS, 1)
+        return [np.bincount(owners, shared.value[buckets].sum(axis=0), len(texts)) / passages]
 
     return with_computed(documents, text, weigh, "log_weight double")
 
