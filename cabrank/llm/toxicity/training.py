@@ -35,10 +35,12 @@ MAX_TRAINING_TEXTS = 20_000
 PRIOR_BIAS, BIAS_SPREAD = -3.0, 1.0
 SEED_WEIGHT, WEIGHT_SPREAD = 2.5, 3.0
 PRIOR_CONTEXT_FACTORS, CONTEXT_SPREAD = {"quoted": 0.2, "reported": 0.4, "addressed": 1.5}, 0.1
-PRIOR_TRUST = (1.0, 0.9, 0.6)
+PRIOR_TRUST, PRIOR_TRUST_WORDS = (1.0, 0.9, 0.6), 8
 # The share of abusive words among all, and the share of toxic texts among those that hold one.
 ABUSIVE_WORDS, ABUSIVE_PRECISION = 0.01, 0.9
 
+# A penalty on each unit of weight. It leaves none to a word whose texts other terms explain.
+SPARSITY = 0.1
 MIN_BELIEF = 0.2
 MIN_WEIGHT = 0.25
 FITTING_STEPS = 400
@@ -133,6 +135,7 @@ def _fit_weights(sample: pa.Table, priors: np.ndarray, beliefs: np.ndarray) -> t
     signals = (signals[:, None] >> np.arange(len(SIGNALS)) & 1).astype(float)
     prior_logs = np.log([PRIOR_CONTEXT_FACTORS[name] for name in SIGNALS])
 
+    spreads = beliefs * WEIGHT_SPREAD
     weights, log_factors, bias = priors.copy(), prior_logs.copy(), np.array([PRIOR_BIAS])
     optimizer = Adam([weights, log_factors, bias])
     for step in range(FITTING_STEPS):
@@ -140,7 +143,7 @@ def _fit_weights(sample: pa.Table, priors: np.ndarray, beliefs: np.ndarray) -> t
         errors = sigmoid(bias + np.bincount(texts, exposure * weights[terms], len(labels))) - labels
         pulls = errors[texts] * exposure
         gradients = [
-            np.bincount(terms, pulls, len(weights)) + (weights - priors) / (beliefs * WEIGHT_SPREAD) ** 2,
+            np.bincount(terms, pulls, len(weights)) + (weights - priors) / spreads**2 + SPARSITY * (priors == 0),
             (pulls * weights[terms]) @ signals + (log_factors - prior_logs) / CONTEXT_SPREAD**2,
             errors.sum() + (bias - PRIOR_BIAS) / BIAS_SPREAD**2,
         ]
@@ -171,7 +174,8 @@ def _trust(neighbours: DataFrame, terms: int) -> np.ndarray:
     rare = neighbours.where("toxic + clean = 1").groupBy("term", "edits").agg(F.sum("toxic"), F.sum("clean"))
     trust = np.tile(PRIOR_TRUST, (terms, 1))
     for term, edits, toxic, clean in rare.collect():
-        trust[term, edits] = max(0, 2 * PRIOR_TRUST[edits] + toxic - clean) / (2 + toxic + clean)
+        support = PRIOR_TRUST_WORDS * PRIOR_TRUST[edits] + toxic - clean
+        trust[term, edits] = max(0, support) / (PRIOR_TRUST_WORDS + toxic + clean)
     return trust
 
 
