@@ -1,40 +1,81 @@
 """Connected components of a graph whose edges stay spread over the cluster."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabrank.llm.common.batches import Columns, map_batches
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.workspace import Store
 
+# So many edges are contracted together, in about 100 MB.
+EDGES_PER_BLOCK = 1_000_000
+
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """`id` and `component`, the smallest id reachable, for every node that is not itself that smallest.
 
-    `edges` has two columns of ids; loops, repeats and edges with a null end are ignored. In each pass a node
-    keeps only its smallest neighbour, hands its other smaller neighbours over to that one, and every edge
-    then jumps one step towards its root. Chains halve with each pass. A pass is minimums and joins only,
-    so a node with very many neighbours is reduced in each task or split by adaptive execution.
+    `edges` is stored and has two columns of ids; loops, repeats and edges with a null end are ignored. Two steps
+    alternate until the edges are stars: bounded blocks of edges are contracted by union-find, and a pass of
+    joins connects what lies in different blocks.
     """
-    first, second = (edges[name] for name in edges.columns)
-    edges = edges.where(first != second).select(
-        F.greatest(first, second).alias("id"), F.least(first, second).alias("component")
-    )
     while True:
-        parents = edges.groupBy("id").agg(F.min("component").alias("parent"))
-        handed_over = F.col("component") != F.col("parent")
-        hooked = edges.join(parents, "id").select(
-            F.when(handed_over, F.col("component")).otherwise(F.col("id")).alias("id"),
-            "parent",
-            handed_over.alias("moved"),
-        )
-        jumped = (
-            hooked.join(parents.toDF("parent", "grandparent"), "parent", "left")
-            .groupBy("id", F.coalesce("grandparent", "parent").alias("component"))
-            .agg(F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("moved"))
-        )
-        edges = store(jumped)
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+        edges = store(_contracted(edges))
+        roles = edges.selectExpr("stack(2, id, 1, component, 0) AS (node, is_child)").groupBy("node")
+        # In a star, a node is either a child, once, or a root.
+        if roles.agg(F.expr("sum(is_child) + max(1 - is_child) AS roles")).where("roles > 1").count() == 0:
+            return edges
+        edges = store(_hooked_and_jumped(edges, store))
+
+
+def roots_of(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: for each of `size` nodes, the first node of its connected set."""
+    roots = np.arange(size)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace each block of edges by a star for each of its connected sets."""
+    block_size = EDGES_PER_BLOCK
+
+    def stars(block: list[pa.RecordBatch]) -> Columns:
+        nodes, ends = np.unique([column.to_numpy() for column in pa.Table.from_batches(block)], return_inverse=True)
+        roots = nodes[roots_of(len(nodes), *ends.reshape(2, -1))]
+        return nodes[nodes != roots], roots[nodes != roots]
+
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        block = []
+        for batch in batches:
+            if sum(map(len, block)) >= block_size:
+                yield stars(block)
+                block = []
+            block.append(batch)
+        if block:
+            yield stars(block)
+
+    tasks = max(1, math.ceil(edges.count() / block_size))
+    return map_batches(edges.dropna().coalesce(tasks), per_block, "id bigint, component bigint")
+
+
+def _hooked_and_jumped(edges: DataFrame, store: Store) -> DataFrame:
+    """A node hands its other parents over to its smallest, and every edge then jumps a step towards its root.
+
+    Chains halve with each such pass. The minimums are taken in each task first and then stored: adaptive
+    execution splits a join on a crowded node only if both sides are plain tables.
+    """
+    parents = broadcast_if_small(store(edges.groupBy("id").agg(F.min("component").alias("parent"))))
+    hooked = edges.join(parents, "id").selectExpr("IF(component = parent, id, component) AS id", "parent")
+    jumped = hooked.join(parents.toDF("parent", "grandparent"), "parent", "left")
+    return jumped.select("id", F.coalesce("grandparent", "parent").alias("component")).distinct()
 
 
 def with_component(rows: DataFrame, components: DataFrame, key: str = "id", name: str = "component") -> DataFrame:

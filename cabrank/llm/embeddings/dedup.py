@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabrank.llm.common.components import connected_components, with_component
+from cabrank.llm.common.components import connected_components, roots_of, with_component
 from cabrank.llm.common.tiles import Tile, compare_in_tiles
 from cabrank.llm.embeddings.forest import Forest, leaves_of, unit_rows
 from cabrank.operators.sizing import broadcast_if_small
@@ -100,7 +100,7 @@ def _links_in_tile(tile: Tile, min_cosine: float) -> Iterator[tuple]:
     rows, columns = np.nonzero(linked)
     one, other = askers[rows], answerers[columns]
     links = np.bincount(one, tile["copies"][other], len(units)).astype(np.int64)
-    roots = _roots(len(units), one, other)
+    roots = roots_of(len(units), one, other)
     for member in np.flatnonzero((links > 0) | (roots != np.arange(len(units)))):
         yield (tile["high"][member], tile["low"][member]), tile["id"][member], tile["id"][roots[member]], links[member]
 
@@ -113,14 +113,3 @@ def _earlier_leaves(tile: Tile, members: np.ndarray, has_links: np.ndarray) -> d
         for leaf in leaves[leaves < tile["leaf"][0]].tolist():
             positions[leaf].append(position)
     return positions
-
-
-def _roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: for each of `size` nodes, the first node of its connected set."""
-    roots = np.arange(size)
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

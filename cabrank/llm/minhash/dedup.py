@@ -24,9 +24,11 @@ from cabrank.llm.minhash.sketches import SKETCH_SCHEMA, Likeness, fold_parity, p
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.workspace import Store, scratch_tables, stored
 
-TILE_LOAD = 2048
+TILE_LOAD = 512
 # In a tile, a text weighs one more for every so many shingles.
 SHINGLES_PER_LOAD = 10_000
+# In memory, a table of buckets takes many times the space of its files.
+HUB_BROADCAST_BYTES = 2 << 20
 FIRST_STAR_SIZE = 8
 STAR_GROWTH = 32
 
@@ -49,29 +51,33 @@ def group_near_duplicates(
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
     with scratch_tables(documents.sparkSession) as store:
-        sketches = store(with_computed(texts, "text", partial(sketch, likeness=likeness), SKETCH_SCHEMA).drop("text"))
+        sketched = with_computed(texts, "text", partial(sketch, likeness=likeness), SKETCH_SCHEMA)
+        sketches = store(sketched.drop("text").withColumn("row", F.monotonically_increasing_id()))
         linkable = sketches.where("size > 0 AND id IS NOT NULL")
-        firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"))
-        copies = store(linkable.join(firsts, "digest").where("id > first").select("id", "first", "digest"))
-        originals = linkable.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")
+        copies = store(_copies(linkable, store))
+        originals = linkable.join(broadcast_if_small(copies), "row", "left_anti")
 
-        members = store(_shared_buckets(originals))
-        suspects = store(_with_id_in(texts, members, store).distinct())
+        members = store(_shared_buckets(originals, store))
+        suspect_ids = store(members.select("id").distinct())
+        suspects = store(texts.join(broadcast_if_small(suspect_ids), "id", "semi").distinct())
+        bitmaps = store(originals.join(broadcast_if_small(suspect_ids), "id", "semi").select("row", "parity"))
         stars = members.where("id != hub").select("id", F.col("hub").alias("partner"))
-        links = store(_confirmed(stars, suspects, likeness)).union(copies.select("id", "first"))
-        components = connected_components(links, store)
+        links = store(_confirmed(stars, suspects, likeness))
+        components = connected_components(links.union(copies.select("id", "first.id")), store)
 
         star_size = FIRST_STAR_SIZE
         while True:
-            proposed = store(_stray_stars(members, components, originals, likeness, star_size, tile_load, store))
+            proposed = store(_stray_stars(members, components, bitmaps, likeness, star_size, tile_load, store))
+            if proposed.isEmpty():
+                break
             ends = proposed.select(F.explode(F.array("id", "partner")).alias("id"))
-            links = store(_confirmed(proposed, _with_id_in(suspects, ends, store), likeness))
+            links = store(_confirmed(proposed, suspects.join(broadcast_if_small(ends), "id", "semi"), likeness))
             if not links.isEmpty():
                 components = connected_components(components.union(links), store)
             unfinished = proposed.where("has_more").select("bucket")
             if unfinished.isEmpty():
                 break
-            members = store(members.join(unfinished.distinct(), "bucket", "left_semi"))
+            members = store(members.join(broadcast_if_small(unfinished), "bucket", "semi"))
             star_size *= STAR_GROWTH
 
         return stored(
@@ -103,15 +109,18 @@ def drop_near_duplicates(
     return single.union(winners.select("row.*"))
 
 
-def _with_id_in(rows: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
-    return rows.join(broadcast_if_small(store(wanted.select("id").distinct())), "id", "left_semi")
+def _copies(sketches: DataFrame, store: Store) -> DataFrame:
+    """The rows whose set an earlier row has too, with the `first` of those."""
+    rows = sketches.select("digest", "id", "row")
+    firsts = rows.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies"))
+    return rows.join(broadcast_if_small(store(firsts.where("copies > 1"))), "digest").where("row != first.row")
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """`bucket`, `hub`, `id` and `size` of the members of all buckets that hold more than one id."""
-    entries = originals.select("id", "size", F.explode("buckets").alias("bucket"))
+def _shared_buckets(originals: DataFrame, store: Store) -> DataFrame:
+    """The members of all buckets that hold several ids, with the smallest of those as their `hub`."""
+    entries = originals.select("id", "row", "size", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return entries.join(hubs, "bucket").select("bucket", "hub", "id", "size").distinct()
+    return entries.join(broadcast_if_small(store(hubs.drop("last")), HUB_BROADCAST_BYTES), "bucket")
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -138,7 +147,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 def _stray_stars(
     members: DataFrame,
     components: DataFrame,
-    originals: DataFrame,
+    bitmaps: DataFrame,
     likeness: Likeness,
     star_size: int,
     tile_load: int,
@@ -151,10 +160,9 @@ def _stray_stars(
     loads = placed.groupBy("bucket").agg(
         F.sum(F.when(F.col("asks"), load)).alias("asking_load"), F.sum(load).alias("total_load")
     )
-    mixed = store(placed.join(loads.where("asking_load > 0"), "bucket"))
-    bitmaps = _with_id_in(originals, mixed, store).select("id", "size", "parity").distinct()
+    mixed = placed.join(broadcast_if_small(store(loads.where("asking_load > 0"))), "bucket")
     return compare_in_tiles(
-        mixed.join(bitmaps, ["id", "size"]),
+        mixed.join(broadcast_if_small(bitmaps), "row").drop("row"),
         ["bucket"],
         partial(_closest_partners, likeness=likeness, star_size=star_size),
         "bucket bigint, id bigint, partner bigint, has_more boolean",
