@@ -14,7 +14,7 @@ MODEL_KINDS = (
     "other_email",
     "ipv6",
     "account_number",
-    "local_phone",
+    "other_phone",
     "iban",
     "national_id",
     "birth_date",
@@ -24,8 +24,8 @@ MODEL_KINDS = (
 )
 MAX_DIGIT_GROUPS = 6
 
-_NUMBER = re.compile(r"\(?[0-9]+(?:(?:\) ?| \(|[ ./-])[0-9]+)*")
-_DIGIT_GROUP = re.compile(r"\(?([0-9]+)")
+_NUMBER = re.compile(r"[+(]?[0-9]+(?:(?:\) ?| \(|[ ./-])[0-9]+)*")
+_DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _DATE_SHAPES = {(4, 2, 2), (2, 2, 4), (1, 2, 4), (2, 1, 4), (1, 1, 4)}
 
 _CAPITALIZED = r"[A-ZÀ-Ý][a-zß-ÿ'-]{1,24}"
@@ -57,7 +57,7 @@ def _kind_of_number(shape: tuple[int, ...]) -> str | None:
         return "national_id"
     if 13 <= digits <= 19:
         return "account_number"
-    return "local_phone" if 7 <= digits <= 12 else None
+    return "other_phone" if 7 <= digits <= 12 else None
 
 
 def _numbers(text: str) -> Iterator[Span]:

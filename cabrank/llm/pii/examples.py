@@ -42,8 +42,9 @@ _ACCOUNTS = ("DE" + "#" * 20, "FR## #### #### #### #### #### ###", "GB## ^^^^ ##
 _ASSIGNMENTS = ("password: ", "pwd=", 'token = "', "api_key='", 'secret: "', "the password is ")
 
 TEMPLATES = (
-    Template("local_phone", _PHONES, ("contact", "")),
-    Template("local_phone", _PLAIN_NUMBERS, ("contact",)),
+    Template("other_phone", _PHONES, ("contact", "")),
+    Template("other_phone", ("+# (###) ###-####", "+## ## #### ####", "+## ### #######"), ("contact", "")),
+    Template("other_phone", _PLAIN_NUMBERS, ("contact",)),
     Template(None, _PHONES + _CARDS + ("###-##-####",), ("reference",)),
     Template(None, _PLAIN_NUMBERS + _LONG_NUMBERS + ("#" * 9,), ("reference", "software", "quantity", "$", "", "")),
     Template(None, ("19##-20##", "#.######", "##.#######", "#.##.####.##", "978-#-###-#####-#"), ("software", "")),
@@ -83,7 +84,8 @@ def made_up_examples(count: int, seed: int = 0) -> list[Example]:
 def _example(draw: random.Random) -> Example:
     text, spans = "", []
     for template in draw.choices(TEMPLATES, k=2):
-        text += "".join(f"{_word(draw)} " for _ in range(draw.randrange(7))) + _lead(draw, template)
+        filler = draw.choice((0, 0, 1, 2, 4, 6))
+        text += "".join(f"{_word(draw)} " for _ in range(filler)) + _lead(draw, template)
         value = _value(draw, template)
         if template.kind:
             spans.append(Span(template.kind, len(text), len(text) + len(value)))

@@ -13,7 +13,7 @@ CONTEXT_WORDS = 4
 
 # Words that announce a kind of value, in English, German, French and Spanish.
 CUES = {
-    "contact": "call phone tel mobile cell fax contact reach mail email write telefon handy téléphone teléfono móvil",
+    "contact": "call phone tel mobile cell fax contact reach mail email write telefon handy téléphone teléfono",
     "payment": "card visa mastercard amex account iban pay transfer karte konto carte compte tarjeta cuenta",
     "identity": "ssn social security passport taxpayer national ausweis passeport pasaporte",
     "birth": "born birth birthday dob geboren geburtsdatum née naissance nacido nacimiento",
@@ -35,7 +35,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile("[0-9]+")
 _NUMBER_BEFORE = re.compile(r"(?:\+|[0-9]\)?[ ./-]?)\Z")
 _NUMBER_AFTER = re.compile(r"\)?[ ./-]?\(?[0-9]")
-_SIGNS = " .-/:(@_"
+_SIGNS = " .-/:(@_+"
 
 
 def passes_mod97(value: str) -> bool:

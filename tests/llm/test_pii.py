@@ -72,8 +72,8 @@ def test_the_model_is_accurate_on_sentences_that_it_has_not_seen():
 @pytest.mark.parametrize(
     ("kind", "value", "sentence"),
     [
-        ("local_phone", "(202) 555-0143", "You can reach the desk on {} after nine."),
-        ("local_phone", "2025550143", "Her mobile is {}."),
+        ("other_phone", "(202) 555-0143", "You can reach the desk on {} after nine."),
+        ("other_phone", "2025550143", "Her mobile is {}."),
         ("national_id", "000-12-3456", "SSN: {}"),
         ("birth_date", "1984-03-17", "He was born on {} in a small town."),
         ("other_email", "jo.doe [at] example [dot] org", "Write to {} for a copy."),
@@ -103,15 +103,20 @@ def test_harmless_values_of_the_same_formats_are_left_alone(text):
     assert found_in(text) == []
 
 
+def test_numbers_side_by_side_defeat_the_rules_but_not_the_model():
+    phone, card = "+1 (202) 555-0143", "4111111111111111"
+    assert found_in(f"and so {phone} {card} it goes") == [("account_number", card), ("other_phone", phone)]
+
+
 def test_a_model_can_be_fitted_on_annotated_texts(spark):
     def annotated(number, lead, is_personal):
-        return f"{lead} {1_000_000 + 7919 * number}", [("local_phone", len(lead) + 1, len(lead) + 8)] * is_personal
+        return f"{lead} {1_000_000 + 7919 * number}", [("other_phone", len(lead) + 1, len(lead) + 8)] * is_personal
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     rows = [annotated(number, lead, lead == "ticket") for number in range(200) for lead in ("ticket", "phone")]
     model = fit_on_annotations(corpus(spark, [*rows, (None, None), ("plain", None)], schema), max_texts=300)
     cleaned = redact(corpus(spark, [(1, "ticket 7654321"), (2, "phone 7654321")]), model)
-    assert_same_rows(cleaned, [(1, "ticket [LOCAL_PHONE]"), (2, "phone 7654321")])
+    assert_same_rows(cleaned, [(1, "ticket [OTHER_PHONE]"), (2, "phone 7654321")])
     with pytest.raises(ValueError, match="too few examples"):
         fit_on_annotations(corpus(spark, [], schema))
 
@@ -129,7 +134,8 @@ def test_the_query_reports_the_plain_spans_and_keeps_them_among_all(spark, data_
 def test_odd_rows_are_redacted_in_place(spark):
     long = prose("long", 200_000)
     runs = ["a" * 300_000 + "@", "7" * 300_000, "1." * 5 + "0" * 9000, "a@" * 50_000, "x1-" * 100_000]
-    rows = [(1, None), (2, ""), (None, "😀 a@b.test"), (3, f"{long} grün.7@b.test"), *[(4, "+1 202 555 0143@b.test")] * 2]
+    rows = [(1, None), (2, ""), (None, "😀 a@b.test"), (3, f"{long} grün.7@b.test")]
+    rows += [(4, "+1 202 555 0143@b.test")] * 2
     documents = with_clashing_columns(corpus(spark, rows))
     cleaned = redact(documents)
     expected = [(1, None), (2, ""), (None, "😀 [EMAIL]"), (3, f"{long} [OTHER_EMAIL]"), *[(4, "[PHONE]")] * 2]
