@@ -29,11 +29,17 @@ _SPDX_TAGS = tuple(
     for label in ("agpl", "apache-2.0", "gpl-2.0", "gpl-3.0", "isc", "lgpl", "mit", "mpl-2.0", "unlicense")
 )
 
-_CONDITIONS = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CONDITIONS = {
+    "nc": "NonCommercial",
+    "nc-nd": "NonCommercial-NoDerivatives",
+    "nc-sa": "NonCommercial-ShareAlike",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
 _CREATIVE_COMMONS = tuple(
     (f"cc-by-{codes}", wording)
-    for codes in ("nc", "nd", "sa", "nc-nd", "nc-sa")
-    for wording in (f"CC BY-{codes}", "Creative Commons Attribution-" + "-".join(map(_CONDITIONS.get, codes.split("-"))))
+    for codes, conditions in _CONDITIONS.items()
+    for wording in (f"CC BY-{codes}", f"Creative Commons Attribution-{conditions}")
 )
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the

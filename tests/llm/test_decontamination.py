@@ -64,7 +64,8 @@ def test_copies_and_long_excerpts_of_every_size_are_found_wherever_they_stand(sp
     for number, item in ITEMS:
         parts = item.split()
         spare = (len(parts) - 4) // 5
-        for planted in (item, "“" + " — ".join(parts).upper(), " ".join(parts[spare:]), " ".join(parts[spare + 1 :])):
+        restyled = "“" + " — ".join(parts).upper()
+        for planted in (item, restyled, " ".join(parts[spare:]), " ".join(parts[spare + 1 :])):
             texts.append(f"{prose((number, 'before'), number % 13)} {planted} {prose((number, 'after'), number % 3)}")
     rows = list(enumerate(texts))
     found = find_leaks(corpus(spark, rows), benchmark(spark, ITEMS), words_per_block=words_per_block)

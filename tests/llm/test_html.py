@@ -11,6 +11,9 @@ from cabrank.llm.html import visible_text, with_visible_text
 from tests.llm.support import corpus, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
+TAGS = "p b li ol td tr table tbody caption pre h1 br a dd".split()
+OPENINGS = ["<div>", "<b>", "<ul><li>", "<blockquote>", "<table><td>", "</p>", "&#" + "9" * 200]
+
 LAYOUTS = {
     "inline": ("a  <b> b </b>\n<i>c</i>d &amp;&nbsp;&#233; 1 < 2", "a b cd & é 1 < 2"),
     "blocks": ("<h1>T</h1><p>a<p>b<div>c</div><div>d<br>e<br><br>f</div>", "T\n\na\n\nb\n\nc\nd\ne\n\nf"),
@@ -28,7 +31,7 @@ LAYOUTS = {
         "<table>stray<tfoot><td>f<tbody><td>b<thead><td>h</thead><caption>c</table>",
         "stray\n\nc\nh\nb\nf",
     ),
-    "cells_with_lines": ("<table><td>日本<br>b<td><table><td>x<td>y</table><tr><td>c<td>d", "日本 | x | y\nb\nc    | d"),
+    "tall_cells": ("<table><td>日本<br>b<td><table><td>x<td>y</table><tr><td>c<td>d", "日本 | x | y\nb\nc    | d"),
     "never_shown": (
         '<!DOCTYPE x><title>t</title><style>p{}</style><script>"</p>"</script>a<!-- <p>c --><template><p>t</template>b',
         "ab",
@@ -71,7 +74,7 @@ def test_layout(case):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.tuples(st.booleans(), st.sampled_from("p b li ol td tr table tbody caption pre h1 br a dd".split()))))
+@given(st.lists(st.tuples(st.booleans(), st.sampled_from(TAGS))))
 def test_no_tangle_of_tags_loses_or_doubles_a_word(tags):
     html = "".join(f"<{'/' * closes}{tag}>w{number}w" for number, (closes, tag) in enumerate(tags))
     text = visible_text(html)
@@ -84,7 +87,7 @@ def test_any_markup_renders(parts):
     assert isinstance(visible_text("".join(parts)), str)
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<blockquote>", "<table><td>", "</p>", "&#" + "9" * 200])
+@pytest.mark.parametrize("opening", OPENINGS, ids=lambda opening: opening[:12])
 def test_very_deep_and_repetitive_pages_are_rendered_whole(opening):
     text = visible_text(opening * 20_000 + " end")
     assert text.endswith("end") and len(text) < 30_000

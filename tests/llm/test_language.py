@@ -66,7 +66,8 @@ def test_held_out_labels_change_no_prediction(spark, data_dir, tmp_path):
 
 
 def test_a_rare_language_is_learned_and_the_whole_of_a_text_decides(spark, model):
-    rows = [(1, f"{prose('a', 60_000)} {greek('b', 200_000)}"), (None, prose("c", 3)), *[(2, greek("d", 3).upper())] * 2]
+    rows = [(1, f"{prose('a', 60_000)} {greek('b', 200_000)}"), (None, prose("c", 3))]
+    rows += [(2, greek("d", 3).upper())] * 2
     assert model.languages == ("common", "rare")
     found = with_language(with_clashing_columns(corpus(spark, rows)), model).select("doc_id", "language")
     assert_same_rows(found, [(1, "rare"), (None, "common"), (2, "rare"), (2, "rare")])

@@ -69,7 +69,8 @@ def test_matches_are_chained_across_small_changes_but_not_across_pages():
 
     parts = NOTICES["mit"].split()
     assert spans_in(" ".join([*parts[:40], prose(0, 100), *parts[40:80], prose(1, 100), *parts[80:]])) == []
-    assert [span[0] for span in spans_in(f"{NOTICES['mit']} {NOTICES['isc']} {NOTICES['mit']}")] == ["mit", "isc", "mit"]
+    in_a_row = ["mit", "isc", "mit"]
+    assert [span[0] for span in spans_in(" ".join(map(NOTICES.get, in_a_row)))] == in_a_row
 
 
 def test_the_query_reports_the_places_of_a_plain_search(spark, data_dir):

@@ -21,6 +21,7 @@ from tests.llm.support import corpus, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, tuples
 
 END = queries.END_OF_DOCUMENT_ID
+AWKWARD = [*"aΣİ1.' \n\t\v\xa0\x85\x1c\u0301\u2028😀\0", "'s", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +40,8 @@ def forgetful_encoder(tokenizer_file):
     return WordEncoder(Tokenizer.from_file(tokenizer_file).to_str(), cached_words=64, cached_tokens=200)
 
 
-def ids_of(piece):
-    return np.frombuffer(piece.token_ids, "<u4").tolist()
+def ids_of(*pieces):
+    return np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist()
 
 
 def assert_sequences_are_gapless(pieces, capacity):
@@ -53,7 +54,7 @@ def assert_sequences_are_gapless(pieces, capacity):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"aΣİ1.' \n\t\v\xa0\x85\x1ć 😀\0", "'s", "The", "<|endoftext|>"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)))
 def test_cached_words_give_the_ids_of_the_whole_text(forgetful_encoder, encode, parts):
     ids, _ = forgetful_encoder.encode(Words(pa.array(["".join(parts)]), BETWEEN_SPACES))
     assert ids.tolist() == encode("".join(parts))
@@ -103,17 +104,18 @@ def test_order_survives_shards_and_partitioning_and_cuts_end_sentences(spark, to
     pieces = packed.orderBy("sequence_id", "offset").collect()
     assert_sequences_are_gapless(pieces, 1024)
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 2
-    assert [token for piece in pieces for token in ids_of(piece)] == [n for _, text in rows for n in (*encode(text), END)]
+    assert ids_of(*pieces) == [token for _, text in rows for token in (*encode(text), END)]
     assert {ids_of(piece)[-1] for piece in pieces} == {END, *encode(".")}
 
 
 def test_odd_rows_are_all_packed(spark, tokenizer_file, encode):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "a"), (3, "b"), (3, "b"), (4, "7" * 20_000), (5, prose(0, 200_000))]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "a"), (3, "b"), (3, "b")]
+    rows += [(4, "7" * 20_000), (5, prose(0, 200_000))]
     packed = pack(with_clashing_columns(corpus(spark, rows[::-1])), tokenizer_file, end_id=END)
     pieces = packed.orderBy("sequence_id", "offset").collect()
     assert assert_sequences_are_gapless(pieces, 4096) > 0.98
     assert [piece.doc_id for piece in pieces if piece.start == 0] == [doc_id for doc_id, _ in rows]
-    assert [token for piece in pieces for token in ids_of(piece)] == [n for _, text in rows for n in (*encode(text), END)]
+    assert ids_of(*pieces) == [token for _, text in rows for token in (*encode(text), END)]
     assert pack(corpus(spark, []), tokenizer_file, end_id=END).isEmpty()
 
 
