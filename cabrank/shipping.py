@@ -1,6 +1,7 @@
 """Make this package importable in the Python workers, however the application was started."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,16 +13,22 @@ from cabrank.workspace import Workspace
 PACKAGE = Path(__file__).parent
 ARCHIVE = f"{PACKAGE.name}.zip"
 
+_ONE_AT_A_TIME = threading.Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the source files to the executors, unless the application already runs from an archive of them."""
     context = spark.sparkContext
-    if not PACKAGE.is_dir() or any(path.endswith(f"/{ARCHIVE}") for path in context.listFiles):
-        return
+    with _ONE_AT_A_TIME:
+        if PACKAGE.is_dir() and not any(path.endswith(f"/{ARCHIVE}") for path in context.listFiles):
+            path = Workspace(spark).path(ARCHIVE)
+            Storage(spark).write(path, _zipped_sources())
+            context.addPyFile(path)
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
-    path = Workspace(spark).path(ARCHIVE)
-    Storage(spark).write(path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
