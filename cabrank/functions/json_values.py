@@ -31,12 +31,14 @@ def parse_payload(payload: Column, fields: Columns) -> Column:
 def is_object_sql(parsed: str, payload: str) -> str:
     """SQL that tells whether `payload`, parsed by `parse_payload`, is exactly one JSON object.
 
-    The parser reads on after a field that it can't convert, be the fault in its type or in its syntax. Only
-    those payloads get a second pass, which checks the syntax alone.
+    The parser reads on after a field that it can't convert, be the fault in its type or in its syntax. And a
+    payload with a closing bracket could end the list itself, after a mark of its own. Only those payloads get a
+    second pass, which checks their syntax alone.
     """
     items = f"{parsed}.items"
     whole = f"array_size({items}) = 2 AND get({items}, 0) IS NOT NULL AND get({items}, 1).{_END}"
-    sound = f"{parsed}.doubt IS NULL OR json_array_length(concat('[', {payload}, ']')) = 1"
+    beyond_doubt = f"{parsed}.doubt IS NULL AND NOT contains({payload}, ']')"
+    sound = f"{beyond_doubt} OR json_array_length(concat('[', {payload}, ']')) = 1"
     return f"({whole} AND ({sound})) IS TRUE"
 
 

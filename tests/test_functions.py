@@ -115,6 +115,7 @@ def test_a_payload_is_readable_exactly_if_it_is_one_json_object(spark):
         for stray in ("", " ", "x", ",", "}", "]", '"', "'", "\\", "0", "\n", ":")
     }
     payloads |= {"[]", "null", f"[{whole}]", f"{whole},{whole}", whole * 2, "{}", "{}]"}
+    payloads.add('{"Name":"a"},{"_end_of_payload":true}]}')
 
     def is_object(text):
         try:
