@@ -1,27 +1,27 @@
 """Penalized linear regression on numeric and categorical columns, with a free intercept.
 
-The weights are those of the numeric columns, followed by one for each category of each categorical column.
+There is a weight for each numeric column and for each category. Categories and weights stay in DataFrames.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabrank.operators.sizing import broadcast_if_small
-from cabrank.sources.datasets import small_table
+from cabrank.shipping import ship_package
+from cabrank.workspace import stored
 
-Categories = Mapping[str, Sequence[str]]
+MAX_STEPS = 50_000
+TOLERANCE = 1e-13
 
-# Up to this many weights, the sums that describe the data fit in an 18 MB matrix.
-MAX_SUMMARIZED_WEIGHTS = 1500
+_SOLUTION = "feature string, category string, weight double, mean double, cost double, converged boolean"
+# In the summary, inputs are numbered: the constant 1, the label, the numeric columns and the categorical ones.
+_CONSTANT, _LABEL = 0, 1
 
 
 @dataclass(frozen=True)
@@ -42,119 +42,100 @@ class Penalties:
 NO_PENALTIES = Penalties()
 
 
-class Solution(NamedTuple):
-    weights: list[float]
-    cost: float
-    converged: bool
-
-
-class SummarizedRegression:
-    """Fits from sums that one aggregation gathers, so that further fits don't read the data at all.
+class Regression:
+    """Fits from sums that one aggregation gathers, so that further fits don't read the rows at all.
 
     The squared error of any weights follows from the sums of products of the inputs. Where an input is a
-    category, such a sum is a plain `GROUP BY`: no vectors are built, and tasks shuffle one row per
-    combination of categories. The size of the result depends on the categories alone, not on the rows.
+    category, such a sum is a plain `GROUP BY`. The summary is sparse: it has an entry for each two categories
+    that occur together, however many rows they share. A task solves it, by the same method at every size.
+
+    The numeric columns must have no nulls, and keep their precision best if centred. Null is a category.
     """
 
-    MAX_STEPS = 50_000
-    TOLERANCE = 1e-9
-
-    def __init__(self, rows: DataFrame, label: str, numeric: Sequence[str], categories: Categories):
-        moments = _sums_of_products(rows, [label, *numeric], categories)
-        count, totals = moments[0, 0], moments[0, 1:]
-        centred = moments[1:, 1:] - np.outer(totals, totals / count)
-        self._label_square, self._with_label, self._gram = centred[0, 0], centred[0, 1:], centred[1:, 1:]
-        self._varies = np.diag(self._gram) > 1e-12 * np.diag(moments)[2:]
-
-    def solve(self, penalties: Penalties) -> Solution:
-        curvature = self._gram + penalties.l2 * np.eye(len(self._gram))
-        scale = np.where(self._varies, np.diag(curvature), np.inf) ** -0.5
-        matrix, target = curvature * np.outer(scale, scale), self._with_label * scale
-        if penalties.l1:
-            scaled, converged = self._shrink(matrix, target, penalties.l1 / 2 * scale)
-        else:
-            # A column's categories add up to the intercept; of the equally good fits this is the smallest.
-            scaled, converged = np.linalg.pinv(matrix, 1e-10, hermitian=True) @ target, True
-        weights = scaled * scale
-        squared_error = self._label_square - 2 * weights @ self._with_label + weights @ self._gram @ weights
-        return Solution(weights.tolist(), float(squared_error) + penalties.of(weights), converged)
-
-    def _shrink(self, matrix: np.ndarray, target: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, bool]:
-        """Accelerated proximal gradient descent (Beck and Teboulle, 2009), restarted when it overshoots."""
-        step = 1 / max(np.linalg.eigvalsh(matrix)[-1], 1.0)
-        current = ahead = np.zeros_like(target)
-        run = 0
-        for _ in range(self.MAX_STEPS):
-            moved = ahead - step * (matrix @ ahead - target)
-            following = moved - np.clip(moved, -step * thresholds, step * thresholds)
-            if np.linalg.norm(following - ahead) <= self.TOLERANCE * np.linalg.norm(target):
-                return following, True
-            run = 0 if (ahead - following) @ (following - current) > 0 else run + 1
-            current, ahead = following, following + run / (run + 3) * (following - current)
-        return current, False
-
-
-def _sums_of_products(rows: DataFrame, numbers: Sequence[str], categories: Categories) -> np.ndarray:
-    """The matrix of summed products of: the constant 1, `numbers`, and a 0/1 flag for each category."""
-    factors = ["1D", *(f"`{name}`" for name in numbers)]
-    pairs = list(combinations_with_replacement(range(len(factors)), 2))
-    cells = rows.groupBy(*categories).agg(*(F.expr(f"sum({factors[i]} * {factors[j]}) AS _{i}_{j}") for i, j in pairs))
+    def __init__(self, rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]):
+        ship_package(rows.sparkSession)
+        self._features = [*numeric, *categorical]
+        self._summary = stored(_sums_of_products(rows, [label, *numeric], categorical))
 
-    size, flags = len(factors), []
-    for name, values in categories.items():
-        flags.append(f"`_{name}_flag`")
-        positions = small_table(rows.sparkSession, enumerate(values, start=size), f"{flags[-1]} int, `{name}` string")
-        cells = cells.join(broadcast_if_small(positions), name)
-        size += len(values)
+    def solve(self, penalties: Penalties) -> DataFrame:
+        """Per weight: `feature`, `category` ('' if numeric), `weight` and the `mean` of its input.
 
+        Every row also has the fit's `cost` and whether it `converged`. Without rows to learn from there are none.
+        """
+        solve = partial(_solve, features=self._features, penalties=penalties, max_steps=MAX_STEPS)
+        return self._summary.groupBy().applyInArrow(lambda summary: solve(summary), _SOLUTION)
+
+
+def _sums_of_products(rows: DataFrame, numbers: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """The upper half of the matrix of summed products, by the number and category of either input."""
+    factors = ["1D", *(f"`{name}`" for name in numbers)]
+    pairs = list(combinations_with_replacement(range(len(factors)), 2))
+    cells = rows.groupBy(*categorical).agg(*(F.expr(f"sum({factors[i]} * {factors[j]}) _{i}_{j}") for i, j in pairs))
+    flags = [f"{number}, `{name}`" for number, name in enumerate(categorical, len(factors))]
     entries = [
-        *(f"{i}, {j}, _{i}_{j}" for i, j in pairs),
-        *(f"{i}, {flag}, _0_{i}" for i in range(len(factors)) for flag in flags),
+        *(f"{i}, '', {j}, '', _{i}_{j}" for i, j in pairs),
+        *(f"{i}, '', {flag}, _0_{i}" for i in range(len(factors)) for flag in flags),
         *(f"{one}, {other}, _0_0" for one, other in combinations_with_replacement(flags, 2)),
     ]
-    parts = cells.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (i, j, part)")
-    i, j, sums = (column.to_numpy() for column in parts.groupBy("i", "j").sum("part").toArrow().columns)
-    moments = np.zeros((size, size))
-    moments[i, j] = moments[j, i] = sums
-    return moments
-
-
-class IterativeRegression:
-    """Fits with Spark ML on sparse vectors, for more categories than a summary can hold."""
-
-    MAX_STEPS = 1000
-    TOLERANCE = 1e-9
-
-    def __init__(self, rows: DataFrame, label: str, numeric: Sequence[str], categories: Categories):
-        indexes, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
-        stages = [
-            *(StringIndexerModel.from_labels(list(categories[name]), name, f"{name}_index") for name in categories),
-            OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
-            VectorAssembler(inputCols=[*numeric, *flags], outputCol="features"),
-        ]
-        encoded = Pipeline(stages=stages).fit(rows).transform(rows)
-        self._encoded = encoded.select("features", F.col(label).alias("label"))
-        self._count, self._label_spread = rows.agg(F.count("*"), F.stddev_pop(label)).first()
-
-    def solve(self, penalties: Penalties) -> Solution:
-        # Spark ML halves the mean squared error, and divides its L2 term by the label's standard deviation.
-        l1, l2 = penalties.l1 / (2 * self._count), penalties.l2 * self._label_spread / self._count
-        fitted = LinearRegression(
-            regParam=l1 + l2,
-            elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
-            standardization=False,
-            maxIter=self.MAX_STEPS,
-            tol=self.TOLERANCE,
-        ).fit(self._encoded)
-        weights, summary = fitted.coefficients.toArray(), fitted.summary
-        cost = summary.meanSquaredError * self._count + penalties.of(weights)
-        return Solution(weights.tolist(), cost, summary.totalIterations < self.MAX_STEPS)
-
-
-def prepare_regression(
-    rows: DataFrame, label: str, numeric: Sequence[str], categories: Categories
-) -> SummarizedRegression | IterativeRegression:
-    """Choose how to fit `rows`, which must have no nulls, by the number of weights."""
-    weights = len(numeric) + sum(map(len, categories.values()))
-    method = SummarizedRegression if weights <= MAX_SUMMARIZED_WEIGHTS else IterativeRegression
-    return method(rows, label, numeric, categories)
+    parts = cells.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (i, i_category, j, j_category, part)")
+    return parts.groupBy("i", "i_category", "j", "j_category").agg(F.sum("part").alias("total"))
+
+
+def _solve(summary: pa.Table, features: Sequence[str], penalties: Penalties, max_steps: int) -> pa.Table:
+    numbers, categories = (
+        pa.chunked_array(summary[one].chunks + summary[other].chunks).combine_chunks()
+        for one, other in (("i", "j"), ("i_category", "j_category"))
+    )
+    names = categories.dictionary_encode("encode")
+    codes = numbers.to_numpy().astype(np.int64) * len(names.dictionary) + names.indices.to_numpy()
+    _, firsts, places = np.unique(codes, return_index=True, return_inverse=True)
+    (i, j), totals, size = places.reshape(2, -1), summary["total"].to_numpy(), len(firsts)
+
+    squares = np.bincount(i, totals * (i == j), size)
+    rows, columns, values = np.r_[i, j[i != j]], np.r_[j, i[i != j]], np.r_[totals, totals[i != j]]
+    by_row = np.lexsort([columns, rows])
+    row_starts, columns, values = np.searchsorted(rows[by_row], np.arange(size)), columns[by_row], values[by_row]
+    sums = np.bincount(j, totals * (i == _CONSTANT), size)
+    means = sums / sums[_CONSTANT]
+
+    def products_with_errors(weights: np.ndarray) -> np.ndarray:
+        """Each centred input's summed product with prediction minus label."""
+        mixture = weights - (np.arange(size) == _LABEL)
+        return np.add.reduceat(values * mixture.take(columns), row_starts) - sums * (means @ mixture)
+
+    is_free = (np.arange(size) > _LABEL) & (squares - sums * means > 1e-12 * squares)
+    # A row has one input of each feature, so the curvature is at most that many times its diagonal.
+    steps = 1 / np.where(is_free, len(features) * squares + penalties.l2, np.inf)
+    weights, converged = _descend(products_with_errors, steps, penalties, max_steps)
+
+    products = products_with_errors(weights)
+    cost = weights @ products - products[_LABEL] + penalties.of(weights)
+    own = slice(_LABEL + 1, None)
+    return pa.table(
+        {
+            "feature": pa.array(features).take(numbers.to_numpy()[firsts[own]] - own.start),
+            "category": categories.take(firsts[own]),
+            "weight": weights[own],
+            "mean": means[own],
+            "cost": np.full(size, cost)[own],
+            "converged": np.full(size, converged)[own],
+        }
+    )
+
+
+def _descend(
+    half_gradient: Callable[[np.ndarray], np.ndarray], steps: np.ndarray, penalties: Penalties, max_steps: int
+) -> tuple[np.ndarray, bool]:
+    """Accelerated proximal gradient descent (Beck and Teboulle, 2009), restarted when it overshoots."""
+    current = ahead = np.zeros_like(steps)
+    metric = np.divide(1, steps, out=np.zeros_like(steps), where=steps > 0)
+    negligible = TOLERANCE**2 * max(half_gradient(current) ** 2 @ steps, 1)
+    thresholds, run = steps * penalties.l1 / 2, 0
+    for _ in range(max_steps):
+        moved = ahead - steps * (half_gradient(ahead) + penalties.l2 * ahead)
+        following = moved - np.clip(moved, -thresholds, thresholds)
+        if (following - ahead) ** 2 @ metric <= negligible:
+            return following, True
+        run = 0 if ((ahead - following) * (following - current)) @ metric > 0 else run + 1
+        current, ahead = following, following + run / (run + 3) * (following - current)
+    return current, False

@@ -1,7 +1,7 @@
 """A trained tip model. Scoring is plain column arithmetic and look-ups, so it also runs on streams."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add
 from typing import NamedTuple
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.plans.tips.features import CATEGORICAL, LABEL, NUMERIC, finite
 from cabrank.schemas import TIP_FEATURES
-from cabrank.sources.datasets import small_table
 from cabrank.sources.parquet_files import write_parquet
 
 PREDICTION = "predicted_tip_amount"
@@ -20,34 +19,35 @@ NULL_CATEGORY = "_null"
 TERM_SCHEMA = "feature string, category string, weight double, mean double"
 
 
-class Term(NamedTuple):
-    """One weight, and the mean of its input over the training rows.
+class _Feature(NamedTuple):
+    """A feature's part of the mean prediction, and for a numeric one its weight and mean."""
 
-    For a numeric feature that mean also replaces missing values. For a category it is the share of rows
-    that have it. `category` is '' for the intercept and for numeric features, and None for the null one.
-    """
-
-    feature: str
-    category: str | None
-    weight: float
-    mean: float | None
+    mean_part: float = 0.0
+    weight: float = 0.0
+    mean: float = 0.0
 
 
 @dataclass(frozen=True)
 class TipModel:
-    terms: tuple[Term, ...]
+    """`terms` has a row per weight, with the mean of its input over the training rows.
+
+    For a numeric feature that mean also replaces missing values. For a category it is the share of rows
+    that have it. `category` is '' for the intercept and for numeric features, and null for the null one.
+    """
+
+    terms: DataFrame
 
-    def save(self, spark: SparkSession, path: str, replace: bool = True) -> None:
+    def save(self, path: str, replace: bool = True) -> None:
         """Store weights, categories and fill values: all that scoring needs."""
-        write_parquet(small_table(spark, self.terms, TERM_SCHEMA).coalesce(1), path, replace=replace)
+        write_parquet(self.terms.coalesce(1), path, replace=replace)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TipModel":
-        return cls(tuple(Term(*row) for row in spark.read.schema(TERM_SCHEMA).parquet(path).collect()))
+        return cls(spark.read.schema(TERM_SCHEMA).parquet(path))
 
-    def weights(self, spark: SparkSession) -> DataFrame:
+    def weights(self) -> DataFrame:
         """One row per weight, with the fill value of each numeric feature."""
-        return small_table(spark, self.terms, TERM_SCHEMA).select(
+        return self.terms.select(
             "feature",
             F.coalesce("category", F.lit(NULL_CATEGORY)).alias("category"),
             "weight",
@@ -102,11 +102,14 @@ class TipModel:
             (1 - F.try_divide(F.var_pop(error), variance)).alias("explained_variance"),
         )
 
-    def _of(self, feature: str) -> list[Term]:
-        return [term for term in self.terms if term.feature == feature]
+    @cached_property
+    def _features(self) -> dict[str, _Feature]:
+        outline = self.terms.fillna(0.0, ["mean"]).groupBy("feature")
+        rows = outline.agg(F.sum(F.col("weight") * F.col("mean")), F.max("weight"), F.max("mean")).collect()
+        return {feature: _Feature(*numbers) for feature, *numbers in rows}
 
     def _mean_part(self, feature: str) -> float:
-        return sum((term.weight * (term.mean or 0.0) for term in self._of(feature)), 0.0)
+        return self._features.get(feature, _Feature()).mean_part
 
     def _prediction(self, parts: dict[str, Column]) -> Column:
         return reduce(add, parts.values(), F.lit(self._mean_part(INTERCEPT)))
@@ -115,11 +118,10 @@ class TipModel:
         """The rows joined with their categories' weights, and each feature's part of the prediction."""
         parts = {}
         for name in NUMERIC:
-            (term,) = self._of(name)
-            parts[name] = F.coalesce(finite(name), F.lit(term.mean or 0.0)) * term.weight
+            parts[name] = F.coalesce(finite(name), F.lit(self._features[name].mean)) * self._features[name].weight
         for name in CATEGORICAL:
-            known = [(term.category, term.weight) for term in self._of(name)]
-            lookup = small_table(rows.sparkSession, known, f"_{name} string, _{name}_weight double")
+            own = self.terms.where(F.col("feature") == name)
+            lookup = own.select("category", "weight").toDF(f"_{name}", f"_{name}_weight")
             rows = rows.join(broadcast_if_small(lookup), F.col(name).eqNullSafe(F.col(f"_{name}")), "left")
             parts[name] = F.coalesce(f"_{name}_weight", F.lit(0.0))
         return rows, parts

@@ -36,7 +36,7 @@ def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear tip model, and return its weights."""
     model, _ = training.train(_labelled(spark, data_dir), Workspace(spark).path("tip_model"))
-    return model.weights(spark)
+    return model.weights()
 
 
 def tip_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def tip_model_penalized_fit(spark: SparkSession, data_dir: str, l1: float = 10.0
     """The weights under L1 and L2 penalties, which leave rare zones small or at zero."""
     fit = TrainingSet(_labelled(spark, data_dir)).fit(Penalties(l1, l2))
     log.info("final cost %.6f, converged: %s", fit.cost, fit.converged)
-    return fit.model.weights(spark).drop("fill_value")
+    return fit.model.weights().drop("fill_value")
 
 
 def tip_model_export_and_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
 def export(spark: SparkSession, model: TipModel, folder: str) -> int:
     """Save the model under `folder` as the next version, and return its number. Older ones stay."""
     version = max(_versions(spark, folder), default=0) + 1
-    model.save(spark, f"{folder}/{version}", replace=False)
+    model.save(f"{folder}/{version}", replace=False)
     return version
 
 

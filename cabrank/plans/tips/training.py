@@ -9,14 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabrank.operators.regression import NO_PENALTIES, Penalties, prepare_regression
-from cabrank.plans.tips.features import CATEGORICAL, LABEL, NUMERIC, finite, profile
-from cabrank.plans.tips.model import INTERCEPT, NULL_CATEGORY, Term, TipModel
+from cabrank.operators.regression import NO_PENALTIES, Penalties, Regression
+from cabrank.plans.tips.features import CATEGORICAL, LABEL, NUMERIC, finite
+from cabrank.plans.tips.model import INTERCEPT, TERM_SCHEMA, TipModel
+from cabrank.sources.datasets import small_table
+from cabrank.workspace import stored
 
 log = logging.getLogger(__name__)
 
-MAX_WEIGHTS = 1_000_000
-
 HOLDOUT_SHARE = 0.2
 HOLDOUT_BUCKETS = 1000
 
@@ -49,36 +49,32 @@ TRIAL_SCHEMA = (
 
 
 class TrainingSet:
-    """Labelled rows, prepared once for any number of fits. Means and categories come from a single scan."""
+    """Labelled rows, summarized once for any number of fits."""
 
     def __init__(self, rows: DataFrame):
-        described = profile(rows, (*NUMERIC, LABEL)).take(MAX_WEIGHTS + 1)
-        if len(described) > MAX_WEIGHTS:
-            raise ValueError(f"the features have more than {MAX_WEIGHTS} categories")
-        means = {row.feature: row.mean_value for row in described if row.feature not in CATEGORICAL}
-        self.size = sum(row.row_count for row in described if row.feature == LABEL)
-        self.mean_tip = means.get(LABEL, 0.0)
-
-        self._inputs = [Term(name, "", 0.0, means.get(name)) for name in NUMERIC]
-        categories = {}
-        for name in CATEGORICAL:
-            found = sorted((row for row in described if row.feature == name), key=lambda row: row.category or "")
-            self._inputs += [Term(name, row.category, 0.0, row.row_count / self.size) for row in found]
-            categories[name] = [NULL_CATEGORY if row.category is None else row.category for row in found]
-
+        self._spark = rows.sparkSession
+        self.size, *means = rows.agg(F.count("*"), *(F.avg(finite(name)) for name in (*NUMERIC, LABEL))).first()
+        self._means = dict(zip((*NUMERIC, LABEL), means, strict=True))
+        self.mean_tip = self._means[LABEL] or 0.0
         # Sums of products keep their precision around zero, and there a missing value is simply 0.
-        centred = {name: F.coalesce(finite(name) - (mean or 0.0), F.lit(0.0)) for name, mean in means.items()}
-        complete = rows.withColumns(centred).fillna(NULL_CATEGORY, CATEGORICAL)
-        self._regression = prepare_regression(complete, LABEL, NUMERIC, categories) if self.size else None
+        centred = {name: F.coalesce(finite(name) - (mean or 0.0), F.lit(0.0)) for name, mean in self._means.items()}
+        self._regression = Regression(rows.withColumns(centred), LABEL, NUMERIC, CATEGORICAL)
 
     def fit(self, penalties: Penalties = NO_PENALTIES) -> Fit:
         """Find the weights of least cost. Without any rows, that is the model that predicts 0."""
-        if self._regression is None:
-            return Fit(TipModel((Term(INTERCEPT, "", 0.0, 1.0), *self._inputs)), 0.0, True)
-        solution = self._regression.solve(penalties)
-        terms = [term._replace(weight=weight) for term, weight in zip(self._inputs, solution.weights, strict=True)]
-        intercept = self.mean_tip - sum(term.weight * (term.mean or 0.0) for term in terms)
-        return Fit(TipModel((Term(INTERCEPT, "", intercept, 1.0), *terms)), solution.cost, solution.converged)
+        solution = stored(self._regression.solve(penalties))
+        is_category = F.col("feature").isin(*CATEGORICAL)
+        numeric_weights = (F.max(F.when(F.col("feature") == name, F.col("weight"))) for name in NUMERIC)
+        of_categories = F.sum(F.when(is_category, F.col("weight") * F.col("mean")))
+        outline = solution.agg(F.count_if(~F.col("converged")), F.max("cost"), of_categories, *numeric_weights).first()
+        unsettled, cost, mean_of_categories, *weights = (value or 0.0 for value in outline)
+        if unsettled:
+            log.warning("the fit under %s stopped before it converged", penalties)
+
+        numeric = [(name, "", weight, self._means[name]) for name, weight in zip(NUMERIC, weights, strict=True)]
+        intercept = self.mean_tip - mean_of_categories - sum(weight * (mean or 0.0) for _, _, weight, mean in numeric)
+        fixed = small_table(self._spark, [(INTERCEPT, "", intercept, 1.0), *numeric], TERM_SCHEMA)
+        return Fit(TipModel(fixed.union(solution.where(is_category).select(fixed.columns))), cost, not unsettled)
 
 
 def hold_out(rows: DataFrame, share: float = HOLDOUT_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +99,7 @@ def train(rows: DataFrame, path: str) -> tuple[TipModel, float | None]:
     held_out_error = TrainingSet(training).fit().model.evaluate(validation).first().mean_squared_error
     log.info("held-out mean squared error: %s", held_out_error)
     model = TrainingSet(rows).fit().model
-    model.save(rows.sparkSession, path)
+    model.save(path)
     return model, held_out_error
 
 
@@ -121,7 +117,8 @@ def draw_penalties(trials: int, seed: int) -> list[Penalties]:
 def tune(rows: DataFrame, path: str, trials: int = 5, parallel: int = 2, seed: int = 0) -> tuple[TipModel, list[Trial]]:
     """Try `trials` pairs of penalties, `parallel` at a time, and save the model that validates best.
 
-    All trials share one split and one preparation, and one pass over the held-out rows scores them all.
+    All trials share one split and one preparation, and one pass over the held-out rows scores them all. A
+    trial that didn't converge wins only if none did.
     """
     spark = rows.sparkSession
     training_rows, validation = hold_out(rows)
@@ -136,8 +133,8 @@ def tune(rows: DataFrame, path: str, trials: int = 5, parallel: int = 2, seed: i
     squared_errors = (F.avg(F.pow(F.col(LABEL) - guess, 2)) for guess in guesses)
     held, baseline, *errors = validation.agg(F.count("*"), *squared_errors).first()
 
-    best = errors.index(min(errors)) if held else 0
-    fits[best].model.save(spark, path)
+    best = min(range(trials), key=lambda number: (not fits[number].converged, errors[number] or 0.0))
+    fits[best].model.save(path)
     return fits[best].model, [
         Trial(number + 1, penalties.l1, penalties.l2, training.size, held, error, baseline, number == best)
         for number, (penalties, error) in enumerate(zip(candidates, errors, strict=True))

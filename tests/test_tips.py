@@ -90,7 +90,7 @@ def test_predictions_are_those_of_the_exact_fit(spark, any_data_dir):
 def test_explanations_name_the_largest_attributions_and_add_up(spark, any_data_dir):
     explained = frame(queries.tip_model_explain(spark, any_data_dir))
     inputs = design(explained)
-    weights = training.TrainingSet(labelled(spark, any_data_dir)).fit().model.weights(spark)
+    weights = training.TrainingSet(labelled(spark, any_data_dir)).fit().model.weights()
     terms = (inputs * in_design_order(weights, inputs)).T.groupby(level=0).sum().T.drop(columns="intercept")
     assert explained["baseline"].to_numpy() == pytest.approx(explained[PREDICTION].mean())
     for row, expected in zip(explained.itertuples(), (terms - terms.mean()).to_dict("records"), strict=True):
@@ -109,18 +109,30 @@ def test_the_penalized_fit_reaches_the_least_cost_and_zeroes_rare_zones(spark, d
     assert np.mean(weights == 0) > 0.5
 
 
-@pytest.mark.parametrize("summary_limit", [10_000, 0], ids=["summarized", "iterative"])
-def test_both_methods_minimise_and_report_the_same_cost(spark, odd_data_dir, monkeypatch, summary_limit):
-    monkeypatch.setattr(regression, "MAX_SUMMARIZED_WEIGHTS", summary_limit)
+def test_a_fit_minimises_and_reports_its_cost_under_any_penalties(spark, odd_data_dir):
     rows, prepared = labelled_frame(odd_data_dir), training.TrainingSet(labelled(spark, odd_data_dir))
     inputs, tips = design(rows).to_numpy(), rows[LABEL].to_numpy()
     for penalties in (Penalties(), Penalties(l2=30), Penalties(l1=80), Penalties(80, 30)):
         fit = prepared.fit(penalties)
-        reached = cost(inputs, tips, in_design_order(fit.model.weights(spark), design(rows)), penalties)
+        reached = cost(inputs, tips, in_design_order(fit.model.weights(), design(rows)), penalties)
         assert fit.converged and fit.cost == pytest.approx(reached)
         assert reached <= cost(inputs, tips, coordinate_descent(inputs, tips, penalties), penalties) * (1 + 1e-6)
 
 
+def test_a_great_many_categories_are_fitted_by_the_same_method(spark):
+    made_up = ["id % 200000 AS pulocationid", "1 + id % 3 AS fare_amount", "id % 200000 % 11 + id % 3 AS tip_amount"]
+    trips = spark.range(400_000).selectExpr(*made_up).to(source_rows(spark, "yellow_trips").schema)
+    fit = training.TrainingSet(features.feature_table(trips)).fit()
+    assert fit.converged and fit.model.weights().count() == 200_007
+    assert fit.model.evaluate(features.feature_table(trips)).first().mean_squared_error < 1e-12
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, odd_data_dir, monkeypatch, caplog):
+    monkeypatch.setattr(regression, "MAX_STEPS", 2)
+    assert not training.TrainingSet(labelled(spark, odd_data_dir)).fit().converged
+    assert "stopped before it converged" in caplog.text
+
+
 def test_tuning_beats_the_mean_on_held_out_rows(spark, large_data_dir):
     trials = frame(queries.tip_model_tune(spark, large_data_dir))
     assert list(trials.trial_id) == [1, 2, 3, 4, 5] and not trials.duplicated(["l1_reg", "l2_reg"]).any()
@@ -154,8 +166,8 @@ def test_equal_tips_missing_features_and_infinities_give_a_usable_model(spark):
 
 def test_an_export_scores_requests_like_the_original(spark, odd_data_dir, tmp_path):
     model = training.TrainingSet(labelled(spark, odd_data_dir)).fit().model
-    weight = {(term.feature, term.category): term.weight for term in model.terms}
-    mean = {term.feature: term.mean for term in model.terms if term.feature in NUMERIC}
+    weight = {(term.feature, term.category): term.weight for term in model.terms.collect()}
+    mean = {term.feature: term.mean for term in model.terms.collect() if term.feature in NUMERIC}
 
     expected = {}
     for request in read_source(spark, odd_data_dir, "tip_requests").collect():
@@ -168,9 +180,10 @@ def test_an_export_scores_requests_like_the_original(spark, odd_data_dir, tmp_pa
     scored = {row[:3]: row[3] for row in tuples(queries.tip_model_export_and_score(spark, odd_data_dir))}
     assert scored == pytest.approx(expected) and (3, 1, 2) in scored
 
-    other = TipModel(model.terms[:5])
+    other = TipModel(model.terms.where("category = ''"))
     assert [serving.export(spark, version, str(tmp_path)) for version in (model, other)] == [1, 2]
-    assert (serving.load_export(spark, str(tmp_path), 1), serving.load_export(spark, str(tmp_path))) == (model, other)
+    assert_same_rows(serving.load_export(spark, str(tmp_path), 1).terms, tuples(model.terms))
+    assert_same_rows(serving.load_export(spark, str(tmp_path)).terms, tuples(other.terms))
 
 
 def test_streamed_requests_get_the_answers_of_logged_ones(spark, any_data_dir):
