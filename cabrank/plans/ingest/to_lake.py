@@ -53,8 +53,12 @@ class Landing:
 
     def lines(self, months: Sequence[Month]) -> DataFrame:
         """The data lines of `months`, with `file_year` and `file_month` taken from their folder."""
+        return self.lines_at([self.folder(month) for month in months])
+
+    def lines_at(self, paths: Sequence[str]) -> DataFrame:
+        """The same for files, folders or patterns inside the months' folders."""
         in_path = rf".*/{re.escape(self.service)}/([0-9]{{4}})/([0-9]{{2}})/"
-        return read_lines(self.spark, [self.folder(month) for month in months]).select(
+        return read_lines(self.spark, paths).select(
             F.regexp_extract("file_path", in_path, 1).cast("int").alias("file_year"),
             F.regexp_extract("file_path", in_path, 2).cast("int").alias("file_month"),
             "line_text",
@@ -139,11 +143,11 @@ def csv_to_parquet(
     service's columns stops the job before it writes, or with `any_header` only draws a warning.
     """
     layout = CSV_LAYOUTS[service]
-    if suspect := unexpected_headers(spark, sources, layout).first():
-        complaint = f"expected the columns {list(layout)} but the header of {suspect.file_path} is {suspect.header!r}"
-        if not any_header:
-            raise ValueError(complaint)
-        log.warning(complaint)
+    suspects = unexpected_headers(spark, sources, layout).collect()
+    for file_path, header in suspects:
+        log.warning("expected the columns %s but the header of %s is %r", list(layout), file_path, header)
+    if suspects and not any_header:
+        raise ValueError(f"unexpected headers in {sorted(suspect.file_path for suspect in suspects)}")
     trips, verdicts = all_lines(read_lines(spark, sources), layout)
     stored = write_parquet(trips, output, files=files)
     sizes = file_sizes(spark, output)

@@ -15,9 +15,12 @@ LARGE_GZIP_BYTES = 64 << 20
 
 _NEVER_IN_TEXT = chr(0xFFFF)
 
-# Only the CSV reader can skip each file's header while it splits large files. With Unicode noncharacters
-# as separator and quote it hands over whole lines.
-WHOLE_LINES = {"header": "true", "sep": _NEVER_IN_TEXT, "quote": chr(0xFFFE), "recursiveFileLookup": "true"}
+# Only a line feed ends a line. Left to themselves, the readers would also end one at a carriage return.
+_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# Only the CSV reader can skip each file's header while it splits large files. It hands over whole lines if
+# separator and quote are made of line feeds, which no line can hold.
+WHOLE_LINES = {**_LINES, "header": "true", "sep": "\n\n", "quote": "\n"}
 
 # Inner quotes are doubled, and spaces around a value belong to it.
 EXACT_TEXT = {
@@ -28,6 +31,11 @@ EXACT_TEXT = {
 }
 
 
+def without_line_end_sql(line: str) -> str:
+    """SQL for a line without the carriage return that some files put before the line feed."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str], large_gzip: int = LARGE_GZIP_BYTES) -> DataFrame:
     """`file_path` and `line_text` of every line but the headers and the blank ones."""
     return spread_lines(spark.read.schema("line_text string").options(**WHOLE_LINES).csv(list(paths)), large_gzip)
@@ -41,7 +49,8 @@ def spread_lines(files: DataFrame, large_gzip: int = LARGE_GZIP_BYTES) -> DataFr
     """
 
     def lines_of(chosen: Column) -> DataFrame:
-        return files.where(chosen).select("_metadata.file_path", "line_text").where(NOT_BLANK)
+        line = f"{without_line_end_sql('line_text')} AS line_text"
+        return files.where(chosen).selectExpr("_metadata.file_path", line).where(NOT_BLANK)
 
     if estimated_bytes(files) <= large_gzip:
         return lines_of(F.lit(True))
@@ -55,13 +64,13 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Lines are numbered inside the split they were read from, and each split is shifted by the lines of the
     splits before it. The checkpoint makes both uses of the lines see the same splits.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    text = spark.read.options(**_LINES).text(list(paths))
     lines = checkpointed(
         text.select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            F.expr(without_line_end_sql("value")).alias("line_text"),
         )
     )
     lines_through_split = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
@@ -84,12 +93,12 @@ def unexpected_headers(spark: SparkSession, paths: Sequence[str], layout: Column
 
     Case doesn't matter. Only each file's first split is read, as untyped text.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    text = spark.read.options(**_LINES).text(list(paths))
     headers = (
         text.where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "serial").alias("header"))
+        .agg(F.min_by(F.expr(without_line_end_sql("value")), "serial").alias("header"))
     )
     return headers.where(F.expr(split_line_sql("lower(header)")) != F.lit(list(layout)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabrank.operators.csv_lines import NOT_BLANK, parse_lines_sql
 from cabrank.schemas import Columns
 from cabrank.sources import catalog
-from cabrank.sources.csv_files import WHOLE_LINES, spread_lines
+from cabrank.sources.csv_files import WHOLE_LINES, spread_lines, without_line_end_sql
 
 
 class ExternalCsvTable:
@@ -24,7 +24,8 @@ class ExternalCsvTable:
         catalog.replace_external_table(
             self.spark, self._lines_table, patterns, {"line_text": "string"}, "csv", WHOLE_LINES
         )
-        parsed = parse_lines_sql(f"(SELECT line_text FROM {self._lines_table} WHERE {NOT_BLANK})", self.layout)
+        lines = f"(SELECT {without_line_end_sql('line_text')} AS line_text FROM {self._lines_table})"
+        parsed = parse_lines_sql(f"(SELECT line_text FROM {lines} WHERE {NOT_BLANK})", self.layout)
         valid = f"SELECT {', '.join(self.layout)} FROM {parsed} WHERE reason IS NULL"
         catalog.replace_view(self.spark, self.name, valid)
 

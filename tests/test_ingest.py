@@ -10,12 +10,13 @@ from pyspark.errors import AnalysisException
 from cabrank.operators.csv_lines import infer_column_types, parse_lines
 from cabrank.plans.ingest import inspection, queries, to_lake, to_tables
 from cabrank.plans.reports import revenue
-from cabrank.schemas import FHVHV_SHORT, YELLOW
+from cabrank.schemas import FHV, FHVHV_SHORT, YELLOW
 from cabrank.session import scoped_settings
 from cabrank.sources import line_archive, retry
 from cabrank.sources.csv_files import read_lines, read_numbered_lines, unexpected_headers
 from cabrank.sources.database import Database, DatabaseTable
 from cabrank.sources.datasets import read_source, small_table, source_path
+from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.lake import Lake, Month
 from cabrank.sources.parquet_files import write_parquet
 from cabrank.sources.retry import Retry
@@ -152,7 +153,7 @@ def test_the_header_of_every_file_is_checked(spark, tmp_path, caplog):
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
         suspects = unexpected_headers(spark, landing, FHVHV_SHORT).selectExpr("substring_index(file_path, '/', -1)")
         assert_same_rows(suspects, [("reordered.csv",), ("unclosed.csv",)])
-    with pytest.raises(ValueError, match="header"):
+    with pytest.raises(ValueError, match="headers in .*reordered.csv.*unclosed.csv"):
         to_lake.csv_to_parquet(spark, landing, str(tmp_path / "out"))
     assert to_lake.csv_to_parquet(spark, landing, str(tmp_path / "out"), any_header=True).count() == 401
     assert "expected the columns" in caplog.text
@@ -220,6 +221,24 @@ def test_awkward_names_and_control_characters_survive_unpacking(spark, tmp_path)
     assert_same_rows(read_back.select("text"), [(text,) for text in texts] * len(names))
 
 
+def test_loads_store_exactly_the_lines_that_the_validator_accepts(spark, workspace, tmp_path):
+    bases = ["a\rb", "a\uffffb", "\ufffe", "ends in\r"]
+    lines = [",".join(FHV), *(f"{base},,,1,2,,{base}" for base in bases), "log,\rB1,,,1,2,,", "B1,,,1,2,,\uffff,"]
+    archive = small_table(spark, [("fhv/2019/01/a.csv.gz", *line) for line in enumerate(lines, start=1)], ARCHIVE)
+    assert tuples(inspection.quarantine_bad_lines(archive, str(tmp_path / "report")).file_report)[0][1:] == (4, 2)
+
+    landing, lake = str(tmp_path / "landing"), Lake(spark, str(tmp_path / "lake"), "fhv")
+    line_archive.unpack(archive, ["fhv"], landing)
+    assert_same_rows(line_archive.pack(spark, landing).drop("file_path"), enumerate(lines, start=1))
+    write_csv(tmp_path / "landing/fhv/2019/02/a.csv", ["crlf,,,1,2,,crlf", ""], FHV, line_end="\r\n")
+    assert to_lake.convert_months(landing, lake, 2019) == {"valid_lines": 5, "invalid_lines": 2}
+    external = ExternalCsvTable(spark, workspace.table("external"), FHV)
+    external.declare([f"{landing}/fhv"])
+    for trips in (lake.read(), external.read()):
+        numbers = trips.select("dispatching_base_num", "affiliated_base_number")
+        assert_same_rows(numbers, [(base, base) for base in (*bases, "crlf")])
+
+
 def test_unpacking_refuses_a_path_that_leaves_the_landing_folder(spark, tmp_path):
     archive = small_table(spark, [("fhv/../../x.csv", 1, "h")], ARCHIVE)
     with pytest.raises(ValueError, match="outside"):
