@@ -51,10 +51,4 @@ def recluster(spark: SparkSession, table: str) -> None:
     maintenance.recluster(Table.open(spark, table))
 
 
-def list_superseded(spark: SparkSession, table: str) -> None:
-    """List the files that deletes, merges and reclustering have put out of use."""
-    for path in Table.open(spark, table).superseded_files():
-        print(path)
-
-
-COMMANDS = (copy_table, list_tables, list_partitions, delete_rows, expire_partitions, recluster, list_superseded)
+COMMANDS = (copy_table, list_tables, list_partitions, delete_rows, expire_partitions, recluster)

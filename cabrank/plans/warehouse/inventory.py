@@ -1,6 +1,4 @@
-"""What the warehouse holds, and what it costs to read."""
-
-from typing import NamedTuple
+"""What the warehouse holds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,29 +32,3 @@ def largest_partitions(table: Table) -> DataFrame:
     order = F.desc("total_rows"), F.asc_nulls_last(table.partitioning.name)
     ranked = number_short_report(partition_sizes(table), *order)
     return ranked.select(F.lit(table.name.rpartition(".")[2]).alias("table_name"), "*")
-
-
-class ScanCost(NamedTuple):
-    """What a filtered scan touched.
-
-    `files_read` and `file_bytes` are what partition pruning left. `rows_scanned` is what Parquet's
-    statistics couldn't skip in those files, and `bytes_scanned` is the uncompressed size of the needed
-    columns of those rows, which is how warehouses bill a query.
-    """
-
-    files_read: int
-    file_bytes: int
-    rows_scanned: int
-    bytes_scanned: int
-    rows_matched: int
-
-
-def measure_scan(rows: DataFrame) -> ScanCost:
-    """Run a filter and projection of one table, and report the scan's metrics."""
-    execution = rows._jdf.queryExecution()
-    matched = execution.toRdd().count()
-    scan = execution.executedPlan().collectLeaves().head()
-    files, file_bytes, scanned = (
-        scan.metrics().apply(name).value() for name in ("numFiles", "filesSize", "numOutputRows")
-    )
-    return ScanCost(files, file_bytes, scanned, scanned * scan.requiredSchema().defaultSize(), matched)

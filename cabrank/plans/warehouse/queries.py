@@ -9,12 +9,14 @@ from cabrank.functions.times import wall_clock
 from cabrank.operators.conform import stack
 from cabrank.operators.loads import in_runs
 from cabrank.plans.warehouse import inventory, loading, maintenance, nesting
+from cabrank.plans.warehouse.scan_costs import ScanCost, measure_scans
 from cabrank.schemas import CSV_LAYOUTS, LOADED_AT
+from cabrank.session import scoped_settings
 from cabrank.sources.datasets import read_source, small_table
 from cabrank.sources.external_csv import ExternalCsvTable
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
 from cabrank.sources.line_archive import unpack_landing
-from cabrank.sources.tables import Table
+from cabrank.sources.tables import SMALL_PAGES, Table
 from cabrank.workspace import Workspace, checkpointed
 
 PICKUP = "tpep_pickup_datetime"
@@ -109,21 +111,20 @@ def fhv_clustered_base_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_bytes_scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and bytes that a date filter and a vendor filter read under three table layouts.
 
-    Both filters cover whole months, so monthly partitions prune as well as daily ones would.
+    The partitions are daily, and all three tables get equally small pages, so only the layout differs.
     """
     workspace, trips = Workspace(spark), read_source(spark, data_dir, "yellow_trips")
     layouts = {
         "plain": PLAIN,
-        "partitioned": Layout(BY_PICKUP_MONTH),
-        "partitioned_clustered": Layout(BY_PICKUP_MONTH, ("vendorid",)),
+        "partitioned": Layout(BY_PICKUP_DAY),
+        "partitioned_clustered": Layout(BY_PICKUP_DAY, ("vendorid",)),
     }
-    tables = {name: _stored(workspace, f"yellow_trips_{name}", trips, layout) for name, layout in layouts.items()}
-    costs = [
-        (question, name, *inventory.measure_scan(ask(table)))
-        for question, ask in {"june_vendors": _june_trips, "vendor_trip_count": _first_vendor_trips}.items()
-        for name, table in tables.items()
-    ]
-    measures = ", ".join(f"{name} bigint" for name in inventory.ScanCost._fields)
+    with scoped_settings(spark, SMALL_PAGES):
+        tables = {name: _stored(workspace, f"yellow_trips_{name}", trips, layout) for name, layout in layouts.items()}
+    questions = {"june_vendors": _june_trips, "vendor_trip_count": _first_vendor_trips}
+    scans = {(question, name): ask(table) for question, ask in questions.items() for name, table in tables.items()}
+    costs = [(*names, *cost) for names, cost in zip(scans, measure_scans(spark, list(scans.values())), strict=True)]
+    measures = ", ".join(f"{name} bigint" for name in ScanCost._fields)
     return small_table(spark, costs, f"query_name string, layout string, {measures}")
 
 

@@ -1,12 +1,11 @@
 """Managed Parquet tables of the warehouse, with writes that are safe to stop and run again."""
 
 import datetime as dt
+import json
 import logging
-import uuid
 from collections.abc import Collection
 from contextlib import AbstractContextManager, nullcontext
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from cabrank.operators.sizing import shuffled_bytes_per_task
 from cabrank.session import scoped_settings, unconfigured
 from cabrank.sources.catalog import sql_pairs, sql_text
 from cabrank.sources.layout import PLAIN, Layout, Partitioning
-from cabrank.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +22,12 @@ PARTITION_WARNING_LIMIT = 4000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Small pages let a filter on the clustering columns skip most of a sorted file.
-CLUSTERED_PAGE_ROWS = 2000
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 _LAYOUT = "cabrank.layout"
 _COMPLETE = "cabrank.complete"
-_PENDING_SWAP = "cabrank.pending_swap"
+# While a rewrite is staged but not yet applied, this lists the partitions that it leaves without rows.
+_PENDING_REWRITE = "cabrank.pending_rewrite"
 
 
 class Table:
@@ -152,43 +151,32 @@ class Table:
             self._alter("ADD IF NOT EXISTS " + " ".join(map(self._spec, partitions)))
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
-        """Have the catalog drop partitions.
-
-        A rewritten partition is dropped at its original folder too. A later append would use that folder
-        again, and bring its rows back.
-        """
+        """Have the catalog drop partitions, with their files."""
         if partitions:
             self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, partitions)))
-        if rewritten := self._partitions_in(self._location()) & set(partitions):
-            self.add_partitions(rewritten)
-            self._alter("DROP " + ", ".join(map(self._spec, rewritten)))
 
     def replace_partitions(self, partitions: Collection[str], kept: DataFrame, added: DataFrame | None = None) -> None:
         """Make `kept`, a filtered scan of this table, and the `added` rows the whole content of `partitions`.
 
-        The rows are written once, to a new folder, and the catalog is then pointed at it. Any reader sees
-        each partition whole, old or new. The old files stay; `superseded_files` lists them.
+        The rows are staged in a table of their own, and then overwrite the partitions in place. No old file is
+        left, so the table reads the same by its path as by its name. The staged rows stay until the overwrite
+        is through, because one that is stopped can leave a partition without any files.
         """
         if not partitions:
             return
         self._recover()
-        folder = f"{self._location()}/_rewrite-{uuid.uuid4().hex}"
-        with self._write_settings(kept, added):
-            self.layout.rearrange(kept, added).write.parquet(folder, partitionBy=self.partitioning.name)
-        written = self._partitions_in(folder)
+        staging = self._staging()
+        self.spark.sql(f"DROP TABLE IF EXISTS {staging.name}")
+        staging._declare(self.spark.table(self.name))
+        with staging._write_settings(kept, added):
+            staging._in_column_order(staging.layout.rearrange(kept, added)).write.insertInto(staging.name)
+        written = set(staging.partitions())
         if strays := written - set(partitions):
+            self.spark.sql(f"DROP TABLE {staging.name}")
             raise ValueError(f"rows belong in partitions that are not being replaced: {sorted(strays)}")
-        for emptied in set(partitions) - written:
-            Storage(self.spark).make_folder(self._partition_folder(folder, emptied))
-        self.set_property(_PENDING_SWAP, folder)
-        self._swap(folder)
-
-    def superseded_files(self) -> list[str]:
-        """The files that rewrites have put out of use. They can be removed once no query reads them."""
-        storage, root = Storage(self.spark), self._location()
-        live = {storage.qualified(unquote(path)) for path in self.scan().inputFiles()}
-        patterns = (f"{self._partition_folder(folder, '*')}/*.parquet" for folder in (root, f"{root}/_rewrite-*"))
-        return [path for pattern in patterns for path in storage.glob(pattern) if path not in live]
+        emptied = sorted(set(partitions) - written)
+        self.set_property(_PENDING_REWRITE, json.dumps(emptied))
+        self._apply_rewrite(emptied)
 
     def _only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         name = self.partitioning.name
@@ -196,24 +184,27 @@ class Table:
         chosen = F.col(name).isin([F.lit(value).cast(kind) for value in partitions if value != NULL_PARTITION])
         return rows.where(chosen | F.isnull(name) if NULL_PARTITION in partitions else chosen).drop(name)
 
-    def _swap(self, folder: str) -> None:
-        """Point partitions at their new folders. Nothing is removed, so this is safe to repeat."""
-        locations = {
-            self._spec(value): f"LOCATION {sql_text(self._partition_folder(folder, value))}"
-            for value in self._partitions_in(folder)
-        }
-        self._alter("ADD IF NOT EXISTS " + " ".join(f"{spec} {location}" for spec, location in locations.items()))
-        for spec, location in locations.items():
-            self._alter(f"{spec} SET {location}")
-        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({sql_text(_PENDING_SWAP)})")
+    def _staging(self) -> "Table":
+        return Table(self.spark, f"{self.name}__rewrite", Layout(self.partitioning))
+
+    def _apply_rewrite(self, emptied: Collection[str]) -> None:
+        """Overwrite partitions with the staged rows. This is safe to repeat."""
+        staging = self._staging().name
+        rows = self.spark.table(staging)
+        only_those_written = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with self._write_settings(rows), scoped_settings(self.spark, only_those_written):
+            self._in_column_order(self.layout.rearrange(rows)).write.insertInto(self.name, overwrite=True)
+        self.drop_partitions(emptied)
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({sql_text(_PENDING_REWRITE)})")
+        self.spark.sql(f"DROP TABLE {staging}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _recover(self) -> None:
         if self._in_catalog():
-            if self.layout.partitioning and (pending := self.properties().get(_PENDING_SWAP)):
-                self._swap(pending)
+            if self.layout.partitioning and (emptied := self.properties().get(_PENDING_REWRITE)):
+                self._apply_rewrite(json.loads(emptied))
             return
         successor = self._successor()
         if successor._in_catalog() and _COMPLETE in successor.properties():
@@ -234,12 +225,14 @@ class Table:
         )
 
     def _insert(self, rows: DataFrame) -> None:
-        arranged = self.layout.arrange(rows)
-        columns = self.spark.table(self.name).columns
-        if sorted(columns) != sorted(arranged.columns):
-            raise ValueError(f"{self.name} has the columns {columns}, not {arranged.columns}")
         with self._write_settings(rows):
-            arranged.select(*columns).write.insertInto(self.name)
+            self._in_column_order(self.layout.arrange(rows)).write.insertInto(self.name)
+
+    def _in_column_order(self, rows: DataFrame) -> DataFrame:
+        columns = self.spark.table(self.name).columns
+        if sorted(columns) != sorted(rows.columns):
+            raise ValueError(f"{self.name} has the columns {columns}, not {rows.columns}")
+        return rows.select(*columns)
 
     def _write_settings(self, *inputs: DataFrame | None) -> AbstractContextManager[None]:
         if self.layout == PLAIN:
@@ -249,19 +242,9 @@ class Table:
         # Opening a file costs the same however few rows it gets, so small shuffles keep all cores busy.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
         if self.layout.cluster_by:
-            settings["parquet.page.row.count.limit"] = str(CLUSTERED_PAGE_ROWS)
+            settings |= SMALL_PAGES
         return scoped_settings(self.spark, settings)
 
-    def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
-
-    def _partition_folder(self, folder: str, value: str) -> str:
-        return f"{folder}/{self.partitioning.name}={value}"
-
-    def _partitions_in(self, folder: str) -> set[str]:
-        return {name.partition("=")[2] for name in Storage(self.spark).names(self._partition_folder(folder, "*"))}
-
     def _spec(self, value: str) -> str:
         return f"PARTITION ({self.partitioning.name} = {'NULL' if value == NULL_PARTITION else sql_text(value)})"
 

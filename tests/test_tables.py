@@ -1,6 +1,7 @@
 """Stored tables: layouts, upkeep, and writes that are stopped halfway."""
 
 import datetime as dt
+import shutil
 from itertools import combinations, count
 from pathlib import Path
 
@@ -97,7 +98,8 @@ def test_a_delete_rewrites_only_the_partitions_it_hits(workspace):
     assert maintenance.delete_where(table, F.col("zone") == 1) == 3
     assert maintenance.delete_where(table, F.col("zone") == 1) == 0
     assert before & data_files(table.scan()) == march
-    assert set(table.superseded_files()) == before - march
+    assert set(local(workspace.root).rglob("*.parquet")) == set(map(local, data_files(table.scan())))
+    assert_same_rows(workspace.spark.read.parquet(workspace.path("warehouse/trips")), tuples(table.scan()))
 
     table.append(small_table(workspace.spark, [(FEBRUARY, 9)], SCHEMA))
     assert_same_rows(table.read(), [row for row in ROWS if row[1] != 1] + [(FEBRUARY, 9)])
@@ -129,6 +131,19 @@ def test_a_delete_stopped_at_any_catalog_change_is_all_or_nothing(spark, workspa
     assert stop_at >= 5
 
 
+def test_an_overwrite_that_stops_with_a_partition_gone_is_finished_by_the_next_use(spark, workspace, monkeypatch):
+    def lose_january(table, emptied):
+        shutil.rmtree(local(workspace.path("warehouse/trips/month=2021-01-01")))
+        raise Stopped
+
+    table = stored(workspace, Layout(BY_MONTH))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_apply_rewrite", lose_january)
+        maintenance.delete_where(table, F.col("zone") == 1)
+    assert_same_rows(Table.open(spark, table.name).read(), [row for row in ROWS if row[1] != 1])
+    assert catalog.stored_tables(spark, workspace.schema) == ["trips"]
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(workspace):
     table = stored(workspace, Layout(BY_MONTH))
     with pytest.raises(ValueError, match="not being replaced"):
@@ -186,13 +201,19 @@ def test_the_reclustered_for_hire_table_keeps_every_row(spark, any_data_dir):
     assert_matches_sql(queries.recluster_after_append(spark, any_data_dir).drop("file_count"), expected, any_data_dir)
 
 
-def test_partitioning_and_clustering_cut_the_bytes_scanned(spark, large_data_dir):
-    costs = {(row.query_name, row.layout): row for row in queries.layout_bytes_scanned(spark, large_data_dir).collect()}
+def test_partitioning_and_clustering_cut_the_bytes_scanned(spark, tmp_path):
+    # Made-up days as busy as real ones, one in each of 24 months. A quiet day's file is mostly its footer.
+    day = "timestampadd(MONTH, int(pmod(hash(id), 24)), TIMESTAMP_NTZ '2019-01-15')"
+    pickup = f"timestampadd(SECOND, pmod(hash(id, 1), 86400), {day}) AS tpep_pickup_datetime"
+    trips = spark.range(720_000).selectExpr("1 + id % 2 AS vendorid", pickup)
+    trips.write.parquet(str(tmp_path / "yellow_trips.parquet"))
+    costs = {(row.query_name, row.layout): row for row in queries.layout_bytes_scanned(spark, str(tmp_path)).collect()}
     june, vendor = (
         [costs[question, layout] for layout in ("plain", "partitioned", "partitioned_clustered")]
         for question in ("june_vendors", "vendor_trip_count")
     )
     assert len({cost.rows_matched for cost in june}) == len({cost.rows_matched for cost in vendor}) == 1
+    assert june[0].bytes_scanned == pytest.approx(june[0].file_bytes, rel=0.1)
     assert june[1].bytes_scanned < june[0].bytes_scanned / 15 and june[1].file_bytes < june[0].file_bytes / 15
     assert vendor[2].bytes_scanned < 0.75 * vendor[1].bytes_scanned < 0.75 * vendor[0].bytes_scanned
 
