@@ -2,18 +2,22 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from cabrank.cli.results import deliver
-from cabrank.schemas import RIDE_PAYLOAD, SOURCE_TABLES, YELLOW, ZONES
+from cabrank.schemas import RIDE_PAYLOAD, SOURCE_TABLES, YELLOW, ZONES, Columns
+from cabrank.sources.csv_files import read_seed
 from cabrank.sources.parquet_files import read_parquet
-from cabrank.streaming import consumers, continuous_sql, counts, joins, lateness, producers, windows
-from cabrank.streaming.outputs import BatchLog
+from cabrank.streaming import arrivals, consumers, continuous_sql, counts, joins, lateness, producers, windows
+from cabrank.streaming.outputs import BatchLog, Sink, TopicSink
+from cabrank.streaming.peaks import ZonePeaks
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.sessions import PaymentSessions
-from cabrank.streaming.topics import open_topic
+from cabrank.streaming.topics import KafkaTopic, open_topic
+from cabrank.streaming.zone_history import VERSIONED_RIDE_SCHEMA, ZoneHistory
 
 RideJob = Literal["decode", "archive", "dedup", "latest", "counts", "changelog", "sliding", "grace-audit"]
 
@@ -41,8 +45,24 @@ def profile_lateness(spark: SparkSession, topic: str, grace: Sequence[int] = lat
     deliver(lateness.lateness_profile(open_topic(spark, topic).read(), grace))
 
 
-def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: str, every: str | None = None) -> None:
-    """Run a job on the ride topic until it has caught up, or for good with --every '10 seconds'."""
+def _topic_sink(spark: SparkSession, output: str, to_topic: bool, payload: Columns, run: StreamRun) -> Sink | None:
+    topic = open_topic(spark, output)
+    return TopicSink(topic, payload, run) if to_topic or isinstance(topic, KafkaTopic) else None
+
+
+def stream(
+    spark: SparkSession,
+    job: RideJob,
+    rides: str,
+    output: str,
+    state: str,
+    to_topic: bool = False,
+    every: str | None = None,
+) -> None:
+    """Run a job on the ride topic until it has caught up, or for good with --every '10 seconds'.
+
+    The counts go to a table, or as messages to a topic if the output is on Kafka or --to-topic is given.
+    """
     messages, run = open_topic(spark, rides).stream(), StreamRun(state, every)
     match job:
         case "decode":
@@ -55,7 +75,8 @@ def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: st
         case "latest":
             running = consumers.start_latest_rides(messages, consumers.latest_ride_table(spark, output), run)
         case "counts":
-            running = counts.start_key_counts(messages, counts.key_count_table(spark, output), run)
+            sink = _topic_sink(spark, output, to_topic, counts.COUNT_PAYLOAD, run)
+            running = counts.start_key_counts(messages, sink or counts.key_count_table(spark, output), run)
         case "changelog":
             running = counts.start_count_changelog(messages, BatchLog(spark, output, counts.COUNT_UPDATE_SCHEMA), run)
         case "sliding":
@@ -63,7 +84,7 @@ def stream(spark: SparkSession, job: RideJob, rides: str, output: str, state: st
         case "grace-audit":
             running = windows.GraceAudit(spark, output).start(messages, run)
     running.awaitTermination()
-    if skipped := counts.skipped_messages(running):
+    if skipped := counts.skipped_messages(spark, run):
         print(f"skipped {skipped} messages without a key or a readable payload")
 
 
@@ -84,12 +105,30 @@ def stream_windows(
     size: float = 10,
     step: float | None = None,
     grace: float = 5,
+    to_topic: bool = False,
     every: str | None = None,
 ) -> None:
-    """Count rides per key in tumbling or, with a step, hopping windows. Lengths are in seconds."""
+    """Count rides per key in tumbling or, with a step, hopping windows. Lengths are in seconds.
+
+    The counts go to a table, or as messages to a topic if the output is on Kafka or --to-topic is given.
+    """
     lengths = (dt.timedelta(seconds=seconds) for seconds in (size, step or size, grace))
-    messages, table = open_topic(spark, rides).stream(), windows.window_count_table(spark, output)
-    windows.start_window_counts(messages, table, StreamRun(state, every), *lengths).awaitTermination()
+    messages, run = open_topic(spark, rides).stream(), StreamRun(state, every)
+    sink = _topic_sink(spark, output, to_topic, windows.WINDOW_COUNT_PAYLOAD, run)
+    if sink and (size % 1 or (step or 0) % 1):
+        raise SystemExit("windows that are published to a topic must be whole seconds")
+    sink = sink or windows.window_count_table(spark, output)
+    windows.start_window_counts(messages, sink, run, *lengths).awaitTermination()
+
+
+def stream_peaks(
+    spark: SparkSession, key_counts: str, window_counts: str, output: str, state: str, every: str | None = None
+) -> None:
+    """Keep each zone's total and busiest window current from the two count topics, and show them."""
+    streams = (open_topic(spark, topic).stream() for topic in (key_counts, window_counts))
+    peaks = ZonePeaks(spark, output)
+    peaks.start(*streams, StreamRun(state, every)).awaitTermination()
+    deliver(peaks.read())
 
 
 def stream_sessions(
@@ -108,14 +147,27 @@ def stream_zones(
     consumers.start_zone_lookup(messages, listed, output, StreamRun(state, every)).awaitTermination()
 
 
+def edit_zones(spark: SparkSession, zones_csv: str, history: str, rides: str) -> None:
+    """Make a CSV file the next version of the zone list, for the rides that arrive from now on."""
+    version = ZoneHistory(spark, history, open_topic(spark, rides)).edit(lambda _: read_seed(spark, zones_csv, ZONES))
+    print(f"stored version {version}")
+
+
+def stream_zone_history(
+    spark: SparkSession, rides: str, history: str, output: str, state: str, every: str | None = None
+) -> None:
+    """Store each ride with its drop-off zone as listed when it arrived, following every edit-zones."""
+    zones = ZoneHistory(spark, history, open_topic(spark, rides))
+    zones.start_join(BatchLog(spark, output, VERSIONED_RIDE_SCHEMA), StreamRun(state, every)).awaitTermination()
+
+
 def stream_vendor_totals(
     spark: SparkSession, rides: str, schemas: str, output: str, state: str, every: str | None = None
 ) -> None:
     """Keep rides, passengers and miles per vendor current from an Avro topic and its table of schemas."""
     messages = open_topic(spark, rides, avro=True).stream()
-    registry = read_parquet(spark, schemas, SOURCE_TABLES["ride_schemas"])
-    totals = counts.vendor_total_table(spark, output)
-    counts.start_vendor_totals(messages, registry, totals, StreamRun(state, every)).awaitTermination()
+    read_schemas = partial(read_parquet, spark, schemas, SOURCE_TABLES["ride_schemas"])
+    counts.start_vendor_totals(messages, read_schemas, output, StreamRun(state, every)).awaitTermination()
 
 
 def stream_join(
@@ -126,11 +178,32 @@ def stream_join(
     state: str,
     how: joins.JoinType = "inner",
     topics_ended: bool = False,
+    lanes: int = joins.LANES,
     every: str | None = None,
 ) -> None:
     """Join the ride and pickup topics, and publish the pairs to an output topic."""
     topics = (open_topic(spark, address) for address in (rides, pickups, output))
-    joins.start_ride_pickup_join(*topics, StreamRun(state, every), how, topics_ended=topics_ended).awaitTermination()
+    run = StreamRun(state, every)
+    joins.start_ride_pickup_join(*topics, run, how, topics_ended=topics_ended, lanes=lanes).awaitTermination()
+
+
+def stream_last_rides(
+    spark: SparkSession, rides: str, pickups: str, output: str, state: str, every: str | None = None
+) -> None:
+    """Publish each pickup with the ride that had last ended in its zone."""
+    streams, run = (open_topic(spark, topic).stream() for topic in (rides, pickups)), StreamRun(state, every)
+    sink = TopicSink(open_topic(spark, output), arrivals.LAST_RIDE_PAYLOAD, run)
+    arrivals.start_last_ride_join(*streams, sink, run).awaitTermination()
+
+
+def audit_join_grace(
+    spark: SparkSession, rides: str, pickups: str, output: str, state: str, grace: float = 300, every: str | None = None
+) -> None:
+    """Show, per zone, the pairs of ride and pickup that a grace of so many seconds keeps and loses."""
+    streams = (open_topic(spark, topic).stream() for topic in (rides, pickups))
+    audit = arrivals.JoinGraceAudit(spark, output, joins.MatchRule(grace=dt.timedelta(seconds=grace)))
+    audit.start(*streams, StreamRun(state, every)).awaitTermination()
+    deliver(audit.read())
 
 
 COMMANDS = (
@@ -141,8 +214,13 @@ COMMANDS = (
     stream,
     stream_sql,
     stream_windows,
+    stream_peaks,
     stream_sessions,
     stream_zones,
+    edit_zones,
+    stream_zone_history,
     stream_vendor_totals,
     stream_join,
+    stream_last_rides,
+    audit_join_grace,
 )

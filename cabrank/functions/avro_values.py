@@ -1,4 +1,4 @@
-"""Avro's binary encoding of single values, as SQL over hexadecimal text.
+"""Avro's binary encoding of single values, as SQL.
 
 Spark's own `to_avro` and `from_avro` live in an optional module, take one writer schema per call and
 overlook bytes left over after a record.
@@ -33,24 +33,40 @@ def encode_sql(value: str, kind: str) -> str:
     return _encode_varint(value, kind)
 
 
-def leading_varint_sql(digits: str) -> str:
-    """SQL for the digits of the variable-length integer that `digits` starts with; null if there is none."""
-    return f"regexp_substr({digits}, '^(?:(?:[89A-F].){{0,8}}[0-7].|(?:[89A-F].){{9}}0[01])')"
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `name` bound to `value`, which is so computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def varint_bits_sql(varint: str) -> str:
-    """SQL that joins the seven-bit groups of a variable-length integer."""
+def _with_varint(data: str, at: str, body: str) -> str:
+    """SQL for `body` with the `number` that starts at byte `at`, from 1, and its hex `digits`; both null if none."""
+    digits = f"regexp_substr(hex(substr({data}, {at}, 10)), '^(?:(?:[89A-F].){{0,8}}[0-7].|(?:[89A-F].){{9}}0[01])')"
     bits = "0L"
     for start in reversed(range(0, 2 * _MAX_VARINT_BYTES["long"], 2)):
-        group = f"CAST(conv(substr({varint}, {start + 1}, 2), 16, 10) AS bigint) & 127"
-        bits = f"IF(length({varint}) <= {start}, 0L, {group} | shiftleft({bits}, 7))"
-    return bits
+        group = f"CAST(conv(substr(digits, {start + 1}, 2), 16, 10) AS bigint) & 127"
+        bits = f"IF(length(digits) <= {start}, 0L, {group} | shiftleft({bits}, 7))"
+    number = _let("bits", bits, "shiftrightunsigned(bits, 1) ^ -(bits & 1)")
+    return _let("digits", digits, _let("number", number, body))
 
 
-def unzigzag_sql(bits: str) -> str:
-    return f"shiftrightunsigned({bits}, 1) ^ -({bits} & 1)"
+def value_end_sql(data: str, at: str, kind: str) -> str:
+    """SQL for the byte after the value at byte `at`, whose type `kind` is itself SQL; null if it is malformed."""
+    after = f"{at} + int(length(digits) / 2)"
+    is_text = f"number BETWEEN 0 AND length({data}) AND is_valid_utf8(substr({data}, {after}, int(number)))"
+    of_varint = f"""CASE {kind} WHEN 'long' THEN {after}
+        WHEN 'int' THEN IF(try_cast(number AS int) IS NULL, NULL, {after})
+        ELSE IF(number IS NOT NULL AND {is_text}, {after} + int(number), NULL) END"""
+    return f"IF({kind} = 'double', {at} + {DOUBLE_DIGITS // 2}, {_with_varint(data, at, of_varint)})"
 
 
-def decode_double_sql(digits: str) -> str:
-    bits = f"CAST(conv({_reverse_bytes(digits)}, 16, -10) AS bigint)"
-    return f"CAST(try_reflect('java.lang.Double', 'longBitsToDouble', {bits}) AS double)"
+def decode_sql(data: str, at: str, kind: str) -> str:
+    """SQL for the well-formed `string`, `int`, `long` or `double` at byte `at`."""
+    if kind == "string":
+        return _with_varint(data, at, f"CAST(substr({data}, {at} + int(length(digits) / 2), int(number)) AS string)")
+    if kind != "double":
+        return _with_varint(data, at, "number")
+    exponent, fraction = "(shiftright(bits, 52) & 2047)", f"(bits & {(1 << 52) - 1}L)"
+    magnitude = f"""CASE {exponent} WHEN 2047 THEN double(IF({fraction} = 0, 'Infinity', 'NaN'))
+        WHEN 0 THEN {fraction} * pow(2, -1074) ELSE ({fraction} + {1 << 52}L) * pow(2, {exponent} - 1075) END"""
+    bits = f"CAST(conv({_reverse_bytes(f'hex(substr({data}, {at}, 8))')}, 16, -10) AS bigint)"
+    return _let("bits", bits, f"IF(bits < 0, -1D, 1D) * {magnitude}")

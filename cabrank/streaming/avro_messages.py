@@ -13,7 +13,6 @@ from cabrank.functions import avro_values
 from cabrank.operators.sizing import broadcast_if_small
 
 SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "double": "double"}
-MAX_COMPARED_SCHEMAS = 1000
 
 _TYPE = f'"({"|".join(SPARK_TYPES)})"'
 _FIELD_TYPE = rf'^(?:{"|".join(SPARK_TYPES)}|\[\s*(?:"null"\s*,\s*{_TYPE}|{_TYPE}\s*,\s*"null")\s*\])\z'
@@ -75,19 +74,14 @@ def _first_unsatisfied_sql(reader: str, writer: str) -> str:
 def compatibility(schemas: DataFrame, messages: DataFrame) -> DataFrame:
     """Whether each valid schema can read what each one writes, and how many messages that concerns.
 
-    The answer is a square of the registry, so a registry too large for that is refused. The messages only
-    contribute a count per schema id.
+    The answer is the square of the registry. The messages only contribute a count per schema id.
     """
     registry = parse_registry(schemas)
-    ids = [row.schema_id for row in registry.select("schema_id").take(MAX_COMPARED_SCHEMAS + 1)]
-    if len(ids) > MAX_COMPARED_SCHEMAS:
-        raise ValueError(f"more than {MAX_COMPARED_SCHEMAS} schemas; compare the versions of one record at a time")
     usage = messages.groupBy("schema_id").count()
     writers = registry.join(usage, "schema_id", "left").toDF("writer_id", "writer", "written")
     return (
         registry.toDF("reader_id", "reader")
-        .withColumn("writer_id", F.explode(F.lit(ids).cast("array<bigint>")))
-        .join(writers, "writer_id")
+        .crossJoin(writers)
         .withColumn("blocking_field", F.expr(_first_unsatisfied_sql("reader", "writer")))
         .selectExpr(
             "reader_id",
@@ -105,49 +99,37 @@ def encode_record_sql(record: Mapping[str, str]) -> str:
     return f"unhex(concat({', '.join(avro_values.encode_sql(name, kind) for name, kind in record.items())}))"
 
 
-def _read_next_field(rows: DataFrame, position: int) -> DataFrame:
-    """Move the writer's field at `position` from the hex digits in `_rest` to column `_value_POSITION`.
+def _field_starts_sql() -> str:
+    """SQL for the byte at which each of the writer's fields starts, and the one after the last.
 
-    `_rest` becomes null as soon as the bytes don't hold what the schema says.
+    The cursor turns null where the payload doesn't hold what the schema says.
     """
-    field = f"get(fields, {position})"
-    steps = {
-        "_kind": f"IF(startswith(_rest, {field}.null_branch), NULL, {field}.type)",
-        "_body": f"""CASE WHEN {field}.null_branch IS NULL THEN _rest
-                          WHEN left(_rest, 2) IN ('00', '02') THEN substr(_rest, 3) END""",
-        "_varint": f"IF(_kind <> 'double', {avro_values.leading_varint_sql('_body')}, '')",
-        "_bits": avro_values.varint_bits_sql("_varint"),
-        "_number": avro_values.unzigzag_sql("_bits"),
-        "_width": f"""CASE _kind
-            WHEN 'double' THEN {avro_values.DOUBLE_DIGITS}
-            WHEN 'string' THEN IF(_number >= 0 AND _number <= length(_body), length(_varint) + 2 * int(_number), NULL)
-            WHEN 'int' THEN IF(try_cast(_number AS int) IS NULL, NULL, length(_varint))
-            ELSE length(_varint) END""",
-        "_content": "IF(_width <= length(_body), substr(left(_body, _width), length(_varint) + 1), NULL)",
-        "_text": "IF(_kind = 'string', try_validate_utf8(CAST(unhex(_content) AS string)), NULL)",
-    }
-    value = f"""named_struct(
-        'string', _text,
-        'long', IF(_kind IN ('int', 'long'), _number, NULL),
-        'double', CASE WHEN _kind IN ('int', 'long') THEN CAST(_number AS double)
-                       WHEN _kind = 'double' AND _content IS NOT NULL
-                       THEN {avro_values.decode_double_sql("_content")} END)"""
-    rest = "IF(_content IS NULL OR (_kind = 'string' AND _text IS NULL), NULL, substr(_body, _width + 1))"
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items())).selectExpr(
-        f"* EXCEPT (_rest, {', '.join(steps)})", f"{value} AS _value_{position}", f"{rest} AS _rest"
-    )
+    at = "element_at(starts, -1)"
+    branch = f"hex(substr(payload, {at}, 1))"
+    end = avro_values.value_end_sql("payload", f"{at} + int(field.null_branch IS NOT NULL)", "field.type")
+    step = f"""CASE WHEN field.null_branch = {branch} THEN {at} + 1
+                    WHEN field.null_branch IS NULL OR {branch} IN ('00', '02') THEN {end} END"""
+    return f"aggregate(fields, array(1), (starts, field) -> array_append(starts, {step}))"
+
+
+def _wanted_value_sql(field: ReaderField) -> str:
+    written, start = f"get(fields, _at_{field.name})", f"get(_starts, _at_{field.name})"
+    at = f"{start} + int({written}.null_branch IS NOT NULL)"
+    value = avro_values.decode_sql("payload", at, field.type)
+    if field.type == "double":
+        value = f"IF({written}.type = 'double', {value}, {avro_values.decode_sql('payload', at, 'long')})"
+    is_null = f"{start} IS NULL OR {written}.null_branch <=> hex(substr(payload, {start}, 1))"
+    return f"IF(status <> 'ok' OR {is_null}, NULL, CAST({value} AS {SPARK_TYPES[field.type]})) AS {field.name}"
 
 
 def decode(messages: DataFrame, schemas: DataFrame, reader: Sequence[ReaderField] = SHORT_RIDE_READER) -> DataFrame:
     """Decode a batch or stream of messages, each by its own writer's schema, into the reader's fields.
 
     The payload is replaced by a `status`: 'no_payload', 'unknown_schema', 'incompatible', 'corrupt' or 'ok'.
-    The fields are null unless it is 'ok'; no message can fail the job. All writers share one plan, which
-    has a step per field position and looks up in the joined schema what to read there.
+    The fields are null unless it is 'ok'; no message can fail the job. A cursor walks the fields of the
+    message's own schema, so neither the plan nor the work depends on what else is registered.
     """
     registry = parse_registry(schemas)
-    positions = range(registry.agg(F.max(F.array_size("fields"))).first()[0] or 1)
-
     satisfied = []
     for field in reader:
         found = ", ".join(f"nullif(array_position(fields.name, '{name}'), 0)" for name in (field.name, *field.aliases))
@@ -157,17 +139,9 @@ def decode(messages: DataFrame, schemas: DataFrame, reader: Sequence[ReaderField
     writers = registry.withColumn("_compatible", F.expr(" AND ".join(satisfied)))
 
     rows = messages.join(broadcast_if_small(writers), "schema_id", "left")
-    rows = rows.withColumn("_rest", F.when(F.col("_compatible"), F.hex("payload")))
-    for position in positions:
-        rows = _read_next_field(rows, position)
-
-    def wanted(field: ReaderField) -> str:
-        member = "long" if field.type == "int" else field.type
-        choices = " ".join(f"WHEN {position} THEN _value_{position}.`{member}`" for position in positions)
-        value = f"CAST(CASE _at_{field.name} {choices} END AS {SPARK_TYPES[field.type]})"
-        return f"IF(status = 'ok', {value}, NULL) AS {field.name}"
-
+    rows = rows.withColumn("_starts", F.when(F.col("_compatible"), F.expr(_field_starts_sql())))
     status = """CASE WHEN payload IS NULL THEN 'no_payload' WHEN fields IS NULL THEN 'unknown_schema'
-                     WHEN NOT _compatible THEN 'incompatible' WHEN _rest = '' THEN 'ok' ELSE 'corrupt' END"""
+                     WHEN NOT _compatible THEN 'incompatible'
+                     WHEN element_at(_starts, -1) = length(payload) + 1 THEN 'ok' ELSE 'corrupt' END"""
     envelope = [name for name in messages.columns if name != "payload"]
-    return rows.withColumn("status", F.expr(status)).selectExpr(*envelope, "status", *map(wanted, reader))
+    return rows.withColumn("status", F.expr(status)).selectExpr(*envelope, "status", *map(_wanted_value_sql, reader))

@@ -1,32 +1,38 @@
 """Continuous ride counts per message key, and totals per vendor."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.operators.caching import cached
 from cabrank.operators.running import with_even_blocks, with_running
+from cabrank.schemas import AVRO_MESSAGE, Columns, ddl
 from cabrank.streaming import avro_messages
-from cabrank.streaming.json_messages import decode
-from cabrank.streaming.outputs import ChangeTable, Sink
+from cabrank.streaming.json_messages import decode, readable
+from cabrank.streaming.outputs import BatchLog, ChangeTable, Sink
 from cabrank.streaming.runner import StreamRun
 
-COUNT_UPDATE_SCHEMA = "log_offset bigint, msg_key string, ride_count bigint"
+log = logging.getLogger(__name__)
 
-_SKIPPED = "skipped"
+COUNT_PAYLOAD: Columns = {"ride_count": "bigint"}
+COUNT_UPDATE_SCHEMA = "log_offset bigint, msg_key string, ride_count bigint"
 
 
 def counted_rides(messages: DataFrame) -> DataFrame:
     """The envelopes of the messages that count as rides: those with a key and one JSON object."""
-    counts = F.col("readable") & F.col("msg_key").isNotNull()
-    observed = decode(messages, {}).drop("payload").observe(_SKIPPED, F.count_if(~counts).alias("messages"))
-    return observed.where(counts).drop("readable")
+    return readable(messages.where("msg_key IS NOT NULL"), {})
+
 
+def skipped_messages(spark: SparkSession, run: StreamRun) -> int:
+    """How many messages a key count has passed over since its first start."""
+    return _skipped_totals(spark, run).read().agg(F.max("messages")).first()[0] or 0
 
-def skipped_messages(query: StreamingQuery) -> int:
-    """How many messages didn't count, in the recent batches for which Spark keeps progress reports."""
-    reports = (progress.observedMetrics.get(_SKIPPED) for progress in query.recentProgress)
-    return sum(report["messages"] for report in reports if report)
+
+def _skipped_totals(spark: SparkSession, run: StreamRun) -> BatchLog:
+    return BatchLog(spark, run.path("skipped"), "messages bigint")
 
 
 def key_count_table(spark: SparkSession, folder: str) -> ChangeTable:
@@ -34,9 +40,22 @@ def key_count_table(spark: SparkSession, folder: str) -> ChangeTable:
 
 
 def start_key_counts(messages: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
-    """After every batch, publish the new count of each key that had rides in it."""
-    counts = counted_rides(messages).groupBy("msg_key").agg(F.count("*").alias("ride_count"))
-    return run.for_each_batch(counts, sink.write, "update")
+    """After every batch, publish the new count of each key that had rides in it.
+
+    Messages that aren't rides are counted under the null key, so their total is as exact as the others. It is
+    logged and stored with the job's state whenever it has grown.
+    """
+    keyed = decode(messages, {}).select(F.when(F.col("readable"), F.col("msg_key")).alias("msg_key"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            sink.write(batch.where("msg_key IS NOT NULL"), batch_id)
+            skipped = batch.where("msg_key IS NULL").selectExpr("ride_count AS messages")
+            for (total,) in skipped.collect():
+                _skipped_totals(batch.sparkSession, run).write(skipped, batch_id)
+                log.info("skipped %d messages so far, for want of a key or a readable payload", total)
+
+    return run.for_each_batch(keyed.groupBy("msg_key").agg(F.count("*").alias("ride_count")), publish, "update")
 
 
 def start_count_changelog(messages: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
@@ -72,12 +91,32 @@ def vendor_total_table(spark: SparkSession, folder: str) -> ChangeTable:
     return ChangeTable(spark, folder, schema, ["vendor_id"])
 
 
-def start_vendor_totals(messages: DataFrame, schemas: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
-    """Publish the changed totals of the Avro rides that decode. A negative passenger count means unknown."""
-    rides = avro_messages.decode(messages, schemas).where("status = 'ok'")
-    totals = rides.groupBy("vendor_id").agg(
-        F.count("*").alias("ride_count"),
-        F.sum(F.greatest("passenger_count", F.lit(0))).alias("passengers"),
-        F.sum("trip_distance").alias("miles"),
-    )
-    return run.for_each_batch(totals, sink.write, "update")
+def undecoded_messages(spark: SparkSession, folder: str) -> BatchLog:
+    """The Avro messages that the vendor totals in `folder` couldn't count, as they came and with their `status`."""
+    return BatchLog(spark, f"{folder}/undecoded", f"{ddl(AVRO_MESSAGE)}, status string")
+
+
+def start_vendor_totals(
+    messages: DataFrame, read_schemas: Callable[[], DataFrame], folder: str, run: StreamRun
+) -> StreamingQuery:
+    """Keep the totals of the Avro rides in `folder`. A negative passenger count means unknown.
+
+    Every batch reads the registry anew and keeps a copy, so that a repeat of the batch decodes the same rides.
+    """
+    spark = messages.sparkSession
+    totals, undecoded = vendor_total_table(spark, folder), undecoded_messages(spark, folder)
+    registries = BatchLog(spark, run.path("schemas"), "schema_id bigint, schema_text string")
+    measures = {"ride_count": "1L", "passengers": "bigint(greatest(passenger_count, 0))", "miles": "trip_distance"}
+
+    def add_rides(batch: DataFrame, batch_id: int) -> None:
+        registries.write(read_schemas(), batch_id)
+        registry = registries.read_last()
+        with cached(avro_messages.decode(batch.withColumn("original", F.col("payload")), registry)) as decoded:
+            failed = decoded.where("status <> 'ok'").withColumnRenamed("original", "payload")
+            undecoded.write(failed.select(*AVRO_MESSAGE, "status"), batch_id)
+            rides = decoded.where("status = 'ok'").selectExpr("vendor_id", *measures.values())
+            carried = totals.read(before=batch_id).join(rides.select("vendor_id").distinct(), "vendor_id", "left_semi")
+            sums = (F.sum(name).alias(name) for name in measures)
+            totals.write(carried.union(rides).groupBy("vendor_id").agg(*sums), batch_id)
+
+    return run.for_each_batch(messages, add_rides)

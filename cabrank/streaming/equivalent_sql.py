@@ -26,6 +26,7 @@ def _readable(table: str, fields: Columns) -> str:
 
 
 _RIDES = _readable("ride_messages", RIDE_PAYLOAD)
+_PICKUPS = _readable("pickup_messages", PICKUP_PAYLOAD)
 _KEYED_RIDES = f"(SELECT * FROM {_RIDES} WHERE msg_key IS NOT NULL)"
 
 PUBLISHED_RIDES = f"""
@@ -130,7 +131,7 @@ def _pairs(how: str) -> str:
     return f"""
         SELECT ride.log_offset AS ride_offset, pickup.log_offset AS pickup_offset, vendorid, pickup.pulocationid,
                pickup.tpep_pickup_datetime AS pickup_time, tpep_dropoff_datetime AS last_dropoff_time
-        FROM {_RIDES} ride {how} JOIN {_readable("pickup_messages", PICKUP_PAYLOAD)} pickup
+        FROM {_RIDES} ride {how} JOIN {_PICKUPS} pickup
           ON ride.msg_key = CAST(pickup.pulocationid AS VARCHAR)
          AND abs(epoch_us(ride.msg_time) - epoch_us(pickup.msg_time)) <= 1200000000
          AND abs(epoch(tpep_dropoff_datetime) - epoch(pickup.tpep_pickup_datetime)) < 660"""
@@ -141,3 +142,43 @@ MATCHED_PAIRS = _pairs("INNER")
 PAIRS_AND_LONE_RIDES = _pairs("LEFT")
 
 PAIRS_AND_ALL_LONE_MESSAGES = _pairs("FULL")
+
+ZONE_PEAKS = f"""
+SELECT msg_key, sum(rides)::BIGINT AS ride_count, count(*) AS active_windows, sum(rides)::BIGINT AS windowed_rides,
+       max(rides) AS peak_rides, first(window_start ORDER BY rides DESC, window_start) AS peak_window_start
+FROM (SELECT msg_key, window_start, ride_count AS rides FROM ({TUMBLING_COUNTS})) GROUP BY msg_key"""
+
+PICKUPS_WITH_LAST_RIDE = f"""
+WITH changes AS (
+    SELECT msg_key, log_offset, log_offset AS ride_offset, vendorid, tpep_dropoff_datetime FROM {_KEYED_RIDES}
+    UNION ALL SELECT msg_key, log_offset, NULL, NULL, NULL FROM ride_messages WHERE payload IS NULL
+)
+SELECT pickup.log_offset AS pickup_offset, pulocationid, tpep_pickup_datetime AS pickup_time,
+       ride_offset, vendorid, tpep_dropoff_datetime AS last_dropoff_time
+FROM {_PICKUPS} pickup
+ASOF LEFT JOIN changes ON changes.msg_key = CAST(pulocationid AS VARCHAR) AND pickup.log_offset >= changes.log_offset"""
+
+RIDES_WITH_EDITED_ZONES = f"""
+WITH versions AS (
+    SELECT log_offset, least(greatest(year(max(msg_time) OVER (ORDER BY log_offset)) - 2018, 1), 3)::INT AS zone_version
+    FROM ride_messages
+)
+SELECT log_offset, msg_time, zone_version, locationid, borough, zone_name,
+       IF(zone_version = 1 OR locationid = 142, service_zone, replace(service_zone, 'Boro', 'Green')) AS service_zone
+FROM {_RIDES} JOIN versions USING (log_offset) JOIN taxi_zones ON msg_key = CAST(locationid AS VARCHAR)
+WHERE zone_version <> 2 OR locationid <> 142"""
+
+PAIRS_KEPT_AND_LOST = f"""
+WITH clocked AS (
+    SELECT *, max(msg_time) OVER (ORDER BY log_offset, is_pickup) AS clock
+    FROM (SELECT log_offset, false AS is_pickup, msg_time FROM {_RIDES}
+          UNION ALL SELECT log_offset, true, msg_time FROM {_PICKUPS})
+), judged AS (
+    SELECT pulocationid, greatest(ride.clock, pickup.clock) - INTERVAL 25 MINUTE
+                         > IF(ride_offset <= pickup_offset, ride.msg_time, pickup.msg_time) AS is_lost
+    FROM ({MATCHED_PAIRS})
+    JOIN clocked ride ON ride.log_offset = ride_offset AND NOT ride.is_pickup
+    JOIN clocked pickup ON pickup.log_offset = pickup_offset AND pickup.is_pickup
+)
+SELECT pulocationid, count(*) FILTER (NOT is_lost) AS kept_pairs, count(*) FILTER (is_lost) AS lost_pairs
+FROM judged GROUP BY ALL"""

@@ -3,33 +3,36 @@
 Joining on the zone alone would compare every ride with every buffered pickup of its zone, in one task. The
 join key is therefore a cell and a lane in it:
 
-- A cell is a zone, a slot of payload time twice as long as the longest wait, and a period of sending time.
+- A cell is a zone, a slot of payload time as long as the longest wait, and a period of sending time.
   A ride is in one cell. A pickup is copied to those within its reach, so a pair meets exactly once. Both
   times take part because a sender's stuck clock can make either the same in any number of messages.
-- Most cells have one lane. A cell that holds a large share of a topic's backlog is a grid of them: a message
-  takes one row or column by its offset and is copied along it, so again a pair meets exactly once.
+- Every cell is a grid of lanes, so a burst is shared by several tasks whenever it comes. A message takes one
+  row or column by its offset and is copied along it, so again a pair meets exactly once. A cell that holds a
+  large share of the first backlog gets a larger grid.
 """
 
 import datetime as dt
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.json_values import to_payload
 from cabrank.functions.times import epoch_micros, epoch_seconds, floor_to, interval, micros
 from cabrank.operators.caching import cached
+from cabrank.operators.conform import stack
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.operators.skew import hot_groups
 from cabrank.schemas import JSON_MESSAGE, PICKUP_PAYLOAD, Columns, ddl
 from cabrank.sources.datasets import small_table
+from cabrank.sources.storage import Storage
 from cabrank.streaming.event_time import from_event_time, to_event_time
 from cabrank.streaming.json_messages import readable, ride_fields, zone_of_key
 from cabrank.streaming.outputs import BatchLog
 from cabrank.streaming.runner import StreamRun
-from cabrank.streaming.topics import FolderTopic, Topic
+from cabrank.streaming.topics import FolderTopic, Topic, last_offsets
 
 JoinType = Literal["inner", "left", "full"]
 
@@ -44,7 +47,11 @@ PAIR_PAYLOAD: Columns = {
 
 # A period is this many times the sending window, so that few pickups lie near enough to its end to be copied.
 WINDOWS_PER_PERIOD = 12
+# The side of a cell's grid. Twice as many spread a burst over four times the tasks, and double the state.
+LANES = 2
 
+# On Kafka an offset names a message only together with its partition.
+_PARTITIONS: Columns = {"ride_partition": "int", "pickup_partition": "int"}
 _CELL = ["zone", "slot", "period"]
 _CROWDED_CELL_SCHEMA = "zone bigint, slot bigint, period bigint, ride_lanes int, pickup_lanes int"
 _END_OF_TIME = dt.datetime(9999, 12, 31)
@@ -72,6 +79,20 @@ class MatchRule:
     def period_micros(self) -> int:
         return max(WINDOWS_PER_PERIOD * micros(self.sent_within), 1)
 
+    def slot_of(self, second: Column) -> Column:
+        return floor_to(second, self.reach_seconds)
+
+    def period_of(self, sent_micros: Column) -> Column:
+        return floor_to(sent_micros, self.period_micros)
+
+    def slots_near(self, second: Column) -> Column:
+        """The slots that can hold a partner of a message with this payload time."""
+        return F.array(*(self.slot_of(second) + shift * self.reach_seconds for shift in (-1, 0, 1)))
+
+    def periods_near(self, sent_micros: Column) -> Column:
+        first, last = (self.period_of(sent_micros + shift * micros(self.sent_within)) for shift in (-1, 1))
+        return F.sequence(first, last, F.lit(self.period_micros).cast("bigint"))
+
 
 DEFAULT_RULE = MatchRule()
 
@@ -84,20 +105,24 @@ def start_ride_pickup_join(
     how: JoinType = "inner",
     rule: MatchRule = DEFAULT_RULE,
     topics_ended: bool = False,
+    lanes: int = LANES,
 ) -> StreamingQuery:
     """Publish each matching pair as JSON, keyed by zone.
 
     A 'left' join also publishes rides without a partner, and a 'full' join pickups too, as soon as both
     streams have moved so far that none can come. `topics_ended` declares that no more messages will be
-    sent, which releases the ones still waiting.
+    sent, which releases the ones still waiting; such a job refuses to start again on more. `lanes` is the
+    side of every cell's grid, and stays as it was at the first start.
     """
     ride_stream, pickup_stream = rides.stream(), pickups.stream()
+    _settle_lanes(Storage(ride_stream.sparkSession), run, lanes)
     if how != "inner":
+        _refuse_messages_after_the_end(rides, pickups, run, topics_ended)
         ride_stream = _with_end_mark(ride_stream, run.path("end_of_rides"), topics_ended)
         pickup_stream = _with_end_mark(pickup_stream, run.path("end_of_pickups"), topics_ended)
     crowded = _crowded_cells(rides.read(), pickups.read(), rule, run)
-    left = _join_side("ride", _ride_cells(ride_stream, rule), crowded, rule)
-    right = _join_side("pickup", _pickup_cells(pickup_stream, rule), crowded, rule)
+    left = _join_side("ride", _ride_cells(ride_stream, rule), crowded, rule, lanes)
+    right = _join_side("pickup", _pickup_cells(pickup_stream, rule), crowded, rule, lanes)
 
     sent_within = F.expr(f"INTERVAL {interval(rule.sent_within)}")
     matches = [
@@ -107,6 +132,7 @@ def start_ride_pickup_join(
     ]
     joined = left.join(right, matches, how).select(
         *PAIR_PAYLOAD,
+        *_PARTITIONS,
         F.coalesce("pulocationid", "dolocationid").cast("string").alias("msg_key"),
         from_event_time(F.greatest("ride_sent", "pickup_sent")).alias("msg_time"),
         F.when(F.isnull("pickup_offset"), F.col("ride_share"))
@@ -130,6 +156,26 @@ def read_pairs(output: Topic) -> DataFrame:
     return readable(output.read(), PAIR_PAYLOAD).select(*PAIR_PAYLOAD)
 
 
+def _settle_lanes(storage: Storage, run: StreamRun, lanes: int) -> None:
+    """Messages in the state would never meet partners that were dealt into other lanes."""
+    if storage.names(run.path("lanes-*")) not in ([], [f"lanes-{lanes}"]) or lanes < 1:
+        raise ValueError(f"lanes must be positive and stay as at the first start of {run.folder}")
+    storage.touch(run.path(f"lanes-{lanes}"))
+
+
+def _refuse_messages_after_the_end(rides: Topic, pickups: Topic, run: StreamRun, ending: bool) -> None:
+    """An ended job's watermark lies beyond all times, so it would drop every further message as late."""
+    if ending and run.every:
+        raise ValueError("a job whose topics have ended can't keep running")
+    offsets = stack({"rides": last_offsets(rides), "pickups": last_offsets(pickups)}, "topic")
+    final = BatchLog(offsets.sparkSession, run.path("final_offsets"), offsets.schema.toDDL())
+    if final.batches():
+        if not offsets.subtract(final.read()).isEmpty():
+            raise RuntimeError(f"the job in {run.folder} was ended, but its topics have new messages")
+    elif ending:
+        final.write(offsets, 0)
+
+
 def _with_end_mark(messages: DataFrame, folder: str, ended: bool) -> DataFrame:
     """Add a control topic whose only message moves the watermark past all others."""
     control = FolderTopic.create(messages.sparkSession, folder)
@@ -143,25 +189,25 @@ def _ride_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
     second = epoch_seconds(F.col("tpep_dropoff_datetime"))
     return readable(messages, ride_fields("VendorID", "tpep_dropoff_datetime")).select(
         F.col("log_offset").alias("ride_offset"),
+        F.col("topic_partition").alias("ride_partition"),
         "msg_time",
         "vendorid",
         zone_of_key(F.col("msg_key")).alias("dolocationid"),
         F.col("tpep_dropoff_datetime").alias("last_dropoff_time"),
         second.alias("ride_second"),
         zone_of_key(F.col("msg_key")).alias("zone"),
-        floor_to(second, 2 * rule.reach_seconds).alias("slot"),
-        floor_to(epoch_micros(F.col("msg_time")), rule.period_micros).alias("period"),
+        rule.slot_of(second).alias("slot"),
+        rule.period_of(epoch_micros(F.col("msg_time"))).alias("period"),
         F.lit(1.0).alias("share"),
     )
 
 
 def _pickup_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
-    second, reach = epoch_seconds(F.col("tpep_pickup_datetime")), rule.reach_seconds
-    slots = F.array(floor_to(second - reach, 2 * reach), floor_to(second + reach, 2 * reach))
-    sent, window, period = epoch_micros(F.col("msg_time")), micros(rule.sent_within), rule.period_micros
-    periods = F.sequence(floor_to(sent - window, period), floor_to(sent + window, period), F.lit(period).cast("bigint"))
+    second = epoch_seconds(F.col("tpep_pickup_datetime"))
+    slots, periods = rule.slots_near(second), rule.periods_near(epoch_micros(F.col("msg_time")))
     return readable(messages, PICKUP_PAYLOAD).select(
         F.col("log_offset").alias("pickup_offset"),
+        F.col("topic_partition").alias("pickup_partition"),
         "msg_time",
         "pulocationid",
         F.col("tpep_pickup_datetime").alias("pickup_time"),
@@ -169,7 +215,7 @@ def _pickup_cells(messages: DataFrame, rule: MatchRule) -> DataFrame:
         F.col("pulocationid").alias("zone"),
         F.explode(slots).alias("slot"),
         F.explode(periods).alias("period"),
-        (0.5 / F.array_size(periods)).alias("share"),
+        (1 / F.array_size(slots) / F.array_size(periods)).alias("share"),
     )
 
 
@@ -186,7 +232,9 @@ def _crowded_cells(rides: DataFrame, pickups: DataFrame, rule: MatchRule, run: S
     return settled.read()
 
 
-def _join_side(side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataFrame, rule: MatchRule) -> DataFrame:
+def _join_side(
+    side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataFrame, rule: MatchRule, lanes: int
+) -> DataFrame:
     """One copy of each message per lane that it must be in, and the `share` of the message that it is.
 
     A message without a zone or time can't match. It gets a key of its own, so nulls don't gather in a task.
@@ -194,7 +242,7 @@ def _join_side(side: Literal["ride", "pickup"], cells: DataFrame, crowded: DataF
     other, lone_lane = ("pickup", -1) if side == "ride" else ("ride", -2)
     copies = (
         cells.join(broadcast_if_small(crowded), _CELL, "left")
-        .fillna(1, ["ride_lanes", "pickup_lanes"])
+        .withColumns({name: F.greatest(name, F.lit(lanes)) for name in ("ride_lanes", "pickup_lanes")})
         .withColumn(f"{side}_choice", F.pmod(F.hash(f"{side}_offset"), F.col(f"{side}_lanes")))
         .withColumn(f"{other}_choice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)))
     )
@@ -219,4 +267,4 @@ def _merge_copies(joined: DataFrame) -> DataFrame:
 
 
 def _as_messages(pairs: DataFrame) -> DataFrame:
-    return pairs.select("msg_key", "msg_time", to_payload(PAIR_PAYLOAD).alias("payload"))
+    return pairs.select("msg_key", "msg_time", to_payload({**PAIR_PAYLOAD, **_PARTITIONS}).alias("payload"))

@@ -2,16 +2,20 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabrank.functions.json_values import to_payload
 from cabrank.operators.dedup import latest_per_key, without_keys
 from cabrank.operators.sizing import broadcast_if_small
+from cabrank.schemas import Columns
 from cabrank.sources.datasets import small_table
 from cabrank.sources.storage import Storage
-from cabrank.streaming.topics import discard
+from cabrank.streaming.runner import StreamRun
+from cabrank.streaming.topics import Topic, discard
 
 DELETED = "_deleted"
 SNAPSHOT_EVERY_BATCHES = 20
@@ -21,6 +25,19 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, batch_id: int) -> None: ...
 
 
+@dataclass(frozen=True)
+class TopicSink:
+    """Publishes each row under its `msg_key`, as a JSON object of `fields` that is stamped with the time of sending."""
+
+    topic: Topic
+    fields: Columns
+    run: StreamRun
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        messages = rows.select("msg_key", F.localtimestamp(), to_payload(self.fields))
+        self.topic.publish(messages.toDF("msg_key", "msg_time", "payload"), self.run.delivery(batch_id))
+
+
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
@@ -53,6 +70,10 @@ class BatchLog:
     def read(self) -> DataFrame:
         return _read_folders(self.spark, [self.batch_folder(batch) for batch in self.batches()], self.schema)
 
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the latest batch, or of the latest `before` another."""
+        return _read_folders(self.spark, [self.batch_folder(batch) for batch in self.batches(before)[-1:]], self.schema)
+
 
 class ChangeTable:
     """A keyed table kept as a log of changed rows, so that a batch costs only as much as it changes.

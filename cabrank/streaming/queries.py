@@ -1,29 +1,30 @@
 """The producers and streaming jobs, run on a folder of source tables until they have caught up."""
 
 import datetime as dt
-import logging
 from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.functions.times import wall_clock
 from cabrank.operators.conform import stack
 from cabrank.operators.sizing import task_count
+from cabrank.plans.models.core import zone_dimension
 from cabrank.schemas import AVRO_MESSAGE, PICKUP_PAYLOAD, RIDE_PAYLOAD, SOURCE_TABLES
 from cabrank.sources.datasets import read_source, source_path
 from cabrank.sources.line_archive import unpack_landing
-from cabrank.streaming import avro_messages, consumers, continuous_sql, counts, joins, producers, windows
+from cabrank.streaming import arrivals, avro_messages, consumers, continuous_sql, counts, joins, producers, windows
 from cabrank.streaming.json_messages import readable
 from cabrank.streaming.lateness import lateness_profile
-from cabrank.streaming.outputs import BatchLog, ChangeTable
+from cabrank.streaming.outputs import BatchLog, ChangeTable, TopicSink
+from cabrank.streaming.peaks import ZonePeaks
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.sessions import PaymentSessions
 from cabrank.streaming.topics import FolderTopic, compact
+from cabrank.streaming.zone_history import VERSIONED_RIDE_SCHEMA, ZoneHistory
 from cabrank.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 PUBLISHED_AT = dt.datetime(2021, 8, 1, 12)
 FIRST_RIDE_SCHEMA_ID = 101
 
@@ -43,6 +44,12 @@ def _new_job(spark: SparkSession, data_dir: str, name: str = "ride_messages") ->
     return topic.stream(), workspace.path("output"), _new_run(workspace, topic)
 
 
+def _arrived_since(recorded: DataFrame, day: dt.date) -> Column:
+    """Whether a message is the first that is stamped on or after `day`, or came later than that one."""
+    first = recorded.where(F.col("msg_time") >= wall_clock(day)).agg(F.min("log_offset")).first()[0]
+    return F.lit(False) if first is None else F.col("log_offset") >= first
+
+
 def publish_rides_json(spark: SparkSession, data_dir: str, now: dt.datetime = PUBLISHED_AT) -> DataFrame:
     """Publish the yellow CSV files as rides that have just ended, and decode the topic again."""
     workspace = Workspace(spark)
@@ -82,9 +89,9 @@ def avro_schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_avro_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, passengers and miles per vendor, kept current from the Avro topic across its schema versions."""
     messages, output, run = _new_job(spark, data_dir, "ride_avro_messages")
-    table = counts.vendor_total_table(spark, output)
-    counts.start_vendor_totals(messages, read_source(spark, data_dir, "ride_schemas"), table, run).awaitTermination()
-    return table.read()
+    read_schemas = partial(read_source, spark, data_dir, "ride_schemas")
+    counts.start_vendor_totals(messages, read_schemas, output, run).awaitTermination()
+    return counts.vendor_total_table(spark, output).read()
 
 
 def compact_ride_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +123,7 @@ def stream_archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ride_subscription(spark: SparkSession, data_dir: str, joining: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
     """What an 'earliest' and a 'latest' subscriber get if both join just before 2020's first message."""
     workspace, recorded = Workspace(spark), read_source(spark, data_dir, "ride_messages")
-    first_new = recorded.where(F.col("msg_time") >= wall_clock(joining)).agg(F.min("log_offset")).first()[0]
-    is_new = F.lit(False) if first_new is None else F.col("log_offset") >= first_new
+    is_new = _arrived_since(recorded, joining)
     topic = FolderTopic.create(spark, workspace.path("rides"))
     topic.replay(recorded.where(~is_new))
 
@@ -161,13 +167,37 @@ def stream_zone_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(consumers.ZONED_RIDE_SCHEMA).parquet(output)
 
 
+def stream_zone_updates_join(spark: SparkSession, data_dir: str, closed_zone: int = 142) -> DataFrame:
+    """The streamed rides with their zone as it was listed when they arrived, while the list is edited twice.
+
+    With 2020's first message one zone is closed and the outer service zones are renamed. With 2021's it reopens.
+    """
+    workspace = Workspace(spark)
+    recorded, zones = read_source(spark, data_dir, "ride_messages"), read_source(spark, data_dir, "taxi_zones")
+    since_2020, since_2021 = (_arrived_since(recorded, dt.date(year, 1, 1)) for year in (2020, 2021))
+    is_closed = F.col("locationid") == closed_zone
+    topic = FolderTopic.create(spark, workspace.path("rides"))
+    history = ZoneHistory(spark, workspace.path("zones"), topic)
+    enriched = BatchLog(spark, workspace.path("output"), VERSIONED_RIDE_SCHEMA)
+
+    history.edit(lambda _: zones)
+    with ExitStack() as running:
+        job = history.start_join(enriched, StreamRun(workspace.path("job"), every="0 seconds"))
+        running.callback(job.stop)
+        topic.replay(recorded.where(~since_2020))
+        history.edit(lambda listed: zone_dimension(listed.where(~is_closed)))
+        topic.replay(recorded.where(since_2020 & ~since_2021))
+        history.edit(lambda listed: listed.unionByName(zones.where(is_closed)))
+        topic.replay(recorded.where(since_2021))
+        job.processAllAvailable()
+    return enriched.read()
+
+
 def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published ride count of each message key, which is the drop-off zone."""
     messages, output, run = _new_job(spark, data_dir)
     table = counts.key_count_table(spark, output)
-    query = counts.start_key_counts(messages, table, run)
-    query.awaitTermination()
-    log.info("skipped %d messages without a key or a readable payload", counts.skipped_messages(query))
+    counts.start_key_counts(messages, table, run).awaitTermination()
     return table.read()
 
 
@@ -214,6 +244,23 @@ def stream_hopping_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _window_counts(spark, data_dir, step=dt.timedelta(seconds=5))
 
 
+def stream_counts_to_zone_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's total and busiest window, kept by a job that reads only the topics of two counting jobs."""
+    workspace, rides = Workspace(spark), _topic(spark, data_dir, "ride_messages")
+    producers_by_topic = {
+        "key_counts": (counts.start_key_counts, counts.COUNT_PAYLOAD),
+        "window_counts": (windows.start_window_counts, windows.WINDOW_COUNT_PAYLOAD),
+    }
+    topics = []
+    for name, (start, payload) in producers_by_topic.items():
+        topics.append(FolderTopic.create(spark, workspace.path(name)))
+        run = StreamRun(workspace.path(f"{name}_job"), partitions=task_count(rides.read()))
+        start(rides.stream(), TopicSink(topics[-1], payload, run), run).awaitTermination()
+    peaks = ZonePeaks(spark, workspace.path("peaks"))
+    peaks.start(*(topic.stream() for topic in topics), _new_run(workspace, *topics)).awaitTermination()
+    return peaks.read()
+
+
 def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every ride's own time, the rides with the same key in the ten seconds up to it."""
     messages, output, run = _new_job(spark, data_dir)
@@ -265,3 +312,22 @@ def stream_rides_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rides_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching rides and pickups, and the rides and pickups that found no partner."""
     return _ride_pickup_pairs(spark, data_dir, "full")
+
+
+def stream_pickup_last_ride_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup with the ride that had last ended in its zone when the pickup arrived."""
+    workspace = Workspace(spark)
+    rides, pickups = (_topic(spark, data_dir, name) for name in ("ride_messages", "pickup_messages"))
+    joined, run = FolderTopic.create(spark, workspace.path("joined")), _new_run(workspace, rides, pickups)
+    sink = TopicSink(joined, arrivals.LAST_RIDE_PAYLOAD, run)
+    arrivals.start_last_ride_join(rides.stream(), pickups.stream(), sink, run).awaitTermination()
+    return readable(joined.read(), sink.fields).select(*sink.fields)
+
+
+def stream_join_grace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, how many pairs of ride and pickup five minutes of grace keep and how many they lose."""
+    workspace = Workspace(spark)
+    rides, pickups = (_topic(spark, data_dir, name) for name in ("ride_messages", "pickup_messages"))
+    audit = arrivals.JoinGraceAudit(spark, workspace.path("audit"))
+    audit.start(rides.stream(), pickups.stream(), _new_run(workspace, rides, pickups)).awaitTermination()
+    return audit.read()

@@ -15,7 +15,6 @@ from cabrank.sources.parquet_files import read_parquet, stream_parquet
 from cabrank.sources.storage import Storage
 
 FOLDER_TOPIC_PARTITIONS = 12
-MAX_KAFKA_PARTITIONS = 4096
 _LOWEST_OFFSET = -(2**63)
 # On Kafka an Avro record follows a zero byte and its schema id in four bytes, most significant first.
 _FRAME_MARK = b"\0"
@@ -96,6 +95,11 @@ def _next_offset(messages: DataFrame, if_empty: int) -> int:
     return if_empty if last is None else last + 1
 
 
+def last_offsets(topic: Topic) -> DataFrame:
+    """The `last_offset` that each `topic_partition` has now."""
+    return topic.read().groupBy("topic_partition").agg(F.max("log_offset").alias("last_offset"))
+
+
 def compact(messages: DataFrame) -> DataFrame:
     """The last message of each key, unless it is a deletion marker. Messages without a key are dropped."""
     last = latest_per_key(messages.where("msg_key IS NOT NULL"), ["msg_key"], "log_offset")
@@ -147,7 +151,7 @@ def open_topic(spark: SparkSession, address: str, avro: bool = False) -> Topic:
 
 
 def from_kafka(records: DataFrame, avro: bool = False) -> DataFrame:
-    """Kafka records as messages. Kafka counts offsets per partition, so the partition is folded in.
+    """Kafka records as messages. Kafka counts offsets per partition, so it takes both to name a message.
 
     An `avro` value without a frame is kept whole, with a null schema id.
     """
@@ -159,7 +163,7 @@ def from_kafka(records: DataFrame, avro: bool = False) -> DataFrame:
         payload = F.when(framed, F.substr(value, F.lit(_FRAME_BYTES + 1))).otherwise(value)
         content = [F.when(framed, schema_id).alias("schema_id"), payload.alias("payload")]
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("log_offset"),
+        F.col("offset").alias("log_offset"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         from_instant(F.col("timestamp")).alias("msg_time"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.times import epoch_micros, floor_to, from_epoch_micros, interval, micros
 from cabrank.operators.caching import cached
-from cabrank.schemas import ENVELOPE, ddl
+from cabrank.schemas import ENVELOPE, Columns, ddl
 from cabrank.streaming.counts import counted_rides
 from cabrank.streaming.event_time import event_window, from_event_time, to_event_time
 from cabrank.streaming.lateness import with_partition_clock
@@ -19,6 +19,9 @@ from cabrank.streaming.runner import StreamRun
 WINDOW_SIZE = dt.timedelta(seconds=10)
 WINDOW_GRACE = dt.timedelta(seconds=5)
 
+# On a topic the bounds are written to the second.
+WINDOW_COUNT_PAYLOAD: Columns = {"window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "ride_count": "bigint"}
+
 
 def window_count_table(spark: SparkSession, folder: str) -> ChangeTable:
     schema = "msg_key string, window_start timestamp_ntz, window_end timestamp_ntz, ride_count bigint"

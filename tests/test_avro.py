@@ -2,15 +2,13 @@
 
 import json
 
-import pytest
-
 from cabrank.schemas import AVRO_MESSAGE
 from cabrank.sources.datasets import read_source, small_table
-from cabrank.streaming import avro_messages, producers, queries
+from cabrank.streaming import avro_messages, counts, producers, queries
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.topics import FolderTopic
 from tests.support import avro
-from tests.support.builders import NOON, source_rows
+from tests.support.builders import NOON, physical_plan, source_rows
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
 INVALID_SCHEMAS = set(avro.SCHEMAS.values()) - set(avro.VALID_SCHEMAS.values())
@@ -86,10 +84,53 @@ def test_every_pair_of_valid_schemas_gets_a_verdict(spark, any_data_dir):
     assert_same_rows(queries.avro_schema_compatibility(spark, any_data_dir), expected)
 
 
-def test_an_oversized_registry_is_not_squared(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(avro_messages, "MAX_COMPARED_SCHEMAS", 3)
-    with pytest.raises(ValueError, match="more than 3 schemas"):
-        queries.avro_schema_compatibility(spark, data_dir)
+def record_schema(*fields):
+    return json.dumps({"type": "record", "name": "Ride", "fields": fields})
+
+
+def registered(spark, *texts):
+    return small_table(spark, enumerate(texts, start=1), "schema_id bigint, schema_text string")
+
+
+def test_a_registry_of_any_size_gives_all_pairs(spark):
+    schemas = registered(spark, *[record_schema(READER[0])] * 1001)
+    verdicts = avro_messages.compatibility(schemas, source_rows(spark, "ride_avro_messages"))
+    assert verdicts.where("can_read").count() == 1001**2
+
+
+def test_a_wide_schema_is_decoded_by_the_same_plan_as_a_narrow_one(spark):
+    padding = [{"name": f"extra_{number}", "type": "long"} for number in range(37)]
+    distances = [-0.0, 5e-324, 1.7976931348623157e308, -1.1, float("inf")]
+    rides = [b"".join(map(avro.encode, ("2", 1, miles), ("string", "int", "double"))) for miles in distances]
+    sent = [{"schema_id": 2, "payload": avro.encode(300, "long") * 37 + ride} for ride in rides]
+    messages, narrow = source_rows(spark, "ride_avro_messages", *sent).repartition(1), record_schema(*READER[:3])
+    with_wide = avro_messages.decode(messages, registered(spark, narrow, record_schema(*padding, *READER[:3])))
+    without = avro_messages.decode(messages, registered(spark, narrow))
+    assert physical_plan(with_wide).count("\n") == physical_plan(without).count("\n")
+    assert {repr(miles) for (miles,) in tuples(with_wide.select("trip_distance"))} == set(map(repr, distances))
+
+
+def test_a_schema_registered_while_the_totals_run_is_used_and_other_messages_are_set_aside(spark, tmp_path):
+    def send(schema_id, *values):
+        kinds = {str: "string", int: "int", float: "double"}
+        payload = b"".join(avro.encode(value, kinds[type(value)]) for value in values)
+        topic.publish(source_rows(spark, "ride_avro_messages", {"schema_id": schema_id, "payload": payload}))
+        job.processAllAvailable()
+
+    texts, folder = [record_schema(*READER[:3])], str(tmp_path / "totals")
+    topic = FolderTopic.create(spark, str(tmp_path / "topic"), AVRO_MESSAGE)
+    run = StreamRun(str(tmp_path / "job"), every="0 seconds")
+    job = counts.start_vendor_totals(topic.stream(), lambda: registered(spark, *texts), folder, run)
+    try:
+        send(1, "2", 1, 1.5)
+        texts.append(record_schema(*READER[2::-1]))
+        send(2, 2.5, 3, "2")
+        send(3, "x")
+    finally:
+        job.stop()
+    assert tuples(counts.vendor_total_table(spark, folder).read()) == [("2", 2, 4, 4.0)]
+    expected = [(*message, "unknown_schema") for message in tuples(topic.read().where("schema_id = 3"))]
+    assert tuples(counts.undecoded_messages(spark, folder).read()) == expected
 
 
 def test_published_bytes_are_the_standard_encoding(spark, any_data_dir):

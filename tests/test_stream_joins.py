@@ -1,13 +1,18 @@
 """The join of rides and pickups at its limits. The messages are made up for the tests."""
 
 import datetime as dt
+from itertools import pairwise
 
 import pytest
 
-from cabrank.streaming import joins
+from cabrank.sources.datasets import read_source
+from cabrank.streaming import arrivals, equivalent_sql, joins
+from cabrank.streaming.json_messages import readable
+from cabrank.streaming.outputs import TopicSink
+from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.topics import FolderTopic
 from tests.support.builders import NOON, StreamHarness, at, message
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 
 
 class JoinHarness(StreamHarness):
@@ -72,7 +77,7 @@ def test_floods_of_copies_on_either_side_get_lanes_and_the_same_result(spark, ha
     assert_same_rows(harness.join(rides, pickups, how, topics_ended=True), expected)
 
     crowded = spark.read.parquet(harness.run.path("crowded_cells/batch-0")).drop("slot", "period")
-    assert_same_rows(crowded, [(77, 4, 1), (5, 1, 4), (5, 1, 4)])
+    assert_same_rows(crowded, [(77, 4, 1), *[(5, 1, 4)] * 3])
 
 
 def test_a_backlog_is_joined_whole_however_wrong_the_senders_clocks_are(harness):
@@ -90,3 +95,50 @@ def test_messages_with_one_stuck_payload_time_pair_by_their_sending_times(harnes
     lone_pickups = [(None, p) for p in set(pickup_times) - {p for _, p in pairs}]
     rides, pickups = [ride(sent, sent) for sent in ride_times], [pickup(sent, sent) for sent in pickup_times]
     assert_same_rows(harness.join(rides, pickups, "full", topics_ended=True), pairs + lone_rides + lone_pickups)
+
+
+def test_a_burst_after_a_start_on_empty_topics_is_shared_by_several_tasks(spark, harness):
+    harness.run = StreamRun(harness.run.folder, partitions=8)
+    harness.join([], [], "inner", lanes=3)
+    burst = range(60)
+    pairs = harness.join([ride(n, 0) for n in burst], [pickup(n, 0) for n in burst], "inner", lanes=3)
+    assert_same_rows(pairs, [(one, other) for one in burst for other in burst])
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(harness.run.path("checkpoint"))
+    assert waiting.select("partition_id").distinct().count() > 3
+    with pytest.raises(ValueError, match="lanes"):
+        harness.join([], [], "inner", lanes=2)
+
+
+def test_an_ended_join_refuses_new_messages_instead_of_dropping_them(harness):
+    in_other_partition = (1, 5000, *ride(1, 0)[2:])
+    harness.join([ride(1, 0), in_other_partition], [], "left", topics_ended=True)
+    assert_same_rows(harness.join([], [], "left"), [(1, None)] * 2)
+    with pytest.raises(RuntimeError, match="was ended"):
+        harness.join([ride(2, 0)], [pickup(2, 0)], "left")
+
+
+def test_jobs_in_arrival_order_do_not_depend_on_batches_or_crashes(spark, harness, odd_data_dir, tmp_path):
+    sink = TopicSink(harness.pairs, arrivals.LAST_RIDE_PAYLOAD, harness.run)
+    auditing = StreamHarness(spark, tmp_path / "audit")
+    audit = arrivals.JoinGraceAudit(spark, auditing.output)
+    rides, pickups = (tuples(read_source(spark, odd_data_dir, f"{side}_messages")) for side in ("ride", "pickup"))
+    offsets = sorted(row[0] for row in pickups)
+    for low, high in pairwise([-(2**63), offsets[len(offsets) // 3], offsets[len(offsets) // 2], 2**63]):
+        harness.send([row for row in rides if low <= row[0] < high])
+        harness.send([row for row in pickups if low <= row[0] < high], harness.pickups)
+        streams = harness.topic.stream(), harness.pickups.stream()
+        arrivals.start_last_ride_join(*streams, sink, harness.run).awaitTermination()
+        audit.start(*streams, auditing.run).awaitTermination()
+        harness.forget_last_commit()
+        auditing.forget_last_commit()
+    joined = readable(harness.pairs.read(), sink.fields).select(*sink.fields)
+    assert_matches_sql(joined, equivalent_sql.PICKUPS_WITH_LAST_RIDE, odd_data_dir)
+    assert_matches_sql(audit.read(), equivalent_sql.PAIRS_KEPT_AND_LOST, odd_data_dir)
+
+
+def test_a_pair_is_lost_only_beyond_window_and_grace_and_is_then_set_aside(spark, harness):
+    harness.send([ride(1, 0), ride(2, 1500, key=None), ride(4, 1500.001, key=None)])
+    harness.send([pickup(3, 0), pickup(4, 0)], harness.pickups)
+    audit = arrivals.JoinGraceAudit(spark, harness.output)
+    audit.start(harness.topic.stream(), harness.pickups.stream(), harness.run).awaitTermination()
+    assert tuples(audit.read()) == [(77, 1, 1)] and tuples(audit.lost.read()) == [(77, 1, 4)]

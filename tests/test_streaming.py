@@ -12,10 +12,13 @@ from cabrank.functions.times import as_instant
 from cabrank.schemas import AVRO_MESSAGE
 from cabrank.sources.datasets import read_source, small_table
 from cabrank.streaming import consumers, continuous_sql, counts, equivalent_sql, queries, topics, windows
+from cabrank.streaming.json_messages import readable
 from cabrank.streaming.lateness import lateness_profile
-from cabrank.streaming.outputs import DELETED, BatchLog, ChangeTable
+from cabrank.streaming.outputs import DELETED, BatchLog, ChangeTable, TopicSink
+from cabrank.streaming.peaks import ZonePeaks
 from cabrank.streaming.sessions import PaymentSessions
-from tests.support.builders import NOON, StreamHarness, at, message
+from cabrank.streaming.zone_history import VERSIONED_RIDE_SCHEMA, ZoneHistory
+from tests.support.builders import NOON, StreamHarness, at, message, source_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
@@ -78,10 +81,55 @@ def test_each_batch_publishes_only_the_counts_that_changed(spark, harness):
     start = partial(counts.start_key_counts, sink=table, run=harness.run)
     harness.deliver([message(1, "100", 0)], start)
     harness.deliver([message(2, "200", 0)], start)
-    query = harness.deliver([message(3, "100", 0), message(4, None, 0), (5, 0, "100", NOON, "cut {")], start)
+    harness.deliver([message(3, "100", 0), message(4, None, 0), (5, 0, "100", NOON, "cut {")], start)
     published = table.changes.read().select("_batch", "msg_key", "ride_count")
     assert_same_rows(published, [(0, "100", 1), (1, "200", 1), (2, "100", 2)])
-    assert counts.skipped_messages(query) == 2
+    assert counts.skipped_messages(spark, harness.run) == 2
+
+
+def test_counts_reach_a_topic_once_and_the_skipped_total_survives_restarts(spark, harness):
+    published = topics.FolderTopic.create(spark, harness.output)
+    sink = TopicSink(published, counts.COUNT_PAYLOAD, harness.run)
+    start = partial(counts.start_key_counts, sink=sink, run=harness.run)
+    harness.deliver([message(1, "100", 0), message(2, None, 0)], start)
+    harness.deliver([message(3, "200", 0), message(4, "100", 0), message(5, None, 0)], start)
+    harness.forget_last_commit()
+    harness.deliver([message(6, None, 0)], start)
+    received = readable(published.read(), counts.COUNT_PAYLOAD).select("msg_key", "ride_count")
+    assert_same_rows(received, [("100", 1), ("200", 1), ("100", 2)])
+    assert counts.skipped_messages(spark, harness.run) == 3
+
+
+def test_zone_peaks_follow_rising_counts_and_ignore_those_delivered_again(spark, harness, tmp_path):
+    def window(offset, second, rides):
+        return message(offset, "a", 0, window_start=at(second), ride_count=rides)
+
+    def start(window_counts):
+        return peaks.start(totals.stream(), window_counts, harness.run)
+
+    peaks, totals = ZonePeaks(spark, harness.output), topics.FolderTopic.create(spark, str(tmp_path / "totals"))
+    harness.send([message(1, "a", 0, ride_count=4), message(2, "b", 0, ride_count=1)], totals)
+    harness.deliver([window(1, 0, 1), window(2, 10, 3)], start)
+    harness.send([message(3, "a", 0, ride_count=7), message(4, "a", 0, ride_count=4)], totals)
+    harness.deliver([window(3, 0, 3), window(4, 10, 3), window(5, 20, 1)], start)
+    harness.forget_last_commit()
+    harness.deliver([window(6, 0, 1)], start)
+    assert_same_rows(peaks.read(), [("a", 7, 3, 7, 3, at(0)), ("b", 1, None, None, None, None)])
+
+
+def test_rides_get_the_zone_list_of_their_arrival_even_if_the_job_was_down(spark, harness, tmp_path):
+    history = ZoneHistory(spark, str(tmp_path / "zones"), harness.topic)
+    enriched = BatchLog(spark, harness.output, VERSIONED_RIDE_SCHEMA)
+    lists = [[(1, "Old")], [(1, "New"), (2, "Added")], [], [(2, "Back")]]
+    for number, zones in enumerate(lists):
+        listed = source_rows(spark, "taxi_zones", *({"locationid": zone, "zone_name": name} for zone, name in zones))
+        assert history.edit(lambda _, listed=listed: listed) == number + 1
+        harness.send([message(10 * number, "1", 0), (10 * number + 1, number, "2", NOON, "{}")])
+        if number in (0, 3):
+            history.start_join(enriched, harness.run).awaitTermination()
+            harness.forget_last_commit()
+    expected = [(0, 1, "Old"), (10, 2, "New"), (11, 2, "Added"), (31, 4, "Back")]
+    assert_same_rows(enriched.read().select("log_offset", "zone_version", "zone_name"), expected)
 
 
 def test_a_window_takes_late_rides_until_its_grace_has_passed(spark, harness):
@@ -243,11 +291,11 @@ def test_a_topic_replays_the_whole_range_of_offsets(harness):
     assert_same_rows(harness.topic.read().select("log_offset"), [(offset,) for offset in offsets])
 
 
-def test_kafka_records_map_to_messages_with_distinct_offsets(spark):
-    rows = [(b"77", b"{}", partition, 5, NOON) for partition in (0, 1)]
+def test_kafka_records_keep_their_partition_and_offset(spark):
+    rows = [(b"77", b"{}", partition, 5, NOON) for partition in (0, 5000)]
     records = small_table(spark, rows, "key binary, value binary, partition int, offset bigint, sent timestamp_ntz")
     messages = topics.from_kafka(records.withColumn("timestamp", as_instant(F.col("sent"))))
-    assert tuples(messages) == [(20480, 0, "77", NOON, "{}"), (20481, 1, "77", NOON, "{}")]
+    assert tuples(messages) == [(5, 0, "77", NOON, "{}"), (5, 5000, "77", NOON, "{}")]
     assert tuples(topics.to_kafka(messages)) == [("77", "{}")] * 2
     topic = topics.open_topic(spark, "kafka://one:9092,two:9092/rides")
     assert topic == topics.KafkaTopic(spark, "one:9092,two:9092", "rides")
