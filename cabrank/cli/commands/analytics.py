@@ -2,15 +2,22 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from cabrank.plans.models import incremental
+from cabrank.cli.results import deliver
+from cabrank.operators.user_code import python_rule
+from cabrank.plans.models import core, incremental, release
 from cabrank.plans.models.build import Warehouse, raise_on_error
+from cabrank.plans.models.monthly_load import MonthlyLoad, delivered_months
+from cabrank.plans.models.project import QUERY_TESTS, QueryTest
 from cabrank.plans.quality import audits
-from cabrank.plans.reports import revenue
-from cabrank.schemas import LOADED_SOURCES
+from cabrank.plans.reports import enrichment, revenue
+from cabrank.schemas import LOADED_SOURCES, ZONES
+from cabrank.sources.csv_files import read_seed
 from cabrank.sources.datasets import read_cab_services, read_source
+from cabrank.sources.lake import Month
 
 
 def monthly_revenue(spark: SparkSession, green: str, yellow: str, output: str, as_table: bool = False) -> None:
@@ -42,6 +49,28 @@ def build_models(
     raise_on_error(results)
 
 
+def load_months(
+    spark: SparkSession, landing: str, lake: str, zones_csv: str, schema: str, months: Sequence[str] = ()
+) -> None:
+    """Take new green and yellow CSV files, of all months or of those given as YYYY-MM, up to the revenue mart."""
+    chosen = [Month(*map(int, month.split("-"))) for month in months] or delivered_months(spark, landing)
+    MonthlyLoad(spark, landing, lake, schema).apply(chosen, read_seed(spark, zones_csv, ZONES))
+
+
+def preview_release(spark: SparkSession, data: str, schema: str, changed: str, output: str | None = None) -> None:
+    """List the trip facts that would differ from a schema's under changed models, a list named as MODULE:NAME."""
+    outcome = release.preview(Warehouse(spark, schema), resolve_name(changed), data, "fact_trips", core.FACT_KEY)
+    deliver(outcome.differences, output)
+
+
+def base_directory(
+    spark: SparkSession, data: str, rule: str, result_type: str = "string", output: str | None = None
+) -> None:
+    """List the for-hire bases and their trips, merged by a Python function named as MODULE:NAME."""
+    trips = read_source(spark, data, "fhv_trips")
+    deliver(enrichment.base_directory(trips, python_rule(resolve_name(rule), result_type)), output)
+
+
 def merge_facts(spark: SparkSession, data: str, table: str, until: dt.datetime | None = None) -> None:
     """Merge the loads that a trip fact table doesn't have yet."""
     incremental.merge_trip_facts(read_cab_services(spark, data), read_source(spark, data, "taxi_zones"), table, until)
@@ -60,6 +89,15 @@ def check_models(spark: SparkSession, schema: str, select: Sequence[str] = ()) -
     raise_on_error(results)
 
 
+def check_queries(spark: SparkSession, schema: str, error: Sequence[str] = (), warn: Sequence[str] = ()) -> None:
+    """Run the data tests that are whole queries. Add your own as --error 'NAME=SELECT ... FROM {fact_trips}'."""
+    added = {"error": error, "warn": warn}
+    own = [QueryTest(*test.split("=", 1), severity) for severity, tests in added.items() for test in tests]
+    results = Warehouse(spark, schema).run_query_tests([*QUERY_TESTS, *own])
+    print(*results, sep="\n")
+    raise_on_error(results)
+
+
 def check_freshness(
     spark: SparkSession, data: str, now: dt.datetime | None = None, max_age_hours: float = audits.MAX_AGE_HOURS
 ) -> None:
@@ -81,9 +119,13 @@ COMMANDS = (
     monthly_revenue,
     hourly_revenue,
     build_models,
+    load_months,
+    preview_release,
+    base_directory,
     merge_facts,
     append_new_trips,
     check_models,
+    check_queries,
     check_freshness,
     check_trips,
 )

@@ -7,7 +7,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from cabrank.cli.results import deliver
-from cabrank.sources.datasets import register_sources
+from cabrank.plans.exploration import analyst_sql
+from cabrank.sources.datasets import read_sources
 
 QUERY_PACKAGES = (
     "plans.ingest",
@@ -47,8 +48,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 def sql(spark: SparkSession, statement: str, data: str, output: str | None = None) -> None:
     """Run SQL on a folder of source tables, and show or store its result."""
-    register_sources(spark, data)
-    deliver(spark.sql(statement), output)
+    deliver(analyst_sql.run(spark, statement, read_sources(spark, data)), output)
 
 
 COMMANDS = (list_queries, query, sql)

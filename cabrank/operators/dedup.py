@@ -24,7 +24,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def with_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `known`. Nulls in a key are equal."""
+    return _filter_by_keys(rows, known, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `known`. Nulls in a key are equal."""
+    return _filter_by_keys(rows, known, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known_keys = known.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    return rows.join(known_keys, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "left_anti")
+    return rows.join(known_keys, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], how)

@@ -63,3 +63,15 @@ PICKUP_ZONE_RANKING = """
 SELECT zone_name, count(*) AS trips,
        row_number() OVER (ORDER BY count(*) DESC, zone_name NULLS LAST) AS sort_position
 FROM fhvhv_trips LEFT JOIN taxi_zones ON locationid = pulocationid GROUP BY zone_name"""
+
+TRIPS_LONGER_THAN_A_DAY = """
+SELECT service_type, pickup_datetime, dropoff_datetime, pickup_datetime + INTERVAL 1 DAY AS cutoff_time,
+       origin.zone_name AS pickup_zone, destination.zone_name AS dropoff_zone,
+       (epoch_us(dropoff_datetime) - epoch_us(cutoff_time)) / 3600000000 AS hours_over
+FROM (SELECT 'fhv' AS service_type, pickup_datetime, dropoff_datetime, pulocationid, dolocationid FROM fhv_trips
+      UNION ALL SELECT 'fhvhv', pickup_datetime, dropoff_datetime, pulocationid, dolocationid FROM fhvhv_trips
+      UNION ALL SELECT 'green', COLUMNS('^lpep_'), pulocationid, dolocationid FROM green_trips
+      UNION ALL SELECT 'yellow', COLUMNS('^tpep_'), pulocationid, dolocationid FROM yellow_trips)
+JOIN taxi_zones origin ON origin.locationid = pulocationid
+JOIN taxi_zones destination ON destination.locationid = dolocationid
+WHERE dropoff_datetime > cutoff_time"""

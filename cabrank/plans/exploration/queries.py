@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.operators.zones import in_unlisted_zone
-from cabrank.plans.exploration import trips
+from cabrank.plans.exploration import analyst_sql, trips
 from cabrank.plans.warehouse.maintenance import delete_where
 from cabrank.sources.datasets import read_cab_services, read_source
 from cabrank.sources.tables import Table
@@ -87,3 +87,10 @@ def approx_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many cab trips would survive deduplication, per service and month."""
     return trips.estimate_unique_trips(read_cab_services(spark, data_dir))
+
+
+def sql_overlong_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service's trips that ended more than a day after their pickup, found by an analyst's own SQL."""
+    names = ("green_trips", "yellow_trips", "fhv_trips", "fhvhv_trips", "taxi_zones")
+    tables = {name: read_source(spark, data_dir, name) for name in names}
+    return analyst_sql.run(spark, analyst_sql.OVERLONG_TRIPS, tables)

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from string import Formatter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabrank.operators.caching import cached
 from cabrank.operators.checks import DataQualityError, Relationship, count_failures, count_failures_together
-from cabrank.plans.models.project import MODELS, ZONE_SEED, Model
+from cabrank.plans.models.project import MODELS, QUERY_TESTS, ZONE_SEED, Model, QueryTest
 from cabrank.plans.models.staging import TEST_RUN_ROWS
 from cabrank.schemas import SOURCE_TABLES, ZONES
 from cabrank.sources import catalog
@@ -30,6 +33,13 @@ class CheckResult(NamedTuple):
     status: str
 
 
+class QueryTestResult(NamedTuple):
+    test_name: str
+    severity: str
+    failing_rows: int
+    status: str
+
+
 class BuildResult(NamedTuple):
     model_name: str
     materialized: str
@@ -40,10 +50,11 @@ class BuildResult(NamedTuple):
 CHECK_RESULT_SCHEMA = (
     "model_name string, column_name string, test_name string, severity string, failing_rows bigint, status string"
 )
+QUERY_TEST_RESULT_SCHEMA = "test_name string, severity string, failing_rows bigint, status string"
 BUILD_RESULT_SCHEMA = "model_name string, materialized string, status string, row_count bigint"
 
 
-def raise_on_error(results: Iterable[CheckResult | BuildResult]) -> None:
+def raise_on_error(results: Iterable[CheckResult | QueryTestResult | BuildResult]) -> None:
     """Fail if a test of severity error failed. Warnings pass."""
     if failed := [result for result in results if result.status == "error"]:
         raise DataQualityError(f"data tests failed: {failed}")
@@ -108,7 +119,11 @@ class Warehouse:
         model = self.models.get(name)
         if model and model.materialized == "ephemeral":
             return model.define(*map(self.read, model.inputs))
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(self._qualified(name)).drop(*(model.layout.partition_columns if model else ()))
+
+    def table(self, name: str) -> Table:
+        """A stored model, for reading only some of its partitions."""
+        return Table(self.spark, self._qualified(name), self.models[name].layout)
 
     def materialize(self, model: Model) -> None:
         """Create or replace one model. A table appears under its name only once it is whole."""
@@ -117,7 +132,14 @@ class Warehouse:
             query = model.define(*map(self._qualified, model.inputs))
             catalog.replace_view(self.spark, name, f"{query} LIMIT {TEST_RUN_ROWS}" if self.test_run else query)
         elif model.materialized == "table":
-            Table(self.spark, name).replace(model.define(*map(self.read, model.inputs)))
+            self.table(model.name).replace(model.define(*map(self.read, model.inputs)))
+
+    def materialize_from(self, data_dir: str, *names: str) -> None:
+        """Create or replace the named models and all that they are built from, over the sources of a data folder."""
+        models = self.select(*names, ancestors=True)
+        self.attach_sources(data_dir, {name for model in models for name in model.inputs} - set(self.models))
+        for model in models:
+            self.materialize(model)
 
     def test(self, models: Sequence[Model]) -> list[CheckResult]:
         """The outcome of each test of built models. A view that several of them read is shuffled only once."""
@@ -128,21 +150,41 @@ class Warehouse:
             result for model, (_, failures) in zip(tested, counted, strict=True) for result in _judge(model, failures)
         ]
 
+    def run_query_tests(self, tests: Sequence[QueryTest] = QUERY_TESTS) -> list[QueryTestResult]:
+        """The outcome of each test that is a query over built models."""
+        results = []
+        for test in tests:
+            inputs = {name: self.read(name) for _, name, _, _ in Formatter().parse(test.sql) if name}
+            failing = self.spark.sql(test.sql, **inputs).count()
+            results.append(QueryTestResult(test.name, test.severity, failing, test.severity if failing else "pass"))
+            log.log(logging.WARNING if failing else logging.INFO, "%s", results[-1])
+        return results
+
     def build(self, models: Sequence[Model]) -> list[BuildResult]:
-        """Materialize and test each model in turn, skipping what depends on one with a failed error test."""
+        """Materialize and test each model in turn, skipping what depends on one with a failed error test.
+
+        A view that is both tested and built upon is computed once, and kept until the build ends.
+        """
         results, blocked = [], set()
-        for model in models:
-            if blocked.intersection(model.inputs):
-                status, row_count = "skipped", None
-            else:
-                self.materialize(model)
-                row_count, failures = count_failures(self.read(model.name), model.tests, self._parents([model]))
-                status = max((test.status for test in _judge(model, failures)), key=_WORST_LAST.index, default="pass")
-            if status in ("error", "skipped"):
-                blocked.add(model.name)
-            results.append(BuildResult(model.name, model.materialized, status, row_count))
+        with ExitStack() as kept_views:
+            for model in models:
+                if blocked.intersection(model.inputs):
+                    results.append(BuildResult(model.name, model.materialized, "skipped", None))
+                else:
+                    self.materialize(model)
+                    is_used = any(model.name in other.inputs for other in models)
+                    if model.materialized == "view" and model.tests and is_used:
+                        kept_views.enter_context(cached(self.read(model.name)))
+                    results.append(self._tested(model))
+                if results[-1].status in ("error", "skipped"):
+                    blocked.add(model.name)
         return results
 
+    def _tested(self, model: Model) -> BuildResult:
+        row_count, failures = count_failures(self.read(model.name), model.tests, self._parents([model]))
+        status = max((test.status for test in _judge(model, failures)), key=_WORST_LAST.index, default="pass")
+        return BuildResult(model.name, model.materialized, status, row_count)
+
     def _parents(self, models: Sequence[Model]) -> dict[str, DataFrame]:
         names = {test.parent for model in models for test in model.tests if isinstance(test, Relationship)}
         return {name: self.read(name) for name in names}

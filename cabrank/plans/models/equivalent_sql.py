@@ -1,6 +1,7 @@
 """What the warehouse models hold, in DuckDB's SQL."""
 
 from cabrank.functions.trips import PAYMENT_TYPES
+from cabrank.plans.ingest.equivalent_sql import parsed_lines
 from cabrank.plans.reports.equivalent_sql import monthly_sums
 from cabrank.schemas import SOURCE_TABLES
 
@@ -140,3 +141,56 @@ SELECT model_name, materialized,
        CASE WHEN needs_cab_staging AND EXISTS (FROM tested WHERE model_name LIKE 'stg%' AND worst = 'error')
             THEN NULL ELSE size END AS row_count
 FROM models LEFT JOIN tested USING (model_name)"""
+
+
+def _months_unlike_the_mart(trips: str) -> str:
+    return f"""
+        SELECT count(*) FROM (
+            SELECT DISTINCT service_type, month FROM (
+                SELECT service_type, revenue_month, sum(total_monthly_trips), sum(revenue_monthly_total_amount)
+                FROM ({MONTHLY_ZONE_REVENUE}) GROUP BY ALL
+                UNION ALL
+                SELECT service_type, date_trunc('month', pickup_datetime), count(*), sum(total_amount)
+                FROM ({trips}) GROUP BY ALL) sides(service_type, month, trips, revenue)
+            GROUP BY service_type, month, trips, revenue HAVING count(*) = 1)"""
+
+
+_STAGED_TRIPS = f"""SELECT 'Green' AS service_type, * FROM ({STAGED_GREEN_TRIPS})
+                    UNION ALL SELECT 'Yellow', * FROM ({STAGED_YELLOW_TRIPS})"""
+
+QUERY_TEST_RESULTS = f"""
+SELECT *, CASE failing_rows WHEN 0 THEN 'pass' ELSE severity END AS status
+FROM (
+    SELECT 'mart_matches_facts', 'error', ({_months_unlike_the_mart(TRIP_FACTS)})
+    UNION ALL SELECT 'mart_matches_staging', 'warn', ({_months_unlike_the_mart(_STAGED_TRIPS)})
+    UNION ALL SELECT 'fact_tripid_unique', 'warn', count(*)
+              FROM (SELECT tripid FROM ({TRIP_FACTS}) GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'zone_name_unique', 'warn', count(zone_name)
+              FROM (SELECT zone_name FROM taxi_zones GROUP BY 1 HAVING count(*) > 1)
+) tests(test_name, severity, failing_rows)"""
+
+FACTS_CHANGED_BY_LATEST_DELIVERY = f"""
+WITH production AS ({TRIP_FACTS}), candidate AS ({_cab_facts("record_loaded_at DESC,")}), compared AS (
+    SELECT coalesce(p.service_type, c.service_type) AS service_type, coalesce(p.vendorid, c.vendorid) AS vendorid,
+           coalesce(p.pickup_datetime, c.pickup_datetime) AS pickup_datetime,
+           CASE WHEN p.vendorid IS NULL THEN 'added' WHEN c.vendorid IS NULL THEN 'removed' ELSE 'changed' END AS kind,
+           to_json(p) AS old_row, to_json(c) AS new_row, p.total_amount AS old_amount, c.total_amount AS new_amount
+    FROM production p FULL JOIN candidate c ON p.service_type = c.service_type AND p.vendorid = c.vendorid
+         AND p.pickup_datetime IS NOT DISTINCT FROM c.pickup_datetime
+)
+SELECT service_type, vendorid, pickup_datetime, kind AS change_type,
+       CASE kind WHEN 'changed' THEN array_to_string(list_filter(
+           json_keys(old_row), lambda name: json_extract(old_row, name) <> json_extract(new_row, name)), ',')
+       END AS changed_columns,
+       old_amount AS production_total_amount, new_amount AS candidate_total_amount
+FROM compared WHERE old_row <> new_row"""
+
+
+def _trips_of_files(service: str) -> str:
+    return f"""SELECT * REPLACE (coalesce(passenger_count, 0) AS passenger_count), NULL AS record_loaded_at
+               FROM {parsed_lines(service, "[0-9]{4}/[0-9]{2}/")} WHERE is_valid"""
+
+
+MONTHLY_ZONE_REVENUE_OF_FILES = f"""
+WITH green_trips AS ({_trips_of_files("green")}), yellow_trips AS ({_trips_of_files("yellow")})
+{MONTHLY_ZONE_REVENUE}"""

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.operators.conform import stack, with_plain_times
-from cabrank.operators.dedup import first_per_key, without_keys
+from cabrank.operators.dedup import first_per_key, with_keys, without_keys
 from cabrank.operators.loads import loaded_between
 from cabrank.operators.tally import Tally
-from cabrank.plans.models.core import trip_facts
+from cabrank.plans.models.core import FACT_KEY, FACT_LAYOUT, TRIP_KEY, trip_facts
 from cabrank.plans.models.staging import CAB_SERVICES, YELLOW_CABS
 from cabrank.schemas import LOADED_AT
 from cabrank.sources.layout import Layout, Partitioning
@@ -28,9 +28,6 @@ log = logging.getLogger(__name__)
 
 APPLIED_UNTIL = "cabrank.applied_until"
 MAX_BROADCAST_KEYS = 500_000
-TRIP_KEY = ("pickup_datetime", "vendorid")
-FACT_KEY = (*TRIP_KEY, "service_type")
-FACT_LAYOUT = Layout(Partitioning("pickup_month", "pickup_datetime", "month"))
 YELLOW_LAYOUT = Layout(Partitioning("pickup_month", YELLOW_CABS.pickup_time, "month"))
 
 
@@ -87,21 +84,31 @@ def _current_facts(sources: Mapping[str, DataFrame], zones: DataFrame) -> DataFr
     return trip_facts(*staged, zones)
 
 
-def _replace_facts(table: Table, backlog: _Backlog, keys: DataFrame, facts: DataFrame) -> None:
-    """In the backlog's partitions, put `facts` in the place of the stored rows that have any of `keys`.
+def _merge_facts(table: Table, backlog: _Backlog, keys: DataFrame, facts: DataFrame) -> list[str]:
+    """Put `facts` in the place of the stored rows that have any of `keys`, and list the partitions rewritten.
 
-    Most of a load falls in a new month. The late rest is usually few enough to broadcast, and then the
-    stored rows are filtered and written again by the tasks that read them, without any shuffle.
+    Those are only the ones with such a row; everywhere else the facts are appended. Most of a load falls in
+    a new month. The late rest is usually few enough to broadcast, and then no stored row is shuffled.
     """
     revisited = set(table.partitions()) & set(backlog.partitions)
-    stored = table.read_partitions(revisited)
-    late_keys = table.in_partitions(keys, revisited).select(*FACT_KEY).distinct()
-    late_rows = sum(backlog.rows_per_partition[name] for name in revisited)
-    if late_rows <= MAX_BROADCAST_KEYS or late_keys.count() <= MAX_BROADCAST_KEYS:
-        table.replace_partitions(backlog.partitions, without_keys(stored, F.broadcast(late_keys), FACT_KEY), facts)
-    else:
-        scattered = without_keys(stored, late_keys, FACT_KEY)
-        table.replace_partitions(backlog.partitions, kept=stored.limit(0), added=facts.unionByName(scattered))
+    changed = []
+    if revisited:
+        late_keys = table.in_partitions(keys, revisited).select(*FACT_KEY).distinct()
+        late_rows = sum(backlog.rows_per_partition[name] for name in revisited)
+        are_few = late_rows <= MAX_BROADCAST_KEYS or late_keys.count() <= MAX_BROADCAST_KEYS
+        late_keys = F.broadcast(late_keys) if are_few else late_keys
+        outdated = with_keys(table.read_partitions(revisited), late_keys, FACT_KEY)
+        changed = list(table.aggregate_by_partition(outdated, F.count("*")))
+        kept = without_keys(table.read_partitions(changed), late_keys, FACT_KEY)
+        added = table.in_partitions(facts, changed)
+        if are_few:
+            table.replace_partitions(changed, kept, added)
+        else:
+            table.replace_partitions(changed, kept.limit(0), added.unionByName(kept))
+    if grown := set(backlog.partitions) - set(changed):
+        table.add_partitions(grown)
+        table.append(table.in_partitions(facts, grown))
+    return changed
 
 
 def merge_trip_facts(
@@ -121,8 +128,9 @@ def merge_trip_facts(
         "service_type",
     )
     backlog = _backlog(keys, table)
+    rewritten = []
     if backlog.last_load:
-        _replace_facts(table, backlog, keys, _current_facts(delivered, zones))
+        rewritten = _merge_facts(table, backlog, keys, _current_facts(delivered, zones))
         table.set_property(APPLIED_UNTIL, backlog.last_load.isoformat())
-    log.info("merged new loads into %d partitions of %s", len(backlog.partitions), table_name)
-    return backlog.partitions
+    log.info("merged loads into %d partitions of %s, rewriting %d", len(backlog.partitions), table_name, len(rewritten))
+    return rewritten

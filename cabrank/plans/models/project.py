@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cabrank.functions.trips import PAYMENT_TYPES
 from cabrank.operators.checks import AcceptedValues, Check, NotNull, Relationship, Severity, Unique
 from cabrank.plans.models import core, staging
+from cabrank.sources.layout import PLAIN, Layout
 
 ZONE_SEED = "taxi_zones"
 
@@ -26,6 +27,19 @@ class Model:
     inputs: tuple[str, ...]
     define: Callable[..., str | DataFrame]
     tests: tuple[Check, ...] = ()
+    layout: Layout = PLAIN
+
+
+@dataclass(frozen=True)
+class QueryTest:
+    """A data test that is a whole SQL query; each row that it finds is a failure.
+
+    It names the models and sources that it reads in braces, as in `SELECT * FROM {fact_trips}`.
+    """
+
+    name: str
+    sql: str
+    severity: Severity = "error"
 
 
 def _staging_tests(unlisted_dropoff: Severity) -> tuple[Check, ...]:
@@ -44,8 +58,14 @@ MODELS = (
     Model("stg_yellow_trips", "view", ("yellow_trips",), staging.YELLOW_CABS.staging_sql, _staging_tests("warn")),
     Model("stg_fhv_trips", "view", ("fhv_trips",), staging.fhv_staging_sql),
     Model("dim_zones", "table", (ZONE_SEED,), core.zone_dimension),
-    Model("fact_trips", "table", ("stg_green_trips", "stg_yellow_trips", "dim_zones"), core.trip_facts),
-    Model("fact_fhv_trips", "table", ("stg_fhv_trips", "dim_zones"), core.fhv_facts),
+    Model(
+        "fact_trips",
+        "table",
+        ("stg_green_trips", "stg_yellow_trips", "dim_zones"),
+        core.trip_facts,
+        layout=core.FACT_LAYOUT,
+    ),
+    Model("fact_fhv_trips", "table", ("stg_fhv_trips", "dim_zones"), core.fhv_facts, layout=core.FACT_LAYOUT),
     Model(
         "dm_monthly_zone_revenue",
         "table",
@@ -54,3 +74,28 @@ MODELS = (
         (NotNull("revenue_monthly_total_amount"),),
     ),
 )
+
+
+def _months_unlike_the_mart(trips: str) -> str:
+    """SQL for the services and months in which the mart's trips or revenue differ from those of `trips`."""
+    return f"""
+        SELECT *
+        FROM (SELECT service_type, date(revenue_month) AS month, sum(total_monthly_trips) AS trips,
+                     try_sum(revenue_monthly_total_amount) AS revenue
+              FROM {{dm_monthly_zone_revenue}} GROUP BY ALL) mart
+        FULL JOIN (SELECT service_type, trunc(date(pickup_datetime), 'month') AS month, count(*) AS trips,
+                          try_sum(total_amount) AS revenue
+                   FROM {trips} GROUP BY ALL) source
+          ON mart.service_type = source.service_type AND mart.month <=> source.month
+        WHERE NOT (mart.trips <=> source.trips AND mart.revenue <=> source.revenue)"""
+
+
+_STAGED_TRIPS = """(SELECT 'Green' AS service_type, * FROM {stg_green_trips}
+                    UNION ALL SELECT 'Yellow', * FROM {stg_yellow_trips})"""
+
+QUERY_TESTS = (
+    QueryTest("mart_matches_facts", _months_unlike_the_mart("{fact_trips}")),
+    QueryTest("mart_matches_staging", _months_unlike_the_mart(_STAGED_TRIPS), "warn"),
+    QueryTest("fact_tripid_unique", "SELECT tripid FROM {fact_trips} GROUP BY 1 HAVING count(tripid) > 1", "warn"),
+    QueryTest("zone_name_unique", "SELECT zone_name FROM {dim_zones} GROUP BY 1 HAVING count(zone_name) > 1", "warn"),
+)

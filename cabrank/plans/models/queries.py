@@ -1,16 +1,22 @@
 """The warehouse models, built in a new schema over a folder of source tables."""
 
 import datetime as dt
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabrank.operators.conform import stack
 from cabrank.operators.loads import load_cutoffs
-from cabrank.plans.models import core, incremental
-from cabrank.plans.models.build import BUILD_RESULT_SCHEMA, CHECK_RESULT_SCHEMA, Warehouse
+from cabrank.plans.models import core, incremental, release
+from cabrank.plans.models.build import BUILD_RESULT_SCHEMA, CHECK_RESULT_SCHEMA, QUERY_TEST_RESULT_SCHEMA, Warehouse
+from cabrank.plans.models.monthly_load import MonthlyLoad, delivered_months
 from cabrank.plans.models.project import MODELS, ZONE_SEED
+from cabrank.plans.models.staging import CAB_SERVICES
+from cabrank.schemas import LOADED_AT
 from cabrank.sources.csv_files import write_seed
 from cabrank.sources.datasets import read_cab_services, read_source, small_table
+from cabrank.sources.line_archive import unpack_landing
 from cabrank.sources.tables import Table
 from cabrank.workspace import Workspace
 
@@ -18,10 +24,7 @@ from cabrank.workspace import Workspace
 def _warehouse_with(spark: SparkSession, data_dir: str, *names: str, **options) -> Warehouse:
     """A new warehouse in which the named models and their ancestors have been materialized."""
     warehouse = Warehouse(spark, Workspace(spark).schema, **options)
-    models = warehouse.select(*names, ancestors=True)
-    warehouse.attach_sources(data_dir, {name for model in models for name in model.inputs} - set(warehouse.models))
-    for model in models:
-        warehouse.materialize(model)
+    warehouse.materialize_from(data_dir, *names)
     return warehouse
 
 
@@ -103,6 +106,39 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, warehouse.test(warehouse.select(*tested)), CHECK_RESULT_SCHEMA)
 
 
+def model_query_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the data tests that are whole SQL queries, grouped or across several models."""
+    warehouse = _warehouse_with(spark, data_dir, "dm_monthly_zone_revenue")
+    return small_table(spark, warehouse.run_query_tests(), QUERY_TEST_RESULT_SCHEMA)
+
+
+def fact_trips_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip facts that would change if the staging views kept each trip's latest delivery."""
+    rules = {(service.source,): partial(service.staging_sql, prefer=[f"{LOADED_AT} DESC"]) for service in CAB_SERVICES}
+    changed = [replace(model, define=rules[model.inputs]) for model in MODELS if model.inputs in rules]
+    production = _warehouse_with(spark, data_dir, "fact_trips")
+    return release.preview(production, changed, data_dir, "fact_trips", core.FACT_KEY).differences.selectExpr(
+        "service_type",
+        "vendorid",
+        "pickup_datetime",
+        "change_type",
+        "array_join(changed_columns, ',') AS changed_columns",
+        "production.total_amount AS production_total_amount",
+        "candidate.total_amount AS candidate_total_amount",
+    )
+
+
+def raw_files_to_revenue_mart(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """The revenue mart after all months of green and yellow CSV files have been applied, run by run."""
+    workspace = Workspace(spark)
+    landing = unpack_landing(workspace, data_dir, ["green", "yellow"])
+    load = MonthlyLoad(spark, landing, workspace.path("lake"), workspace.schema)
+    months, zones = delivered_months(spark, landing), read_source(spark, data_dir, ZONE_SEED)
+    for run in range(runs):
+        load.apply(months[len(months) * run // runs : len(months) * (run + 1) // runs], zones)
+    return load.mart.read()
+
+
 def model_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the whole warehouse, and report each model's status and size."""
     warehouse = _seeded_warehouse(spark, data_dir)

@@ -3,6 +3,7 @@
 They are SQL text so that they can be published as catalog views.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from cabrank.functions.trips import exact_sql, payment_description_sql, trip_id_sql
@@ -55,13 +56,14 @@ class CabService:
             *exact("congestion_surcharge"),
         ]
 
-    def staging_sql(self, table: str) -> str:
+    def staging_sql(self, table: str, prefer: Sequence[str] = ()) -> str:
         """One staged row per trip key of `table`. Rows without a vendor have no key and are dropped.
 
-        The survivor is the first by all columns, so it doesn't depend on input order. Spark applies the
-        rank limit before the shuffle as well, which keeps a flood of copies out of it.
+        The survivor is the first by the orderings in `prefer` and then by all columns, so it doesn't depend on
+        input order. Spark applies the rank limit before the shuffle as well, which keeps a flood of copies out of it.
         """
-        order = ", ".join(f"{name} NULLS LAST" for name in SOURCE_TABLES[self.source] if name not in self.trip_key)
+        others = (f"{name} NULLS LAST" for name in SOURCE_TABLES[self.source] if name not in self.trip_key)
+        order = ", ".join((*prefer, *others))
         copy_number = f"row_number() OVER (PARTITION BY {', '.join(self.trip_key)} ORDER BY {order})"
         numbered = f"SELECT *, {copy_number} AS copy_number FROM {table} WHERE vendorid IS NOT NULL"
         return f"SELECT {', '.join(self.staged_columns())} FROM ({numbered}) WHERE copy_number = 1"

@@ -11,11 +11,13 @@ from cabrank.functions.times import epoch_micros, micros, month_start, wall_cloc
 from cabrank.functions.trips import PAYMENT_TYPES, sum_to_cents
 from cabrank.operators import checks
 from cabrank.operators.conform import conform_services, stack, with_plain_times
-from cabrank.operators.dedup import first_per_key
+from cabrank.operators.dedup import first_per_key, with_keys
+from cabrank.operators.sizing import broadcast_if_small
 from cabrank.operators.tally import Tally
 from cabrank.operators.zones import in_unlisted_zone, join_zone, known_zones
 from cabrank.schemas import LOADED_AT
 from cabrank.sources.parquet_files import write_parquet
+from cabrank.workspace import stored
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +35,22 @@ TRIP_CHECKS: Mapping[str, checks.Check] = {
 def repeated_keys(trips: DataFrame, provider: str) -> DataFrame:
     """The pairs of `provider` and pickup time with several rows, and how much those rows differ.
 
-    One distinct version means plain copies; more mean corrections, or different trips that collide. The
-    distinct counts shuffle by whole row first, so a key with very many rows is spread over all tasks.
+    One distinct version means plain copies; more mean corrections, or different trips that collide. The keys
+    are counted first, on their two columns alone, and only the rows of repeated ones are compared. The distinct
+    counts shuffle those by whole row, so a key with very many rows is spread over all tasks.
     """
     trips = with_plain_times(trips).where(F.col(provider).isNotNull())
-    version = F.struct(*(name for name in trips.columns if name not in (provider, "pickup_datetime", LOADED_AT)))
+    key = (provider, "pickup_datetime")
+    repeated = stored(trips.groupBy(*key).count().where("count > 1").select(*key))
+    version = F.struct(*(name for name in trips.columns if name not in (*key, LOADED_AT)))
     return (
-        trips.groupBy(F.col(provider).alias("provider"), "pickup_datetime")
+        with_keys(trips, broadcast_if_small(repeated), key)
+        .groupBy(F.col(provider).alias("provider"), "pickup_datetime")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(version).alias("distinct_versions"),
             F.count_distinct(LOADED_AT).alias("load_count"),
         )
-        .where("row_count > 1")
         .withColumn("provider", F.col("provider").cast("string"))
     )
 
@@ -84,10 +89,10 @@ def store_failing_trips(
     failing = checks.failing_rows(conform_services(services), declared, {"zones": zones})
     failing = failing.select(*shown, "failed_checks")
     tally = Tally(failing, **{name: F.count_if(F.array_contains("failed_checks", name)) for name in declared})
-    stored = write_parquet(tally.rows.withColumn("failed_checks", F.array_join("failed_checks", ",")), output)
+    written = write_parquet(tally.rows.withColumn("failed_checks", F.array_join("failed_checks", ",")), output)
     per_check = tally.result()
     log.info("failing trips per check: %s", per_check)
-    return stored, per_check
+    return written, per_check
 
 
 def reconcile_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:

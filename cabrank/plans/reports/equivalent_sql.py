@@ -59,14 +59,26 @@ FULL JOIN ({_hourly("yellow_trips", "tpep", "yellow_amount", "yellow_number_reco
 HOURLY_REVENUE_WITH_ZONES = f"""
 SELECT * EXCLUDE (locationid) FROM ({TOTAL_HOURLY_REVENUE}) JOIN taxi_zones ON "zone" = locationid"""
 
-BASE_IDS = """
-SELECT CASE WHEN n % 7 = 0 THEN 's/' WHEN n % 3 = 0 THEN 'a/' ELSE 'e/' END || printf('%03x', n) AS base_id,
-       CAST(pickup_datetime AS DATE) AS pickup_date, CAST(dropoff_datetime AS DATE) AS dropoff_date,
-       pulocationid, dolocationid
-FROM (SELECT *, TRY_CAST(regexp_extract(dispatching_base_num, '(?s)^. *([0-9]{1,18}) *$', 1) AS BIGINT) AS n
-      FROM fhvhv_trips)"""
-
 PREDICTED_DURATIONS = """
 SELECT vendorid, lpep_pickup_datetime, pulocationid, dolocationid, trip_distance,
        trip_distance * 5 AS predicted_duration
 FROM green_trips"""
+
+
+def _base_id(base_number: str) -> str:
+    n = f"TRY_CAST(regexp_extract({base_number}, '(?s)^. *([0-9]{{1,18}}) *$', 1) AS BIGINT)"
+    return f"CASE WHEN {n} % 7 = 0 THEN 's/' WHEN {n} % 3 = 0 THEN 'a/' ELSE 'e/' END || printf('%03x', {n})"
+
+
+BASE_IDS = f"""
+SELECT {_base_id("dispatching_base_num")} AS base_id, CAST(pickup_datetime AS DATE) AS pickup_date,
+       CAST(dropoff_datetime AS DATE) AS dropoff_date, pulocationid, dolocationid
+FROM fhvhv_trips"""
+
+BASE_DIRECTORY = f"""
+SELECT {_base_id("spelling")} AS base_id, count(*) FILTER (dispatches) AS dispatched_trips,
+       count(*) FILTER (NOT dispatches) AS affiliated_trips,
+       count(*) FILTER ({_base_id("spelling")} = {_base_id("home")}) AS own_trips, count(DISTINCT spelling) AS spellings
+FROM (SELECT dispatching_base_num AS spelling, affiliated_base_number AS home, true AS dispatches FROM fhv_trips
+      UNION ALL SELECT affiliated_base_number, NULL, false FROM fhv_trips)
+GROUP BY 1"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabrank.operators.conform import conform_services
+from cabrank.operators.user_code import python_rule
 from cabrank.plans.ingest.to_lake import fill_months
 from cabrank.plans.reports import enrichment, revenue
 from cabrank.sources.datasets import read_source, source_path
@@ -82,6 +83,12 @@ def fhvhv_base_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.with_base_ids(read_source(spark, data_dir, "fhvhv_trips"))
 
 
+def fhv_base_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of each for-hire base, with the spellings of its number merged by a rule written in Python."""
+    rule = python_rule(enrichment.base_id_of, "string")
+    return enrichment.base_directory(read_source(spark, data_dir, "fhv_trips"), rule)
+
+
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every green trip scored by a batch model that allows five minutes per mile."""
     return enrichment.predict_durations(read_source(spark, data_dir, "green_trips"), enrichment.steady_pace(5))

@@ -20,12 +20,11 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(source_path(data_dir, name))
 
 
-def register_sources(spark: SparkSession, data_dir: str) -> None:
-    """Make the source tables that a data folder has available to SQL under their names."""
+def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The source tables that a data folder has, by name."""
     storage = Storage(spark)
-    for name in SOURCE_TABLES:
-        if storage.exists(source_path(data_dir, name)):
-            read_source(spark, data_dir, name).createOrReplaceTempView(name)
+    present = (name for name in SOURCE_TABLES if storage.exists(source_path(data_dir, name)))
+    return {name: read_source(spark, data_dir, name) for name in present}
 
 
 def read_cab_services(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

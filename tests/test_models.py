@@ -2,20 +2,27 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabrank.operators.checks import DataQualityError
-from cabrank.plans.models import incremental, queries
+from cabrank.plans.models import core, incremental, queries, release
 from cabrank.plans.models.build import Warehouse, raise_on_error
+from cabrank.plans.models.monthly_load import MonthlyLoad
+from cabrank.plans.models.project import QueryTest
 from cabrank.plans.models.staging import YELLOW_CABS
 from cabrank.plans.quality import audits
+from cabrank.plans.warehouse.maintenance import delete_where
+from cabrank.plans.warehouse.scan_costs import measure_scans
 from cabrank.schemas import LOADED_SOURCES, ZONES, ddl
 from cabrank.sources.datasets import small_table
+from cabrank.sources.lake import Lake, Month
 from cabrank.sources.tables import Table
 from tests.support import odd_tables
-from tests.support.builders import NOON, at, data_files, source_rows, write_csv
+from tests.support.builders import NOON, at, data_files, source_rows, write_csv, yellow_line
 from tests.support.compare import assert_same_rows, tuples
 
 LAST_YEAR = dt.datetime(2020, 1, 1)
@@ -107,6 +114,80 @@ def test_a_merge_inserts_corrects_and_removes_trips(spark, workspace, zones, mon
     assert untouched <= data_files(spark.table(name))
 
 
+def test_a_late_trip_is_appended_without_rewriting_its_month(spark, workspace, zones):
+    yellow = source_rows(spark, "yellow_trips", trip(1, 1), trip(2, 2))
+    sources, name = {"Green": source_rows(spark, "green_trips"), "Yellow": yellow}, workspace.table("facts")
+    incremental.merge_trip_facts(sources, zones, name, until=at(1))
+    first_files = data_files(spark.table(name))
+    assert incremental.merge_trip_facts(sources, zones, name) == []
+    assert first_files < data_files(spark.table(name)) and spark.table(name).count() == 2
+
+
+def test_stored_facts_are_pruned_by_month_and_query_tests_notice_a_stale_mart(spark, workspace, data_dir):
+    warehouse = Warehouse(spark, workspace.schema)
+    warehouse.materialize_from(data_dir, "dm_monthly_zone_revenue")
+    facts = warehouse.table("fact_trips")
+    (june,) = measure_scans(spark, [facts.read_days("pickup_datetime", dt.date(2019, 6, 1), dt.date(2019, 6, 30))])
+    assert june.files_read == 1 < len(facts.partitions()) and june.rows_matched > 0
+    raise_on_error(warehouse.run_query_tests())
+
+    delete_where(facts, F.expr("string(pickup_datetime) LIKE '2019-06%' AND service_type = 'Yellow'"))
+    results = warehouse.run_query_tests()
+    assert results[0] == ("mart_matches_facts", "error", 1, "error")
+    with pytest.raises(DataQualityError, match="mart_matches_facts"):
+        raise_on_error(results)
+    own = QueryTest("zones_kept", "SELECT locationid FROM {taxi_zones} EXCEPT SELECT locationid FROM {dim_zones}")
+    assert warehouse.run_query_tests([own]) == [("zones_kept", "error", 0, "pass")]
+
+
+def test_a_release_preview_leaves_production_alone_and_no_schema_behind(spark, workspace, odd_data_dir):
+    production = Warehouse(spark, workspace.schema)
+    production.materialize_from(odd_data_dir, "dim_zones")
+    files, schemas = data_files(production.read("dim_zones")), spark.catalog.listDatabases()
+
+    def renumbered(zones):
+        number, name = "IF(locationid = 1, -1, locationid)", "IF(locationid = 77, NULL, zone_name)"
+        return core.zone_dimension(zones).withColumns({"locationid": F.expr(number), "zone_name": F.expr(name)})
+
+    changed = [replace(production.models["dim_zones"], define=renumbered)]
+    outcome = release.preview(production, changed, odd_data_dir, "dim_zones", ["locationid"])
+    expected = [(-1, "added", None), (1, "removed", None), (77, "changed", ["zone_name"])]
+    assert_same_rows(outcome.differences.drop("production", "candidate"), expected)
+    assert outcome.production_rows == outcome.candidate_rows == len(odd_tables.ZONES)
+    assert (files, schemas) == (data_files(production.read("dim_zones")), spark.catalog.listDatabases())
+
+
+@pytest.mark.parametrize("stopped_at", ["fact_trips", "load_runs"])
+def test_a_stopped_monthly_load_is_finished_and_no_file_is_read_twice(
+    spark, workspace, zones, tmp_path, monkeypatch, stopped_at
+):
+    def deliver(name, *trips):
+        write_csv(tmp_path / "landing/yellow/2021" / name, [*(yellow_line(**values) for values in trips), "cut off"])
+
+    def stopping_write(table, rows, write=Table._in_column_order):
+        if table.name.endswith(stopped_at):
+            raise InterruptedError
+        return write(table, rows)
+
+    load = MonthlyLoad(spark, str(tmp_path / "landing"), str(tmp_path / "lake"), workspace.schema)
+    months = [Month(2021, 1), Month(2021, 2)]
+    deliver("01/a.csv", trip(1, 0), trip(2, 0), trip(3, 0, pickup=LAST_YEAR))
+    load.apply(months, zones)
+    deliver("01/a.csv", trip(9, 0))
+    deliver("01/[late] {b}.csv.gz", trip(1, 0, total=4.0), trip(4, 0, pickup=None))
+    deliver("02/a.csv", trip(2, 0, zone=-5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_in_column_order", stopping_write)
+        load.apply(months, zones)
+    load.apply([], zones)
+    load.apply(months, zones)
+
+    mart = load.mart.read().select("revenue_month", "revenue_monthly_total_amount", "avg_monthly_passenger_count")
+    assert_same_rows(mart, [(LAST_YEAR, 10, 0.0), (dt.datetime(2021, 1, 1), 4, 0.0), (None, 10, 0.0)])
+    assert_same_rows(load.runs.read(), [(1, "yellow", 1, 3, 1), (2, "yellow", 2, 3, 2)])
+    assert spark.table(workspace.table("yellow_trips")).count() == Lake(spark, load.lake, "yellow").read().count() == 6
+
+
 def test_an_append_adds_only_new_trips_even_when_it_is_repeated(spark, workspace):
     rows = [trip(1, 1), trip(2, 1, pickup=None), trip(None, 1), trip(1, 2, total=1.0), trip(2, 2, pickup=None)]
     source, name = source_rows(spark, "yellow_trips", *rows, trip(3, 2, pickup=LAST_YEAR)), workspace.table("trips")

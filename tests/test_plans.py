@@ -8,6 +8,7 @@ from cabrank.operators.csv_lines import parse_lines
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.plans.exploration import queries as exploration
 from cabrank.plans.models import queries as models
+from cabrank.plans.quality import queries as quality
 from cabrank.plans.reports import queries as reports
 from cabrank.plans.reports import revenue
 from cabrank.schemas import FHV, RIDE_PAYLOAD
@@ -89,9 +90,12 @@ def test_numbering_a_checkpointed_report_does_not_scan_the_trips_again(spark, da
     assert "FileScan" not in physical_plan(report)
 
 
-@pytest.mark.parametrize(
-    "query", [reports.fhvhv_base_ids, streaming.avro_rides_decode, streaming.avro_schema_compatibility]
-)
+def test_the_duplicate_audit_compares_only_the_rows_of_repeated_keys(spark, data_dir):
+    _, *below_expansions = physical_plan(quality.dq_duplicate_trip_keys(spark, data_dir)).split("Expand")
+    assert all("LeftSemi" in below.partition("FileScan")[0] for below in below_expansions)
+
+
+@pytest.mark.parametrize("query", [reports.fhvhv_base_ids, streaming.avro_rides_decode, exploration.sql_overlong_trips])
 def test_no_python_and_no_nested_loops(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))
     assert not any(operator in plan for operator in ("Python", "NestedLoop", "Cartesian"))
