@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabrank.llm.common.arrays import bounds_of
@@ -16,9 +16,11 @@ from cabrank.llm.common.words import BETWEEN_SPACES, Words
 from cabrank.llm.packing.cuts import CutCosts, best_cuts, possible_cuts
 from cabrank.llm.packing.tokenizing import WordEncoder, require_word_level, worker_encoder
 from cabrank.operators.running import with_even_blocks, with_running
+from cabrank.operators.sizing import MAX_TASKS
 from cabrank.workspace import scratch_tables
 
 SHARD_BYTES = 2 << 20
+BYTES_PER_TASK = 16 << 20
 # Shards get larger rather than more, which bounds the list of their borders at 8 MB.
 MAX_SHARDS = 1_000_000
 # Cuts are planned over about this many tokens at a time, however large a shard is.
@@ -75,8 +77,7 @@ def pack(
         return _pieces(_per_plan(tokens), capacity, costs)
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
-    shards = rows.withColumn("shard", _shard(rows, shard_bytes)).repartition("shard")
-    packed = map_batches(shards.sortWithinPartitions("id", "text"), pieces, _PIECE)
+    packed = map_batches(_in_shards(rows, shard_bytes).sortWithinPartitions("id", "text"), pieces, _PIECE)
     return packed.withColumnRenamed("id", id_column)
 
 
@@ -94,8 +95,11 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 4096)
     return joined.withColumn("token_ids", F.rpad("token_ids", 4 * length, F.lit(pad_id.to_bytes(4, "little"))))
 
 
-def _shard(rows: DataFrame, shard_bytes: int) -> Column:
-    """The number of a row's shard. A shard begins where the exact running size passes a multiple of its own."""
+def _in_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add each row's `shard`, and deal the shards out to the tasks in turn.
+
+    A shard begins where the exact running size of the texts passes a multiple of its own size.
+    """
     key = F.coalesce("id", F.lit(_SMALLEST_ID))
     with scratch_tables(rows.sparkSession) as store:
         sizes = store(rows.groupBy(key.alias("id")).agg(F.sum(F.octet_length("text") + 1).alias("bytes")))
@@ -110,7 +114,9 @@ def _shard(rows: DataFrame, shard_bytes: int) -> Column:
     def shard_of(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(shared.value, ids.to_numpy(), side="right"))
 
-    return shard_of(key)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / BYTES_PER_TASK))
+    tasks = min(tasks, len(borders) + 1, MAX_TASKS)
+    return rows.withColumn("shard", shard_of(key)).repartitionById(tasks, F.col("shard").cast("int"))
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[_Tokens]:
