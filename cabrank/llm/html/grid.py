@@ -13,7 +13,7 @@ MAX_COLUMNS_PER_CELL = 100
 
 
 class Cell(NamedTuple):
-    lines: list[str]
+    lines: tuple[str, ...]
     columns: int = 1
     rows: int = 1
 
@@ -28,7 +28,8 @@ def display_width(text: str) -> int:
 def aligned_lines(rows: Sequence[Sequence[Cell]]) -> Iterator[str]:
     placed = list(_placed(rows))
     widths = Counter()
-    for column, cell in sorted((entry for row in placed for entry in row), key=lambda entry: entry[1].columns):
+    distinct = dict.fromkeys(entry for row in placed for entry in row)
+    for column, cell in sorted(distinct, key=lambda entry: entry[1].columns):
         needed = max((display_width(line[:MAX_COLUMN_WIDTH]) for line in cell.lines), default=0) + len(SEPARATOR)
         covered = range(column, column + cell.columns)
         widths[covered[-1]] += max(0, needed - sum(widths[number] for number in covered))
@@ -44,15 +45,15 @@ def aligned_lines(rows: Sequence[Sequence[Cell]]) -> Iterator[str]:
 
 def _placed(rows: Sequence[Sequence[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
     """Each row's cells with their first columns, and blank cells where one from above reaches down."""
-    taken_until: dict[int, int] = {}
+    last_rows_and_blanks: dict[int, tuple[int, Cell]] = {}
     for number, row in enumerate(rows):
         column, entries = 0, []
         for cell in row:
-            while taken_until.get(column, 0) > number:
-                entries.append((column, Cell([])))
-                column += 1
+            while (above := last_rows_and_blanks.get(column)) and above[0] >= number:
+                entries.append((column, above[1]))
+                column += above[1].columns
             columns = min(max(cell.columns, 1), MAX_COLUMNS_PER_CELL)
             entries.append((column, cell._replace(columns=columns)))
-            taken_until |= dict.fromkeys(range(column, column + columns), number + cell.rows)
+            last_rows_and_blanks[column] = number + cell.rows - 1, Cell((), columns)
             column += columns
         yield entries

@@ -58,8 +58,8 @@ class _Flow:
             self._lines[-1].append(line)
             self.marker, self._breaks, self._space = "", 0, False
 
-    def lines(self) -> list[str]:
-        return ["".join(parts).replace("\xa0", " ").rstrip() for parts in self._lines]
+    def lines(self) -> tuple[str, ...]:
+        return tuple("".join(parts).replace("\xa0", " ").rstrip() for parts in self._lines)
 
 
 @dataclass

@@ -93,6 +93,11 @@ def test_very_deep_and_repetitive_pages_are_rendered_whole(opening):
     assert text.endswith("end") and len(text) < 30_000
 
 
+def test_huge_spans_cost_no_more_than_their_cells():
+    text = visible_text("<table>" + "<td colspan=100 rowspan=999>x" * 100 + "<tr><td>y" * 100)
+    assert text.count("y") == 100 and len(text) < 50_000
+
+
 def test_the_query_keeps_all_characters_that_another_parser_finds(spark, data_dir):
     texts = dict(queries.page_texts(spark, data_dir).select("page_id", "text").collect())
     for page_id, html in table(data_dir, "pages")[["page_id", "html"]].values:
