@@ -27,8 +27,6 @@ from cabrank.workspace import Store, scratch_tables, stored
 TILE_LOAD = 512
 # In a tile, a text weighs one more for every so many shingles.
 SHINGLES_PER_LOAD = 10_000
-# In memory, a table of buckets takes many times the space of its files.
-HUB_BROADCAST_BYTES = 2 << 20
 FIRST_STAR_SIZE = 8
 STAR_GROWTH = 32
 
@@ -120,7 +118,7 @@ def _shared_buckets(originals: DataFrame, store: Store) -> DataFrame:
     """The members of all buckets that hold several ids, with the smallest of those as their `hub`."""
     entries = originals.select("id", "row", "size", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return entries.join(broadcast_if_small(store(hubs.drop("last")), HUB_BROADCAST_BYTES), "bucket")
+    return entries.join(store(hubs.drop("last")), "bucket")
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -162,7 +160,7 @@ def _stray_stars(
     )
     mixed = placed.join(broadcast_if_small(store(loads.where("asking_load > 0"))), "bucket")
     return compare_in_tiles(
-        mixed.join(broadcast_if_small(bitmaps), "row").drop("row"),
+        mixed.join(bitmaps, "row").drop("row"),
         ["bucket"],
         partial(_closest_partners, likeness=likeness, star_size=star_size),
         "bucket bigint, id bigint, partner bigint, has_more boolean",
