@@ -3,13 +3,12 @@
 1. One scan sketches every text. Texts with equal sets are linked to the first of them, which goes on alone.
 2. In each bucket, every member is a candidate with the bucket's hub, its smallest id: a star, so that
    n members give n - 1 pairs. Candidates are confirmed on their full sets.
-3. Two members may be alike although one is unlike the hub. So the strays, members that the stars left outside
-   their hub's component, hold their parity bitmaps against the rest of the bucket. Each proposes a small star
-   of its closest possible partners, and a wider one for as long as it has more.
+3. Members that this left outside their hub's component propose small stars of their own, and wider ones for
+   as long as they have more possible partners, so no link within a bucket is lost.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,12 @@ from pyspark.sql import functions as F
 from cabrank.llm.common.batches import Columns, map_batches, slices, text_of, with_computed
 from cabrank.llm.common.components import connected_components, with_component
 from cabrank.llm.common.filters import without_ids
-from cabrank.llm.common.tiles import Tile, compare_in_tiles
-from cabrank.llm.minhash.sketches import SKETCH_SCHEMA, Likeness, fold_parity, parity_bytes, shingle_sets, sketch
+from cabrank.llm.minhash.sketches import SKETCH_SCHEMA, Likeness, shingle_sets, sketch
+from cabrank.llm.minhash.strays import able_to_link, mixed_buckets, stray_stars
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.workspace import Store, scratch_tables, stored
 
 TILE_LOAD = 512
-# In a tile, a text weighs one more for every so many shingles.
-SHINGLES_PER_LOAD = 10_000
 FIRST_STAR_SIZE = 8
 STAR_GROWTH = 32
 
@@ -62,22 +59,7 @@ def group_near_duplicates(
         stars = members.where("id != hub").select("id", F.col("hub").alias("partner"))
         links = store(_confirmed(stars, suspects, likeness))
         components = connected_components(links.union(copies.select("id", "first.id")), store)
-
-        star_size = FIRST_STAR_SIZE
-        while True:
-            proposed = store(_stray_stars(members, components, bitmaps, likeness, star_size, tile_load, store))
-            if proposed.isEmpty():
-                break
-            ends = proposed.select(F.explode(F.array("id", "partner")).alias("id"))
-            links = store(_confirmed(proposed, suspects.join(broadcast_if_small(ends), "id", "semi"), likeness))
-            if not links.isEmpty():
-                components = connected_components(components.union(links), store)
-            unfinished = proposed.where("has_more").select("bucket")
-            if unfinished.isEmpty():
-                break
-            members = store(members.join(broadcast_if_small(unfinished), "bucket", "semi"))
-            star_size *= STAR_GROWTH
-
+        components = _joined_by_strays(components, members, suspects, bitmaps, likeness, tile_load, store)
         return stored(
             with_component(sketches, components).select(
                 F.col("id").alias(id_column),
@@ -121,6 +103,36 @@ def _shared_buckets(originals: DataFrame, store: Store) -> DataFrame:
     return entries.join(store(hubs.drop("last")), "bucket")
 
 
+def _joined_by_strays(
+    components: DataFrame,
+    members: DataFrame,
+    texts: DataFrame,
+    bitmaps: DataFrame,
+    likeness: Likeness,
+    tile_load: int,
+    store: Store,
+) -> DataFrame:
+    """The components once every stray has met all its possible partners."""
+    mixed, is_crowded = mixed_buckets(members, components, store), F.col("asking_load") > tile_load
+    if not mixed.where(is_crowded).isEmpty():
+        thinned = able_to_link(mixed.where(is_crowded), texts, likeness, store).unionByName(mixed.where(~is_crowded))
+        members = store(thinned.select(members.columns))
+        mixed = mixed_buckets(members, components, store)
+
+    star_size = FIRST_STAR_SIZE
+    while not (proposed := store(stray_stars(mixed, bitmaps, likeness, star_size, tile_load))).isEmpty():
+        ends = proposed.select(F.explode(F.array("id", "partner")).alias("id"))
+        links = store(_confirmed(proposed, texts.join(broadcast_if_small(ends), "id", "semi"), likeness))
+        if not links.isEmpty():
+            components = connected_components(components.union(links), store)
+        unfinished = proposed.where("has_more").select("bucket")
+        if unfinished.isEmpty():
+            break
+        members = store(members.join(broadcast_if_small(unfinished), "bucket", "semi"))
+        mixed, star_size = mixed_buckets(members, components, store), star_size * STAR_GROWTH
+    return components
+
+
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Those pairs of `id` and `partner` whose full sets are alike."""
 
@@ -140,52 +152,3 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     pairs = candidates.select(F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner"))
     both = pairs.distinct().join(texts, "id").join(texts.toDF("partner", "partner_text"), "partner")
     return map_batches(both, links, "id bigint, partner bigint")
-
-
-def _stray_stars(
-    members: DataFrame,
-    components: DataFrame,
-    bitmaps: DataFrame,
-    likeness: Likeness,
-    star_size: int,
-    tile_load: int,
-    store: Store,
-) -> DataFrame:
-    """Candidates between strays and other components in their buckets, and whether a stray `has_more`."""
-    placed = with_component(with_component(members, components), components, "hub", "hub_component")
-    placed = placed.withColumn("asks", F.col("component") != F.col("hub_component")).drop("hub", "hub_component")
-    load = 1 + F.floor(F.col("size") / SHINGLES_PER_LOAD)
-    loads = placed.groupBy("bucket").agg(
-        F.sum(F.when(F.col("asks"), load)).alias("asking_load"), F.sum(load).alias("total_load")
-    )
-    mixed = placed.join(broadcast_if_small(store(loads.where("asking_load > 0"))), "bucket")
-    return compare_in_tiles(
-        mixed.join(bitmaps, "row").drop("row"),
-        ["bucket"],
-        partial(_closest_partners, likeness=likeness, star_size=star_size),
-        "bucket bigint, id bigint, partner bigint, has_more boolean",
-        tile_load,
-    )
-
-
-def _closest_partners(tile: Tile, likeness: Likeness, star_size: int) -> Iterator[tuple]:
-    ids, sizes, components = tile["id"], tile["size"], tile["component"]
-
-    @cache
-    def bitmaps(length: int) -> tuple[np.ndarray, np.ndarray]:
-        """All bitmaps of at least this length, folded to it, and each member's row among them."""
-        fits = np.array([len(bitmap) >= length for bitmap in tile["parity"]])
-        return np.array([fold_parity(bitmap, length) for bitmap in tile["parity"][fits]]), np.cumsum(fits) - 1
-
-    for stray in np.flatnonzero(tile["asks"]):
-        totals = sizes + sizes[stray]
-        similar_size = likeness.allows(totals, abs(sizes - sizes[stray]))
-        others = np.flatnonzero(tile["answers"] & (components != components[stray]) & similar_size)
-        if not len(others):
-            continue
-        folded, row = bitmaps(parity_bytes(int(min(sizes[stray], sizes[others].min()))))
-        differing = np.bitwise_count(folded[row[others]] ^ folded[row[stray]]).sum(axis=1, dtype=np.int64)
-        possible = likeness.allows(totals[others], differing)
-        closest = others[possible][np.argsort((differing / totals[others])[possible], kind="stable")]
-        for partner in ids[closest[:star_size]]:
-            yield tile["bucket"][0], ids[stray], partner, len(closest) > star_size

@@ -11,6 +11,7 @@ from cabrank.llm import queries
 from cabrank.llm.equivalent_sql import DOCUMENT_COMPONENTS
 from cabrank.llm.minhash import Likeness, dedup, drop_near_duplicates, group_near_duplicates
 from cabrank.llm.minhash.sketches import fold_parity, parity_bitmap, signature
+from cabrank.llm.minhash.strays import stray_stars
 from tests.llm.support import components, corpus, edited, prose, sql_rows, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
@@ -64,6 +65,19 @@ def test_a_crowd_around_the_threshold_loses_no_link_in_small_tiles(spark, monkey
     assert_same_rows(group_near_duplicates(corpus(spark, rows), PAIRS, tile_load=40), brute_force(rows, 2))
 
 
+def test_texts_that_only_share_a_passage_are_ruled_out_before_any_tile(spark, monkeypatch):
+    def watched(mixed, *others):
+        loads.append(mixed.agg({"asking_load": "max"}).first()[0] or 0)
+        return stray_stars(mixed, *others)
+
+    loads = []
+    monkeypatch.setattr(dedup, "stray_stars", watched)
+    rows = [(number, f"{prose('passage', 70)} {prose(number // 2, 25)} end{number}") for number in range(1200)]
+    found = group_near_duplicates(corpus(spark, rows), PAIRS, tile_load=40).select("doc_id", "component_id")
+    assert_same_rows(found, [(number, number - number % 2) for number, _ in rows])
+    assert max(loads) <= 40
+
+
 def test_two_texts_are_linked_although_the_hub_of_their_only_bucket_is_like_neither(spark):
     shared = [prose(("shared", group), 150) for group in range(40)]
     rows = [(group, f"{text} {prose(('own', group), 45)}") for group, text in enumerate(shared)]
