@@ -1,7 +1,7 @@
 """Cut the corpus, in the order of its ids, into shards of equal size, and pack each shard in a task."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from cabrank.llm.common.arrays import bounds_of
 from cabrank.llm.common.batches import Columns, map_batches, slices, text_of
 from cabrank.llm.common.words import BETWEEN_SPACES, Words
 from cabrank.llm.packing.cuts import CutCosts, best_cuts, possible_cuts
-from cabrank.llm.packing.tokenizing import WordEncoder, require_word_level, worker_encoder
+from cabrank.llm.packing.tokenizing import Encoded, worker_encoder
 from cabrank.operators.running import with_even_blocks, with_running
 from cabrank.operators.sizing import MAX_TASKS
 from cabrank.workspace import scratch_tables
@@ -69,11 +69,10 @@ def pack(
     empty table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    require_word_level(definition)
     shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens = _tokenized(batches, worker_encoder(shared_definition.value), end_id)
+        tokens = _tokenized(batches, worker_encoder(shared_definition.value).encode, end_id)
         return _pieces(_per_plan(tokens), capacity, costs)
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
@@ -119,16 +118,15 @@ def _in_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     return rows.withColumn("shard", shard_of(key)).repartitionById(tasks, F.col("shard").cast("int"))
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[_Tokens]:
+def _tokenized(batches: Iterator[pa.RecordBatch], encode: Callable[[Words], Encoded], end_id: int) -> Iterator[_Tokens]:
     for batch in batches:
         shards, firsts, counts = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
         for shard, first, count in zip(shards.tolist(), firsts.tolist(), counts.tolist(), strict=True):
             for texts in slices(batch["text"].slice(first, count)):
                 words = Words(texts, BETWEEN_SPACES)
-                ids, word_bounds = encoder.encode(words)
+                ids, bounds, word_ends = encode(words)
                 marks = np.zeros(len(ids) + 1, bool)
-                marks[word_bounds[1:][_ends_inner_sentence(words)]] = True
-                bounds = word_bounds[words.bounds]
+                marks[word_ends[_ends_inner_sentence(words)]] = True
                 yield _Tokens(
                     shard,
                     batch["id"].slice(first, len(texts)),

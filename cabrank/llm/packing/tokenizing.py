@@ -1,6 +1,8 @@
 """Tokenize a corpus at the price of its vocabulary: a word that was seen lately is not encoded again."""
 
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
@@ -17,6 +19,14 @@ _SEPARATOR = "\n"
 _PROBE = "It's  a probe,\tof 12 words:\nNothing more. (Or is it?) Ça va"
 
 
+class Encoded(NamedTuple):
+    """The ids of several texts end to end, the bounds of each text in them, and where each word ends."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    word_ends: np.ndarray
+
+
 def _plain_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -24,15 +34,26 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def require_word_level(definition: str) -> None:
-    """Refuse a tokenizer whose ids for a word depend on the white space or the words around it."""
-    whole, *words = _plain_tokenizer(definition).encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
-    if whole.ids != [token for word in words for token in word.ids]:
-        raise ValueError("packing needs a tokenizer that splits at white space and drops it")
+class TextEncoder:
+    """For tokenizers whose ids depend on the white space around a word: every text is encoded as a whole."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = _plain_tokenizer(definition)
+
+    def encode(self, words: Words) -> Encoded:
+        texts = [words.data[start:end].decode() for start, end in pairwise(words.byte_bounds)]
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        counts = list(map(len, encodings))
+        in_text = np.array([start for encoding in encodings for start, _ in encoding.offsets], np.int64)
+        token_starts = in_text + np.repeat(bounds_of(list(map(len, texts)))[:-1], counts)
+        first_bytes = np.flatnonzero(np.frombuffer(words.data, np.uint8) & 0xC0 != 0x80)
+        word_ends = np.searchsorted(token_starts, np.searchsorted(first_bytes, words.ends))
+        ids = np.array([token for encoding in encodings for token in encoding.ids], np.uint32)
+        return Encoded(ids, bounds_of(counts), word_ends)
 
 
 class WordEncoder:
-    """A tokenizer with a direct-mapped cache from the hash of a word to its ids."""
+    """For tokenizers that drop white space: a direct-mapped cache leads from the hash of a word to its ids."""
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS, cached_tokens: int = CACHED_TOKENS):
         self._tokenizer = _plain_tokenizer(definition)
@@ -42,8 +63,7 @@ class WordEncoder:
         self._pool = np.zeros(cached_tokens, np.uint32)
         self._used = 0
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, end to end, and the bounds of each word in them."""
+    def encode(self, words: Words) -> Encoded:
         places = (words.hashes % np.uint64(len(self._slots))).view(np.int64)
         entries = self._slots.take(places)
         missed = np.flatnonzero(entries["hash"] != words.hashes)
@@ -60,7 +80,8 @@ class WordEncoder:
             self._slots[places[missed]], self._used = entries[missed], end
         else:
             self._slots[:], self._used = 0, 0
-        return pool[ranges(entries["start"], entries["count"])], bounds_of(entries["count"])
+        word_bounds = bounds_of(entries["count"])
+        return Encoded(pool[ranges(entries["start"], entries["count"])], word_bounds[words.bounds], word_bounds[1:])
 
     def _encode_anew(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words are sent in groups, as a call costs more than a word does. No word holds the separator."""
@@ -74,6 +95,8 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> WordEncoder:
-    """The encoder that all tasks of one Python worker share."""
-    return WordEncoder(definition)
+def worker_encoder(definition: str) -> TextEncoder | WordEncoder:
+    """The encoder that all tasks of one Python worker share. A probe shows whether words can be cached."""
+    whole, *words = _plain_tokenizer(definition).encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
+    is_word_level = whole.ids == [token for word in words for token in word.ids]
+    return WordEncoder(definition) if is_word_level else TextEncoder(definition)

@@ -56,7 +56,7 @@ def assert_sequences_are_gapless(pieces, capacity):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)))
 def test_cached_words_give_the_ids_of_the_whole_text(forgetful_encoder, encode, parts):
-    ids, _ = forgetful_encoder.encode(Words(pa.array(["".join(parts)]), BETWEEN_SPACES))
+    ids = forgetful_encoder.encode(Words(pa.array(["".join(parts)]), BETWEEN_SPACES)).ids
     assert ids.tolist() == encode("".join(parts))
 
 
@@ -129,6 +129,9 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert_same_rows(assemble_sequences(pieces, pad_id=9, capacity=8), expected)
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        pack(corpus(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=END)
+def test_a_tokenizer_that_keeps_white_space_gives_the_texts_back(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, texts = Tokenizer.from_file(path), [" \n", "", "Grüße  😀.\n" * 3, prose(1, 900), prose(2, 900)]
+    packed = pack(corpus(spark, enumerate(texts)), path, end_id=tokenizer.token_to_id("|"), capacity=1500)
+    parts = [tokenizer.decode(ids_of(piece)) for piece in packed.orderBy("sequence_id", "offset").collect()]
+    assert "".join(parts) == "|".join([*texts, ""]) and {part[-1] for part in parts} == {".", "|"}
