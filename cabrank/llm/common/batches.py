@@ -7,15 +7,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabrank.session import unconfigured
 from cabrank.shipping import ship_package
 
 # The work arrays of a slice this large still fit in a processor's cache.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over on its way to Python, all of them outside the executor's heap.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20)}
 
 # One array or list for each field of a schema.
 Columns = Sequence[Sequence]
@@ -38,6 +41,13 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         yield texts[start:end]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Spark reads the batch size when a job runs, so a default has to stay set in the session."""
+    ship_package(spark)
+    for key, value in unconfigured(spark, BATCH_DEFAULTS).items():
+        spark.conf.set(key, value)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -50,7 +60,7 @@ def with_computed(
 
     Only that column goes to Python, with null as the empty text. Columns that have the new names are replaced.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -69,7 +79,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn each task's batches into any number of new rows."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

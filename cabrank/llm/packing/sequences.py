@@ -23,6 +23,8 @@ SHARD_BYTES = 2 << 20
 BYTES_PER_TASK = 16 << 20
 # Shards get larger rather than more, which bounds the list of their borders at 8 MB.
 MAX_SHARDS = 1_000_000
+# Tokenizing takes about thirty times the memory of the text.
+SLICE_BYTES = 256 << 10
 # Cuts are planned over about this many tokens at a time, however large a shard is.
 TOKENS_PER_PLAN = 1 << 22
 SEQUENCE_IDS_PER_SHARD = 1 << 32
@@ -122,7 +124,7 @@ def _tokenized(batches: Iterator[pa.RecordBatch], encode: Callable[[Words], Enco
     for batch in batches:
         shards, firsts, counts = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
         for shard, first, count in zip(shards.tolist(), firsts.tolist(), counts.tolist(), strict=True):
-            for texts in slices(batch["text"].slice(first, count)):
+            for texts in slices(batch["text"].slice(first, count), SLICE_BYTES):
                 words = Words(texts, BETWEEN_SPACES)
                 ids, bounds, word_ends = encode(words)
                 marks = np.zeros(len(ids) + 1, bool)

@@ -1,5 +1,6 @@
 """Tokenize a corpus at the price of its vocabulary: a word that was seen lately is not encoded again."""
 
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -10,8 +11,8 @@ from tokenizers import AddedToken, Tokenizer
 from cabrank.llm.common.arrays import bounds_of, ranges
 from cabrank.llm.common.words import Words
 
-# Together, at most about 100 MB in each Python worker.
-CACHED_WORDS = 1 << 22
+# Together, 64 to 80 MB in each Python worker.
+CACHED_WORDS = 3 << 20
 CACHED_TOKENS = 1 << 23
 WORDS_PER_CALL = 128
 
@@ -27,18 +28,11 @@ class Encoded(NamedTuple):
     word_ends: np.ndarray
 
 
-def _plain_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 class TextEncoder:
     """For tokenizers whose ids depend on the white space around a word: every text is encoded as a whole."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = _plain_tokenizer(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
 
     def encode(self, words: Words) -> Encoded:
         texts = [words.data[start:end].decode() for start, end in pairwise(words.byte_bounds)]
@@ -55,12 +49,12 @@ class TextEncoder:
 class WordEncoder:
     """For tokenizers that drop white space: a direct-mapped cache leads from the hash of a word to its ids."""
 
-    def __init__(self, definition: str, cached_words: int = CACHED_WORDS, cached_tokens: int = CACHED_TOKENS):
-        self._tokenizer = _plain_tokenizer(definition)
+    def __init__(self, tokenizer: Tokenizer, cached_words: int = CACHED_WORDS, cached_tokens: int = CACHED_TOKENS):
+        self._tokenizer = tokenizer
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
         self._slots = np.zeros(cached_words, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-        self._pool = np.zeros(cached_tokens, np.uint32)
+        self._pool = np.zeros(cached_tokens, np.min_scalar_type(tokenizer.get_vocab_size()))
         self._used = 0
 
     def encode(self, words: Words) -> Encoded:
@@ -81,15 +75,18 @@ class WordEncoder:
         else:
             self._slots[:], self._used = 0, 0
         word_bounds = bounds_of(entries["count"])
-        return Encoded(pool[ranges(entries["start"], entries["count"])], word_bounds[words.bounds], word_bounds[1:])
+        ids = pool[ranges(entries["start"], entries["count"])].astype(np.uint32)
+        return Encoded(ids, word_bounds[words.bounds], word_bounds[1:])
 
     def _encode_anew(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words are sent in groups, as a call costs more than a word does. No word holds the separator."""
-        spans = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)
-        texts = [words.data[start:end].decode() + _SEPARATOR for start, end in spans]
-        groups = ["".join(texts[first : first + WORDS_PER_CALL]) for first in range(0, len(texts), WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(groups, add_special_tokens=False)
-        ids = np.array([token for encoding in encodings for token in encoding.ids], np.uint32)
+        found = array("I")
+        for first in range(0, len(chosen), WORDS_PER_CALL):
+            group = chosen[first : first + WORDS_PER_CALL]
+            spans = zip(words.starts[group].tolist(), words.ends[group].tolist(), strict=True)
+            joined = "".join([words.data[start:end].decode() + _SEPARATOR for start, end in spans])
+            found.extend(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+        ids = np.asarray(found)
         is_separator = ids == self._separator_id
         return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
 
@@ -97,6 +94,9 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder | WordEncoder:
     """The encoder that all tasks of one Python worker share. A probe shows whether words can be cached."""
-    whole, *words = _plain_tokenizer(definition).encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
     is_word_level = whole.ids == [token for word in words for token in word.ids]
-    return WordEncoder(definition) if is_word_level else TextEncoder(definition)
+    return WordEncoder(tokenizer) if is_word_level else TextEncoder(tokenizer)

@@ -37,7 +37,7 @@ def encode(tokenizer_file):
 
 @pytest.fixture(scope="module")
 def forgetful_encoder(tokenizer_file):
-    return WordEncoder(Tokenizer.from_file(tokenizer_file).to_str(), cached_words=64, cached_tokens=200)
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), cached_words=64, cached_tokens=200)
 
 
 def ids_of(*pieces):
