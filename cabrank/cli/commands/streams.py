@@ -122,11 +122,17 @@ def stream_windows(
 
 
 def stream_peaks(
-    spark: SparkSession, key_counts: str, window_counts: str, output: str, state: str, every: str | None = None
+    spark: SparkSession,
+    key_counts: str,
+    window_counts: str,
+    output: str,
+    state: str,
+    view: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Keep each zone's total and busiest window current from the two count topics, and show them."""
     streams = (open_topic(spark, topic).stream() for topic in (key_counts, window_counts))
-    peaks = ZonePeaks(spark, output)
+    peaks = ZonePeaks(spark, output, view)
     peaks.start(*streams, StreamRun(state, every)).awaitTermination()
     deliver(peaks.read())
 

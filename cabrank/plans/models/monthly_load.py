@@ -23,7 +23,7 @@ from cabrank.sources.datasets import small_table
 from cabrank.sources.lake import MONTH_COLUMNS, Lake, Month
 from cabrank.sources.layout import Layout, Partitioning
 from cabrank.sources.storage import Storage
-from cabrank.sources.tables import Table
+from cabrank.sources.tables import NULL_PARTITION, Table
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +100,8 @@ class MonthlyLoad:
                 pickup_months.update(per_month)
 
         self.facts.replace_partitions(pickup_months, self.facts.read().limit(0), self._facts_of(pickup_months, zones))
-        by_month = Table(self.spark, self.mart.name, Layout(Partitioning("month", "revenue_month", "month")))
-        other_months = by_month.in_partitions(self.mart.read(), set(self.facts.partitions()) - pickup_months)
+        month = F.coalesce(F.col("revenue_month").cast("date").cast("string"), F.lit(NULL_PARTITION))
+        other_months = self.mart.read().where(~month.isin(*pickup_months))
         self.mart.replace(other_months.union(core.monthly_zone_revenue(self.facts.read_partitions(pickup_months))))
         self.runs.append(self._one_file(entries, _RUN_SCHEMA))
         for entry in entries:

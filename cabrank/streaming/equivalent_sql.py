@@ -158,16 +158,6 @@ SELECT pickup.log_offset AS pickup_offset, pulocationid, tpep_pickup_datetime AS
 FROM {_PICKUPS} pickup
 ASOF LEFT JOIN changes ON changes.msg_key = CAST(pulocationid AS VARCHAR) AND pickup.log_offset >= changes.log_offset"""
 
-RIDES_WITH_EDITED_ZONES = f"""
-WITH versions AS (
-    SELECT log_offset, least(greatest(year(max(msg_time) OVER (ORDER BY log_offset)) - 2018, 1), 3)::INT AS zone_version
-    FROM ride_messages
-)
-SELECT log_offset, msg_time, zone_version, locationid, borough, zone_name,
-       IF(zone_version = 1 OR locationid = 142, service_zone, replace(service_zone, 'Boro', 'Green')) AS service_zone
-FROM {_RIDES} JOIN versions USING (log_offset) JOIN taxi_zones ON msg_key = CAST(locationid AS VARCHAR)
-WHERE zone_version <> 2 OR locationid <> 142"""
-
 PAIRS_KEPT_AND_LOST = f"""
 WITH clocked AS (
     SELECT *, max(msg_time) OVER (ORDER BY log_offset, is_pickup) AS clock

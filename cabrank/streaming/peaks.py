@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabrank.functions.times import epoch_micros, wall_clock
 from cabrank.operators.caching import cached
+from cabrank.sources import catalog
 from cabrank.streaming.counts import COUNT_PAYLOAD
 from cabrank.streaming.json_messages import readable
 from cabrank.streaming.outputs import ChangeTable
@@ -24,10 +25,12 @@ class ZonePeaks:
     """Per key: its rides, its windows with rides, their sum, and the busiest window, of several the earliest.
 
     Counts only rise, so the highest is the newest and one that is delivered twice changes nothing. A batch adds
-    what its windows have gained to the totals; a key's earlier windows are not summed again.
+    what its windows have gained to the totals; a key's earlier windows are not summed again. With `view`, the
+    table can also be queried under that name in the catalog.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, view: str | None = None):
+        self.spark, self.view = spark, view
         self._zones = ChangeTable(spark, f"{folder}/zones", _ZONE_SCHEMA, ["msg_key"])
         self._windows = ChangeTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _WINDOW)
 
@@ -67,3 +70,5 @@ class ZonePeaks:
             )
             self._zones.write(zones, batch_id)
             self._windows.write(risen.drop("before"), batch_id)
+        if self.view:
+            catalog.replace_view(self.spark, self.view, self._zones.read_sql())

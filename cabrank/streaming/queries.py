@@ -4,13 +4,11 @@ import datetime as dt
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.functions.times import wall_clock
 from cabrank.operators.conform import stack
 from cabrank.operators.sizing import task_count
-from cabrank.plans.models.core import zone_dimension
 from cabrank.schemas import AVRO_MESSAGE, PICKUP_PAYLOAD, RIDE_PAYLOAD, SOURCE_TABLES
 from cabrank.sources.datasets import read_source, source_path
 from cabrank.sources.line_archive import unpack_landing
@@ -21,8 +19,7 @@ from cabrank.streaming.outputs import BatchLog, ChangeTable, TopicSink
 from cabrank.streaming.peaks import ZonePeaks
 from cabrank.streaming.runner import StreamRun
 from cabrank.streaming.sessions import PaymentSessions
-from cabrank.streaming.topics import FolderTopic, compact
-from cabrank.streaming.zone_history import VERSIONED_RIDE_SCHEMA, ZoneHistory
+from cabrank.streaming.topics import FolderTopic, arrived_since, compact
 from cabrank.workspace import Workspace
 
 PUBLISHED_AT = dt.datetime(2021, 8, 1, 12)
@@ -44,12 +41,6 @@ def _new_job(spark: SparkSession, data_dir: str, name: str = "ride_messages") ->
     return topic.stream(), workspace.path("output"), _new_run(workspace, topic)
 
 
-def _arrived_since(recorded: DataFrame, day: dt.date) -> Column:
-    """Whether a message is the first that is stamped on or after `day`, or came later than that one."""
-    first = recorded.where(F.col("msg_time") >= wall_clock(day)).agg(F.min("log_offset")).first()[0]
-    return F.lit(False) if first is None else F.col("log_offset") >= first
-
-
 def publish_rides_json(spark: SparkSession, data_dir: str, now: dt.datetime = PUBLISHED_AT) -> DataFrame:
     """Publish the yellow CSV files as rides that have just ended, and decode the topic again."""
     workspace = Workspace(spark)
@@ -123,7 +114,7 @@ def stream_archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ride_subscription(spark: SparkSession, data_dir: str, joining: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
     """What an 'earliest' and a 'latest' subscriber get if both join just before 2020's first message."""
     workspace, recorded = Workspace(spark), read_source(spark, data_dir, "ride_messages")
-    is_new = _arrived_since(recorded, joining)
+    is_new = arrived_since(recorded, joining)
     topic = FolderTopic.create(spark, workspace.path("rides"))
     topic.replay(recorded.where(~is_new))
 
@@ -167,32 +158,6 @@ def stream_zone_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(consumers.ZONED_RIDE_SCHEMA).parquet(output)
 
 
-def stream_zone_updates_join(spark: SparkSession, data_dir: str, closed_zone: int = 142) -> DataFrame:
-    """The streamed rides with their zone as it was listed when they arrived, while the list is edited twice.
-
-    With 2020's first message one zone is closed and the outer service zones are renamed. With 2021's it reopens.
-    """
-    workspace = Workspace(spark)
-    recorded, zones = read_source(spark, data_dir, "ride_messages"), read_source(spark, data_dir, "taxi_zones")
-    since_2020, since_2021 = (_arrived_since(recorded, dt.date(year, 1, 1)) for year in (2020, 2021))
-    is_closed = F.col("locationid") == closed_zone
-    topic = FolderTopic.create(spark, workspace.path("rides"))
-    history = ZoneHistory(spark, workspace.path("zones"), topic)
-    enriched = BatchLog(spark, workspace.path("output"), VERSIONED_RIDE_SCHEMA)
-
-    history.edit(lambda _: zones)
-    with ExitStack() as running:
-        job = history.start_join(enriched, StreamRun(workspace.path("job"), every="0 seconds"))
-        running.callback(job.stop)
-        topic.replay(recorded.where(~since_2020))
-        history.edit(lambda listed: zone_dimension(listed.where(~is_closed)))
-        topic.replay(recorded.where(since_2020 & ~since_2021))
-        history.edit(lambda listed: listed.unionByName(zones.where(is_closed)))
-        topic.replay(recorded.where(since_2021))
-        job.processAllAvailable()
-    return enriched.read()
-
-
 def stream_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published ride count of each message key, which is the drop-off zone."""
     messages, output, run = _new_job(spark, data_dir)
@@ -256,7 +221,7 @@ def stream_counts_to_zone_peaks(spark: SparkSession, data_dir: str) -> DataFrame
         topics.append(FolderTopic.create(spark, workspace.path(name)))
         run = StreamRun(workspace.path(f"{name}_job"), partitions=task_count(rides.read()))
         start(rides.stream(), TopicSink(topics[-1], payload, run), run).awaitTermination()
-    peaks = ZonePeaks(spark, workspace.path("peaks"))
+    peaks = ZonePeaks(spark, workspace.path("peaks"), view=workspace.table("zone_peaks"))
     peaks.start(*(topic.stream() for topic in topics), _new_run(workspace, *topics)).awaitTermination()
     return peaks.read()
 

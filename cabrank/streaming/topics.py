@@ -1,14 +1,15 @@
 """Topics: append-only logs of messages with `log_offset`, `topic_partition`, `msg_key` and `msg_time`."""
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabrank.functions.times import from_instant
+from cabrank.functions.times import from_instant, wall_clock
 from cabrank.operators.dedup import latest_per_key
 from cabrank.schemas import AVRO_MESSAGE, JSON_MESSAGE, Columns
 from cabrank.sources.parquet_files import read_parquet, stream_parquet
@@ -100,6 +101,12 @@ def last_offsets(topic: Topic) -> DataFrame:
     return topic.read().groupBy("topic_partition").agg(F.max("log_offset").alias("last_offset"))
 
 
+def arrived_since(recorded: DataFrame, day: dt.date) -> Column:
+    """Whether a message is the first that is stamped on or after `day`, or came later than that one."""
+    first = recorded.where(F.col("msg_time") >= wall_clock(day)).agg(F.min("log_offset")).first()[0]
+    return F.lit(False) if first is None else F.col("log_offset") >= first
+
+
 def compact(messages: DataFrame) -> DataFrame:
     """The last message of each key, unless it is a deletion marker. Messages without a key are dropped."""
     last = latest_per_key(messages.where("msg_key IS NOT NULL"), ["msg_key"], "log_offset")

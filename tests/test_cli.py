@@ -10,7 +10,11 @@ import pytest
 
 import cabrank
 from cabrank.cli import main
+from cabrank.plans.models.build import Warehouse
 from cabrank.plans.models.equivalent_sql import FIRST_DELIVERED_YELLOW_TRIPS
+from cabrank.plans.models.project import Model
+from cabrank.plans.reports.equivalent_sql import BASE_DIRECTORY
+from cabrank.schemas import ZONES
 from cabrank.sources.csv_files import write_seed
 from cabrank.sources.datasets import read_source, source_path
 from cabrank.streaming import equivalent_sql
@@ -20,6 +24,8 @@ from cabrank.streaming.topics import open_topic
 from tests.support.builders import NOON, StreamHarness, message, write_csv, yellow_line
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 
+NO_ZONES = [Model("dim_zones", "table", ("taxi_zones",), lambda zones: zones.limit(0))]
+
 
 def run(command):
     return main(shlex.split(command))
@@ -62,6 +68,57 @@ def test_published_rides_are_counted_across_two_runs(spark, landing, tmp_path):
     assert tuples(key_count_table(spark, f"{tmp_path}/out").read()) == [("77", 6)]
 
 
+def test_counts_are_published_to_topics_that_another_command_consumes(spark, workspace, landing, tmp_path):
+    def job(name):
+        return f"--output {tmp_path}/{name} --state {tmp_path}/{name}_job"
+
+    assert run(f"publish-rides --files {landing} --topic {tmp_path}/rides --now {NOON.isoformat()}") == 0
+    assert run(f"stream --job counts --rides {tmp_path}/rides --to-topic {job('keys')}") == 0
+    assert run(f"stream-windows --rides {tmp_path}/rides --to-topic {job('windows')}") == 0
+    topics, view = f"--key-counts {tmp_path}/keys --window-counts {tmp_path}/windows", workspace.table("peaks")
+    assert run(f"stream-peaks {topics} --view {view} {job('peaks')}") == 0
+    assert tuples(spark.table(view)) == [("77", 3, 1, 3, 3, NOON)]
+
+
+def test_rides_are_enriched_from_an_edited_list_and_joined_in_arrival_order(spark, tmp_path, capsys):
+    rides, pickups = StreamHarness(spark, tmp_path / "rides"), StreamHarness(spark, tmp_path / "pickups")
+    for offset, name in enumerate(["Docks", "Harbour"]):
+        zones = write_csv(tmp_path / f"{name}.csv", [f"77,North,{name},Boro"], ZONES)
+        assert run(f"edit-zones --zones-csv {zones} --history {tmp_path}/zones --rides {rides.topic.path}") == 0
+        rides.send([message(offset, "77", 0, tpep_dropoff_datetime=NOON)])
+    pickups.send([message(5, None, 0, PULocationID=77, tpep_pickup_datetime=NOON)])
+    second_inputs = {"stream-zone-history": f"--history {tmp_path}/zones"}
+    second_inputs |= dict.fromkeys(["stream-last-rides", "audit-join-grace"], f"--pickups {pickups.topic.path}")
+    for name, second in second_inputs.items():
+        job = f"--output {tmp_path}/{name} --state {tmp_path}/{name}-job"
+        assert run(f"{name} --rides {rides.topic.path} {second} {job}") == 0
+    enriched = spark.read.parquet(f"{tmp_path}/stream-zone-history/batch-*")
+    assert_same_rows(enriched.select("log_offset", "zone_name"), [(0, "Docks"), (1, "Harbour")])
+    assert '"ride_offset":1' in open_topic(spark, f"{tmp_path}/stream-last-rides").read().first().payload
+    assert "|77|2|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_new_files_are_loaded_month_by_month(spark, workspace, landing, tmp_path):
+    zones = write_csv(tmp_path / "zones.csv", ["77,North,Docks,Boro"], ZONES)
+    load = f"load-months --landing {landing} --lake {tmp_path}/lake --zones-csv {zones} --schema {workspace.schema}"
+    assert run(f"{load} --months 2020-12") == run(load) == 0
+    assert tuples(spark.table(workspace.table("load_runs"))) == [(1, "yellow", 1, 3, 1)]
+
+
+def test_callers_add_query_tests_changed_models_and_rules(spark, workspace, odd_data_dir, tmp_path):
+    Warehouse(spark, workspace.schema).materialize_from(odd_data_dir, "dm_monthly_zone_revenue")
+    schema, finds_rows = f"--schema {workspace.schema}", "'any=SELECT * FROM {dim_zones} WHERE locationid = 77'"
+    assert [run(f"check-queries {schema} --{severity} {finds_rows}") for severity in ("warn", "error")] == [0, 1]
+
+    changed = f"--changed {__name__}:NO_ZONES"
+    assert run(f"preview-release --data {odd_data_dir} {schema} {changed} --output {tmp_path}/diff") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/diff").select("change_type").distinct()) == [("removed",)]
+
+    rule = "cabrank.plans.reports.enrichment:base_id_of"
+    assert run(f"base-directory --data {odd_data_dir} --rule {rule} --output {tmp_path}/bases") == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/bases"), BASE_DIRECTORY, odd_data_dir)
+
+
 def test_a_count_tells_how_many_messages_it_skipped(spark, tmp_path, capsys):
     harness = StreamHarness(spark, tmp_path)
     harness.send([message(1, "77", 0), message(2, None, 0), (3, 0, "77", NOON, None)])

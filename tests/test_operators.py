@@ -12,10 +12,11 @@ from cabrank.operators.conform import conform_services
 from cabrank.operators.dedup import first_per_key, without_keys
 from cabrank.operators.running import number_long_report, with_even_blocks, with_running
 from cabrank.operators.tally import Tally
-from cabrank.operators.user_code import score_batches
+from cabrank.operators.user_code import python_rule, score_batches
 from cabrank.operators.zones import in_unlisted_zone
 from cabrank.plans.exploration import queries
-from cabrank.sources.datasets import small_table
+from cabrank.plans.reports import enrichment
+from cabrank.sources.datasets import read_source, small_table
 from tests.support.compare import assert_same_rows, run_sql, tuples
 
 
@@ -133,3 +134,11 @@ def test_estimates_are_within_two_percent(spark, request, folder, query, items):
     exact = {row[:-1]: row[-1] for row in tuples(counted)}
     estimated = {row[:-1]: row[-1] for row in tuples(query(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.02)
+
+
+def test_a_python_rule_takes_the_place_of_the_built_in_one(spark, odd_data_dir):
+    trips = read_source(spark, odd_data_dir, "fhvhv_trips")
+    in_python = enrichment.with_base_ids(trips, python_rule(enrichment.base_id_of, "string"))
+    assert_same_rows(in_python, tuples(enrichment.with_base_ids(trips)))
+    lengths = enrichment.with_base_ids(trips, python_rule(lambda base: len(base or ""), "int")).select("base_id")
+    assert_same_rows(lengths, tuples(trips.selectExpr("length(coalesce(dispatching_base_num, ''))")))
