@@ -82,6 +82,8 @@ class _Builder:
         self.page = Page()
         self._open = [self.page.body]
         self._depths: dict[str, list[int]] = {}
+        # Inline elements whose end tag came inside a block. They close when that block does.
+        self._overdue: set[Element] = set()
 
     def start(self, tag: str, attributes: str) -> bool:
         """Add an element, and tell whether it stays open."""
@@ -110,8 +112,11 @@ class _Builder:
             self._close({tag}, {"table", "template"})
         elif tag == "br":
             self.start(tag, "")
-        elif not self._close({tag}, _SCOPES if tag in _CLOSE_ACROSS_BLOCKS else _INLINE_SCOPES) and tag == "p":
-            self._attach(Element("p"))
+        elif tag in _CLOSE_ACROSS_BLOCKS:
+            if not self._close({tag}, _SCOPES) and tag == "p":
+                self._attach(Element("p"))
+        elif not self._close({tag}, _INLINE_SCOPES) and self._innermost({tag}) > self._innermost(_SCOPES):
+            self._overdue.add(self._open[self._innermost({tag})])
 
     def text(self, text: str) -> None:
         if text and not (self._open[-1].tag in tags.TABLE_FRAME and text.isspace()):
@@ -157,7 +162,7 @@ class _Builder:
         return True
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or self._open[-1] in self._overdue:
             tag = self._open.pop().tag
             self._depths[tag].pop()
             if not self._depths[tag]:

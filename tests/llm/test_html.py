@@ -18,6 +18,7 @@ LAYOUTS = {
     "inline": ("a  <b> b </b>\n<i>c</i>d &amp;&nbsp;&#233; 1 < 2", "a b cd & é 1 < 2"),
     "blocks": ("<h1>T</h1><p>a<p>b<div>c</div><div>d<br>e<br><br>f</div>", "T\n\na\n\nb\n\nc\nd\ne\n\nf"),
     "unclosed_inline": ("<p><b>a<br><p>b</p></i>c</p>d", "a\n\nb\n\nc\n\nd"),
+    "misnested": ("<b><p>a</b>b</p><a hidden><div>x</a></div>c", "ab\n\nc"),
     "preformatted": ("x<pre>\n a\n\n\tb</pre>", "x\n\n a\n\n\tb"),
     "lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><p>e</ul>f", "- a\n  9. b\n  10. c\n      d\n\n- e\n\nf"),
     "numbering": ("<ol reversed><li>a<li hidden>b<li value=7><ul><li>c</ul></ol>", "3. a\n7. - c"),
