@@ -4,13 +4,11 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabrank.sources.datasets import small_table
-from tests.support.compare import tuples
 
 # Names that the operators use for their results or on the way there.
 CLASHING = "id size hub label draw count shard score start length kept title language n_words toxicity point".split()
@@ -52,12 +50,6 @@ def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def sql_rows(sql: str, data_dir: str, name: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, f'{name}.parquet')}'")
-        return tuples(connection.sql(sql).to_arrow_table())
-
-
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Each node's smallest reachable node."""
     groups = {node: {node} for node in nodes}

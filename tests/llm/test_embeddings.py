@@ -12,8 +12,8 @@ from cabrank.llm.embeddings import Forest, group_similar_vectors
 from cabrank.llm.embeddings.forest import EXTRA_LEVELS, MAX_DEPTH, leaves_of
 from cabrank.llm.equivalent_sql import VECTOR_COMPONENTS
 from cabrank.workspace import stored
-from tests.llm.support import components, corpus, frame, sql_rows, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from tests.llm.support import components, corpus, frame, with_clashing_columns
+from tests.support.compare import assert_same_rows, run_sql, tuples
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -74,7 +74,7 @@ def test_the_query_agrees_with_sql_on_odd_vectors(spark, tmp_path):
     vectors += [(vector, 1) for vector in broken * 2]
     rows = corpus(spark, [(number - 3, *row) for number, row in enumerate(vectors)], SCHEMA)
     pq.write_table(rows.toArrow(), tmp_path / "embeddings.parquet")
-    expected = sql_rows(VECTOR_COMPONENTS, str(tmp_path), "embeddings")
+    expected = tuples(run_sql(VECTOR_COMPONENTS, str(tmp_path)))
     assert sorted(expected)[:3] == [(-3, 4, -3, True), (-2, 5, -3, False), (-1, 1, -3, False)]
     assert_same_rows(queries.near_duplicate_embeddings(spark, str(tmp_path)), expected)
 

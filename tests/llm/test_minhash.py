@@ -12,8 +12,8 @@ from cabrank.llm.equivalent_sql import DOCUMENT_COMPONENTS
 from cabrank.llm.minhash import Likeness, dedup, drop_near_duplicates, group_near_duplicates
 from cabrank.llm.minhash.sketches import fold_parity, parity_bitmap, signature
 from cabrank.llm.minhash.strays import stray_stars
-from tests.llm.support import components, corpus, edited, prose, sql_rows, with_clashing_columns, words
-from tests.support.compare import assert_same_rows
+from tests.llm.support import components, corpus, edited, prose, with_clashing_columns, words
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 PAIRS = Likeness(shingle_words=2)
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -50,8 +50,7 @@ def test_parity_bitmaps_never_overstate_a_difference(size):
 
 
 def test_the_query_gives_the_components_of_all_pairs(spark, data_dir):
-    expected = sql_rows(DOCUMENT_COMPONENTS, data_dir, "documents")
-    assert_same_rows(queries.near_duplicate_documents(spark, data_dir), expected)
+    assert_matches_sql(queries.near_duplicate_documents(spark, data_dir), DOCUMENT_COMPONENTS, data_dir)
 
 
 def test_a_crowd_around_the_threshold_loses_no_link_in_small_tiles(spark, monkeypatch):
