@@ -3,7 +3,7 @@
 1. One scan sketches every text. Texts with equal sets are linked to the first of them, which goes on alone.
 2. In each bucket, every member is a candidate with the bucket's hub, its smallest id: a star, so that
    n members give n - 1 pairs. Candidates are confirmed on their full sets.
-3. Members that this left outside their hub's component propose small stars of their own, and wider ones for
+3. Members that this left apart from the rest of a star propose small stars of their own, and wider ones for
    as long as they have more possible partners, so no link within a bucket is lost.
 """
 
@@ -19,11 +19,13 @@ from cabrank.llm.common.batches import Columns, map_batches, slices, text_of, wi
 from cabrank.llm.common.components import connected_components, with_component
 from cabrank.llm.common.filters import without_ids
 from cabrank.llm.minhash.sketches import SKETCH_SCHEMA, Likeness, shingle_sets, sketch
-from cabrank.llm.minhash.strays import able_to_link, mixed_buckets, stray_stars
+from cabrank.llm.minhash.strays import able_to_link, around_strays, stray_stars
 from cabrank.operators.sizing import broadcast_if_small
 from cabrank.workspace import Store, scratch_tables, stored
 
 TILE_LOAD = 512
+# Beyond this many tiles of strays, counting their shingles first is cheaper than comparing them all.
+CROWD_TILES = 8
 FIRST_STAR_SIZE = 8
 STAR_GROWTH = 32
 
@@ -97,10 +99,13 @@ def _copies(sketches: DataFrame, store: Store) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, store: Store) -> DataFrame:
-    """The members of all buckets that hold several ids, with the smallest of those as their `hub`."""
+    """The members of all buckets that hold several ids, once for each `hub`, a bucket's smallest id.
+
+    Near copies share most of their buckets, so there are many times fewer hubs.
+    """
     entries = originals.select("id", "row", "size", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return entries.join(store(hubs.drop("last")), "bucket")
+    return entries.join(store(hubs.drop("last")), "bucket").drop("bucket").distinct()
 
 
 def _joined_by_strays(
@@ -113,11 +118,11 @@ def _joined_by_strays(
     store: Store,
 ) -> DataFrame:
     """The components once every stray has met all its possible partners."""
-    mixed, is_crowded = mixed_buckets(members, components, store), F.col("asking_load") > tile_load
+    mixed, is_crowded = around_strays(members, components, store), F.col("asking_load") > CROWD_TILES * tile_load
     if not mixed.where(is_crowded).isEmpty():
         thinned = able_to_link(mixed.where(is_crowded), texts, likeness, store).unionByName(mixed.where(~is_crowded))
         members = store(thinned.select(members.columns))
-        mixed = mixed_buckets(members, components, store)
+        mixed = around_strays(members, components, store)
 
     star_size = FIRST_STAR_SIZE
     while not (proposed := store(stray_stars(mixed, bitmaps, likeness, star_size, tile_load))).isEmpty():
@@ -125,11 +130,11 @@ def _joined_by_strays(
         links = store(_confirmed(proposed, texts.join(broadcast_if_small(ends), "id", "semi"), likeness))
         if not links.isEmpty():
             components = connected_components(components.union(links), store)
-        unfinished = proposed.where("has_more").select("bucket")
+        unfinished = proposed.where("has_more").select("hub")
         if unfinished.isEmpty():
             break
-        members = store(members.join(broadcast_if_small(unfinished), "bucket", "semi"))
-        mixed, star_size = mixed_buckets(members, components, store), star_size * STAR_GROWTH
+        members = store(members.join(broadcast_if_small(unfinished), "hub", "semi"))
+        mixed, star_size = around_strays(members, components, store), star_size * STAR_GROWTH
     return components
 
 

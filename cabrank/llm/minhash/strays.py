@@ -1,7 +1,7 @@
-"""Candidates for the strays: members of a bucket that its star left outside the hub's component.
+"""Candidates for the strays: members of a hub's buckets that lie outside the component of most of them.
 
 Two members may be alike although one of them is unlike the hub. So the strays hold their parity bitmaps against
-the rest of the bucket, and each proposes a star of its own, of its closest possible partners.
+all other members of the hub's buckets, and each proposes a star of its own, of its closest possible partners.
 """
 
 from collections.abc import Iterator
@@ -23,19 +23,22 @@ from cabrank.workspace import Store
 SHINGLES_PER_LOAD = 10_000
 
 
-def mixed_buckets(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets with strays: their `component`, whether each `asks`, and the bucket's loads."""
-    placed = with_component(with_component(members, components), components, "hub", "hub_component")
-    placed = placed.withColumn("asks", F.col("component") != F.col("hub_component")).drop("hub_component")
-    load = 1 + F.floor(F.col("size") / SHINGLES_PER_LOAD)
-    loads = placed.groupBy("bucket").agg(
-        F.sum(F.when(F.col("asks"), load)).alias("asking_load"), F.sum(load).alias("total_load")
+def around_strays(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The members of hubs with strays: their `component`, whether each `asks`, and the hub's loads."""
+    placed = with_component(members, components)
+    load = F.sum(1 + F.floor(F.col("size") / SHINGLES_PER_LOAD)).alias("load")
+    per_component = placed.groupBy("hub", "component").agg(load)
+    loads = per_component.groupBy("hub").agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        (F.sum("load") - F.max("load")).alias("asking_load"),
+        F.sum("load").alias("total_load"),
     )
-    return placed.join(broadcast_if_small(store(loads.where("asking_load > 0"))), "bucket")
+    mixed = placed.join(broadcast_if_small(store(loads.where("asking_load > 0"))), "hub")
+    return mixed.withColumn("asks", F.col("component") != F.col("largest")).drop("largest")
 
 
 def able_to_link(crowd: DataFrame, texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    """Those members of crowded buckets that have enough shingles in common with other components of the crowd.
+    """Those members of crowded hubs that have enough shingles in common with other components of the crowd.
 
     A passage that many texts share fills a bucket with strays. What each has besides is its own, which rules out
     any link, and counting shingles shows that without comparing a single pair.
@@ -57,10 +60,10 @@ def able_to_link(crowd: DataFrame, texts: DataFrame, likeness: Likeness, store:
 def stray_stars(mixed: DataFrame, bitmaps: DataFrame, likeness: Likeness, star_size: int, tile_load: int) -> DataFrame:
     """Up to `star_size` partners of each stray in each tile, and whether it `has_more` there."""
     return compare_in_tiles(
-        mixed.join(bitmaps, "row").drop("row", "hub"),
-        ["bucket"],
+        mixed.join(bitmaps, "row").drop("row"),
+        ["hub"],
         partial(_closest_partners, likeness=likeness, star_size=star_size),
-        "bucket bigint, id bigint, partner bigint, has_more boolean",
+        "hub bigint, id bigint, partner bigint, has_more boolean",
         tile_load,
     )
 
@@ -85,4 +88,4 @@ def _closest_partners(tile: Tile, likeness: Likeness, star_size: int) -> Iterato
         possible = likeness.allows(totals[others], differing)
         closest = others[possible][np.argsort((differing / totals[others])[possible], kind="stable")]
         for partner in ids[closest[:star_size]]:
-            yield tile["bucket"][0], ids[stray], partner, len(closest) > star_size
+            yield tile["hub"][0], ids[stray], partner, len(closest) > star_size

@@ -55,6 +55,7 @@ def test_the_query_gives_the_components_of_all_pairs(spark, data_dir):
 
 def test_a_crowd_around_the_threshold_loses_no_link_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(dedup, "FIRST_STAR_SIZE", 1)
+    monkeypatch.setattr(dedup, "CROWD_TILES", 1)
     base, passage = prose("crowd", 120), prose("passage", 70)
     texts = [edited(base, number, 12 - number // 25) for number in range(300)] + [base.upper()] * 50
     texts += [f"{passage} {prose(number, 15)}" for number in range(60)]
@@ -71,6 +72,7 @@ def test_texts_that_only_share_a_passage_are_ruled_out_before_any_tile(spark, mo
 
     loads = []
     monkeypatch.setattr(dedup, "stray_stars", watched)
+    monkeypatch.setattr(dedup, "CROWD_TILES", 1)
     rows = [(number, f"{prose('passage', 70)} {prose(number // 2, 25)} end{number}") for number in range(1200)]
     found = group_near_duplicates(corpus(spark, rows), PAIRS, tile_load=40).select("doc_id", "component_id")
     assert_same_rows(found, [(number, number - number % 2) for number, _ in rows])
