@@ -146,11 +146,13 @@ class JoinGraceAudit:
             F.explode(rule.periods_near(sent)).alias("period"),
         )
         delay = "IF(ride.log_offset <= pickup.log_offset, pickup.clock - ride.sent, ride.clock - pickup.sent)"
+        cell, is_new_ride = ["zone", "slot", "period"], F.col("ride.batch") == batch_id
         return (
-            rides.join(pickups, ["zone", "slot", "period"])
+            rides.where(is_new_ride)
+            .join(pickups, cell)
+            .union(rides.where(~is_new_ride).join(pickups.where(F.col("pickup.batch") == batch_id), cell))
             .where(f"abs(ride.sent - pickup.sent) <= {micros(rule.sent_within)}")
             .where(f"abs(ride.second - pickup.second) < {rule.reach_seconds}")
-            .where(f"greatest(ride.batch, pickup.batch) = {batch_id}")
             .selectExpr(
                 "zone AS pulocationid",
                 "ride.log_offset AS ride_offset",
