@@ -1,6 +1,5 @@
 """A bounded block of benchmark items, indexed so that a task can search texts for them."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,9 +13,7 @@ import pyarrow as pa
 from cabrank.llm.common.arrays import bounds_of, ranges
 from cabrank.llm.common.words import ALPHANUMERIC, Words, folded, shingles
 from cabrank.llm.decontamination.fingerprints import HammingIndex, simhash_windows
-
-# Items are sorted into these window sizes, each about a third more than the last, so that their number stays small.
-WIDTHS = (1, 2, 3, 4, 5, 7, 9, 12, 16, 22, 30, 40, 54, 72, 96, 128, 170, 226)
+from cabrank.llm.decontamination.windows import stride, surviving_window, widest_window
 
 
 @dataclass(frozen=True)
@@ -32,12 +29,6 @@ class Matching:
     threshold: float = 0.8
     radius: int = 7
 
-    def widths_for(self, item_words: int) -> set[int]:
-        """The widest windows that surely fall inside a copy of the item, and inside its shortest leaked excerpt."""
-        spare = math.floor((1 - self.threshold) * max(item_words - self.shingle_words + 1, 0) + 1e-9)
-        lengths = (item_words, max(item_words - spare, 1))
-        return {max(width for width in WIDTHS if width + stride(width) - 1 <= length) for length in lengths}
-
 
 class Item(NamedTuple):
     """The hashes of an item's words in order, and its distinct shingles with their weights."""
@@ -47,10 +38,17 @@ class Item(NamedTuple):
     shingles: np.ndarray
     weights: np.ndarray
 
-
-def stride(width: int) -> int:
-    """How far apart a text's windows begin. An item's begin at every word, so one lines up with any copy."""
-    return 1 + width // 6
+    def window_widths(self, matching: Matching) -> set[int]:
+        """A window of the item's own size, and the widest that no edits can break while it still counts as leaked."""
+        whole = widest_window(len(self.words))
+        if len(self.words) <= matching.shingle_words:
+            return {whole}
+        in_order = shingles(self.words, np.array([len(self.words)]), matching.shingle_words)[0]
+        _, which, uses = np.unique(in_order, return_inverse=True, return_counts=True)
+        # A shingle that the item repeats can be broken in one place at no cost.
+        costs = (self.weights[self.shingles.argsort()] * (uses == 1))[which]
+        spare = (1 - matching.threshold) * float(self.weights.sum())
+        return {whole, surviving_window(tuple(costs.tolist()), spare, matching.shingle_words)}
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -70,7 +68,7 @@ class ItemIndex:
 
         members = defaultdict(list)
         for number, item in enumerate(items):
-            for width in matching.widths_for(len(item.words)):
+            for width in item.window_widths(matching):
                 members[width].append(number)
         lengths = np.array([len(item.words) for item in items], np.int64)
         firsts = bounds_of(lengths)

@@ -35,8 +35,8 @@ def find_leaks(
     Returns the document's id, `item_id`, `similarity`, and the `first_word` and `last_word` of the shared
     shingles, from 0. The similarity is the share of the item's shingle weight that the whole document holds.
     A shingle weighs one over the number of different items that have it, so their common boilerplate proves
-    little. Whole copies of an item are always found, whatever their case and punctuation; edited copies are
-    found if one window's fingerprint stays within the radius.
+    little. A copy that reaches the threshold is always found, whatever its case and punctuation and wherever
+    words were replaced, dropped or inserted: each item is also indexed by windows so narrow that one stays whole.
 
     A benchmark of more than `words_per_block` words is broadcast block by block, with a scan for each.
 

@@ -74,7 +74,7 @@ def test_copies_and_long_excerpts_of_every_size_are_found_wherever_they_stand(sp
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
-def test_nearly_all_edited_copies_are_found_and_nothing_else(spark):
+def test_all_edited_copies_are_found_and_nothing_else(spark):
     rows = [
         (1000 * copy + number, f"{prose((copy, number), 20 + copy)} {edited(item, copy, 1 + number // 20)} and so on")
         for number, item in ITEMS[:40]
@@ -82,7 +82,30 @@ def test_nearly_all_edited_copies_are_found_and_nothing_else(spark):
     ]
     found = set(tuples(find_leaks(corpus(spark, rows), benchmark(spark, ITEMS)).select("doc_id", "item_id")))
     expected = {row[:2] for row in brute_force(rows, ITEMS)}
-    assert found <= expected and len(found) >= 0.97 * len(expected) > 400
+    assert found == expected and len(expected) > 412
+
+
+def test_copies_that_are_interrupted_as_often_as_the_threshold_allows_are_found(spark):
+    texts = [
+        " ".join(f"{word} {prose((number, place), 9)}" if place % gap == 0 else word for place, word in numbered)
+        for number, item in ITEMS
+        for gap in (12, 15, 18, 21)
+        for numbered in [enumerate(item.split(), 1)]
+    ]
+    expected = brute_force(enumerate(texts), ITEMS)
+    found = find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, ITEMS))
+    assert 100 < len(expected) < 200
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
+def test_a_question_has_leaked_without_the_instructions_that_all_items_share(spark):
+    questions = [(number, prose(("question", number), 30)) for number in range(100)]
+    items = [(number, f"{prose('instructions', 120)} {question}") for number, question in questions]
+    rows = [(number, f"{prose(number, 100)} {question} {prose(-number - 1, 100)}") for number, question in questions]
+    expected = brute_force(rows, items)
+    found = find_leaks(corpus(spark, rows), benchmark(spark, items))
+    assert len(expected) == 100
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
 def test_boilerplate_that_items_share_is_no_leak(spark):
