@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from cabrank.llm.html import tags
 from cabrank.llm.html.grid import Cell, aligned_lines
-from cabrank.llm.html.styles import Styles
+from cabrank.llm.html.styles import Ancestry, Styles
 from cabrank.llm.html.tree import Element, Page
 
 # Deeper nesting isn't indented further; else the text could grow with the square of the page.
@@ -79,21 +79,26 @@ class _Numbering:
 
 class _Context(NamedTuple):
     styles: Styles
+    ancestry: Ancestry
     flow: _Flow
     visibility: str = "visible"
     white_space: str = "normal"
     numbering: _Numbering | None = None
 
-    def under(self, style: dict[str, str]) -> "_Context":
-        changes = {
-            name.replace("-", "_"): value for name, value in style.items() if name != "display" and value != "inherit"
-        }
-        return self._replace(**changes) if changes else self
+    def enter(self, element: Element) -> tuple[str, "_Context"]:
+        """The element's `display`, and the context of its children."""
+        style, ancestry = self.styles.of(element, self.ancestry)
+        display = style.pop("display")
+        changes = {name.replace("-", "_"): value for name, value in style.items() if value != "inherit"}
+        return display, self._replace(ancestry=ancestry, **changes) if changes or ancestry != self.ancestry else self
 
 
 def render(page: Page) -> str:
-    flow = _Flow()
-    steps = [_children(page.body, _Context(Styles(page.style_sheets), flow))]
+    """The page itself is always shown: one that hides its body only waits for a script to load."""
+    flow, styles, ancestry = _Flow(), Styles(page.style_sheets), Ancestry()
+    for element in (page.root, page.body):
+        _, ancestry = styles.of(element, ancestry)
+    steps = [_children(page.body, _Context(styles, ancestry, flow))]
     while steps:
         if step := next(steps[-1], None):
             steps.append(step)
@@ -118,14 +123,14 @@ def _children(element: Element, context: _Context) -> Step:
 
 
 def _element(element: Element, context: _Context) -> Step:
-    style, tag, flow = context.styles.of(element), element.tag, context.flow
-    if style["display"] == "none":
+    display, context = context.enter(element)
+    tag, flow = element.tag, context.flow
+    if display == "none":
         return
     if tag == "br":
         flow.new_line()
-    context = context.under(style)
     is_spaced = tag in tags.PARAGRAPHS and not (tag in tags.LISTS and context.numbering)
-    breaks = 0 if style["display"].startswith(("inline", "contents")) and tag != "li" else 1 + is_spaced
+    breaks = 0 if display.startswith(("inline", "contents")) and tag != "li" else 1 + is_spaced
     flow.new_block(breaks)
 
     outer_indent = flow.indent
@@ -163,8 +168,10 @@ def _table(table: Element, context: _Context) -> Step:
 
 def _shown(parent: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     for child in parent.children:
-        if isinstance(child, Element) and (style := context.styles.of(child))["display"] != "none":
-            yield child, context.under(style)
+        if isinstance(child, Element):
+            display, inside = context.enter(child)
+            if display != "none":
+                yield child, inside
 
 
 def _numbering(listing: Element) -> _Numbering:

@@ -1,65 +1,94 @@
 """How an element is shown: by the browser's defaults, the page's style sheets and its own style attribute."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 from cabrank.llm.html import tags
+from cabrank.llm.html.selectors import Compound, screen_rules, selectors_in
 from cabrank.llm.html.tree import Element
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]+)(\s*!\s*important)?")
-_SIMPLE_SELECTOR = re.compile(r"([\w-]*+)([.#][\w-]+)?")
-_INLINE_SPECIFICITY = 1000
+_HIDING = ("none", "hidden", "collapse")
+_INLINE_SPECIFICITY = 1 << 40
+
+
+class _Declaration(NamedTuple):
+    """Declarations sort with the strongest last."""
+
+    is_important: bool
+    specificity: int
+    order: int
+    is_certain: bool
+    name: str
+    value: str
+
+
+class Ancestry(NamedTuple):
+    """The parts of selectors that an element's parent has matched, and those that any ancestor has.
+
+    They are handed down the tree, so no element has to walk back up it.
+    """
+
+    parent: frozenset[Compound] = frozenset()
+    ancestors: frozenset[Compound] = frozenset()
+
+    def admits(self, compound: Compound) -> bool:
+        return not compound.outer or compound.outer in (self.parent if compound.is_child else self.ancestors)
 
 
 class Styles:
-    """Reads rules for a tag, a class, an id, or a tag with one of these.
+    """Applies rules for tags, classes, ids and attributes, of an element and its ancestors, on a desktop screen.
 
-    Other selectors and media rules are passed over, so text is hidden only where that is certain.
+    A rule with further conditions can reveal an element but not hide it, so text is lost only where that is certain.
     """
 
     def __init__(self, sheets: Sequence[str]):
-        self._rules: dict[str, list[tuple]] = {}
+        self._compounds: dict[str, list[Compound]] = {}
+        self._declared: dict[Compound, list[_Declaration]] = {}
         self._order = count()
-        for selectors, body in _top_level_rules("".join(sheets)):
-            for simple in filter(None, (_SIMPLE_SELECTOR.fullmatch(part.strip()) for part in selectors.split(","))):
-                tag, refinement = simple[1].lower(), simple[2] or ""
-                specificity = bool(tag) + {"": 0, ".": 10, "#": 100}[refinement[:1]]
-                if specificity and (declarations := self._declarations(body, specificity)):
-                    self._rules.setdefault(tag + refinement, []).extend(declarations)
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's `display`, and its `visibility` and `white-space` where it doesn't inherit them."""
+        for listed, body, holds in (rule for sheet in sheets for rule in screen_rules(sheet)):
+            for selector in selectors_in(listed) if _DECLARATION.search(body.lower()) else ():
+                declarations = self._declarations(body, selector.specificity, holds and selector.is_exact)
+                self._declared[selector.compounds[-1]] = declarations
+                for compound in selector.compounds:
+                    self._compounds.setdefault(compound.key, []).append(compound)
+
+    def of(self, element: Element, ancestry: Ancestry) -> tuple[dict[str, str], Ancestry]:
+        """The element's style, and the ancestry of its children.
+
+        The style has its `display`, and its `visibility` and `white-space` where it doesn't inherit them.
+        """
         tag, attributes = element.tag, element.attributes
         if tag in tags.NEVER_SHOWN:
-            return {"display": "none"}
+            return {"display": "none"}, ancestry
         is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         style = {"display": "none" if is_hidden else "block" if tag in tags.OWN_LINE else "inline"}
         if tag in tags.PREFORMATTED:
             style["white-space"] = "pre"
 
         declarations = self._declarations(attributes["style"], _INLINE_SPECIFICITY) if "style" in attributes else []
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for refinement in ("", f"#{attributes.get('id', '')}", *classes):
-                declarations += self._rules.get(refinement, []) + self._rules.get(tag + refinement, [])
-        for *_, name, value in sorted(declarations):
-            style[name] = value
-        return style
-
-    def _declarations(self, body: str, specificity: int) -> list[tuple]:
-        """Tuples that end with a property and its value, and that sort with the strongest last."""
-        found = _DECLARATION.findall(body.lower())
-        return [(bool(important), specificity, next(self._order), name, value) for name, value, important in found]
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    parts = re.split("([{}])", _COMMENT.sub("", sheet))
-    depth, selectors = 0, ""
-    for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1:
-            yield selectors, text
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+        if self._compounds:
+            matched = self._matched(element, ancestry)
+            declarations += [entry for compound in matched for entry in self._declared.get(compound, ())]
+            outer = frozenset(compound for compound in matched if compound not in self._declared)
+            above = ancestry.ancestors
+            ancestry = Ancestry(outer, above if outer <= above else above | outer)
+        for *_, is_certain, name, value in sorted(declarations):
+            reveals = value not in _HIDING and (name == "visibility" or style.get(name) == "none")
+            if is_certain or reveals:
+                style[name] = value
+        return style, ancestry
+
+    def _matched(self, element: Element, ancestry: Ancestry) -> list[Compound]:
+        classes = (f".{name}" for name in element.attributes.get("class", "").split())
+        keys = {"", element.tag, f"#{element.attributes.get('id', '')}", *classes}
+        hopeful = (compound for key in keys for compound in self._compounds.get(key, ()))
+        return [compound for compound in hopeful if ancestry.admits(compound) and compound.matches(element)]
+
+    def _declarations(self, body: str, specificity: int, is_certain: bool = True) -> list[_Declaration]:
+        return [
+            _Declaration(bool(important), specificity, next(self._order), is_certain, name, value)
+            for name, value, important in _DECLARATION.findall(body.lower())
+        ]

@@ -7,7 +7,7 @@ def _names(listed: str) -> frozenset[str]:
 
 VOID = _names("area base br col embed frame hr img input link meta param source track wbr")
 RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title xmp")
-# Every page has these whether it writes them or not, and they change nothing in its text.
+# Every page has these whether it writes them or not, and they have no layout of their own.
 IMPLIED = _names("html head body colgroup")
 FOREIGN = _names("svg math")
 

@@ -46,6 +46,7 @@ class Element:
 
 @dataclass
 class Page:
+    root: Element = field(default_factory=lambda: Element("html"))
     body: Element = field(default_factory=lambda: Element("body"))
     title: str | None = None
     style_sheets: list[str] = field(default_factory=list)
@@ -58,6 +59,8 @@ def parse(source: str) -> Page:
         builder.text(_decoded(source[done : markup.start()]))
         done = markup.end()
         tag = (markup["tag"] or "").lower()
+        if tag in ("html", "body") and not markup["closing"]:
+            builder.describe_page(tag, markup["attributes"])
         if not tag or tag in tags.IMPLIED:
             continue
         if markup["closing"]:
@@ -75,6 +78,11 @@ def _decoded(text: str) -> str:
     return html.unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Of an attribute that is given twice, the first counts."""
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
+
+
 class _Builder:
     """The stack of open elements. Their depths are also kept by tag, so no step has to walk a deep stack."""
 
@@ -85,6 +93,12 @@ class _Builder:
         # Inline elements whose end tag came inside a block. They close when that block does.
         self._overdue: set[Element] = set()
 
+    def describe_page(self, tag: str, attributes: str) -> None:
+        """Give the implied `html` or `body` the attributes that it lacks so far. Selectors may ask for them."""
+        element = self.page.root if tag == "html" else self.page.body
+        for name, value in _attributes(attributes).items():
+            element.attributes.setdefault(name, value)
+
     def start(self, tag: str, attributes: str) -> bool:
         """Add an element, and tell whether it stays open."""
         if tag in tags.TABLE_PARTS:
@@ -98,8 +112,7 @@ class _Builder:
         if tag in tags.HEADINGS and self._open[-1].tag in tags.HEADINGS:
             self._close_from(len(self._open) - 1)
 
-        pairs = reversed(_ATTRIBUTE.findall(attributes))
-        self._push(Element(tag, {name.lower(): "".join(values) for name, *values in pairs}))
+        self._push(Element(tag, _attributes(attributes)))
         is_empty = tag in tags.VOID or (attributes.endswith("/") and self._innermost(tags.FOREIGN))
         if is_empty:
             self._close_from(len(self._open) - 1)
@@ -124,7 +137,8 @@ class _Builder:
 
     def raw_text(self, tag: str, content: str) -> None:
         if tag == "style" and not self._innermost({"template"}):
-            self.page.style_sheets.append(content)
+            media = self._open[-1].attributes.get("media")
+            self.page.style_sheets.append(f"@media {media} {{{content}}}" if media else content)
         if tag == "title" and self.page.title is None and not self._innermost(tags.FOREIGN):
             self.page.title = " ".join(_decoded(content).split())
         self.text(_decoded(content) if tag == "textarea" else content)

@@ -44,6 +44,32 @@ LAYOUTS = {
         "</style><b class='big ad'>x</b><b id=x>y</b><b>a</b><i class=ad>b</i><u style=display:inline>z</u>",
         "a\nb",
     ),
+    "overridden": (
+        "<style>.tab{display:none} .tab.on, .tabs>.open{display:block}</style><i class='tab on'>a</i><i class=tab>x</i>"
+        "<div class=tabs><i class='tab open'>b</i><b><i class='tab open'>y",
+        "a\nb",
+    ),
+    "ancestors": (
+        "<html class=js><style>.js body#home nav b, tr.ad td {display:none}</style><body id=home hidden>"
+        "<nav><i><b>x</b>a</i></nav><b>b</b><table><tr class=ad><td>y</table>",
+        "a\nb",
+    ),
+    "attribute_selectors": (
+        "<style>[data-state='a,b'], a[href^=ad], [v-cloak], .md\\:off {display:none}</style>"
+        "<i data-state=a,b>x</i><a href=ads>y</a><a href=bad>a</a><i v-cloak>z</i><i class=md:off>w</i>",
+        "a",
+    ),
+    "screen_width": (
+        "<style>i, b {display:none} @media screen and (min-width: 48em) {i {display:inline} u {display:none}}"
+        "@media (max-width:600px) {b {display:inline}}</style><style media=print>s {display:none}</style>"
+        "<i>a</i><b>x</b><u>y</u><s>b</s>",
+        "ab",
+    ),
+    "uncertain_rules": (
+        "<style>i, s {display:none} i:first-child, s:hover {display:inline} b:not(.a, b), i + u {display:none}"
+        "@supports (gap:0) {u {display:none}} b::after, b > {display:none}</style><i>a</i><b>b</b><u>c</u><s>x</s>",
+        "abc",
+    ),
     "folded": ("<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
     "drawings": ("<svg><title>x</title><style/><text>a</text></svg><dialog>y</dialog>", "a"),
 }
@@ -88,6 +114,16 @@ def test_any_markup_renders(parts):
     assert isinstance(visible_text("".join(parts)), str)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from([*"{}[]():.#>+~*,=\\ a'", "@media ", "(min-width:1px)", "{display:block}"])))
+def test_no_style_sheet_hides_text_without_saying_so(parts):
+    assert visible_text(f"<style>{''.join(parts)}</style><a class=a id=a a>text</a>") == "text"
+
+
+def test_selectors_reach_down_very_deep_pages():
+    assert visible_text("<style>nav div b {display:none}</style><nav>" + "<div><b>x</b>" * 20_000 + "end") == "end"
+
+
 @pytest.mark.parametrize("opening", OPENINGS, ids=lambda opening: opening[:12])
 def test_very_deep_and_repetitive_pages_are_rendered_whole(opening):
     text = visible_text(opening * 20_000 + " end")
