@@ -1,6 +1,5 @@
-"""Cut the corpus, in the order of its ids, into shards of equal size, and pack each shard in a task."""
+"""Tokenize each shard of the corpus in a task, and cut its tokens into sequences."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -14,15 +13,10 @@ from cabrank.llm.common.arrays import bounds_of
 from cabrank.llm.common.batches import Columns, map_batches, slices, text_of
 from cabrank.llm.common.words import BETWEEN_SPACES, Words
 from cabrank.llm.packing.cuts import CutCosts, best_cuts, possible_cuts
+from cabrank.llm.packing.shards import in_shards
 from cabrank.llm.packing.tokenizing import Encoded, worker_encoder
-from cabrank.operators.running import with_even_blocks, with_running
-from cabrank.operators.sizing import MAX_TASKS
-from cabrank.workspace import scratch_tables
 
 SHARD_BYTES = 2 << 20
-BYTES_PER_TASK = 16 << 20
-# Shards get larger rather than more, which bounds the list of their borders at 8 MB.
-MAX_SHARDS = 1_000_000
 # Tokenizing takes about thirty times the memory of the text.
 SLICE_BYTES = 256 << 10
 # Cuts are planned over about this many tokens at a time, however large a shard is.
@@ -32,7 +26,6 @@ SEQUENCE_IDS_PER_SHARD = 1 << 32
 _PIECE = (
     "id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 )
-_SMALLEST_ID = -(1 << 63)
 _SENTENCE_MARKS = list(b".!?")
 _CLOSING_MARKS = list(b"\"')]")
 
@@ -67,8 +60,8 @@ def pack(
 
     `tokenizer_file` is a JSON file of the `tokenizers` library that only this process has to see. A null or
     empty text is the end id alone, and a long one runs over many sequences. Every row is packed: those without
-    an id come first, and those that share an id follow each other by text. Other columns are ignored, and an
-    empty table gives an empty result.
+    an id come first, and those that share an id follow each other, by text within each of the shards that they
+    fill. Other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared_definition = documents.sparkSession.sparkContext.broadcast(definition)
@@ -78,7 +71,7 @@ def pack(
         return _pieces(_per_plan(tokens), capacity, costs)
 
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
-    packed = map_batches(_in_shards(rows, shard_bytes).sortWithinPartitions("id", "text"), pieces, _PIECE)
+    packed = map_batches(in_shards(rows, shard_bytes).sortWithinPartitions("shard", "id", "text"), pieces, _PIECE)
     return packed.withColumnRenamed("id", id_column)
 
 
@@ -96,30 +89,6 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 4096)
     return joined.withColumn("token_ids", F.rpad("token_ids", 4 * length, F.lit(pad_id.to_bytes(4, "little"))))
 
 
-def _in_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add each row's `shard`, and deal the shards out to the tasks in turn.
-
-    A shard begins where the exact running size of the texts passes a multiple of its own size.
-    """
-    key = F.coalesce("id", F.lit(_SMALLEST_ID))
-    with scratch_tables(rows.sparkSession) as store:
-        sizes = store(rows.groupBy(key.alias("id")).agg(F.sum(F.octet_length("text") + 1).alias("bytes")))
-        total = sizes.agg(F.sum("bytes")).first()[0] or 0
-        step = max(shard_bytes, math.ceil(total / MAX_SHARDS))
-        blocks = with_even_blocks(sizes, "id")
-        running = with_running(blocks, "end", F.sum, F.col("bytes"), keys=[], block=F.col("block"), order=[F.col("id")])
-        borders = running.where(f"end div {step} > (end - bytes) div {step}").select("id").toArrow()
-    shared = rows.sparkSession.sparkContext.broadcast(np.sort(borders["id"].to_numpy()))
-
-    @F.arrow_udf("bigint")
-    def shard_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, ids.to_numpy(), side="right"))
-
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / BYTES_PER_TASK))
-    tasks = min(tasks, len(borders) + 1, MAX_TASKS)
-    return rows.withColumn("shard", shard_of(key)).repartitionById(tasks, F.col("shard").cast("int"))
-
-
 def _tokenized(batches: Iterator[pa.RecordBatch], encode: Callable[[Words], Encoded], end_id: int) -> Iterator[_Tokens]:
     for batch in batches:
         shards, firsts, counts = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)

@@ -119,6 +119,23 @@ def test_odd_rows_are_all_packed(spark, tokenizer_file, encode):
     assert pack(corpus(spark, []), tokenizer_file, end_id=END).isEmpty()
 
 
+@pytest.mark.parametrize("doc_id", [None, 50])
+def test_a_crowded_id_is_spread_over_shards_even_if_its_rows_are_equal(spark, tokenizer_file, encode, doc_id):
+    rows = [(number, prose(number, 20)) for number in range(100)]
+    rows += [(doc_id, prose(("crowd", number), 20)) for number in range(200)] + [(doc_id, prose("copy", 20))] * 301
+    options = {"end_id": END, "costs": CutCosts(10**6, 10**6), "shard_bytes": 6000}
+    packed = pack(corpus(spark, rows), tokenizer_file, **options)
+    assert_same_rows(pack(corpus(spark, rows[::-1]).repartition(5), tokenizer_file, **options), tuples(packed))
+
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert_sequences_are_gapless(pieces, 4096)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
+    expected = Counter((own_id, *encode(text), END) for own_id, text in rows)
+    assert Counter((piece.doc_id, *ids_of(piece)) for piece in pieces) == expected
+    in_order = [-1 if piece.doc_id is None else piece.doc_id for piece in pieces]
+    assert in_order == sorted(in_order)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def packed(*ids):
         return np.array(ids, "<u4").tobytes()
