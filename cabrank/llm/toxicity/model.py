@@ -11,6 +11,7 @@ from cabrank.llm.common.arrays import bounds_of, sigmoid
 from cabrank.llm.common.batches import Columns, with_computed
 from cabrank.llm.toxicity.context import SIGNALS, Passages
 from cabrank.llm.toxicity.levenshtein import LexiconTrie
+from cabrank.llm.toxicity.stems import stem_numbers
 
 # Each different word of a slice is looked up once, so larger slices save work.
 SLICE_BYTES = 8 << 20
@@ -25,12 +26,15 @@ class ToxicityModel:
     """A text's log odds are `bias` plus, for each hit, the product of three things.
 
     These are the term's entry in `weights`; the `trust` in a spelling, by term and number of edits; and the
-    `context_factors` of the signals that hold. Words in `ordinary` are close to a term but no misspelling of it.
+    `context_factors` of the signals that hold. A word that begins with one of the `stems` weighs at least that
+    stem's entry in `stem_weights`. Words in `ordinary` look like a term or a stem's form, but are harmless.
     """
 
     terms: tuple[str, ...]
     weights: np.ndarray
     trust: np.ndarray
+    stems: tuple[str, ...]
+    stem_weights: np.ndarray
     context_factors: np.ndarray
     bias: float
     ordinary: frozenset[str]
@@ -41,14 +45,14 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> Columns:
         passages = Passages(texts)
-        terms, edits, strengths = self._best_matches(passages.distinct.to_numpy(zero_copy_only=False).tolist())
+        terms, edits, strengths = self._best_matches(passages.distinct)
         places = np.flatnonzero((strengths > 0)[passages.numbers])
         spellings, owners, signals = passages.numbers[places], passages.words.owners[places], passages.signals(places)
         evidence = strengths[spellings] * np.where(signals, self.context_factors, 1).prod(axis=1)
         fields = [
             places - passages.words.bounds[owners],
             passages.distinct.take(spellings),
-            pa.array(self.terms, pa.string()).take(terms[spellings]),
+            pa.array([*self.terms, *(f"{stem}*" for stem in self.stems)], pa.string()).take(terms[spellings]),
             edits[spellings],
             *signals.T,
             evidence,
@@ -57,7 +61,17 @@ class ToxicityModel:
         hits = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, list(_HIT_FIELDS)))
         return sigmoid(self.bias + np.bincount(owners, evidence, len(texts))), hits
 
-    def _best_matches(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best_matches(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word: its term, or its stem, numbered after the terms; the edits; and the evidence, 0 for none."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        terms, edits, strengths = self._nearest_terms(words)
+        stems = stem_numbers(distinct, self.stems)
+        by_stem = np.append(self.stem_weights, 0)[stems]
+        forms = [word for word in np.flatnonzero(by_stem > strengths).tolist() if words[word] not in self.ordinary]
+        terms[forms], edits[forms], strengths[forms] = len(self.terms) + stems[forms], 0, by_stem[forms]
+        return terms, edits, strengths
+
+    def _nearest_terms(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word: its nearest term, of several the strongest; the edits; and the evidence, 0 for no term."""
         found = self._trie.search(words)
         word, term, edits = found[:, [words[number] not in self.ordinary for number in found[0].tolist()]]
@@ -75,6 +89,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "te
 
     Each of those has the number of its `word`, its `spelling`, the `term`, the `edits` between them, whether
     it is `quoted`, `reported` or `addressed` to somebody, and the `evidence` that it adds to the log odds.
+    A term that ends in `*` is a stem.
 
     A null or empty text gets the score of a text without terms, and a long one is read in full. Each row is
     handled by itself, so repeated rows and nulls elsewhere pass through. Columns with the new names are replaced,

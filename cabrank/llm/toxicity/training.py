@@ -1,13 +1,15 @@
 """Learn the lexicon, its weights and the trust in misspellings from labelled texts.
 
 1. Words are counted per label over all labelled texts, and those that lean most to toxic ones are shortlisted.
+   So are the stems whose different forms nearly all lean that way.
 2. A logistic model, fitted on a bounded sample, weighs them together. Words that merely keep company with
    insults get no weight and drop out.
 3. The automata run over the whole counted vocabulary, to see what else lies within a few edits of each term.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from cabrank.llm.common.sampling import collect_sample, thinned
 from cabrank.llm.toxicity.context import SIGNALS, Passages
 from cabrank.llm.toxicity.levenshtein import MAX_TERM_LENGTH, LexiconTrie
 from cabrank.llm.toxicity.model import SLICE_BYTES, ToxicityModel
+from cabrank.llm.toxicity.stems import beginnings, stem_numbers
 from cabrank.workspace import scratch_tables
 
 # Everyday English insults. They count from the start, until the labels say otherwise.
@@ -38,6 +41,7 @@ PRIOR_CONTEXT_FACTORS, CONTEXT_SPREAD = {"quoted": 0.2, "reported": 0.4, "addres
 PRIOR_TRUST, PRIOR_TRUST_WORDS = (1.0, 0.9, 0.6), 8
 # The share of abusive words among all, and the share of toxic texts among those that hold one.
 ABUSIVE_WORDS, ABUSIVE_PRECISION = 0.01, 0.9
+ABUSIVE_STEMS = 0.001
 
 # A penalty on each unit of weight. It leaves none to a word whose texts other terms explain.
 SPARSITY = 0.1
@@ -58,23 +62,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from texts whose label is 1 or 0; others are left out. The id only decides which texts are sampled.
 
-    The lexicon holds the `seed_terms` and at most `max_terms` learned words, weighed on at most `max_texts`
-    texts. Without any label the model knows the seeds alone.
+    The lexicon holds the `seed_terms` and at most `max_terms` each of learned words and stems, weighed on at most
+    `max_texts` texts. Without any label the model knows the seeds alone.
     """
     rows = labelled.select(id_column, F.col(label).cast("int"), text_of(text)).toDF("id", "label", "text")
     rows = rows.where("label IN (0, 1)")
     seeds = sorted({term.lower() for term in seed_terms})
     with scratch_tables(labelled.sparkSession) as store:
         vocabulary = store(_count_words(rows))
-        beliefs = _shortlist(vocabulary, max_terms) | dict.fromkeys(seeds, 1.0)
-        sample = collect_sample(_with_exact_hits(thinned(rows, max_texts, "id"), list(beliefs)), max_texts)
-        priors = np.array([SEED_WEIGHT * (term in seeds) for term in beliefs])
-        weights, context_factors, bias = _fit_weights(sample, priors, np.array(list(beliefs.values())))
-
-        terms = tuple(term for term, weight in zip(beliefs, weights, strict=True) if weight >= MIN_WEIGHT)
+        words = _shortlist(vocabulary, ABUSIVE_WORDS, max_terms) | dict.fromkeys(seeds, 1.0)
+        stems = _shortlist(store(_count_forms(vocabulary)), ABUSIVE_STEMS, max_terms)
+        sample = collect_sample(_with_exact_hits(thinned(rows, max_texts, "id"), list(words), list(stems)), max_texts)
+        priors = np.array([SEED_WEIGHT * (word in seeds) for word in words] + [0.0] * len(stems))
+        fitted, context_factors, bias = _fit_weights(sample, priors, np.array([*words.values(), *stems.values()]))
+
+        own, inherited = np.split(np.append(fitted, 0), [len(words)])
+        terms, weights = _weighty(words, own + inherited[stem_numbers(pa.array(list(words), pa.string()), list(stems))])
+        stems, stem_weights = _weighty(stems, inherited[:-1])
         neighbours = store(_neighbours(vocabulary, terms))
-        trust, ordinary = _trust(neighbours, len(terms)), _ordinary_words(neighbours)
-    return ToxicityModel(terms, weights[weights >= MIN_WEIGHT], trust, context_factors, bias, ordinary)
+        forms = vocabulary.where(F.exists(beginnings("word"), lambda stem: stem.isin(*stems)))
+        ordinary = _ordinary_words(forms.union(neighbours.select(forms.columns))) - set(terms)
+        trust = _trust(neighbours, len(terms))
+    return ToxicityModel(terms, weights, trust, stems, stem_weights, context_factors, bias, ordinary)
+
+
+def _weighty(entries: Iterable[str], weights: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
+    return tuple(compress(entries, weights >= MIN_WEIGHT)), weights[weights >= MIN_WEIGHT]
 
 
 def _count_words(rows: DataFrame) -> DataFrame:
@@ -95,7 +108,13 @@ def _count_words(rows: DataFrame) -> DataFrame:
     return per_slice.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _shortlist(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
+def _count_forms(vocabulary: DataFrame) -> DataFrame:
+    """For every stem, as a `word`, its forms that lean to `toxic` texts and the others. Copies of a text add none."""
+    forms = vocabulary.select(F.explode(beginnings("word")).alias("word"), F.expr("toxic > clean AS leans"))
+    return forms.groupBy("word").agg(F.count_if("leans").alias("toxic"), F.count_if(~F.col("leans")).alias("clean"))
+
+
+def _shortlist(vocabulary: DataFrame, abusive_share: float, max_terms: int) -> dict[str, float]:
     """The words likeliest to be abusive rather than neutral, each with that probability."""
     toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -103,7 +122,7 @@ def _shortlist(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
     neutral = toxic / (toxic + clean)
     abusive = neutral + ABUSIVE_PRECISION * (1 - neutral)
     log_odds = (
-        math.log(ABUSIVE_WORDS)
+        math.log(abusive_share)
         + F.col("toxic") * math.log(abusive / neutral)
         + F.col("clean") * math.log((1 - abusive) / (1 - neutral))
     )
@@ -112,16 +131,19 @@ def _shortlist(vocabulary: DataFrame, max_terms: int) -> dict[str, float]:
     return {word: float(sigmoid(odds)) for word, odds in likely.orderBy(F.desc("log_odds"), "word").take(max_terms)}
 
 
-def _with_exact_hits(rows: DataFrame, terms: list[str]) -> DataFrame:
-    """Replace each text by how often it has each term under each combination of signals."""
-    lexicon = pa.array(terms, pa.large_string())
+def _with_exact_hits(rows: DataFrame, words: list[str], stems: list[str]) -> DataFrame:
+    """Replace each text by how often it has each term, a word or else a stem, under each combination of signals."""
+    lexicon = pa.array(words, pa.large_string())
+    no_term = len(words) + len(stems)
 
     def hits(texts: pa.Array) -> Columns:
         passages = Passages(texts)
-        numbers = pc.index_in(passages.distinct, lexicon).fill_null(-1).to_numpy()[passages.numbers]
-        places = np.flatnonzero(numbers >= 0)
+        as_word = pc.index_in(passages.distinct, lexicon).fill_null(no_term).to_numpy()
+        numbers = np.stack([as_word, len(words) + stem_numbers(passages.distinct, stems)])[:, passages.numbers]
+        ways, places = np.nonzero(numbers != no_term)
         signals = passages.signals(places) @ (1 << np.arange(len(SIGNALS)))
-        kinds, counts = np.unique([passages.words.owners[places], numbers[places], signals], axis=1, return_counts=True)
+        uses = [passages.words.owners[places], numbers[ways, places], signals]
+        kinds, counts = np.unique(uses, axis=1, return_counts=True)
         bounds = bounds_of(np.bincount(kinds[0], minlength=len(texts)))
         return [pa.ListArray.from_arrays(bounds, values) for values in (kinds[1], kinds[2], counts)]
 
@@ -179,6 +201,6 @@ def _trust(neighbours: DataFrame, terms: int) -> np.ndarray:
     return trust
 
 
-def _ordinary_words(neighbours: DataFrame) -> frozenset[str]:
-    harmless = neighbours.where("clean > toxic").select("word", "clean").distinct()
+def _ordinary_words(lookalikes: DataFrame) -> frozenset[str]:
+    harmless = lookalikes.where("clean > toxic").select("word", "clean").distinct()
     return frozenset(row.word for row in harmless.orderBy(F.desc("clean"), "word").take(MAX_ORDINARY_WORDS))

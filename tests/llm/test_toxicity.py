@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cabrank.llm import queries
 from cabrank.llm.toxicity import SEED_TERMS, fit_toxicity, with_toxicity
 from cabrank.llm.toxicity.levenshtein import LexiconTrie, allowed_edits
-from tests.llm.support import corpus, frame, prose, table, with_clashing_columns
+from tests.llm.support import corpus, frame, prose, table, with_clashing_columns, words
 from tests.support.compare import assert_same_rows, tuples
 
 LABELLED = "doc_id bigint, text string, toxic int"
@@ -65,6 +65,14 @@ def test_harmless_words_near_an_insult_are_not(model, text):
     assert score(model, text) == score(model, "") < 0.1
 
 
+def test_new_endings_of_an_abusive_stem_are_caught_unless_they_are_known_as_harmless(spark):
+    rows = [(number, prose(number, 30), 0) for number in range(600)] + [(600, "the wrechtory garden", 0)]
+    rows += [(700 + n, f"{prose(-n - 1, 30)} wrech{ending}", 1) for n, ending in enumerate(words("endings", 40))]
+    model = fit_toxicity(corpus(spark, rows, LABELLED))
+    assert score(model, "such wrechishness") > 0.5 > score(model, 'he said "such wrechishness" and left')
+    assert score(model, "the wrechtory") == score(model, "a wren") == score(model, prose("clean", 500)) < 0.1
+
+
 def test_quotation_and_report_weigh_less_than_abuse(model):
     addressed, plain = score(model, "you are an idiot"), score(model, "what an idiot")
     reported, quoted = score(model, "she was called an idiot"), score(model, "the sign read “no idiot here” today")
