@@ -17,7 +17,7 @@ class Partitioning:
     """Partition column `name`, derived from column `source`.
 
     `step` is a time unit for a time column, or the width of a range for an integer column. The partition
-    value is the start of the row's period or range.
+    value is the start of the row's period or range; the lowest range starts at the smallest value of its type.
     """
 
     name: str
@@ -30,7 +30,9 @@ class Partitioning:
 
     def value_of(self, source: Column) -> Column:
         if isinstance(self.step, int):
-            return source - F.pmod(source, F.lit(self.step))
+            # Clearing the low bits of a number within one range of its type's smallest gives that smallest.
+            smallest = source.bitwiseAND(-1 << self.step.bit_length())
+            return F.coalesce(F.try_subtract(source, F.pmod(source, F.lit(self.step))), smallest)
         if self.step == "hour":
             return F.translate(F.substring(source.cast("string"), 1, len("yyyy-MM-dd HH")), " ", "T")
         return source.cast("date") if self.step == "day" else F.trunc(source.cast("date"), self.step)

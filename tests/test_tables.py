@@ -167,6 +167,14 @@ def test_rows_of_a_rewritten_and_then_expired_partition_never_come_back(spark, w
     assert tuples(table.read_partitions(["2021-01-01"])) == [(JANUARY, 9)]
 
 
+@pytest.mark.parametrize(("kind", "smallest"), [("int", -(2**31)), ("bigint", -(2**63))])
+def test_ranges_reach_both_ends_of_an_integer_type(spark, kind, smallest):
+    zones = [smallest, smallest + 1, smallest + 7, smallest + 8, -1, 0, 19, -smallest - 1]
+    rows = small_table(spark, [(zone,) for zone in [*zones, None]], f"zone {kind}")
+    expected = [(zone, max(zone // 10 * 10, smallest)) for zone in zones]
+    assert_same_rows(Layout(Partitioning("range", "zone", 10)).with_partition(rows), [*expected, (None, None)])
+
+
 def test_a_table_of_unknown_layout_is_left_alone(spark, workspace):
     spark.range(3).write.saveAsTable(workspace.table("foreign"))
     with pytest.raises(ValueError, match="layout is unknown"):
