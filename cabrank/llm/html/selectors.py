@@ -103,7 +103,10 @@ def _selector(source: str) -> Selector | None:
                 return None
             selector.specificity += _CLASS_SPECIFICITY
             selector.is_exact = False
-    return selector if done == len(source) and source[-1] not in ">+~" else None
+    is_well_formed = done == len(source) and source[-1] not in ">+~"
+    # If none of its conditions is understood, a selector would reveal everything.
+    is_understood = selector.is_exact or any(compound.tag or compound.tests for compound in selector.compounds)
+    return selector if is_well_formed and is_understood else None
 
 
 def _block_holds(head: str) -> bool | None:

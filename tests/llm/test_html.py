@@ -70,6 +70,7 @@ LAYOUTS = {
         "@supports (gap:0) {u {display:none}} b::after, b > {display:none}</style><i>a</i><b>b</b><u>c</u><s>x</s>",
         "abc",
     ),
+    "resets": ("<style>:where(img, svg), :root {display:block}</style>a<p hidden>x", "a"),
     "folded": ("<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
     "drawings": ("<svg><title>x</title><style/><text>a</text></svg><dialog>y</dialog>", "a"),
 }
