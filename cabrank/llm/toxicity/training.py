@@ -1,6 +1,6 @@
 """Learn the lexicon, its weights and the trust in misspellings from labelled texts.
 
-1. Words are counted per label over all labelled texts, and those that lean most to toxic ones are shortlisted.
+1. Words are counted per label over the distinct labelled texts, and all that lean to toxic ones are shortlisted.
    So are the stems whose different forms nearly all lean that way.
 2. A logistic model, fitted on a bounded sample, weighs them together. Words that merely keep company with
    insults get no weight and drop out.
@@ -30,7 +30,6 @@ from cabrank.workspace import scratch_tables
 # Everyday English insults. They count from the start, until the labels say otherwise.
 SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
 
-MAX_TERMS = 5000
 MAX_ORDINARY_WORDS = 100_000
 MAX_TRAINING_TEXTS = 20_000
 
@@ -48,13 +47,15 @@ SPARSITY = 0.1
 MIN_BELIEF = 0.2
 MIN_WEIGHT = 0.25
 FITTING_STEPS = 400
+# Adam slows down for long after a steep gradient, which would strand the words of near copies at their first weights.
+# Clipping keeps each gradient's sign, and so the optimum.
+STEEPEST_GRADIENT = 1.0
 
 
 def fit_toxicity(
     labelled: DataFrame,
     *,
     seed_terms: Sequence[str] = SEED_TERMS,
-    max_terms: int = MAX_TERMS,
     max_texts: int = MAX_TRAINING_TEXTS,
     id_column: str = "doc_id",
     text: str = "text",
@@ -62,19 +63,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from texts whose label is 1 or 0; others are left out. The id only decides which texts are sampled.
 
-    The lexicon holds the `seed_terms` and at most `max_terms` each of learned words and stems, weighed on at most
-    `max_texts` texts. Without any label the model knows the seeds alone.
+    The lexicon holds the `seed_terms` and every word and stem that keeps a weight in a fit on at most `max_texts`
+    texts. Copies of a text with one label count once. Without any label the model knows the seeds alone.
     """
     rows = labelled.select(id_column, F.col(label).cast("int"), text_of(text)).toDF("id", "label", "text")
     rows = rows.where("label IN (0, 1)")
     seeds = sorted({term.lower() for term in seed_terms})
     with scratch_tables(labelled.sparkSession) as store:
+        rows = store(rows.groupBy("label", "text").agg(F.min("id").alias("id")))
         vocabulary = store(_count_words(rows))
-        words = _shortlist(vocabulary, ABUSIVE_WORDS, max_terms) | dict.fromkeys(seeds, 1.0)
-        stems = _shortlist(store(_count_forms(vocabulary)), ABUSIVE_STEMS, max_terms)
+        words = _shortlist(vocabulary, ABUSIVE_WORDS) | dict.fromkeys(seeds, 1.0)
+        stems = _shortlist(store(_count_forms(vocabulary)), ABUSIVE_STEMS)
         sample = collect_sample(_with_exact_hits(thinned(rows, max_texts, "id"), list(words), list(stems)), max_texts)
         priors = np.array([SEED_WEIGHT * (word in seeds) for word in words] + [0.0] * len(stems))
-        fitted, context_factors, bias = _fit_weights(sample, priors, np.array([*words.values(), *stems.values()]))
+        fitted, context_factors, bias = _fit_lexicon(sample, priors, np.array([*words.values(), *stems.values()]))
 
         own, inherited = np.split(np.append(fitted, 0), [len(words)])
         terms, weights = _weighty(words, own + inherited[stem_numbers(pa.array(list(words), pa.string()), list(stems))])
@@ -114,12 +116,15 @@ def _count_forms(vocabulary: DataFrame) -> DataFrame:
     return forms.groupBy("word").agg(F.count_if("leans").alias("toxic"), F.count_if(~F.col("leans")).alias("clean"))
 
 
-def _shortlist(vocabulary: DataFrame, abusive_share: float, max_terms: int) -> dict[str, float]:
-    """The words likeliest to be abusive rather than neutral, each with that probability."""
-    toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
+def _shortlist(vocabulary: DataFrame, abusive_share: float) -> dict[str, float]:
+    """All words that may well be abusive rather than neutral, each with that probability, the likeliest first.
+
+    Every word has one vote on how toxic a neutral word's texts are. If every use had one, the near copies of a
+    long toxic text would raise that share until no insult stood out.
+    """
+    neutral = vocabulary.agg(F.round(F.expr("avg(toxic / (toxic + clean))"), 12)).first()[0]
+    if neutral in (None, 0, 1):
         return {}
-    neutral = toxic / (toxic + clean)
     abusive = neutral + ABUSIVE_PRECISION * (1 - neutral)
     log_odds = (
         math.log(abusive_share)
@@ -128,7 +133,8 @@ def _shortlist(vocabulary: DataFrame, abusive_share: float, max_terms: int) -> d
     )
     words = vocabulary.where(F.length("word") <= MAX_TERM_LENGTH).select("word", log_odds.alias("log_odds"))
     likely = words.where(F.col("log_odds") >= math.log(MIN_BELIEF / (1 - MIN_BELIEF)))
-    return {word: float(sigmoid(odds)) for word, odds in likely.orderBy(F.desc("log_odds"), "word").take(max_terms)}
+    ranked = likely.toArrow().sort_by([("log_odds", "descending"), ("word", "ascending")])
+    return dict(zip(ranked["word"].to_pylist(), sigmoid(ranked["log_odds"].to_numpy()).tolist(), strict=True))
 
 
 def _with_exact_hits(rows: DataFrame, words: list[str], stems: list[str]) -> DataFrame:
@@ -150,26 +156,51 @@ def _with_exact_hits(rows: DataFrame, words: list[str], stems: list[str]) -> Dat
     return with_computed(rows, "text", hits, "terms array<int>, signals array<int>, counts array<int>").drop("text")
 
 
+def _fit_lexicon(sample: pa.Table, priors: np.ndarray, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit on all texts, and again if some prove toxic by nothing but a crowd of weights too small to keep.
+
+    Such a text points to no word in particular, yet pays the penalty for all of them. In the second fit its words
+    must earn their weights in other texts.
+    """
+    weights, context_factors, bias = _fit_weights(sample, priors, beliefs)
+    terms, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "counts"))
+    texts, evidence = pc.list_parent_indices(sample["terms"]).to_numpy(), counts * weights[terms]
+    is_kept = weights[terms] >= MIN_WEIGHT
+    kept, slight = (bias + np.bincount(texts, evidence * part, len(sample)) for part in (is_kept, ~is_kept))
+    is_diffuse = (slight > np.maximum(kept, 0)) & (sample["label"].to_numpy() == 1)
+    if is_diffuse.any():
+        return _fit_weights(sample.filter(~is_diffuse), priors, beliefs)
+    return weights, context_factors, bias
+
+
 def _fit_weights(sample: pa.Table, priors: np.ndarray, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The likeliest term weights, none negative, context factors and bias, under normal priors."""
     labels, texts = sample["label"].to_numpy(), pc.list_parent_indices(sample["terms"]).to_numpy()
     terms, signals, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "signals", "counts"))
-    signals = (signals[:, None] >> np.arange(len(SIGNALS)) & 1).astype(float)
+    terms, signals = terms.astype(np.intp), signals.astype(np.intp)
+    combinations = np.arange(1 << len(SIGNALS))[:, None] >> np.arange(len(SIGNALS)) & 1
     prior_logs = np.log([PRIOR_CONTEXT_FACTORS[name] for name in SIGNALS])
 
+    # The penalty grows with a term's uses per text, or the words that a text repeats would explain it most cheaply.
+    is_first_use = np.diff(texts * len(priors) + terms, prepend=-1) != 0
+    holders = np.bincount(terms[is_first_use], minlength=len(priors)).clip(1)
+    penalties = SPARSITY * (priors == 0) * np.bincount(terms, counts, len(priors)) / holders
+
     spreads = beliefs * WEIGHT_SPREAD
     weights, log_factors, bias = priors.copy(), prior_logs.copy(), np.array([PRIOR_BIAS])
     optimizer = Adam([weights, log_factors, bias])
     for step in range(FITTING_STEPS):
-        exposure = counts * np.exp(signals @ log_factors)
+        exposure = counts * np.exp(combinations @ log_factors)[signals]
         errors = sigmoid(bias + np.bincount(texts, exposure * weights[terms], len(labels))) - labels
         pulls = errors[texts] * exposure
+        by_combination = np.bincount(signals, pulls * weights[terms], len(combinations))
         gradients = [
-            np.bincount(terms, pulls, len(weights)) + (weights - priors) / spreads**2 + SPARSITY * (priors == 0),
-            (pulls * weights[terms]) @ signals + (log_factors - prior_logs) / CONTEXT_SPREAD**2,
+            np.bincount(terms, pulls, len(weights)) + (weights - priors) / spreads**2 + penalties,
+            by_combination @ combinations + (log_factors - prior_logs) / CONTEXT_SPREAD**2,
             errors.sum() + (bias - PRIOR_BIAS) / BIAS_SPREAD**2,
         ]
-        optimizer.step(gradients, 0.2 * (1 - step / FITTING_STEPS))
+        clipped = [np.clip(gradient, -STEEPEST_GRADIENT, STEEPEST_GRADIENT) for gradient in gradients]
+        optimizer.step(clipped, 0.2 * (1 - step / FITTING_STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, np.exp(log_factors), float(bias[0])
 

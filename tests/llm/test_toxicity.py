@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cabrank.llm import queries
 from cabrank.llm.toxicity import SEED_TERMS, fit_toxicity, with_toxicity
 from cabrank.llm.toxicity.levenshtein import LexiconTrie, allowed_edits
-from tests.llm.support import corpus, frame, prose, table, with_clashing_columns, words
+from tests.llm.support import corpus, edited, frame, prose, table, with_clashing_columns, words
 from tests.support.compare import assert_same_rows, tuples
 
 LABELLED = "doc_id bigint, text string, toxic int"
@@ -55,6 +55,25 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_toxic_text(model
     assert set(model.terms) == {*INSULTS, *SEED_TERMS}
 
 
+@pytest.mark.parametrize(("changes", "ending"), [(0, "idiot"), (3, "idiot"), (3, "")], ids=["exact", "near", "polite"])
+def test_hundreds_of_copies_of_a_long_toxic_text_neither_oust_insults_nor_add_terms(spark, changes, ending):
+    long = prose("long", 8000)
+    rows = [(number, prose(number, 30), 0) for number in range(600)]
+    rows += [(700 + number, f"{prose(-number - 1, 30)} {INSULTS[number % 3]}", 1) for number in range(120)]
+    rows += [(900 + number, f"{edited(long, number, changes)} {ending}", 1) for number in range(200)]
+    model = fit_toxicity(corpus(spark, rows, LABELLED))
+    assert set(model.terms) == {*INSULTS, *SEED_TERMS}
+    assert all(score(model, f"what a {insult}") > 0.5 for insult in INSULTS) and score(model, long) < 0.1
+
+
+def test_a_lexicon_of_thousands_of_insults_is_learned_whole(spark):
+    insults = [f"x{word}" for word in sorted(set(words("insults", 8000)))[:5200]]
+    rows = [(number, prose(number, 300), 0) for number in range(1200)]
+    rows += [(2000 + 3 * n + copy, insult + "." * copy, 1) for n, insult in enumerate(insults) for copy in range(3)]
+    rows += [(-1 - number, str(number), 0) for number in range(3000)]
+    assert len(insults) == 5200 and set(insults) <= set(fit_toxicity(corpus(spark, rows, LABELLED)).terms)
+
+
 @pytest.mark.parametrize("spelling", ["IDIOT!!", "idi0t", "id*ot", "idoit", "wrektch", "quikswombly", "quixwömbli"])
 def test_misspelled_insults_are_caught(model, spelling):
     assert score(model, f"what a complete {spelling} that one is") > 0.5
