@@ -1,17 +1,20 @@
 """Score texts: every word near a term adds evidence, by the term, the spelling and the context."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabrank.llm.common.arrays import bounds_of, sigmoid
-from cabrank.llm.common.batches import Columns, with_computed
+from cabrank.llm.common.batches import Columns, spare_name, with_computed
 from cabrank.llm.toxicity.context import SIGNALS, Passages
 from cabrank.llm.toxicity.levenshtein import LexiconTrie
 from cabrank.llm.toxicity.stems import stem_numbers
+from cabrank.operators.sizing import broadcast_if_small
+from cabrank.workspace import stored
 
 # Each different word of a slice is looked up once, so larger slices save work.
 SLICE_BYTES = 8 << 20
@@ -28,6 +31,7 @@ class ToxicityModel:
     These are the term's entry in `weights`; the `trust` in a spelling, by term and number of edits; and the
     `context_factors` of the signals that hold. A word that begins with one of the `stems` weighs at least that
     stem's entry in `stem_weights`. Words in `ordinary` look like a term or a stem's form, but are harmless.
+    If there are too many of them to carry, the rest are each a `word` of the table `rarer_ordinary`.
     """
 
     terms: tuple[str, ...]
@@ -38,6 +42,7 @@ class ToxicityModel:
     context_factors: np.ndarray
     bias: float
     ordinary: frozenset[str]
+    rarer_ordinary: DataFrame | None = None
 
     @cached_property
     def _trie(self) -> LexiconTrie:
@@ -46,6 +51,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> Columns:
         passages = Passages(texts)
         terms, edits, strengths = self._best_matches(passages.distinct)
+        if self.rarer_ordinary is not None:
+            matched = np.flatnonzero(strengths)
+            strengths[matched[self._is_rarer_ordinary(passages.distinct.take(matched))]] = 0
         places = np.flatnonzero((strengths > 0)[passages.numbers])
         spellings, owners, signals = passages.numbers[places], passages.words.owners[places], passages.signals(places)
         evidence = strengths[spellings] * np.where(signals, self.context_factors, 1).prod(axis=1)
@@ -61,6 +69,11 @@ class ToxicityModel:
         hits = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, list(_HIT_FIELDS)))
         return sigmoid(self.bias + np.bincount(owners, evidence, len(texts))), hits
 
+    def _is_rarer_ordinary(self, words: pa.Array) -> np.ndarray:
+        asked = self.rarer_ordinary.sparkSession.createDataFrame(pa.table({"word": words}), "word string")
+        known = {row.word for row in self.rarer_ordinary.join(asked, "word", "left_semi").collect()}
+        return np.array([word in known for word in words.to_pylist()], bool)
+
     def _best_matches(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word: its term, or its stem, numbered after the terms; the edits; and the evidence, 0 for none."""
         words = distinct.to_numpy(zero_copy_only=False).tolist()
@@ -89,12 +102,27 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "te
 
     Each of those has the number of its `word`, its `spelling`, the `term`, the `edits` between them, whether
     it is `quoted`, `reported` or `addressed` to somebody, and the `evidence` that it adds to the log odds.
-    A term that ends in `*` is a stem.
+    A term that ends in `*` is a stem. A model with a table of ordinary words takes a second scan and joins.
 
     A null or empty text gets the score of a text without terms, and a long one is read in full. Each row is
     handled by itself, so repeated rows and nulls elsewhere pass through. Columns with the new names are replaced,
     and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rarer_ordinary=None))
     schema = f"toxicity double, toxic_terms array<struct<{_HIT}>>"
-    return with_computed(documents, text, lambda texts: shared.value.score(texts), schema, SLICE_BYTES)
+    scored = with_computed(documents, text, lambda texts: shared.value.score(texts), schema, SLICE_BYTES)
+    return scored if model.rarer_ordinary is None else _without_words(scored, model.rarer_ordinary, model.bias)
+
+
+def _without_words(scored: DataFrame, ordinary: DataFrame, bias: float) -> DataFrame:
+    """Drop the hits that are `ordinary` words, and sum the evidence anew. A row's spellings serve as its key."""
+    key, harmless = spare_name(), spare_name()
+    spellings = F.array_sort(F.array_distinct("toxic_terms.spelling"))
+    keyed = scored.withColumn(key, F.sha2(F.array_join(spellings, " "), 256))
+    mistaken = keyed.select(key, F.explode(spellings).alias("word")).join(ordinary, "word", "left_semi")
+    per_key = stored(mistaken.groupBy(key).agg(F.collect_set("word").alias(harmless)))
+
+    hits = F.filter("toxic_terms", lambda hit: ~F.array_contains(harmless, hit["spelling"]).eqNullSafe(True))
+    log_odds = bias + F.aggregate(hits, F.lit(0.0), lambda total, hit: total + hit["evidence"])
+    rescored = {"toxicity": 0.5 + 0.5 * F.tanh(0.5 * log_odds), "toxic_terms": hits}
+    return keyed.join(broadcast_if_small(per_key), key, "left").withColumns(rescored).drop(key, harmless)

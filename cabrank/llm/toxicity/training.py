@@ -25,12 +25,13 @@ from cabrank.llm.toxicity.context import SIGNALS, Passages
 from cabrank.llm.toxicity.levenshtein import MAX_TERM_LENGTH, LexiconTrie
 from cabrank.llm.toxicity.model import SLICE_BYTES, ToxicityModel
 from cabrank.llm.toxicity.stems import beginnings, stem_numbers
-from cabrank.workspace import scratch_tables
+from cabrank.workspace import scratch_tables, stored
 
 # Everyday English insults. They count from the start, until the labels say otherwise.
 SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
 
-MAX_ORDINARY_WORDS = 100_000
+# So many ordinary words travel with the model. The others stay in a table, which scoring joins.
+CARRIED_WORDS = 100_000
 MAX_TRAINING_TEXTS = 20_000
 
 # What the model believes before it has seen a label, and how far it expects to be wrong.
@@ -83,9 +84,9 @@ def fit_toxicity(
         stems, stem_weights = _weighty(stems, inherited[:-1])
         neighbours = store(_neighbours(vocabulary, terms))
         forms = vocabulary.where(F.exists(beginnings("word"), lambda stem: stem.isin(*stems)))
-        ordinary = _ordinary_words(forms.union(neighbours.select(forms.columns))) - set(terms)
+        ordinary, rarer = _ordinary_words(forms.union(neighbours.select(forms.columns)), terms)
         trust = _trust(neighbours, len(terms))
-    return ToxicityModel(terms, weights, trust, stems, stem_weights, context_factors, bias, ordinary)
+    return ToxicityModel(terms, weights, trust, stems, stem_weights, context_factors, bias, ordinary, rarer)
 
 
 def _weighty(entries: Iterable[str], weights: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
@@ -232,6 +233,12 @@ def _trust(neighbours: DataFrame, terms: int) -> np.ndarray:
     return trust
 
 
-def _ordinary_words(lookalikes: DataFrame) -> frozenset[str]:
+def _ordinary_words(lookalikes: DataFrame, terms: Sequence[str]) -> tuple[frozenset[str], DataFrame | None]:
+    """The harmless words that are no terms: the most frequent as a set, and any others as a table."""
     harmless = lookalikes.where("clean > toxic").select("word", "clean").distinct()
-    return frozenset(row.word for row in harmless.orderBy(F.desc("clean"), "word").take(MAX_ORDINARY_WORDS))
+    frequent = {row.word for row in harmless.orderBy(F.desc("clean"), "word").take(CARRIED_WORDS)}
+    rarer = None
+    if len(frequent) == CARRIED_WORDS:
+        known = lookalikes.sparkSession.createDataFrame(pa.table({"word": [*frequent, *terms]}))
+        rarer = stored(harmless.select("word").join(known, "word", "left_anti"))
+    return frozenset(frequent.difference(terms)), rarer

@@ -92,6 +92,24 @@ def test_new_endings_of_an_abusive_stem_are_caught_unless_they_are_known_as_harm
     assert score(model, "the wrechtory") == score(model, "a wren") == score(model, prose("clean", 500)) < 0.1
 
 
+def test_every_harmless_neighbour_of_a_term_is_known_however_many_there_are(spark):
+    # Made-up words: an invented insult whose last two letters are replaced.
+    letters = [chr(0x4E00 + number) for number in range(320)]
+    texts = [" ".join(f"quixwomb{one}{other}" for other in letters) for one in letters]
+    labelled = [(number, text, 0) for number, text in enumerate(texts) for text in (text, f"{text}.")]
+    model = fit_toxicity(corpus(spark, labelled, LABELLED), seed_terms=["quixwombly"])
+    rare = texts[-1].split()[-1]
+    assert score(model, rare) == score(model, "")
+
+    rows = [(1, texts[0]), (2, texts[-1]), (3, None), *[(None, f"{rare} quixwombli {rare}")] * 2]
+    documents = with_clashing_columns(corpus(spark, rows))
+    scored = with_toxicity(documents, model)
+    nothing, misspelled = score(model, ""), score(model, "quixwombli")
+    expected = [*((doc_id, nothing, []) for doc_id in (1, 2, 3)), *[(None, misspelled, [1])] * 2]
+    assert misspelled > nothing and set(scored.columns) == {*documents.columns, "toxic_terms"}
+    assert_same_rows(scored.select("doc_id", "toxicity", "toxic_terms.word"), expected)
+
+
 def test_quotation_and_report_weigh_less_than_abuse(model):
     addressed, plain = score(model, "you are an idiot"), score(model, "what an idiot")
     reported, quoted = score(model, "she was called an idiot"), score(model, "the sign read “no idiot here” today")
