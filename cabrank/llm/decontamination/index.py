@@ -9,12 +9,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cabrank.llm.common.arrays import bounds_of, ranges
 from cabrank.llm.common.words import ALPHANUMERIC, Words, folded, shingles
 from cabrank.llm.decontamination.fingerprints import HammingIndex, simhash_windows
 from cabrank.llm.decontamination.windows import stride, surviving_window, widest_window
 
+# A character of a script that is written without spaces, or else a full-width punctuation mark.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}ー])|[\x{ff01}-\x{ff0f}\x{ff1a}-\x{ff20}\x{ff3b}-\x{ff40}\x{ff5b}-\x{ff65}]"
+)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -23,6 +29,8 @@ class Matching:
     Words are runs of letters and digits, in lower case. An item has leaked into a text that holds at least
     `threshold` of the weight of its shingles of `shingle_words` words. A text is checked against the items that
     have a window whose fingerprint is within `radius` bits of one of the text's.
+
+    Each Chinese or Japanese character is a word. An item shorter than a shingle must be there whole.
     """
 
     shingle_words: int = 5
@@ -52,7 +60,7 @@ class Item(NamedTuple):
 
 
 def words_of(texts: pa.Array) -> Words:
-    return Words(folded(texts), ALPHANUMERIC)
+    return Words(pc.replace_substring_regex(folded(texts), _UNSPACED, r" \1 "), ALPHANUMERIC)
 
 
 class ItemIndex:
@@ -103,14 +111,20 @@ class ItemIndex:
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
         """Verify the candidates: a text's number with (item id, similarity, first word, last word) of each leak."""
         words = words_of(texts)
-        width = self.matching.shingle_words
         for text, pairs in groupby(self.candidates(words), itemgetter(0)):
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            present, places = np.unique(shingles(own, np.array([len(own)]), width)[0], return_index=True)
+            by_width = {}
             for _, number in pairs:
                 item = self.items[number]
-                nearest = np.minimum(np.searchsorted(present, item.shingles), len(present) - 1)
-                found = present[nearest] == item.shingles
+                width, wanted = self.matching.shingle_words, item.shingles
+                if len(item.words) < width:
+                    width = len(item.words)
+                    wanted = shingles(item.words, np.array([width]), width)[0]
+                if width not in by_width:
+                    by_width[width] = np.unique(shingles(own, np.array([len(own)]), width)[0], return_index=True)
+                present, places = by_width[width]
+                nearest = np.minimum(np.searchsorted(present, wanted), len(present) - 1)
+                found = present[nearest] == wanted
                 similarity = round(float(item.weights[found].sum() / item.weights.sum()), 12)
                 if found.any() and similarity >= self.matching.threshold:
                     at = places[nearest[found]]

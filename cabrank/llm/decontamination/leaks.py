@@ -41,7 +41,7 @@ def find_leaks(
     A benchmark of more than `words_per_block` words is broadcast block by block, with a scan for each.
 
     Null and empty texts, on either side, match nothing, and long ones are searched in full. An item shorter than
-    a shingle matches only a document with exactly its words. Each document row is searched by itself, so null
+    a shingle matches wherever all its words stand in a row. Each document row is searched by itself, so null
     and repeated ids pass through; repeated benchmark rows count once. Other columns are ignored, and if either
     table is empty so is the result.
     """

@@ -108,6 +108,14 @@ def test_a_question_has_leaked_without_the_instructions_that_all_items_share(spa
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_short_and_unspaced_items_are_found_inside_longer_texts(spark):
+    items = ["Xylem", "red planet", "who wrote Hamlet?", "name the largest ocean", "天空很高，它为什么是蓝色的？"]
+    texts = [f"{prose(number, 20)} {item.upper()} {prose(-number - 1, 20)}" for number, item in enumerate(items[:4])]
+    texts += [f"请问{items[4]}没人知道", "planet red", "name the largest lake, or who wrote", "天空很高"]
+    found = find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_same_rows(found, [*((number, number, 1.0, 20, 20 + number) for number in range(4)), (4, 4, 1.0, 2, 13)])
+
+
 def test_boilerplate_that_items_share_is_no_leak(spark):
     preamble = prose("instructions", 60)
     items = [(number, f"{preamble} {prose(('question', number), 10)}") for number in range(20)]
@@ -129,10 +137,10 @@ def test_odd_rows_on_both_sides(spark):
     rows = [(1, None), (2, ""), (3, "yes please"), (4, "yes please, and more"), (5, f"{prose('long', 300_000)} {item}")]
     documents = with_clashing_columns(corpus(spark, [*rows, (6, item), (6, item), (None, f"{item} " * 3000)]))
     found = find_leaks(documents, items).select("doc_id", "item_id", "first_word")
-    assert_same_rows(found, [(3, None, 0), (5, 1, 300_000), (6, 1, 0), (6, 1, 0), (None, 1, 0)])
+    assert_same_rows(found, [(3, None, 0), (4, None, 0), (5, 1, 300_000), (6, 1, 0), (6, 1, 0), (None, 1, 0)])
     clean = drop_contaminated(documents, items)
     assert clean.columns == documents.columns
-    assert_same_rows(clean.select("doc_id"), [(1,), (2,), (4,)])
+    assert_same_rows(clean.select("doc_id"), [(1,), (2,)])
 
 
 def test_an_empty_table_on_either_side_has_no_leaks(spark):
