@@ -12,7 +12,7 @@ from cabrank.llm.common.arrays import bounds_of
 from cabrank.llm.common.batches import Columns, with_computed
 from cabrank.llm.common.filters import without_ids
 from cabrank.llm.decontamination.index import Item, ItemIndex, Matching, words_of
-from cabrank.workspace import scratch_tables
+from cabrank.workspace import scratch_tables, stored
 
 # The index of a block takes about 300 bytes a word.
 WORDS_PER_BLOCK = 250_000
@@ -38,7 +38,8 @@ def find_leaks(
     little. A copy that reaches the threshold is always found, whatever its case and punctuation and wherever
     words were replaced, dropped or inserted: each item is also indexed by windows so narrow that one stays whole.
 
-    A benchmark of more than `words_per_block` words is broadcast block by block, with a scan for each.
+    A benchmark of more than `words_per_block` words is broadcast block by block, with a scan for each. Those scans
+    run during the call and store their leaks, so that each block's index is released before the next is built.
 
     Null and empty texts, on either side, match nothing, and long ones are searched in full. An item shorter than
     a shingle matches wherever all its words stand in a row. Each document row is searched by itself, so null
@@ -49,8 +50,8 @@ def find_leaks(
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     leak = f"struct<item_id: {id_type}, similarity: double, first_word: bigint, last_word: bigint>"
 
-    def search(index: ItemIndex) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(index)
+    def search(block: DataFrame, common: np.ndarray, is_only_block: bool) -> DataFrame:
+        shared = documents.sparkSession.sparkContext.broadcast(ItemIndex(_load(block), common, matching))
 
         def leaks_per_text(texts: pa.Array) -> Columns:
             found = [[] for _ in range(len(texts))]
@@ -59,15 +60,21 @@ def find_leaks(
             return [found]
 
         searched = with_computed(rows, "text", leaks_per_text, f"leaks array<{leak}>")
-        return searched.select(F.col("id").alias(id_column), F.inline("leaks"))
+        leaks = searched.select(F.col("id").alias(id_column), F.inline("leaks"))
+        if is_only_block:
+            return leaks
+        try:
+            return stored(leaks)
+        finally:
+            shared.destroy(blocking=True)
 
     with scratch_tables(documents.sparkSession) as store:
         items = store(_weighted(store(_hashed(benchmark, matching.shingle_words))))
         common = _common_words(items)
         blocks = max(1, math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / words_per_block))
         block_of_item = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))
-        indexes = (ItemIndex(_load(items.where(block_of_item == block)), common, matching) for block in range(blocks))
-        return reduce(lambda found, more: found.union(more), map(search, indexes))
+        parts = (search(items.where(block_of_item == block), common, blocks == 1) for block in range(blocks))
+        return reduce(lambda found, more: found.union(more), parts)
 
 
 def drop_contaminated(

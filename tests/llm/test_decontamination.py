@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cabrank.llm import queries
 from cabrank.llm.decontamination import drop_contaminated, find_leaks
@@ -74,6 +75,20 @@ def test_copies_and_long_excerpts_of_every_size_are_found_wherever_they_stand(sp
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_only_one_block_of_a_large_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    broadcast, made, alive = SparkContext.broadcast, [], []
+
+    def counting(context, value):
+        made.append(broadcast(context, value))
+        alive.append(sum(shared._jbroadcast.isValid() for shared in made))
+        return made[-1]
+
+    monkeypatch.setattr(SparkContext, "broadcast", counting)
+    found = find_leaks(corpus(spark, ITEMS[:10]), benchmark(spark, ITEMS[:10]), words_per_block=70)
+    assert alive == [1, 1, 1]
+    assert_same_rows(found.select("doc_id", "item_id"), [(number, number) for number in range(10)])
+
+
 def test_all_edited_copies_are_found_and_nothing_else(spark):
     rows = [
         (1000 * copy + number, f"{prose((copy, number), 20 + copy)} {edited(item, copy, 1 + number // 20)} and so on")
