@@ -1,7 +1,7 @@
 """The declaration of the warehouse: its models, what each is built from, and their data tests."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -63,7 +63,8 @@ MODELS = (
         "table",
         ("stg_green_trips", "stg_yellow_trips", "dim_zones"),
         core.trip_facts,
-        layout=core.FACT_LAYOUT,
+        # Much of the table is hexadecimal trip ids, which the default codec can't shrink.
+        layout=replace(core.FACT_LAYOUT, compression="zstd"),
     ),
     Model("fact_fhv_trips", "table", ("stg_fhv_trips", "dim_zones"), core.fhv_facts, layout=core.FACT_LAYOUT),
     Model(

@@ -2,17 +2,23 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cabrank.plans.models.build import Warehouse
 from cabrank.plans.models.project import Model
+from cabrank.sources.layout import Layout
 from cabrank.workspace import Workspace, stored
 
 log = logging.getLogger(__name__)
 
+# Keys that differ are marked in a broadcast bitmap of at most this many 64-bit words, however many they are.
+BITMAP_WORDS = 1 << 20
+
 
 class Preview(NamedTuple):
     differences: DataFrame
@@ -23,10 +29,12 @@ class Preview(NamedTuple):
 def preview(production: Warehouse, changed: Sequence[Model], data_dir: str, name: str, key: Sequence[str]) -> Preview:
     """Build model `name` with the `changed` models in a temporary schema, and compare it with production's.
 
-    Production is only read. The temporary schema is dropped afterwards, also if the build fails.
+    Production is only read. The temporary schema is dropped afterwards, also if the build fails. Its tables are
+    never read by partition, so their rows are stored as they come, without a shuffle into partitions or clusters.
     """
     spark, models = production.spark, production.models | {model.name: model for model in changed}
-    candidate = Warehouse(spark, Workspace(spark).schema, list(models.values()))
+    unarranged = [replace(model, layout=Layout(compression=model.layout.compression)) for model in models.values()]
+    candidate = Warehouse(spark, Workspace(spark).schema, unarranged)
     try:
         candidate.materialize_from(data_dir, name)
         old, new = production.read(name), candidate.read(name)
@@ -42,11 +50,12 @@ def differences(production: DataFrame, candidate: DataFrame, key: Sequence[str])
 
     `changed_columns` lists the unequal ones among the columns that both have. Null equals null and nothing else.
     """
+    shared = [name for name in production.columns if name in candidate.columns]
+    production, candidate = _without_unchanged(production, candidate, key, shared)
     old, new = F.col("production"), F.col("candidate")
     both = production.select(F.struct("*").alias("production")).join(
         candidate.select(F.struct("*").alias("candidate")), [old[name].eqNullSafe(new[name]) for name in key], "full"
     )
-    shared = [name for name in production.columns if name in candidate.columns]
     unequal = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in shared)))
     return both.select(
         *(F.coalesce(old[name], new[name]).alias(name) for name in key),
@@ -55,3 +64,48 @@ def differences(production: DataFrame, candidate: DataFrame, key: Sequence[str])
         old,
         new,
     ).where("changed_columns IS DISTINCT FROM array()")
+
+
+def _without_unchanged(
+    production: DataFrame, candidate: DataFrame, key: Sequence[str], shared: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides less most keys whose rows agree in the `shared` columns, found by shuffling only hashes.
+
+    A key stays on both sides or on neither. One that merely shares its bit with a changed key stays as well, and
+    is cleared when the values are compared.
+    """
+    if not all(_hashed_alike(production, candidate, name) for name in shared):
+        return production, candidate
+    key_hash, digest = F.xxhash64(*map(_column, key)), _digest(shared)
+    old = production.select(key_hash.alias("key_hash"), digest.alias("old"))
+    new = candidate.select(key_hash.alias("key_hash"), digest.alias("new"))
+    unequal = old.join(new, "key_hash", "full").where("old IS DISTINCT FROM new")
+
+    word, bit = _place_in_bitmap(F.col("key_hash"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(stored(unequal.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
+
+    word, bit = _place_in_bitmap(key_hash)
+    is_marked = (word == bitmap["_word"]) & (F.bit_get(bitmap["_bits"], bit) == 1)
+    return production.join(bitmap, is_marked, "left_semi"), candidate.join(bitmap, is_marked, "left_semi")
+
+
+def _hashed_alike(production: DataFrame, candidate: DataFrame, name: str) -> bool:
+    """Whether equal hashes of a column stand for equal values. A hash sees neither types nor nested nulls."""
+    kind = production.schema[name].dataType
+    return isinstance(kind, AtomicType) and kind == candidate.schema[name].dataType
+
+
+def _digest(names: Sequence[str]) -> Column:
+    """Two differently salted 64-bit hashes of a row. Spark's hash skips nulls, so their places are hashed too."""
+    values = [_column(name) for name in names]
+    return F.struct(*(F.xxhash64(F.lit(salt), *map(F.isnull, values), *values) for salt in (0, 1)))
+
+
+def _place_in_bitmap(key_hash: Column) -> tuple[Column, Column]:
+    return F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS)), key_hash.bitwiseAND(63).cast("int")
+
+
+def _column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col(f"`{name.replace('`', '``')}`")

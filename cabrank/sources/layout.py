@@ -42,6 +42,8 @@ class Partitioning:
 class Layout:
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
+    # A Parquet codec, in place of the session's.
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.cluster_by) > MAX_CLUSTER_COLUMNS:
@@ -84,7 +86,8 @@ class Layout:
     @classmethod
     def from_json(cls, text: str) -> "Layout":
         stored = json.loads(text)
-        return cls(stored["partitioning"] and Partitioning(**stored["partitioning"]), tuple(stored["cluster_by"]))
+        partitioning = stored["partitioning"] and Partitioning(**stored["partitioning"])
+        return cls(partitioning, tuple(stored["cluster_by"]), stored.get("compression"))
 
 
 PLAIN = Layout()

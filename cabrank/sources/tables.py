@@ -219,9 +219,10 @@ class Table:
     def _declare(self, rows: DataFrame) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in self.layout.with_partition(rows).dtypes)
         partitioned = f"PARTITIONED BY ({self.partitioning.name})" if self.layout.partitioning else ""
+        options = f"OPTIONS (compression {sql_text(self.layout.compression)})" if self.layout.compression else ""
         properties = sql_pairs({_LAYOUT: self.layout.to_json()})
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioned} TBLPROPERTIES ({properties})"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {options} {partitioned} TBLPROPERTIES ({properties})"
         )
 
     def _insert(self, rows: DataFrame) -> None:
